@@ -11,6 +11,7 @@ from airtime.functions import ColumnOrName, as_column
 
 # Densities this close to the greatest count as tied with it.
 PEAK_TOLERANCE = 1e-9
+COARSE_STRIDE = 16
 
 
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
@@ -75,14 +76,25 @@ def density_peak(counted: ColumnOrName, low: float, high: float, points: int) ->
 
 
 def _mode(values: np.ndarray, counts: np.ndarray, grid: np.ndarray) -> float:
+    """Evaluate a coarse grid, then only the stretches of the fine one that can hold the peak.
+
+    Between two points a distance d apart, the log of a Gaussian mixture exceeds the higher of them
+    by at most d^2 / (8 bandwidth^2), so no candidate is missed.
+    """
     if len(values) == 1:
         return values[0]
     size = counts.sum()
     variance = counts @ (values - counts @ values / size) ** 2 / (size - 1)
-    exponents = np.subtract.outer(values, grid)
-    exponents *= exponents
-    # Measuring from the nearest grid point keeps a very narrow kernel from vanishing everywhere.
-    exponents -= exponents.min()
-    exponents *= -0.5 / (variance * size**-0.4)
-    density = np.einsum("v,vg->g", counts, np.exp(exponents, out=exponents))
-    return grid[np.argmax(density >= density.max() * (1 - PEAK_TOLERANCE))]
+    spread = 2 * variance * size**-0.4
+
+    def log_density(positions: np.ndarray) -> np.ndarray:
+        exponents = np.subtract.outer(values, positions) ** 2 / -spread
+        nearest = exponents.max(axis=0)
+        return nearest + np.log(np.einsum("v,vp->p", counts, np.exp(exponents - nearest)))
+
+    coarse = log_density(np.append(grid[::COARSE_STRIDE], grid[-1]))
+    slack = (COARSE_STRIDE * (grid[1] - grid[0])) ** 2 / (4 * spread) + 2 * PEAK_TOLERANCE
+    promising = np.maximum(coarse[:-1], coarse[1:]) + slack >= coarse.max()
+    candidates = grid[promising.repeat(COARSE_STRIDE)[: len(grid)]]
+    fine = log_density(candidates)
+    return candidates[np.argmax(fine >= fine.max() - PEAK_TOLERANCE)]

@@ -5,8 +5,6 @@ and otherwise shuffles both sides, in which case adaptive execution splits the h
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,22 +31,18 @@ def lookup(
     aliases = {left: f"_key_{place}" for place, left in enumerate(keys)}
     taken = set(facts.columns)
     carried = [
-        F.col(name).alias(name + suffix) if name in taken else name
+        f"`{name}` AS `{name}{suffix}`" if name in taken else f"`{name}`"
         for name in dimension.columns
         if name not in taken or (suffix and keys.get(name) != name)
     ]
-    right = dimension.select(
-        *(_splittable(keys[left]).alias(alias) for left, alias in aliases.items()), *carried
+    right = dimension.selectExpr(
+        *(f"{_splittable(keys[left])} AS {alias}" for left, alias in aliases.items()), *carried
     )
-    conditions = [
-        _splittable(left).eqNullSafe(F.col(alias))
-        if nulls_match
-        else _splittable(left) == F.col(alias)
-        for left, alias in aliases.items()
-    ]
-    if where is not None:
-        conditions.append(where)
-    return facts.join(right, reduce(and_, conditions), how).drop(*aliases.values())
+    equals = "<=>" if nulls_match else "="
+    matches = (f"{_splittable(left)} {equals} {alias}" for left, alias in aliases.items())
+    condition = F.expr(" AND ".join(matches))
+    joined = facts.join(right, condition if where is None else condition & where, how)
+    return joined.drop(*aliases.values())
 
 
 def referenced(rows: DataFrame, others: DataFrame, on: JoinKeys) -> DataFrame:
@@ -90,11 +84,11 @@ def _distinct_keys(rows: DataFrame, on: JoinKeys) -> DataFrame:
     return rows.select(*_key_pairs(on).values()).distinct()
 
 
-def _splittable(name: str) -> Column:
+def _splittable(name: str) -> str:
     """The key's value, as an expression that no neighbouring step is partitioned by.
 
     Adaptive execution splits a skewed join only if the join owns the shuffles on both sides. A
     dimension that was just deduplicated by the same key would lend the join its partitioning, and
     the hot key would then stay in one task.
     """
-    return F.expr(f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END")
+    return f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END"

@@ -7,11 +7,13 @@ balance the work: every row is processed, and the result is the same for any cut
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions import ColumnOrName
+from airtime.session import checkpointed
 
 # One row in 10,000 competes for a draw, so groups of a few thousand rows are never cut.
 DRAW_RATE = 1e-4
@@ -23,6 +25,13 @@ DRAWS_OF_A_LARGE_GROUP = 3
 COPIES_PER_CHUNK = 100_000
 
 
+class _Cuts(NamedTuple):
+    """A table of the sorted positions at which each large group is cut, and the longest list."""
+
+    table: DataFrame
+    longest: int
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -42,8 +51,9 @@ def number_rows(
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, place.cast("bigint"))
 
-    sliced = _slice(_locate(rows, keys, order), cuts)
-    sizes = sliced.where(F.col("_slice").isNotNull()).groupBy("_group", "_slice").count()
+    located = _locate(rows, keys, order)
+    sliced = _slice(located, cuts, "left")
+    sizes = _slice(located, cuts, "inner").groupBy("_group", "_slice").count()
     so_far = F.sum("count").over(Window.partitionBy("_group").orderBy("_slice"))
     offsets = sizes.select("_group", "_slice", (so_far - F.col("count")).alias("_offset"))
     place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy("_position"))
@@ -70,10 +80,9 @@ def consecutive_pairs(
     if cuts is None:
         pairs = _pairs_within(located, keys, keys, order)
     else:
-        sliced = _slice(located, cuts)
-        between_cuts = sliced.where(F.col("_slice").isNull() | ~_is_on_cut())
+        between_cuts = _slice(located, cuts, "left").where(~_is_on_cut().eqNullSafe(True))
         pairs = _pairs_within(between_cuts, keys, [*keys, "_slice"], order)
-        pairs = pairs.unionByName(_pairs_across(sliced, keys, repeats))
+        pairs = pairs.unionByName(_pairs_across(_slice(located, cuts, "inner"), keys, repeats))
     if not repeats:
         pairs = pairs.where(F.col("_position") != F.col("_previous"))
     earlier = (F.col("_previous")[name].alias(f"prev_{name}") for name in order)
@@ -85,50 +94,41 @@ def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return rows.withColumns({"_group": group, "_position": F.struct(*order)})
 
 
-def _draw_cuts(located: DataFrame, draw_rate: float) -> DataFrame | None:
-    """The sorted positions at which to cut each large group; None if no group is large.
+def _draw_cuts(located: DataFrame, draw_rate: float) -> _Cuts | None:
+    """Where to cut the large groups; None if no group is large.
 
     At most MOST_DRAWS positions are drawn whatever the input's size, which bounds the cuts and
-    the slice summaries. They are fetched once so that every task and retry sees the same ones.
+    the slice summaries. They are checkpointed so that every task and retry sees the same ones.
     """
-    spark = located.sparkSession
-    wanted = DRAWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    draws = min(max(wanted, FEWEST_DRAWS), MOST_DRAWS)
-    entrants = located.sample(fraction=draw_rate, seed=1).select(
-        F.floor(F.rand(2) * draws).alias("draw"),
-        F.rand(3).alias("lot"),
-        F.struct("_group", "_position").alias("row"),
+    partitions = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = min(max(DRAWS_PER_PARTITION * partitions, FEWEST_DRAWS), MOST_DRAWS)
+    entrants = located.sample(fraction=draw_rate, seed=1).selectExpr(
+        f"floor(rand(2) * {draws}) AS draw", "rand(3) AS lot", "struct(_group, _position) AS row"
     )
     drawn = entrants.groupBy("draw").agg(F.min_by("row", "lot").alias("row")).select("row.*")
-    cuts = (
+    cuts = checkpointed(
         drawn.groupBy("_group")
         .agg(F.count("*").alias("draws"), F.sort_array(F.collect_set("_position")).alias("_cuts"))
-        .where(F.col("draws") >= DRAWS_OF_A_LARGE_GROUP)
+        .where(f"draws >= {DRAWS_OF_A_LARGE_GROUP}")
         .drop("draws")
     )
-    fetched = cuts.toArrow()
-    return spark.createDataFrame(fetched, cuts.schema) if fetched.num_rows else None
+    lengths = [length for (length,) in cuts.select(F.size("_cuts")).collect()]
+    return _Cuts(cuts, max(lengths)) if lengths else None
 
 
-def _slice(located: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add `_slice`: even between cuts, odd exactly on one, and null in groups that are not cut.
+def _slice(located: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
+    """Add `_slice` by binary search: even between cuts and odd exactly on one.
 
     A row that is repeated very often is all but certain to be drawn, so it gets a slice of its own.
+    Groups that are not cut get null with `how="left"` and are dropped with `how="inner"`.
     """
-    position = F.col("_position")
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get("_cuts", below + step - 1) < position, below + step).otherwise(below)
-
-    halving_steps = F.lit([1 << bit for bit in reversed(range(MOST_DRAWS.bit_length()))])
-    number = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        advance,
-        lambda below: below * 2 + F.get("_cuts", below).eqNullSafe(position).cast("int"),
-    )
-    joined = located.join(F.broadcast(cuts), "_group", "left")
-    return joined.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), number)).drop("_cuts")
+    searched = located.join(F.broadcast(cuts.table), "_group", how).withColumn("_below", F.lit(0))
+    for bit in reversed(range(cuts.longest.bit_length())):
+        further = f"if(get(_cuts, _below + {2**bit - 1}) < _position, {2**bit}, 0)"
+        searched = searched.withColumn("_below", F.expr(f"_below + {further}"))
+    number = "if(_cuts IS NULL, NULL, 2 * _below + int(get(_cuts, _below) <=> _position))"
+    # Exploding one element stops later filters from inlining the search, doubling it at each step.
+    return searched.withColumn("_slice", F.expr(f"explode(array({number}))")).drop("_cuts", "_below")
 
 
 def _is_on_cut() -> Column:
@@ -151,14 +151,10 @@ def _pairs_within(
 
 def _pairs_across(sliced: DataFrame, keys: Sequence[str], repeats: bool) -> DataFrame:
     """The pairs that span two slices and, if wanted, those among the copies of a row on a cut."""
-    summaries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
-        .agg(
-            F.min("_position").alias("_position"),
-            F.max("_position").alias("_last"),
-            F.count("*").alias("_rows"),
-        )
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        F.min("_position").alias("_position"),
+        F.max("_position").alias("_last"),
+        F.count("*").alias("_rows"),
     )
     previous = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
     pairs = summaries.select(*keys, "_position", previous.alias("_previous"))

@@ -125,16 +125,19 @@ def _classify(raw: DataFrame, tables: Tables) -> DataFrame:
     )
     rows = attach_calendar(rows, "date_time", tables["broadcast_weeks"], ["bcw_id"], how="left")
     rows = flag_referenced(rows, tables["channels"], "broadcaster_id", "has_channel")
-    rows = flag_referenced(rows, tables["encodings"], "encoding_id", "has_encoding")
+    has_week = F.col("bcw_id").isNotNull().alias("has_week")
+    counted = rows.groupBy("month_start", "encoding_id", has_week, "has_channel").agg(
+        F.sum("writes").alias("writes"), F.count_if("is_current").alias("current")
+    )
+    counted = flag_referenced(counted, tables["encodings"], "encoding_id", "has_encoding")
 
-    is_current = F.col("is_current")
     verdict = (
-        F.when(F.col("bcw_id").isNull(), "outside_calendar")
+        F.when(~F.col("has_week"), "outside_calendar")
         .when(~F.col("has_encoding"), "unknown_encoding")
         .when(~F.col("has_channel"), "unknown_channel")
         .otherwise("clean")
     )
-    return rows.groupBy("month_start").agg(
-        F.sum(F.col("writes") - is_current.cast("int")).alias("superseded"),
-        *(F.count_if(is_current & (verdict == name)).alias(name) for name in CURRENT_CLASSES),
+    return counted.groupBy("month_start").agg(
+        (F.sum("writes") - F.sum("current")).alias("superseded"),
+        *(total("current", where=verdict == name).alias(name) for name in CURRENT_CLASSES),
     )

@@ -1,8 +1,9 @@
 """Assigning each encoding to an advertiser by the CRM's rules."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.text import code_list
@@ -13,25 +14,29 @@ from airtime.plans.crm.objects import advertiser_rules
 from airtime.sources.tables import Tables
 
 
-class Comparison(NamedTuple):
-    """What a rule compares: the format or not, and which of the encoding's codes, if any."""
+class Tier(NamedTuple):
+    """What a match type compares: the encoding's columns, each with the rule's that must equal it."""
 
-    by_format: bool
-    code: str | None
+    match_type: str
+    compares: dict[str, str]
 
 
 # The match types from the strongest to the weakest. Rules of any other type never apply.
-MATCH_TIERS = {
-    "encoding_product_code_multiple": Comparison(by_format=True, code="product_code"),
-    "encoding_product_code": Comparison(by_format=True, code="product_code"),
-    "encoding_product_code_ignore_format": Comparison(by_format=False, code="product_code"),
-    "encoding_advertiser": Comparison(by_format=True, code="advertiser"),
-    "encoding_advertiser_ignore_format": Comparison(by_format=False, code="advertiser"),
-    "encoding_format": Comparison(by_format=True, code=None),
-}
-LIST_MATCH_TYPE = "encoding_product_code_multiple"
-
-_COMPARISONS = tuple(dict.fromkeys(MATCH_TIERS.values()))
+# `listed_code` is any element of a rule's list of product codes.
+TIERS = (
+    Tier(
+        "encoding_product_code_multiple",
+        {"format_id": "format_id", "product_code": "listed_code"},
+    ),
+    Tier("encoding_product_code", {"format_id": "format_id", "product_code": "enc_product_code"}),
+    Tier("encoding_product_code_ignore_format", {"product_code": "enc_product_code"}),
+    Tier("encoding_advertiser", {"format_id": "format_id", "advertiser": "enc_advertiser"}),
+    Tier("encoding_advertiser_ignore_format", {"advertiser": "enc_advertiser"}),
+    Tier("encoding_format", {"format_id": "format_id"}),
+)
+
+# The distinct sets of encoding columns that the tiers look at. Each takes one lookup.
+_PROBES = tuple(dict.fromkeys(tuple(tier.compares) for tier in TIERS))
 
 
 def match_advertisers(
@@ -45,14 +50,15 @@ def match_advertisers(
     Competing rules are settled per key before any encoding is looked at, so each kind of comparison
     is one lookup that cannot multiply rows.
     """
-    winners = _winners_by_key(rules, account_scoped)
-    probed = encodings
-    for number, comparison in enumerate(_COMPARISONS):
-        code = F.col(comparison.code) if comparison.code else F.lit("")
-        probed = probed.withColumn("_rule_key", _rule_key(comparison, code, account_scoped))
-        probed = lookup(probed, winners.toDF("_rule_key", f"_rule_{number}"), "_rule_key")
-    best = F.least(*(f"_rule_{number}" for number in range(len(_COMPARISONS))))
-    return probed.withColumn("_best", best).select(*encodings.columns, "_best.*").drop("_tier")
+    scope = ["sfdc_account_id"] if account_scoped else []
+    winners = _winners_by_key(rules, scope)
+    probed, found = encodings, []
+    for number, columns in enumerate(_PROBES):
+        found.append(f"_rule_{number}")
+        probed = probed.withColumn("_rule_key", F.expr(_rule_key(number, [*columns, *scope])))
+        probed = lookup(probed, winners.toDF("_rule_key", found[-1]), "_rule_key")
+    best = probed.withColumn("_best", F.least(*found)).select("*", "_best.*")
+    return best.drop("_rule_key", *found, "_best", "_tier")
 
 
 def matched_encodings(tables: Tables) -> DataFrame:
@@ -118,42 +124,26 @@ def unmatched_advertiser_formats(spark: SparkSession, source: str) -> DataFrame:
     return unmatched_advertisers(matched_encodings(tables), linked)
 
 
-def _rule_key(comparison: Comparison, code: Column, account_scoped: bool) -> Column:
-    """What a rule and an encoding must agree on; null if a part is missing."""
-    account = F.col("sfdc_account_id") if account_scoped else F.lit("")
-    format_id = F.col("format_id") if comparison.by_format else F.lit(0)
-    key = F.struct(
-        F.lit(_COMPARISONS.index(comparison)).alias("comparison"),
-        account.alias("account"),
-        format_id.cast("bigint").alias("format"),
-        code.alias("code"),
-    )
-    return F.when(account.isNotNull() & format_id.isNotNull() & code.isNotNull(), key)
-
+def _rule_key(probe: int, columns: Sequence[str]) -> str:
+    """SQL for one text made of `columns`, null if any is. Their lengths keep it unambiguous."""
+    parts = (f"string({name}), ':', string(length(string({name}))), ':'" for name in columns)
+    return f"concat({', '.join(parts)}, '{probe}')"
 
-def _claimed_codes(match_type: str) -> Column:
-    if match_type == LIST_MATCH_TYPE:
-        return code_list("product_code_list")
-    code = MATCH_TIERS[match_type].code
-    return F.array(F.col(f"enc_{code}") if code else F.lit(""))
 
-
-def _winners_by_key(rules: DataFrame, account_scoped: bool) -> DataFrame:
-    is_type = {name: F.col("match_type") == name for name in MATCH_TIERS}
-    codes = F.coalesce(*(F.when(is_type[name], _claimed_codes(name)) for name in MATCH_TIERS))
-    key = F.coalesce(
-        *(
-            F.when(is_type[name], _rule_key(comparison, F.col("code"), account_scoped))
-            for name, comparison in MATCH_TIERS.items()
-        )
+def _winners_by_key(rules: DataFrame, scope: Sequence[str]) -> DataFrame:
+    claims = " ".join(
+        f"WHEN '{tier.match_type}' THEN named_struct('tier', {rank}, 'key', "
+        f"{_rule_key(_PROBES.index(tuple(tier.compares)), [*tier.compares.values(), *scope])})"
+        for rank, tier in enumerate(TIERS)
     )
+    listed = rules.withColumn("listed_code", F.explode_outer(code_list("product_code_list")))
+    claimed = listed.withColumn("claim", F.expr(f"CASE match_type {claims} END"))
     rule = F.struct(
-        F.array_position(F.lit(list(MATCH_TIERS)), F.col("match_type")).alias("_tier"),
+        F.col("claim.tier").alias("_tier"),
         "sfdc_advertiser_id",
         "sfdc_advertiser_name",
         "match_type",
         "sfdc_rate_card_id",
         F.col("sfdc_account_id").alias("rule_account_id"),
     )
-    claims = rules.withColumn("code", F.explode(codes))
-    return claims.groupBy(key.alias("key")).agg(F.min(rule).alias("rule"))
+    return claimed.groupBy("claim.key").agg(F.min(rule))

@@ -71,15 +71,21 @@ def build_clicks(tables: Tables) -> DataFrame:
 
 
 def ad_click_lake_load(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Publish the click lake in day folders, replacing the days that the reports cover."""
-    clicks = build_clicks(Tables(spark, source, verify=True))
+    """Publish the click lake in day folders, replacing the days that the click report covers.
+
+    A covered day is emptied if all its clicks are now better accounted for on other days.
+    """
+    tables = Tables(spark, source, verify=True)
     lake = LakeTable(
         spark,
         output_folder(spark, target, "clicks"),
         partition_by=["year", "month", "day"],
         sort_by=["customer_id", "click_view_gclid"],
     )
-    lake.replace_periods(clicks.withColumns(partition_keys("segments_date")))
+    folders = partition_keys("segments_date")
+    reported = report(tables["ad_reports"], "click").withColumns(folders)
+    covered = lake.partitions_of(reported) if lake.exists() else ()
+    lake.replace_periods(build_clicks(tables).withColumns(folders), covered)
     return lake.read().select(*RESULT_COLUMNS)
 
 

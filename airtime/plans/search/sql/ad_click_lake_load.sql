@@ -9,8 +9,9 @@ WITH keywords AS (
     SELECT c.click_view_gclid, customer_id, campaign_id, ad_group_id, segments_date,
            kw_criteria_id, ad_id, click_session_id, call_id, q.search_term, view_timestamp,
            k.metrics_active_view_impressions,
-           nullif(k.metrics_average_cpc, 'NaN') AS metrics_average_cpc,
-           nullif(k.metrics_ctr, 'NaN') AS metrics_ctr, q.metrics_impressions AS query_impressions
+           if(isnan(k.metrics_average_cpc), NULL, k.metrics_average_cpc) AS metrics_average_cpc,
+           if(isnan(k.metrics_ctr), NULL, k.metrics_ctr) AS metrics_ctr,
+           q.metrics_impressions AS query_impressions
     FROM click_session_call_match c
     LEFT JOIN keywords k USING (customer_id, campaign_id, ad_group_id, segments_date, kw_criteria_id,
                                 segments_ad_network_type, segments_device, segments_click_type)

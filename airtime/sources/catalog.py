@@ -43,5 +43,6 @@ def run_sql(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the report at `path` by CSV files with a header row and standard quoting."""
+    files.require_only_output(rows.sparkSession, path, ".csv")
     writer = rows.write.mode("overwrite").options(header=True, escape='"', timeZone="UTC")
     writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# How the names of markers, checksums and staging folders beside a table's data begin.
+_BOOKKEEPING = ("_", "._", ".part-", ".spark-staging-")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
@@ -17,6 +20,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def is_output(name: str, extension: str) -> bool:
+    """Whether a folder entry is a partition folder or a data file as Spark names them."""
+    return "=" in name or (name.startswith("part-") and name.endswith(extension))
+
+
+def require_only_output(spark: SparkSession, folder: str, extension: str) -> None:
+    """Keep a mistyped target from overwriting a folder that holds anything but an earlier result."""
+    for name in list_names(spark, folder):
+        if not is_output(name, extension) and not name.startswith(_BOOKKEEPING):
+            raise ValueError(f"{folder} holds {name!r}, so it is not the folder of a single table")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority of the file system that Spark would use for it."""
     file_system, location = _resolve(spark, path)

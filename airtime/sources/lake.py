@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtime.operators.changes import replace_by_key
+from airtime.operators.columns import stack
 from airtime.operators.joins import referenced
 from airtime.session import checkpointed
 from airtime.sources import files
@@ -49,8 +50,7 @@ class LakeTable:
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        names = files.list_names(self.spark, self.path)
-        return SCHEMA_FILE in names or any(map(_is_data, names))
+        return self.was_completed() or self._has_data()
 
     def was_completed(self) -> bool:
         """Whether at least one write to the table has run to its end."""
@@ -69,6 +69,10 @@ class LakeTable:
         values = self._folder_values()[: max(map(len, wanted), default=0)]
         return rows.where(F.concat_ws("\n", *values).isin(*map("\n".join, wanted)))
 
+    def read_or(self, instead: DataFrame) -> DataFrame:
+        """The table, or `instead` if it has never been written."""
+        return self.read() if self.exists() else instead
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, creating the table if it is absent."""
         self._check_fit(rows.schema)
@@ -77,7 +81,7 @@ class LakeTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table by `rows`, which must not be read from it, and read it back."""
-        self._refuse_foreign_folder()
+        files.require_only_output(self.spark, self.path, ".parquet")
         writer = self._writer(self._rebalanced(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
         self._store_schema(rows.schema)
@@ -98,7 +102,7 @@ class LakeTable:
         the periods that were replaced.
         """
         depth = depth or len(self.partition_by)
-        had_data = any(map(_is_data, files.list_names(self.spark, self.path)))
+        had_data = self._has_data()
         self._check_fit(rows.schema)
 
         seen = Observation()
@@ -131,7 +135,7 @@ class LakeTable:
         each key, merging the same rows again changes nothing.
         """
         if self.exists():
-            rows = self.read(self.partitions_of(rows)).unionByName(rows)
+            rows = stack([self.read(self.partitions_of(rows)), rows])
         return self.replace_periods(reduce(rows))
 
     def replace_keys(self, rows: DataFrame, keys: Sequence[str]) -> set[Partition]:
@@ -196,15 +200,13 @@ class LakeTable:
     def _check_fit(self, schema: StructType) -> None:
         stored = self._stored_schema()
         if stored is None:
-            self._refuse_foreign_folder()
+            files.require_only_output(self.spark, self.path, ".parquet")
         elif differing := _column_types(stored) ^ _column_types(schema):
             raise ValueError(f"the rows do not fit the table at {self.path}: {sorted(differing)}")
 
-    def _refuse_foreign_folder(self) -> None:
-        """Keep a mistyped target from overwriting a folder that holds anything but one table."""
-        for name in files.list_names(self.spark, self.path):
-            if not _is_data(name) and not name.startswith(("_", "._", ".part-", ".spark-")):
-                raise ValueError(f"{self.path} holds {name!r} and so is not a Parquet table")
+    def _has_data(self) -> bool:
+        names = files.list_names(self.spark, self.path)
+        return any(files.is_output(name, ".parquet") for name in names)
 
 
 @dataclass(frozen=True)
@@ -255,7 +257,3 @@ def _as_partitions(periods: Iterable[Sequence[object]]) -> set[Partition]:
 
 def _column_types(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}
-
-
-def _is_data(name: str) -> bool:
-    return "=" in name or name.endswith(".parquet") and name.startswith("part-")

@@ -1,6 +1,6 @@
 """Jobs that keep tables current from arriving files.
 
-Each takes streaming DataFrames and a `StreamRun`, and returns the started query. Results do not
-depend on arrival order or batch boundaries, and a restart with the same folder neither loses nor
-doubles a row.
+A job reads its stream from `arrivals` and any static tables from `source`, runs until the stream
+stops, and returns the table it keeps. Results do not depend on arrival order or batch boundaries,
+and a restart with the same `target` neither loses nor doubles a row.
 """

@@ -2,46 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airtime.functions.codes import id_group
-from airtime.functions.times import SECONDS_PER_HOUR, month_label, utc_day
-from airtime.operators.calendars import attach_calendar
+from airtime.functions.times import month_label, utc_day
+from airtime.operators.calendars import WEEK_COLUMNS, attach_calendar
 from airtime.operators.joins import lookup
 from airtime.plans.airings.detections import latest_detections, primary_channels
 from airtime.sources.lake import LakeTable
-from airtime.streaming.runs import StreamRun
+from airtime.sources.tables import Tables
+from airtime.streaming.runs import Arrivals, StreamRun
 
 # Airings are stored by block of consecutive ids. Ids grow with time and a correction keeps its id,
 # so a batch rewrites only a few recent blocks, even when it moves an airing to another month.
 IDS_PER_BLOCK = 10_000_000
 BLOCK_FOLDERS = 4096
 
-
-def current_airings_table(spark: SparkSession, run: StreamRun) -> LakeTable:
-    """The table that `upsert_detections` keeps."""
-    return LakeTable(spark, run.table, ["id_block"], sort_by=["occurrence_id"])
-
-
-def upsert_detections(detections: DataFrame, weeks: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the latest write of each airing with its broadcast week.
-
-    Airings outside the calendar are stored with a null week, because they must still win against
-    a lesser write that arrives later.
-    """
-    table = current_airings_table(detections.sparkSession, run)
-    block = F.pmod(id_group("occurrence_id", IDS_PER_BLOCK), F.lit(BLOCK_FOLDERS))
-
-    def merge(batch: DataFrame) -> None:
-        placed = attach_calendar(batch, "date_time", weeks, how="left")
-        table.merge(placed.withColumn("id_block", block), latest_detections)
-
-    return run.for_each_batch(detections, merge)
-
-
-def hourly_airings_table(spark: SparkSession, run: StreamRun) -> LakeTable:
-    """The table that `count_hourly_airings` keeps."""
-    return LakeTable(spark, run.table, ["month"], sort_by=["hour_start", "dma_id"])
+AIRING_COLUMNS = "occurrence_id encoding_id broadcaster_id date_time cost last_audit_id".split()
 
 
 def hourly_counts(detections: DataFrame, markets: DataFrame, lateness: str | None) -> DataFrame:
@@ -55,7 +31,7 @@ def hourly_counts(detections: DataFrame, markets: DataFrame, lateness: str | Non
     marks = F.create_map(F.lit(True), "occurrence_id", F.lit(False), F.unix_micros("date_time"))
     marked = lookup(detections, markets, "broadcaster_id").select(
         F.coalesce("dma_id", F.lit("unknown")).alias("dma_id"),
-        F.window("date_time", f"{SECONDS_PER_HOUR} seconds").alias("hour"),
+        F.window("date_time", "1 hour").alias("hour"),
         F.explode(marks).alias("is_airing", "mark"),
     )
     is_airing = F.col("is_airing")
@@ -67,25 +43,62 @@ def hourly_counts(detections: DataFrame, markets: DataFrame, lateness: str | Non
             F.timestamp_micros(F.max(F.when(~is_airing, F.col("mark")))).alias("last_aired"),
         )
     )
-    return counted.select("dma_id", F.col("hour.start").alias("hour_start"), "airings", "last_aired")
+    hour_start = F.col("hour.start").alias("hour_start")
+    return counted.select("dma_id", hour_start, "airings", "last_aired")
+
+
+def stream_detections_upsert(
+    spark: SparkSession, source: str, *, arrivals: Arrivals, target: str | None = None
+) -> DataFrame:
+    """Keep the latest write of each airing, and return the airings that have a broadcast week.
 
+    Airings outside the calendar are stored too, because they must still win against a lesser write
+    that arrives later.
+    """
+    run = StreamRun(spark, arrivals, target)
+    weeks = Tables(spark, source)["broadcast_weeks"]
+    table = LakeTable(spark, run.table, ["id_block"], sort_by=["occurrence_id"])
+
+    def latest(writes: DataFrame) -> DataFrame:
+        airings = latest_detections(writes.drop(*WEEK_COLUMNS))
+        return attach_calendar(airings, "date_time", weeks, how="left")
 
-def count_hourly_airings(
-    detections: DataFrame, channels: DataFrame, run: StreamRun, lateness: str | None = None
-) -> StreamingQuery:
+    block = F.pmod(id_group("occurrence_id", IDS_PER_BLOCK), F.lit(BLOCK_FOLDERS))
+    detections = run.read("detections").withColumn("id_block", block)
+    run.for_each_batch(detections, lambda batch: table.merge(batch, latest)).awaitTermination()
+    stored = table.read_or(latest(run.nothing_like(detections)))
+    return stored.dropna(subset=["bcw_index"]).select(*AIRING_COLUMNS, *WEEK_COLUMNS)
+
+
+def stream_hourly_airings(
+    spark: SparkSession,
+    source: str,
+    *,
+    arrivals: Arrivals,
+    target: str | None = None,
+    lateness: str | None = None,
+) -> DataFrame:
     """Keep the number of airings per market and hour, in which a silent monitor shows as a gap.
 
     With a `lateness` such as `21 days`, older hours are closed and leave the state. With None no
     row is ever too late, and the state grows with the airings.
     """
-    table = hourly_airings_table(detections.sparkSession, run)
-    markets = run.snapshot(primary_channels(channels).select("broadcaster_id", "dma_id"), "markets")
-    counts = hourly_counts(detections, markets, lateness)
+    run = StreamRun(spark, arrivals, target)
+    table = LakeTable(spark, run.table, ["month"], sort_by=["hour_start", "dma_id"])
+    markets = primary_channels(Tables(spark, source)["channels"]).select("broadcaster_id", "dma_id")
+    counts = hourly_counts(run.read("detections"), markets, lateness)
+    counts = counts.withColumn("month", month_label(utc_day("hour_start")))
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("dma_id", "hour_start", "month").agg(
             F.max("airings").alias("airings"), F.max("last_aired").alias("last_aired")
         )
 
-    monthly = counts.withColumn("month", month_label(utc_day("hour_start")))
-    return run.for_each_batch(monthly, lambda batch: table.merge(batch, newest), mode="update")
+    def store(changed_hours: DataFrame) -> None:
+        try:
+            table.merge(changed_hours.persist(), newest)
+        finally:
+            changed_hours.unpersist()
+
+    run.for_each_batch(counts, store, mode="update").awaitTermination()
+    return table.read_or(run.nothing_like(counts)).drop("month")

@@ -1,27 +1,19 @@
 """Offline conversions as soon as the call is known."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airtime.functions.text import is_usable_id
 from airtime.functions.times import floor_time, format_time, utc_day
 from airtime.operators.joins import lookup
+from airtime.plans.search.clicks import managed_clicks
 from airtime.plans.search.conversions import CLICK_LIFETIME_DAYS, SHORTEST_CALL_SECONDS
-from airtime.streaming.runs import StreamRun
+from airtime.sources.tables import Tables
+from airtime.streaming.runs import Arrivals, StreamRun
 
 
-def emit_conversions(
-    calls: DataFrame, clicks: DataFrame, run: StreamRun, lateness: str | None = None
-) -> StreamingQuery:
-    """Append to the outbox, once, each long enough call that follows one of the managed `clicks`.
-
-    With a `lateness` such as `12 days`, older calls are ignored and need not be remembered. With
-    None no call is ever too late.
-    """
-    clicked = clicks.select("customer_id", F.col("click_view_gclid").alias("gclid"), "segments_date")
-    clicked = run.snapshot(clicked.where(is_usable_id("gclid")).distinct(), "clicks")
-
+def converting_calls(calls: DataFrame, click_days: DataFrame, lateness: str | None) -> DataFrame:
+    """Each long enough call of a stream once for every account that had its click recently."""
     is_long = (F.col("duration") >= SHORTEST_CALL_SECONDS) & F.col("start_time_utc").isNotNull()
     long_calls = calls.where(is_long & is_usable_id("gclid")).select(
         "call_id", "gclid", floor_time("start_time_utc").alias("called_at")
@@ -30,9 +22,31 @@ def emit_conversions(
         long_calls = long_calls.withWatermark("called_at", lateness)
 
     age = F.datediff(utc_day("called_at"), "segments_date")
-    converted = lookup(
-        long_calls, clicked, "gclid", "inner", where=age.between(0, CLICK_LIFETIME_DAYS - 1)
-    )
+    is_recent = age.between(0, CLICK_LIFETIME_DAYS - 1)
+    converted = lookup(long_calls, click_days, "gclid", "inner", where=is_recent)
     once = converted.select("call_id", "customer_id", "gclid", "called_at").dropDuplicates()
     timed = once.withColumn("conversion_date_time", format_time("called_at", "offset"))
-    return run.append(timed.drop("called_at"))
+    return timed.drop("called_at")
+
+
+def stream_call_conversions(
+    spark: SparkSession,
+    source: str,
+    *,
+    arrivals: Arrivals,
+    target: str | None = None,
+    lateness: str | None = None,
+) -> DataFrame:
+    """Append to an outbox, once, each long enough call that follows a managed click.
+
+    With a `lateness` such as `12 days`, older calls are ignored and need not be remembered. With
+    None no call is ever too late.
+    """
+    run, tables = StreamRun(spark, arrivals, target), Tables(spark, source)
+    clicks = managed_clicks(tables["ad_reports"], tables["crm_records"]).select(
+        "customer_id", F.col("click_view_gclid").alias("gclid"), "segments_date"
+    )
+    click_days = run.snapshot(clicks.where(is_usable_id("gclid")).distinct(), "clicks")
+    conversions = converting_calls(run.read("phone_calls"), click_days, lateness)
+    run.append(conversions).awaitTermination()
+    return spark.read.schema(conversions.schema).parquet(run.table)

@@ -1,39 +1,30 @@
 """Crediting sessions to national airings while both are still arriving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airtime.functions.times import floor_time
 from airtime.operators.intervals import join_intervals
 from airtime.plans.attribution.credit import DECAY_PER_SECOND, credit_weight
-from airtime.plans.attribution.windows import ADVERTISER, NATIONAL, RESPONSE_SECONDS, select_airings
+from airtime.plans.attribution.windows import (
+    ADVERTISER,
+    NATIONAL,
+    RESPONSE_SECONDS,
+    advertised_creatives,
+    select_airings,
+)
 from airtime.plans.locations.geos import in_countries
-from airtime.streaming.runs import StreamRun
+from airtime.sources.tables import Tables
+from airtime.streaming.runs import Arrivals, StreamRun
 
 PAIR_KEY = ("occurrence_id", "start_time", "activity_session_id", "session_timestamp")
 
 
-def credit_airings(
-    detections: DataFrame,
-    reports: DataFrame,
-    channels: DataFrame,
-    creatives: DataFrame,
-    run: StreamRun,
-    lateness: str | None = None,
-    decay: float = DECAY_PER_SECOND,
-) -> StreamingQuery:
-    """Append each pair of an airing and a session in its window once, whichever arrives first.
-
-    Nothing can be retracted, so every write of an airing and every report of a session counts.
-    With a `lateness` such as `12 days`, rows leave the state once no partner that late can come.
-    With None no row is ever too late, and the state grows with both streams.
-    """
-    creatives = run.snapshot(creatives, "creatives")
-    longest = (creatives.agg(F.max("ad_length")).first()[0] or 0) + RESPONSE_SECONDS
-    airings = select_airings(detections, channels, creatives, NATIONAL).select(
-        "occurrence_id", ADVERTISER, "start_time", "start", "end"
-    )
+def credited_pairs(
+    airings: DataFrame, reports: DataFrame, longest: int, lateness: str | None, decay: float
+) -> DataFrame:
+    """Join a stream of airings, none of whose windows exceeds `longest`, to one of reports."""
+    airings = airings.select("occurrence_id", ADVERTISER, "start_time", "start", "end")
     sessions = reports.where(in_countries() & F.col(ADVERTISER).isNotNull()).select(
         "activity_session_id",
         ADVERTISER,
@@ -41,6 +32,7 @@ def credit_airings(
         F.unix_seconds("created_time").alias("second"),
     )
 
+    # This bound follows from the windows. Stating it on the event times lets Spark drop state.
     in_reach = None
     if lateness:
         airings = airings.withWatermark("start_time", lateness)
@@ -48,21 +40,36 @@ def credit_airings(
         latest = F.col("start_time") + F.expr(f"INTERVAL {longest} SECONDS")
         in_reach = F.col("session_timestamp").between(F.col("start_time"), latest)
 
-    pairs = join_intervals(
-        sessions,
-        airings,
-        [ADVERTISER],
-        at="second",
-        start="start",
-        end="end",
-        longest=longest,
-        where=in_reach,
-    )
-    credited = pairs.select(
+    bounds = {"at": "second", "start": "start", "end": "end", "longest": longest}
+    credited = join_intervals(sessions, airings, [ADVERTISER], **bounds, where=in_reach).select(
         "occurrence_id",
         F.timestamp_seconds("start").alias("start_time"),
         "activity_session_id",
         "session_timestamp",
         credit_weight(F.col("second") - F.col("start"), decay).alias("credit_weight"),
     )
-    return run.append(credited.dropDuplicates(list(PAIR_KEY)))
+    return credited.dropDuplicates(list(PAIR_KEY))
+
+
+def stream_airing_credit(
+    spark: SparkSession,
+    source: str,
+    *,
+    arrivals: Arrivals,
+    target: str | None = None,
+    lateness: str | None = None,
+    decay: float = DECAY_PER_SECOND,
+) -> DataFrame:
+    """Append each pair of an airing and a session in its window once, whichever arrives first.
+
+    Nothing can be retracted, so every write of an airing and every report of a session counts.
+    With a `lateness` such as `12 days`, rows leave the state once no partner that late can come.
+    With None no row is ever too late, and the state grows with both streams.
+    """
+    run, tables = StreamRun(spark, arrivals, target), Tables(spark, source)
+    creatives = run.snapshot(advertised_creatives(tables), "creatives")
+    longest = (creatives.agg(F.max("ad_length")).first()[0] or 0) + RESPONSE_SECONDS
+    airings = select_airings(run.read("detections"), tables["channels"], creatives, NATIONAL)
+    pairs = credited_pairs(airings, run.read("web_sessions"), longest, lateness, decay)
+    run.append(pairs).awaitTermination()
+    return spark.read.schema(pairs.schema).parquet(run.table)

@@ -6,49 +6,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airtime.session import output_folder
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import SCHEMAS
 
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in `inbox`, as a stream with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
-
-
 @dataclass(frozen=True)
-class StreamRun:
-    """The shared folder in which a stream keeps its tables and progress, and how often it runs.
+class Arrivals:
+    """Where new Parquet files arrive, in one folder per table under `inbox`, and how to take them.
 
-    `every` is an interval such as `5 minutes`. Without one, the stream works off what has arrived
+    `every` is an interval such as `5 minutes`. Without one, a stream works off what has arrived
     and stops, which suits a scheduled job.
     """
 
-    folder: str
+    inbox: str
     every: str | None = None
+    files_per_batch: int | None = None
+
+
+class StreamRun:
+    """One stream's input, and the shared `folder` in which it keeps its tables and progress."""
+
+    def __init__(self, spark: SparkSession, arrivals: Arrivals, target: str | None):
+        self.spark = spark
+        self.arrivals = arrivals
+        self.folder = output_folder(spark, target, "stream")
+        self.table = f"{self.folder}/table"
 
-    @property
-    def table(self) -> str:
-        """The folder of the stream's result."""
-        return f"{self.folder}/table"
+    def read(self, table: str) -> DataFrame:
+        """The arriving files of a raw table, as a stream with its declared schema."""
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        if self.arrivals.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.arrivals.files_per_batch)
+        return reader.parquet(f"{self.arrivals.inbox}/{table}")
 
     def for_each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to `write`, which must be harmless to repeat after a restart."""
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                write(batch)
-            finally:
-                batch.unpersist()
-
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(write_batch))
+        writer = rows.writeStream.outputMode(mode)
+        return self._start(writer.foreachBatch(lambda batch, _: write(batch)))
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each row to the result exactly once."""
@@ -56,9 +53,14 @@ class StreamRun:
 
     def snapshot(self, rows: DataFrame, name: str) -> DataFrame:
         """Store a static table for this run, so that batches do not each compute it again."""
-        return LakeTable(rows.sparkSession, f"{self.folder}/{name}").replace(rows)
+        return LakeTable(self.spark, f"{self.folder}/{name}").replace(rows)
+
+    def nothing_like(self, stream: DataFrame) -> DataFrame:
+        """A batch without rows of `stream`: the result of a run to which nothing has come yet."""
+        return self.spark.range(0).select().to(stream.schema.toNullable())
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        every = self.arrivals.every
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         progress = f"{self.folder}/checkpoint"
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -2,59 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airtime.plans.locations.stability import located_views
 from airtime.plans.web.sessions import daily_sessions, report_day
 from airtime.sources.keyed import KeyedTable
 from airtime.sources.lake import LakeTable
-from airtime.streaming.runs import StreamRun
+from airtime.streaming.runs import Arrivals, StreamRun
 
+SESSION_COLUMNS = (
+    "activity_session_id segments_date created_time sfdc_advertiser_id calculated_source gclid "
+    "zip_code"
+).split()
 
-def daily_sessions_table(spark: SparkSession, run: StreamRun) -> LakeTable:
-    """The table that `load_sessions` keeps."""
-    return LakeTable(spark, run.table, ["segments_date"], sort_by=["created_time"])
 
+def code_sightings(sightings: DataFrame) -> DataFrame:
+    """One row per address and postal code, with its first and last sighting."""
+    return sightings.groupBy("ip_address", "zip_code").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
 
-def load_sessions(reports: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the latest report per session and day. A batch rewrites only the days it mentions."""
-    table = daily_sessions_table(reports.sparkSession, run)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return daily_sessions(rows).drop("session_timestamp")
 
-    dated = reports.withColumn("segments_date", report_day())
-    return run.for_each_batch(dated, lambda batch: table.merge(batch, latest))
+def cache_entries(sightings: DataFrame) -> DataFrame:
+    """From `code_sightings`: each address's latest code, when it was seen, and its codes' number."""
+    return sightings.groupBy("ip_address").agg(
+        F.max(F.struct("last_seen", "zip_code"))["zip_code"].alias("zip_code"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("*").alias("distinct_zip_codes"),
+    )
 
 
-def location_cache_table(spark: SparkSession, run: StreamRun) -> KeyedTable:
-    """The table that `cache_ip_locations` keeps."""
-    return KeyedTable(spark, run.table, ["ip_address"])
+def stream_sessions_load(
+    spark: SparkSession, *, arrivals: Arrivals, target: str | None = None
+) -> DataFrame:
+    """Keep the latest report per session and day. A batch rewrites only the days it mentions."""
+    run = StreamRun(spark, arrivals, target)
+    table = LakeTable(spark, run.table, ["segments_date"], sort_by=["created_time"])
+    reports = run.read("web_sessions").withColumn("segments_date", report_day())
+    run.for_each_batch(reports, lambda batch: table.merge(batch, daily_sessions)).awaitTermination()
+    return table.read_or(run.nothing_like(reports)).select(*SESSION_COLUMNS)
 
 
-def cache_ip_locations(pageviews: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep each address's latest postal code, when it was seen, and how many codes it has had.
+def stream_ip_location_cache(
+    spark: SparkSession, *, arrivals: Arrivals, target: str | None = None
+) -> DataFrame:
+    """Keep the cache from address to postal code current from arriving page views.
 
-    Behind the cache lies one row per address and code with its first and last sighting. That makes
-    the count exact without holding a gateway's codes in one row, and makes repeats harmless.
+    Behind the cache lies a table of `code_sightings`. It makes the number of codes exact without
+    holding all of a gateway's codes in one row, and it makes a repeated batch harmless.
     """
-    spark = pageviews.sparkSession
+    run = StreamRun(spark, arrivals, target)
     sightings = KeyedTable(spark, f"{run.folder}/sightings", ["ip_address"])
-    cache = location_cache_table(spark, run)
-    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    cache = KeyedTable(spark, run.table, ["ip_address"])
 
     def refresh(batch: DataFrame) -> None:
-        merged = sightings.merge(batch, lambda rows: rows.groupBy("ip_address", "zip_code").agg(*span))
-        entries = merged.groupBy("ip_address").agg(
-            F.max(F.struct("last_seen", "zip_code"))["zip_code"].alias("zip_code"),
-            *span,
-            F.count("*").alias("distinct_zip_codes"),
-        )
-        cache.replace_buckets(entries)
+        cache.replace_buckets(cache_entries(sightings.merge(batch, code_sightings)))
 
     seen = F.col("view_time")
-    views = located_views(pageviews).dropna(subset=["zip_code"])
-    return run.for_each_batch(
-        views.select("ip_address", "zip_code", seen.alias("first_seen"), seen.alias("last_seen")),
-        refresh,
-    )
+    views = located_views(run.read("pageviews")).dropna(subset=["zip_code"])
+    views = views.withColumns({"first_seen": seen, "last_seen": seen}).drop("view_time")
+    run.for_each_batch(views, refresh).awaitTermination()
+    return cache.read() if cache.exists() else cache_entries(run.nothing_like(views))
