@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.functions import ColumnOrName
+from airtime.operators.columns import stack
 from airtime.operators.joins import JoinKeys, lookup, unreferenced
 
 # The time that stands in for "never updated".
@@ -35,13 +36,15 @@ def change_set(
     A record without a copy gives one row whose `sync_action` is `insert`. Each copy gives an
     `update` carrying its `copy_id`. If `versions` names the record's and the copy's update times,
     only strictly older copies do. Nothing is ever deleted.
+
+    Updates come from an inner join, because only that can be split where a record has many copies.
     """
-    paired = lookup(records, copies, on)
-    is_new = F.col(copy_id).isNull()
+    updates = lookup(records, copies, on, "inner")
     if versions:
         ours, theirs = versions
-        paired = paired.where(is_new | (or_never(ours) > or_never(theirs))).drop(theirs)
-    return paired.withColumn("sync_action", F.when(is_new, "insert").otherwise("update"))
+        updates = updates.where(or_never(ours) > or_never(theirs)).drop(theirs)
+    action = F.when(F.col(copy_id).isNull(), "insert").otherwise("update")
+    return stack([updates, unreferenced(records, copies, on)]).withColumn("sync_action", action)
 
 
 def new_or_changed(

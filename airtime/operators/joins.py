@@ -36,10 +36,10 @@ def lookup(
         if name not in taken or (suffix and keys.get(name) != name)
     ]
     right = dimension.selectExpr(
-        *(f"{_splittable(keys[left])} AS {alias}" for left, alias in aliases.items()), *carried
+        *(f"{splittable(keys[left])} AS {alias}" for left, alias in aliases.items()), *carried
     )
     equals = "<=>" if nulls_match else "="
-    matches = (f"{_splittable(left)} {equals} {alias}" for left, alias in aliases.items())
+    matches = (f"{splittable(left)} {equals} {alias}" for left, alias in aliases.items())
     condition = F.expr(" AND ".join(matches))
     joined = facts.join(right, condition if where is None else condition & where, how)
     return joined.drop(*aliases.values())
@@ -74,6 +74,16 @@ def with_group_totals(
     return result
 
 
+def splittable(name: str) -> str:
+    """SQL for a join key's value, as an expression that no neighbouring step is partitioned by.
+
+    Adaptive execution splits a skewed join only if the join owns the shuffles on both sides. A
+    dimension that was just deduplicated by the same key would lend the join its partitioning, and
+    the hot key would then stay in one task.
+    """
+    return f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END"
+
+
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
     if isinstance(on, str):
         return {on: on}
@@ -82,13 +92,3 @@ def _key_pairs(on: JoinKeys) -> dict[str, str]:
 
 def _distinct_keys(rows: DataFrame, on: JoinKeys) -> DataFrame:
     return rows.select(*_key_pairs(on).values()).distinct()
-
-
-def _splittable(name: str) -> str:
-    """The key's value, as an expression that no neighbouring step is partitioned by.
-
-    Adaptive execution splits a skewed join only if the join owns the shuffles on both sides. A
-    dimension that was just deduplicated by the same key would lend the join its partitioning, and
-    the hot key would then stay in one task.
-    """
-    return f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END"

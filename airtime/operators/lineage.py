@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.columns import stack
-from airtime.operators.joins import flag_referenced, lookup
-from airtime.session import checkpointed
+from airtime.operators.joins import flag_referenced, lookup, referenced
+from airtime.session import checkpointed, checkpointed_with
 
 
 def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -17,24 +17,22 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     Every pass lets each unfinished node jump to where its target points, so a chain of n links
     takes about log2(n) passes. A pass that finishes no node leaves only loops.
     """
-    state = checkpointed(_first_steps(links.select(F.col(node).alias("node"), parent), parent))
     is_open = F.col("lineage").isNull()
-    finished = [state.where(~is_open)]
-    unfinished = state.where(is_open)
-    remaining, before = unfinished.count(), None
+    first_steps = _first_steps(links.select(F.col(node).alias("node"), parent), parent)
+    state, remaining = checkpointed_with(first_steps, F.count_if(is_open))
+    ends, unfinished = state.where(~is_open), state.where(is_open)
 
-    # Most nodes are nobody's parent; only the ends that some chain reaches take part in the passes.
-    ends = finished[0].join(unfinished.select(F.col("root").alias("node")).distinct(), "node")
-    reachable = [checkpointed(ends)] if remaining else []
+    # Most nodes are nobody's parent, so the passes see only the ends that some chain reaches.
+    reached_ends = checkpointed(referenced(ends, unfinished, {"node": "root"}))
+    finished, before = [], None
     while remaining and remaining != before:
-        state = checkpointed(_jump(unfinished, stack([*reachable, unfinished])))
+        jumped, before = _jump(unfinished, stack([reached_ends, *finished, unfinished])), remaining
+        state, remaining = checkpointed_with(jumped, F.count_if(is_open))
         finished.append(state.where(~is_open))
-        reachable.append(finished[-1])
         unfinished = state.where(is_open)
-        remaining, before = unfinished.count(), remaining
 
     loops = unfinished.select("node", F.lit("loop").alias("lineage"))
-    return stack([*finished, loops]).select(F.col("node").alias(node), "lineage", "root", "depth")
+    return stack([ends, *finished, loops]).withColumnRenamed("node", node)
 
 
 def _first_steps(links: DataFrame, parent: str) -> DataFrame:

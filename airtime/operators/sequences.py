@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions import ColumnOrName
-from airtime.session import checkpointed
+from airtime.session import checkpointed_with
 
 # One row in 10,000 competes for a draw, so groups of a few thousand rows are never cut.
 DRAW_RATE = 1e-4
@@ -97,23 +97,24 @@ def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
 def _draw_cuts(located: DataFrame, draw_rate: float) -> _Cuts | None:
     """Where to cut the large groups; None if no group is large.
 
-    At most MOST_DRAWS positions are drawn whatever the input's size, which bounds the cuts and
-    the slice summaries. They are checkpointed so that every task and retry sees the same ones.
+    About MOST_DRAWS positions at most are drawn whatever the input's size, which bounds the cuts
+    and the slice summaries. They are checkpointed so that every task and retry sees the same ones.
     """
+    entrants = located.select("_group", "_position").sample(fraction=draw_rate, seed=1)
+    entrants, entered = checkpointed_with(entrants, F.count("*"))
+    if entered < DRAWS_OF_A_LARGE_GROUP:
+        return None
+
     partitions = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = min(max(DRAWS_PER_PARTITION * partitions, FEWEST_DRAWS), MOST_DRAWS)
-    entrants = located.sample(fraction=draw_rate, seed=1).selectExpr(
-        f"floor(rand(2) * {draws}) AS draw", "rand(3) AS lot", "struct(_group, _position) AS row"
-    )
-    drawn = entrants.groupBy("draw").agg(F.min_by("row", "lot").alias("row")).select("row.*")
-    cuts = checkpointed(
-        drawn.groupBy("_group")
+    large_groups = (
+        entrants.sample(fraction=min(draws / entered, 1.0), seed=2)
+        .groupBy("_group")
         .agg(F.count("*").alias("draws"), F.sort_array(F.collect_set("_position")).alias("_cuts"))
         .where(f"draws >= {DRAWS_OF_A_LARGE_GROUP}")
-        .drop("draws")
     )
-    lengths = [length for (length,) in cuts.select(F.size("_cuts")).collect()]
-    return _Cuts(cuts, max(lengths)) if lengths else None
+    cuts, longest = checkpointed_with(large_groups.drop("draws"), F.max(F.size("_cuts")))
+    return _Cuts(cuts, longest) if longest else None
 
 
 def _slice(located: DataFrame, cuts: _Cuts, how: str) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.functions.numbers import or_zero
 from airtime.operators.calendars import attach_calendar, broadcast_years
 from airtime.operators.cleaning import apply_defaults
+from airtime.operators.columns import stack
 from airtime.operators.joins import lookup
 from airtime.operators.ranking import keep_one
 from airtime.operators.sequences import number_rows
@@ -21,6 +23,8 @@ LAST_LOCAL_MARKET = 800000
 
 SATELLITE_CARRIERS = ("DIRECTV", "DISH")
 
+SOURCE_ENCODING = "source_encoding_id"
+
 # The sentinels for an airing outside any known show or burst.
 AIRING_DEFAULTS = {"tv_show_id": -10, "group_occurrence_id": -6}
 
@@ -45,36 +49,33 @@ def weekly_airings(tables: Tables) -> DataFrame:
     return attach_calendar(latest, "date_time", tables["broadcast_weeks"])
 
 
-def expand_clones(airings: DataFrame, encodings: DataFrame) -> DataFrame:
-    """Each airing with `clone_seq` 0, plus a numbered copy for each clone of its encoding.
+def clone_families(detections: DataFrame, encodings: DataFrame) -> DataFrame:
+    """For each `source_encoding_id`, the `encoding_id`s that share its airings.
 
-    A copy carries the clone's `encoding_id`; `source_encoding_id` is the one that was detected.
-    The original is listed among its own clones, so the airings pass through a single join.
+    Every id that was detected, even a null or unknown one, is its own member with `clone_seq` 0.
+    Its direct clones follow, numbered from 1 in order of id.
     """
-    is_clone = F.col("clone_of").isNotNull()
-    versions = encoded_versions(encodings)
+    versions = encoded_versions(encodings).withColumnRenamed("clone_of", SOURCE_ENCODING)
+    is_clone = F.col(SOURCE_ENCODING).isNotNull()
     clones = number_rows(
-        latest_versions(versions).where(is_clone).select("clone_of", "encoding_id"),
-        ["clone_of"],
+        latest_versions(versions).where(is_clone).select(SOURCE_ENCODING, "encoding_id"),
+        [SOURCE_ENCODING],
         ["encoding_id"],
         "clone_seq",
         draw_from=versions.where(is_clone),
     )
-    seq = F.col("clone_seq")
-    members = clones.withColumn(
-        "clone_seq", F.explode(F.sequence(F.when(seq == 1, 0).otherwise(seq), seq))
-    ).select(
-        F.col("clone_of").alias("source_encoding_id"),
-        F.when(seq > 0, F.col("encoding_id")).alias("encoding_id"),
-        seq.cast("int"),
-    )
-    detected = airings.withColumnRenamed("encoding_id", "source_encoding_id")
-    return lookup(detected, members, "source_encoding_id").withColumns(
-        {
-            "encoding_id": F.coalesce("encoding_id", "source_encoding_id"),
-            "clone_seq": F.coalesce("clone_seq", F.lit(0)),
-        }
-    )
+    detected = detections.select("encoding_id").distinct()
+    members = stack([clones, detected.withColumn(SOURCE_ENCODING, F.col("encoding_id"))])
+    return members.withColumn("clone_seq", or_zero("clone_seq").cast("int"))
+
+
+def expand_clones(airings: DataFrame, families: DataFrame) -> DataFrame:
+    """Each airing once for every member of its encoding's family, with that member's columns.
+
+    No airing lacks a family, so this is an inner join, which Spark can split on either side.
+    """
+    detected = airings.withColumnRenamed("encoding_id", SOURCE_ENCODING)
+    return lookup(detected, families, SOURCE_ENCODING, "inner", nulls_match=True)
 
 
 def detection_broadcast_weeks(spark: SparkSession, source: str) -> DataFrame:
@@ -91,7 +92,8 @@ def detection_broadcast_weeks(spark: SparkSession, source: str) -> DataFrame:
 def detection_clone_expansion(spark: SparkSession, source: str) -> DataFrame:
     """Every airing, and a copy of it for each encoding that was cloned from the one that aired."""
     tables = Tables(spark, source)
-    return expand_clones(latest_detections(tables["detections"]), tables["encodings"]).select(
+    families = clone_families(tables["detections"], tables["encodings"])
+    return expand_clones(latest_detections(tables["detections"]), families).select(
         "occurrence_id",
         "clone_seq",
         "encoding_id",

@@ -20,6 +20,7 @@ from airtime.operators.columns import select_schema, stamp_audit
 from airtime.operators.joins import lookup
 from airtime.plans.airings.detections import (
     AIRING_DEFAULTS,
+    clone_families,
     expand_clones,
     latest_detections,
     primary_channels,
@@ -69,28 +70,23 @@ def attach_shows(airings: DataFrame, shows: DataFrame) -> DataFrame:
     return lookup(airings, numbered, "tv_show_id")
 
 
-def build_detections(
-    tables: Tables,
-    *,
-    start: date | None = None,
-    end: date | None = None,
-    catalogue: DataFrame | None = None,
-    shows: DataFrame | None = None,
+def creative_airings(
+    tables: Tables, catalogue: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The fact rows of the airings from day `start` up to but excluding `end`.
+    """The airings from day `start` up to `end` and their clones, each with its catalogue row.
 
     A write from before `start` can never supersede one inside the range, so that bound goes to the
-    scan. A later write can, so `end` applies only once the latest is known.
+    scan. A later write can, so `end` applies only once the latest is known. The catalogue is joined
+    to the clone families first, so the airings are shuffled by encoding only once.
     """
     writes = tables["detections"].where(within_days("date_time", start, None))
     airings = latest_detections(writes).where(within_days("date_time", None, end))
-    airings = expand_clones(airings, tables["encodings"])
+    families = clone_families(writes, tables["encodings"]).join(catalogue, "encoding_id", "left")
+    return expand_clones(airings, families)
 
-    catalogue = build_encodings(tables) if catalogue is None else catalogue
-    airings = lookup(airings, catalogue, "encoding_id")
-    if shows is not None:
-        airings = attach_shows(airings, shows)
 
+def place_airings(airings: DataFrame, tables: Tables) -> DataFrame:
+    """Add channel, market, week and reporting periods to the airings that lie in the calendar."""
     markets = market_geos(tables["geos"])
     channels = lookup(
         primary_channels(tables["channels"]), markets, {"neustar_id": "geo_neustar_id"}
@@ -121,16 +117,18 @@ def detections_lake_load(
     """
     start = start and start.replace(day=1)
     end = end and next_month(end - timedelta(days=1))
-    rows = build_detections(
-        Tables(spark, source, verify=True),
-        start=start,
-        end=end,
-        catalogue=catalogue_table(spark, catalogue).read() if catalogue else None,
-        shows=spark.read.parquet(shows) if shows else None,
-    )
-    schema = read_schema_file(spark, schema_file) if schema_file else declared_schema("airings")
+    tables = Tables(spark, source, verify=True)
+    creatives = catalogue_table(spark, catalogue).read() if catalogue else build_encodings(tables)
+    airings = creative_airings(tables, creatives, start, end)
+    if shows:
+        airings = attach_shows(airings, spark.read.parquet(shows))
 
+    # Half of the columns come from small tables or from the date, so they skip the last shuffle.
     lake = airings_table(spark, output_folder(spark, target, "airings"))
+    clustered = lake.cluster(airings.withColumns(partition_keys(utc_day("date_time"))))
+    rows = place_airings(clustered, tables)
+
+    schema = read_schema_file(spark, schema_file) if schema_file else declared_schema("airings")
     copies = [
         Copy(target_without_geo or f"{lake.path}_without_geo", omit_prefix="geo_"),
         *(Copy(path, optional=True) for path in optional_targets),
@@ -142,5 +140,6 @@ def detections_lake_load(
         copies,
         periods=[(first.year, first.month) for first, _ in months],
         depth=2,
+        clustered=True,
     )
     return lake.read().select(*(schema.names if schema_file else RESULT_COLUMNS))

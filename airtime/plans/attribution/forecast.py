@@ -7,6 +7,7 @@ any number of advertisers, and a level that training never saw simply has the fa
 
 import json
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +33,15 @@ from airtime.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# The effects in the order in which they are fitted, each with the number of imagined sessions that
-# hold its factors near 1. Advertisers differ most, so theirs are held least.
-EFFECT_PRIORS = {ADVERTISER: 1.0, "broadcaster_id": 50.0, "ad_length": 50.0, "time_of_day": 50.0}
+CONTEXT_EFFECTS = ("broadcaster_id", "ad_length", "time_of_day")
+EFFECTS = (*CONTEXT_EFFECTS, ADVERTISER)
 OVERALL = "overall"
 
+# The number of imagined sessions that hold a factor near 1. Advertisers differ far more than
+# contexts do, so their factors are held much less.
+CONTEXT_PRIOR = 50
+ADVERTISER_PRIOR = 1
+
 HOURS_PER_DAYPART = 3
 
 
@@ -54,41 +59,31 @@ def observed_response(airings: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def fit_factors(training: DataFrame) -> DataFrame:
-    """The model as rows of `effect`, `level` and `factor`.
+    """The model as rows of a `level`, such as `ad_length=30`, and its `factor`.
 
-    Airings with equal features are added up first. Each effect is then the shrunken ratio of the
-    observed sessions to those that the effects before it expect. Expectations are summed as
-    decimals, so the factors do not depend on the order of rows.
+    A factor is the shrunken ratio of a level's observed sessions to the expected ones: for the
+    context, those of the overall mean, and for an advertiser, those of the contexts it aired in.
     """
-    cells = checkpointed(
-        training.groupBy(*EFFECT_PRIORS).agg(
-            F.count("*").alias("airings"), F.sum("observed_sessions").alias("observed")
-        )
+    cells = training.groupBy(*EFFECTS).agg(
+        F.count("*").alias("airings"), F.sum("observed_sessions").alias("observed")
     )
-    mean = cells.agg(F.try_divide(F.sum("observed"), F.sum("airings"))).first()[0] or 0.0
+    mean = training.agg(F.avg("observed_sessions")).first()[0] or 0.0
+    cells = cells.withColumn("expected", F.col("airings") * mean)
+
+    contexts = checkpointed(_ratios(cells, CONTEXT_EFFECTS, CONTEXT_PRIOR))
+    in_context = _scale(cells, "expected", contexts, CONTEXT_EFFECTS)
+    advertisers = _ratios(in_context, [ADVERTISER], ADVERTISER_PRIOR)
     overall = training.sparkSession.range(1).select(
-        F.lit(OVERALL).alias("effect"), F.lit(OVERALL).alias("level"), F.lit(mean).alias("factor")
+        F.lit(OVERALL).alias("level"), F.lit(mean).alias("factor")
     )
-
-    model = [overall]
-    cells = cells.withColumn("expected", F.col("airings") * mean)
-    for effect, prior in EFFECT_PRIORS.items():
-        expected = F.sum(F.col("expected").cast("decimal(28,8)")).cast("double")
-        factor = ((F.sum("observed") + prior) / (expected + prior)).alias("factor")
-        levels = cells.groupBy(F.lit(effect).alias("effect"), _level(effect).alias("level"))
-        model.append(checkpointed(levels.agg(factor)))
-        cells = _scale(cells, "expected", model[-1], effect)
-    return stack(model)
+    return stack([overall, contexts, advertisers])
 
 
 def predict_sessions(airings: DataFrame, model: DataFrame) -> DataFrame:
     """Add the model's `predicted_sessions`, and its overall mean as `mean_sessions`."""
-    mean = model.where(F.col("effect") == OVERALL).select("factor").scalar()
-    predicted = airings.withColumn("mean_sessions", mean)
-    predicted = predicted.withColumn("predicted_sessions", F.col("mean_sessions"))
-    for effect in EFFECT_PRIORS:
-        predicted = _scale(predicted, "predicted_sessions", model, effect)
-    return predicted
+    mean = F.lit(model.where(F.col("level") == OVERALL).first()["factor"])
+    predicted = airings.withColumns({"mean_sessions": mean, "predicted_sessions": mean})
+    return _scale(predicted, "predicted_sessions", model, EFFECTS)
 
 
 def airing_response_model(
@@ -110,7 +105,7 @@ def airing_response_model(
     is_early = F.col("start_time") < F.lit(midnight(train_before))
 
     model = LakeTable(spark, f"{folder}/model").replace(fit_factors(airings.where(is_early)))
-    predicted = checkpointed(predict_sessions(airings.where(~is_early), model))
+    predicted = predict_sessions(airings.where(~is_early), model)
 
     observed = F.col("observed_sessions")
     errors = predicted.agg(
@@ -125,12 +120,21 @@ def airing_response_model(
 
 
 def _level(effect: str) -> Column:
-    return F.col(effect).cast("string")
+    return F.concat(F.lit(f"{effect}="), effect)
+
+
+def _ratios(cells: DataFrame, effects: Sequence[str], prior: float) -> DataFrame:
+    """Expectations are summed as decimals, so the factors do not depend on the order of rows."""
+    expected = F.sum(F.col("expected").cast("decimal(28,8)")).cast("double")
+    levels = cells.withColumn("level", F.explode(F.array(*map(_level, effects))))
+    factor = (F.sum("observed") + prior) / (expected + prior)
+    return levels.groupBy("level").agg(factor.alias("factor"))
 
 
-def _scale(rows: DataFrame, column: str, model: DataFrame, effect: str) -> DataFrame:
-    """Multiply `column` by each row's factor for `effect`."""
-    factors = model.where(F.col("effect") == effect).select("level", "factor")
-    joined = lookup(rows.withColumn("level", _level(effect)), factors, "level")
+def _scale(rows: DataFrame, column: str, model: DataFrame, effects: Sequence[str]) -> DataFrame:
+    """Multiply `column` by each row's factor for each of `effects`."""
     scaled = F.col(column) * F.coalesce("factor", F.lit(1.0))
-    return joined.withColumn(column, scaled).drop("level", "factor")
+    for effect in effects:
+        rows = lookup(rows.withColumn("level", _level(effect)), model, "level")
+        rows = rows.withColumn(column, scaled).drop("level", "factor")
+    return rows

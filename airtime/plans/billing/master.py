@@ -10,7 +10,7 @@ from airtime.functions.times import checked_months, month_indexes, utc_day
 from airtime.operators.columns import RunStamp, stamp_audit
 from airtime.operators.joins import lookup
 from airtime.plans.airings.detections import latest_detections
-from airtime.plans.airings.lake import airings_table, build_detections
+from airtime.plans.airings.lake import airings_table, creative_airings, place_airings
 from airtime.plans.catalogue.advertisers import matched_encodings
 from airtime.plans.catalogue.lake import build_encodings, catalogue_table
 from airtime.plans.crm.objects import advertiser_rules, purchase_orders, rate_cards
@@ -88,7 +88,7 @@ def billing_master_build(
     if airings:
         fact = airings_table(spark, airings).read()
     else:
-        fact = build_detections(tables, catalogue=encodings)
+        fact = place_airings(creative_airings(tables, encodings), tables)
 
     made = encodings.withColumnRenamed("segments_month_label", "encoded_month")
     labels, indexes = checked_months(months or ()), month_indexes(months or ())

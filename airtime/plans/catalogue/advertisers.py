@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.text import code_list
-from airtime.operators.joins import lookup
+from airtime.operators.joins import splittable
 from airtime.plans.catalogue.accounts import link_accounts
 from airtime.plans.catalogue.encodings import derive_codes, latest_versions
 from airtime.plans.crm.objects import advertiser_rules
@@ -52,13 +52,12 @@ def match_advertisers(
     """
     scope = ["sfdc_account_id"] if account_scoped else []
     winners = _winners_by_key(rules, scope)
-    probed, found = encodings, []
+    probed = encodings
     for number, columns in enumerate(_PROBES):
-        found.append(f"_rule_{number}")
-        probed = probed.withColumn("_rule_key", F.expr(_rule_key(number, [*columns, *scope])))
-        probed = lookup(probed, winners.toDF("_rule_key", found[-1]), "_rule_key")
-    best = probed.withColumn("_best", F.least(*found)).select("*", "_best.*")
-    return best.drop("_rule_key", *found, "_best", "_tier")
+        is_claimed = F.expr(f"{_rule_key(number, [*columns, *scope])} = _key_{number}")
+        probed = probed.join(winners.toDF(f"_key_{number}", f"_rule_{number}"), is_claimed, "left")
+    best = F.least(*(f"_rule_{number}" for number in range(len(_PROBES))))
+    return probed.withColumn("_best", best).select(*encodings.columns, "_best.*").drop("_tier")
 
 
 def matched_encodings(tables: Tables) -> DataFrame:
@@ -146,4 +145,5 @@ def _winners_by_key(rules: DataFrame, scope: Sequence[str]) -> DataFrame:
         "sfdc_rate_card_id",
         F.col("sfdc_account_id").alias("rule_account_id"),
     )
-    return claimed.groupBy("claim.key").agg(F.min(rule))
+    winners = claimed.groupBy("claim.key").agg(F.min(rule).alias("rule"))
+    return winners.selectExpr(splittable("key"), "rule")

@@ -101,7 +101,7 @@ def review_task_sync(
     """Store the change set that puts every invoice, with its total, before a reviewer."""
     tables = Tables(spark, source)
     headers = invoice_headers(line_items(of_months(tables["priced_lines"], months), policy))
-    changes = review_tasks(headers, crm_tasks(tables["crm_records"]))
+    changes = review_tasks(checkpointed(headers), crm_tasks(tables["crm_records"]))
     changes = checkpointed(changes.select("invoice_kind", *TASK_FIELDS))
     outbound = changes.select(outbound_fields(changes, TASK_FIELDS))
     LakeTable(spark, output_folder(spark, target, "review-tasks")).replace(outbound)

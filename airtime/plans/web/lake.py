@@ -50,7 +50,6 @@ def place_sessions(sessions: DataFrame, weeks: DataFrame, geos: DataFrame) -> Da
         {
             **broadcast_years(),
             **date_segments("segments_date"),
-            **partition_keys("segments_date"),
             "segments_media": F.lit(MEDIA),
         }
     )
@@ -68,19 +67,20 @@ def sessions_lake_load(
     """Publish one row per session and day, replacing the days from `start` up to `end`."""
     tables = Tables(spark, source, verify=True)
     reports = tables["web_sessions"].where(within_days("created_time", start, end))
-    before, after = RowCounter(), RowCounter()
-    sessions = before.watch(daily_sessions(reports))
-    rows = after.watch(place_sessions(sessions, tables["broadcast_weeks"], tables["geos"]))
-
     lake = LakeTable(
         spark, output_folder(spark, target, "sessions"), DAY_FOLDERS, sort_by=["created_time"]
     )
+    before, after = RowCounter(), RowCounter()
+    sessions = lake.cluster(daily_sessions(reports).withColumns(partition_keys("segments_date")))
+    placed = place_sessions(before.watch(sessions), tables["broadcast_weeks"], tables["geos"])
+
     days = [start + timedelta(n) for n in range((end - start).days)] if start and end else []
     publish(
         lake,
-        stamp_audit(rows, "session"),
+        stamp_audit(after.watch(placed), "session"),
         [Copy(path, optional=True) for path in optional_targets],
         periods=[(day.year, day.month, day.day) for day in days],
+        clustered=True,
     )
     log.info("sessions: %s before the calendar match, %s after", before.rows, after.rows)
     return lake.read().select(*RESULT_COLUMNS)

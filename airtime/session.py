@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,3 +56,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpointed_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`checkpointed` rows, and a small aggregate over them that the same pass computes."""
+    observation = Observation()
+    stored = checkpointed(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]

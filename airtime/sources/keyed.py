@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.operators import changes
-from airtime.session import checkpointed
 from airtime.sources.lake import LakeTable
 
 BUCKETS_SETTING = "spark.airtime.keyBuckets"
@@ -90,11 +89,14 @@ class KeyedTable:
         if not self.exists():
             self.replace_buckets(rows)
             return
-        rows = checkpointed(rows)
-        touched = self._table.partitions_of(self._bucketed(rows if scope is None else scope))
-        self._table.rewrite(
-            touched, lambda stored: self._bucketed(combine(stored.drop(self._bucket), rows))
-        )
+        staged, touched = self._table.stage(self._bucketed(rows))
+        if scope is not None:
+            touched |= self._table.partitions_of(self._bucketed(scope))
+
+        def change(stored: DataFrame) -> DataFrame:
+            return self._bucketed(combine(stored.drop(self._bucket), staged.drop(self._bucket)))
+
+        self._table.rewrite(touched, change)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self.keys))

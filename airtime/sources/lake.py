@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from airtime.operators.changes import replace_by_key
 from airtime.operators.columns import stack
 from airtime.operators.joins import referenced
-from airtime.session import checkpointed
+from airtime.session import checkpointed_with
 from airtime.sources import files
 
 log = logging.getLogger(__name__)
@@ -57,17 +57,13 @@ class LakeTable:
         return files.exists(self.spark, f"{self.path}/{SCHEMA_FILE}")
 
     def read(self, periods: Collection[Sequence[object]] | None = None) -> DataFrame:
-        """The table, or only the folders of the given `periods`."""
-        schema = self._stored_schema()
-        if schema is None:
-            rows = self.spark.read.parquet(self.path)
-        else:
-            rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        """The table, or only the given `periods`, in which case no other folder is even listed."""
+        schema = self._stored_schema() or self.spark.read.parquet(self.path).schema
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         if periods is None:
-            return rows
-        wanted = _as_partitions(periods)
-        values = self._folder_values()[: max(map(len, wanted), default=0)]
-        return rows.where(F.concat_ws("\n", *values).isin(*map("\n".join, wanted)))
+            return reader.parquet(self.path).to(schema)
+        folders = [folder for _, folder in self._folders_of(_as_partitions(periods))]
+        return (reader.parquet(*folders) if folders else self.spark.range(0).select()).to(schema)
 
     def read_or(self, instead: DataFrame) -> DataFrame:
         """The table, or `instead` if it has never been written."""
@@ -76,13 +72,13 @@ class LakeTable:
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, creating the table if it is absent."""
         self._check_fit(rows.schema)
-        self._writer(self._rebalanced(rows)).mode("append").parquet(self.path)
+        self._writer(self.cluster(rows)).mode("append").parquet(self.path)
         self._store_schema(rows.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table by `rows`, which must not be read from it, and read it back."""
         files.require_only_output(self.spark, self.path, ".parquet")
-        writer = self._writer(self._rebalanced(rows)).option("partitionOverwriteMode", "static")
+        writer = self._writer(self.cluster(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
         self._store_schema(rows.schema)
         return self.read()
@@ -98,16 +94,16 @@ class LakeTable:
         """Replace the periods that `rows` fall in, and empty the listed `periods` that they miss.
 
         A period is named by the first `depth` partition columns, by default all of them.
-        `clustered` rows come straight from a table with this layout and need no shuffle. Returns
-        the periods that were replaced.
+        `clustered` rows have been through `cluster` or come from a table with this layout, and are
+        not shuffled again. Returns the periods that were replaced.
         """
         depth = depth or len(self.partition_by)
         had_data = self._has_data()
         self._check_fit(rows.schema)
 
         seen = Observation()
-        partitions = F.collect_set(F.array(*self._folder_values())).alias("partitions")
-        observed = (rows if clustered else self._rebalanced(rows)).observe(seen, partitions)
+        partitions = self._partitions_seen().alias("partitions")
+        observed = (rows if clustered else self.cluster(rows)).observe(seen, partitions)
         writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         self._store_schema(rows.schema)
@@ -145,8 +141,7 @@ class LakeTable:
         """
         if not self.exists():
             return self.replace_periods(rows)
-        rows = checkpointed(rows)
-        touched = self.partitions_of(rows)
+        rows, touched = self.stage(rows)
         if touched:
             touched |= self.partitions_of(referenced(self.read(), rows, keys))
         self.rewrite(touched, lambda stored: replace_by_key(stored, rows, keys))
@@ -156,10 +151,18 @@ class LakeTable:
         """The partitions that `rows` fall in: one small tuple per folder."""
         return set(map(tuple, rows.select(*self._folder_values()).distinct().collect()))
 
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
+        """Checkpoint `rows`, which may then outlive files they were read from, with `partitions_of`."""
+        staged, partitions = checkpointed_with(rows, self._partitions_seen())
+        return staged, set(map(tuple, partitions))
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
         """Gather each folder's rows into few files, while a huge folder still gets many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _partitions_seen(self) -> Column:
+        return F.collect_set(F.array(*self._folder_values()))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -195,7 +198,7 @@ class LakeTable:
 
     def _store_schema(self, schema: StructType) -> None:
         if not self.was_completed():
-            files.write_text(self.spark, f"{self.path}/{SCHEMA_FILE}", schema.json())
+            files.write_text(self.spark, f"{self.path}/{SCHEMA_FILE}", schema.toNullable().json())
 
     def _check_fit(self, schema: StructType) -> None:
         stored = self._stored_schema()
@@ -225,13 +228,14 @@ def publish(
     *,
     periods: Collection[Sequence[object]] = (),
     depth: int | None = None,
+    clustered: bool = False,
 ) -> dict[str, str]:
     """Replace periods of `table` by `rows`, then the same periods of each copy.
 
     The rows are computed once; copies are made from the written files. Optional copies that fail
     are logged and returned by path with their error, and stop nothing else.
     """
-    replaced = table.replace_periods(rows, periods, depth=depth)
+    replaced = table.replace_periods(rows, periods, depth=depth, clustered=clustered)
     failures = {}
     for copy in copies:
         written = table.read(replaced)

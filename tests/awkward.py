@@ -141,7 +141,8 @@ def _formats(draw: _Draw) -> list[dict]:
             profile_attributes=[[], [field()], [field(), None, field()]],
         )
         for entity in ("format", "customer", "profile"):
-            drawn = draw.row(name=NAMES, deleted=[False] * 9 + [True], last_updated=UPDATES)
+            drawn = draw.row(name=NAMES, deleted=[False] * 4 + [True], last_updated=UPDATES)
+            drawn |= {"deleted": False} if format_id <= 2 else {}
             row |= {f"{entity}_{name}": value for name, value in drawn.items()}
         rows.append(row)
     return rows
@@ -363,7 +364,7 @@ def _crm_records(draw: _Draw) -> list[dict]:
     cards = [f"rate_card{number:03d}" for number in range(7)]
     tiers = [{"from_quantity": 3, "price": Decimal(2)}, {"from_quantity": 1, "price": Decimal(4)}]
     broken_tiers = [tiers[0], None, {"from_quantity": None, "price": Decimal(1)}, tiers[0]]
-    counts = {"customer": 12, "profile": 12, "format": 25, "advertiser": 12, "rate_card": 6}
+    counts = {"customer": 20, "profile": 12, "format": 25, "advertiser": 12, "rate_card": 6}
     counts |= {"exchange_rate": 10, "purchase_order": 60, "ad_account": 4, "task": 120}
     counts |= {"opportunity": 5, "product_code": 15, "advertiser_code": 15, "Account": 1}
     named = [(f"{kind}{number:03d}", kind) for kind, n in counts.items() for number in range(n)]

@@ -76,9 +76,12 @@ def test_without_examples_every_session_gets_an_even_score(spark, source):
     assert values(bot_session_model(spark, source(web_sessions=visits))) == [("late", None, 0.5)]
 
 
-def test_the_response_model_beats_the_training_mean(spark, sample, target):
+@pytest.mark.parametrize("size, error_share", [("sf0.01", 1.0), ("sf0.1", 0.8)])
+def test_the_response_model_beats_the_training_mean(spark, sample, target, size, error_share):
+    """Responses come in bursts, so a margin can be demanded only of thousands of airings."""
+    source = str(Path(sample).with_name(size))
     airings = query(
-        sample,
+        source,
         f"""
         SELECT occurrence_id, start_time, count(*) FILTER (time_diff BETWEEN 0 AND 300) AS sessions
         FROM ({sql_definition("airing_windows")})
@@ -89,11 +92,11 @@ def test_the_response_model_beats_the_training_mean(spark, sample, target):
     mean = fmean(row["sessions"] for row in airings if row["start_time"] < CUTOFF)
     later = [(r["occurrence_id"], r["sessions"]) for r in airings if r["start_time"] >= CUTOFF]
 
-    predicted = values(airing_response_model(spark, sample, target=target))
+    predicted = values(airing_response_model(spark, source, target=target))
     assert [row[:2] for row in predicted] == later
     error = fmean((guess - observed) ** 2 for _, observed, guess in predicted)
     mean_error = fmean((mean - observed) ** 2 for _, observed in later)
-    assert error < 0.8 * mean_error
+    assert error < error_share * mean_error
     assert json.loads((Path(target) / "quality.json").read_text()) == {
         "airings": len(later),
         "model_error": pytest.approx(error),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtime.operators.columns import RunStamp
 from airtime.plans.airings.backfill import backfill_detections
 from airtime.plans.airings.incremental import load_new_days
-from airtime.plans.airings.lake import build_detections, detections_lake_load
+from airtime.plans.airings.lake import detections_lake_load
 from airtime.plans.catalogue.lake import (
     catalogue_table,
     encodings_lake_load,
@@ -23,7 +23,7 @@ from airtime.plans.search.lake import ad_click_lake_load
 from airtime.plans.web.lake import sessions_lake_load
 from airtime.sources.journal import Journal
 from airtime.sources.lake import LakeTable
-from airtime.sources.schema_files import declared_schema
+from airtime.sources.schema_files import declared_schema, describe_schema, write_schema_file
 from airtime.sources.tables import Tables
 from tests.build import at, calendar, detection, encoding, frame, one_advertiser, record, report
 from tests.compare import values
@@ -85,10 +85,15 @@ def test_reloading_airings_replaces_whole_months_in_every_copy(spark, source, tm
         assert values(stored, "occurrence_id", "segments_media") == [(1, "TV"), (2, "TV")]
 
 
-def test_airings_take_their_programme_from_a_table_of_shows(spark, source):
-    aired = [detection(1, OCTOBER, tv_show_id=5), detection(2, OCTOBER)]
+def test_a_schema_file_can_add_the_columns_of_a_table_of_shows(spark, source, tmp_path):
     shows = frame("id string, show_id bigint, show_name string, length bigint", ("5", None, "News"))
-    fact = build_detections(Tables(spark, source(detections=aired)), shows=shows)
+    files = {"shows": str(tmp_path / "shows"), "schema_file": str(tmp_path / "airings.json")}
+    shows.write.parquet(files["shows"])
+    columns = describe_schema(declared_schema("airings")) + describe_schema(shows.drop("id").schema)
+    write_schema_file(spark, files["schema_file"], columns)
+
+    aired = [detection(1, OCTOBER, tv_show_id=5), detection(2, OCTOBER)]
+    fact = detections_lake_load(spark, source(detections=aired), **files)
     shown = ("tv_show_id", "show_id", "show_name", "length")
     assert values(fact, *shown) == [(-10, None, None, None), (5, -6, "News", 0)]
 

@@ -187,5 +187,6 @@ def test_density_peak_equals_searching_the_whole_grid():
     assert peaks_of(*map(Counter, samples)) == list(map(peak_on_the_whole_grid, samples))
 
 
-def test_a_kernel_far_narrower_than_the_grid_peaks_at_the_nearest_point():
-    assert peaks_of({100: 10**9, 101: 1}) == [pytest.approx(99.583, abs=1e-3)]
+def test_a_kernel_far_narrower_than_the_grid_peaks_at_the_point_nearest_to_any_value():
+    peaks = peaks_of({100: 10**9, 99: 1}, {100: 10**9, 101: 1})
+    assert peaks == pytest.approx([99.583, 100.584], abs=1e-3)

@@ -113,7 +113,7 @@ def test_a_keyed_change_rewrites_one_folder_of_many(spark, target, configure):
     assert values(table.read().where("id = 7"), "v") == [1]
 
     configure({BUCKETS_SETTING: "2"})
-    with pytest.raises(AnalysisException, match="bucket_of_2"):
+    with pytest.raises(ValueError, match="bucket_of_2"):
         KeyedTable(spark, target, ["id"]).upsert(frame("id int, v int", (7, 2)))
 
 
