@@ -105,7 +105,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 def replace_by_key(
     target: DataFrame, source: DataFrame, keys: Sequence[str], scope: DataFrame | None = None
 ) -> DataFrame:
-    """Drop the `target` rows of every key in `source`, or in the wider `scope`, and add `source`."""
+    """Drop the `target` rows of each key in `source`, or in a wider `scope`, and add `source`."""
     return unreferenced(target, source if scope is None else scope, keys).unionByName(source)
 
 

@@ -37,6 +37,7 @@ TIME_NAME_PARTS = ("stamp", "date", "_updated")
 MISSING_NUMBER = -1
 MISSING_TIME = datetime(1971, 1, 1, tzinfo=UTC)
 
+_TIME_CAPABLE = StringType | DateType | TimestampType | TimestampNTZType
 _NUMBER = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
 
 
@@ -123,7 +124,7 @@ def normalize_types(rows: DataFrame) -> DataFrame:
             column.name: coerce(F.col(column.name), column.dataType, TimestampType())
             for column in rows.schema
             if any(part in column.name.lower() for part in TIME_NAME_PARTS)
-            and isinstance(column.dataType, StringType | DateType | TimestampType | TimestampNTZType)
+            and isinstance(column.dataType, _TIME_CAPABLE)
         }
     )
 

@@ -129,7 +129,8 @@ def _slice(located: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
         searched = searched.withColumn("_below", F.expr(f"_below + {further}"))
     number = "if(_cuts IS NULL, NULL, 2 * _below + int(get(_cuts, _below) <=> _position))"
     # Exploding one element stops later filters from inlining the search, doubling it at each step.
-    return searched.withColumn("_slice", F.expr(f"explode(array({number}))")).drop("_cuts", "_below")
+    sliced = searched.withColumn("_slice", F.expr(f"explode(array({number}))"))
+    return sliced.drop("_cuts", "_below")
 
 
 def _is_on_cut() -> Column:

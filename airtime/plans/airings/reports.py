@@ -120,9 +120,8 @@ def _classify(raw: DataFrame, tables: Tables) -> DataFrame:
         F.max(write).alias("latest"), F.count("*").alias("writes")
     )
     last_month = F.max("month_start").over(Window.partitionBy("occurrence_id"))
-    rows = by_month.select(
-        "month_start", "writes", "latest.*", (F.col("month_start") == last_month).alias("is_current")
-    )
+    is_current = (F.col("month_start") == last_month).alias("is_current")
+    rows = by_month.select("month_start", "writes", "latest.*", is_current)
     rows = attach_calendar(rows, "date_time", tables["broadcast_weeks"], ["bcw_id"], how="left")
     rows = flag_referenced(rows, tables["channels"], "broadcaster_id", "has_channel")
     has_week = F.col("bcw_id").isNotNull().alias("has_week")

@@ -20,6 +20,7 @@ from airtime.plans.attribution.windows import (
     ADVERTISER,
     NATIONAL,
     AiringFilter,
+    airings_per_second,
     current_airings,
     select_sessions,
     sessions_per_second,
@@ -46,8 +47,8 @@ def sessions_in_window(
     """
     keys = [ADVERTISER]
     if by_market:
-        everyone = F.lit("national")
-        audience = F.when(F.col("is_national"), everyone).otherwise(F.col("market_id").cast("string"))
+        everyone, market = F.lit("national"), F.col("market_id").cast("string")
+        audience = F.when(F.col("is_national"), everyone).otherwise(market)
         audiences = F.array_compact(F.array(everyone, F.col("neustar_dma_id").cast("string")))
         airings = airings.withColumn("_audience", audience)
         sessions = sessions.withColumn("_audience", F.explode(audiences))
@@ -112,9 +113,9 @@ def source_credit(
     Equal windows and sessions of the same second are counted before the join. One pass then groups
     the result both by second and by window, so that each of those counts is added only once.
     """
-    windows = airings.groupBy(ADVERTISER, "start", "end").agg(F.count("*").alias("airings"))
+    windows = checkpointed(airings_per_second(airings, "end"))
     named = F.coalesce("calculated_source", F.lit("unknown")).alias("calculated_source")
-    joined = sessions_in_window(checkpointed(windows), sessions_per_second(sessions, named))
+    joined = sessions_in_window(windows, sessions_per_second(sessions, named))
 
     keys = [ADVERTISER, "calculated_source"]
     second, window = ["second", "sessions"], ["start", "end", "airings"]

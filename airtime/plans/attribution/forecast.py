@@ -47,7 +47,8 @@ HOURS_PER_DAYPART = 3
 
 def observed_response(airings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each airing with its model features and the sessions in the five minutes from its start."""
-    pairs = sessions_around(airings, sessions_per_second(sessions), before=0, after=RESPONSE_SECONDS)
+    seconds = sessions_per_second(sessions)
+    pairs = sessions_around(airings, seconds, before=0, after=RESPONSE_SECONDS)
     counts = pairs.groupBy("occurrence_id").agg(F.sum("sessions").alias("observed_sessions"))
     hour = F.pmod(F.floor(F.col("start") / SECONDS_PER_HOUR), F.lit(24))
     return airings.join(counts, "occurrence_id", "left").withColumns(

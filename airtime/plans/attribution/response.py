@@ -13,6 +13,7 @@ from airtime.plans.attribution.overlaps import flag_overlaps, national_airings
 from airtime.plans.attribution.windows import (
     ADVERTISER,
     NATIONAL,
+    airings_per_second,
     current_airings,
     select_sessions,
     sessions_per_second,
@@ -57,7 +58,7 @@ def counted_pairs(
     Airings and sessions that agree in advertiser, second and the named columns are counted before
     the join, so a burst of either multiplies a count instead of rows.
     """
-    starts = airings.groupBy(ADVERTISER, "start", *airing_columns).agg(F.count("*").alias("airings"))
+    starts = airings_per_second(airings, *airing_columns)
     pairs = sessions_around(starts, sessions_per_second(sessions, *session_columns))
     return pairs.withColumn("pairs", F.col("airings") * F.col("sessions"))
 
@@ -85,7 +86,7 @@ def response_histogram(pairs: DataFrame, by: Sequence[str], width: int = BIN_SEC
 def response_curve(airings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per advertiser, the sessions in each second of the windows of airings in their own market."""
     keys = [ADVERTISER, "market_id"]
-    windows = checkpointed(airings.groupBy(*keys, "start", "end").agg(F.count("*").alias("airings")))
+    windows = checkpointed(airings_per_second(airings, "market_id", "end"))
     seconds = sessions_per_second(sessions, F.col("neustar_dma_id").alias("market_id"))
     pairs = join_intervals(seconds, windows, keys, at="second", start="start", end="end")
     elapsed = (F.col("second") - F.col("start")).alias("seconds_since_airing")
@@ -177,7 +178,7 @@ def market_response_curve(spark: SparkSession, source: str) -> DataFrame:
 
 
 def airing_response_lift(spark: SparkSession, source: str) -> DataFrame:
-    """Sessions after against sessions before isolated national airings, by advertiser and network."""
+    """Sessions after versus before isolated national airings, by advertiser and network."""
     tables = Tables(spark, source)
     keys, lag = [ADVERTISER, "broadcaster_id"], F.col("time_diff")
     flagged = flag_overlaps(national_airings(tables))

@@ -131,7 +131,7 @@ def select_sessions(
     """
     columns = [ADVERTISER, "calculated_source", "url", "gclid", "neustar_dma_id", "neustar_country"]
     sessions = latest_reports(reports.where(within_days("created_time", start, None)), columns)
-    sessions = sessions.where(F.col(ADVERTISER).isNotNull() & within_days("created_time", None, end))
+    sessions = sessions.dropna(subset=[ADVERTISER]).where(within_days("created_time", None, end))
     if advertiser is not None:
         sessions = sessions.where(F.col(ADVERTISER) == advertiser)
     if countries is not None:
@@ -150,6 +150,11 @@ def sessions_per_second(sessions: DataFrame, *by: ColumnOrName) -> DataFrame:
     return sessions.groupBy(ADVERTISER, "second", *by).agg(F.count("*").alias("sessions"))
 
 
+def airings_per_second(airings: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The number of `airings` of each advertiser that start in each second, split `by` columns."""
+    return airings.groupBy(ADVERTISER, "start", *by).agg(F.count("*").alias("airings"))
+
+
 def airing_windows(spark: SparkSession, source: str) -> DataFrame:
     """The airings that attribution looks at, with advertiser, market and response window."""
     return current_airings(Tables(spark, source)).drop("start", "end")

@@ -44,7 +44,8 @@ def attach_rates(owned: DataFrame, crm: DataFrame) -> DataFrame:
         "billing_type",
         F.col("rate").alias("unit_rate"),
     )
-    own_card = F.when(F.col("rule_account_id") == F.col("sfdc_account_id"), F.col("sfdc_rate_card_id"))
+    is_own_rule = F.col("rule_account_id") == F.col("sfdc_account_id")
+    own_card = F.when(is_own_rule, F.col("sfdc_rate_card_id"))
     return lookup(owned.withColumn("_card", own_card), cards, "_card").drop("_card")
 
 

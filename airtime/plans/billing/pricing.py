@@ -62,7 +62,8 @@ def metered_usage(
     billed = checkpointed(billed.dropna(subset=["invoice_kind"]))
 
     counted = airings.groupBy("encoding_id", "bcm_index", "bcw_index", "broadcaster_id").count()
-    aired = lookup(counted, billed.where(WEEKLY.applies() | MONTHLY.applies()), "encoding_id", "inner")
+    monitored = billed.where(WEEKLY.applies() | MONTHLY.applies())
+    aired = lookup(counted, monitored, "encoding_id", "inner")
     aired = lookup(aired, primary_channels(channels), "broadcaster_id")
     weekly_only = (
         F.when(WEEKLY.applies(), F.col(name)).alias(name)
@@ -136,7 +137,8 @@ def rate_card_pricing(
 ) -> DataFrame:
     """Price every month's airings and encodings, and store them as `priced_lines.parquet`."""
     tables = Tables(spark, source)
-    usage = metered_usage(weekly_airings(tables), rated_encodings(tables), tables["channels"], policy)
+    airings, rated = weekly_airings(tables), rated_encodings(tables)
+    usage = metered_usage(airings, rated, tables["channels"], policy)
     lines = price_usage(usage, rate_cards(tables["crm_records"]), category_rates)
     folder = output_folder(spark, target, "pricing")
     return LakeTable(spark, f"{folder}/priced_lines.parquet").replace(lines)
@@ -164,7 +166,8 @@ def _price_bands(cards: DataFrame) -> DataFrame:
     )
     is_tiered = (F.col("billing_type") == MONTHLY.name) & tiers.isNotNull()
     ladder = F.when(is_tiered, F.array_prepend(tiers, base)).otherwise(F.array(base))
-    steps = cards.withColumn("ladder", ladder).select("*", F.posexplode("ladder").alias("tier", "step"))
+    ladders = cards.withColumn("ladder", ladder)
+    steps = ladders.select("*", F.posexplode("ladder").alias("tier", "step"))
     bands = steps.select(
         "sfdc_rate_card_id",
         "tier",

@@ -15,7 +15,7 @@ from airtime.sources.tables import Tables
 
 
 class Tier(NamedTuple):
-    """What a match type compares: the encoding's columns, each with the rule's that must equal it."""
+    """A match type, and the encoding columns it compares, each with the rule column to equal."""
 
     match_type: str
     compares: dict[str, str]

@@ -88,7 +88,7 @@ def reconcile_matches(catalogue: DataFrame, encodings: DataFrame) -> None:
     matched, unmatched, kept = counts.withColumn("kept", expected).first()
     log.info("catalogue: %d encodings with an advertiser, %d without", matched, unmatched)
     if matched + unmatched != kept:
-        raise RuntimeError(f"{matched} matched and {unmatched} unmatched rows, but {kept} encodings")
+        raise RuntimeError(f"{matched} rows matched and {unmatched} not, but {kept} encodings")
 
 
 def merge_new_encodings(

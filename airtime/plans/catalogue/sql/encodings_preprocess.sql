@@ -1,7 +1,9 @@
 WITH dated AS (
     SELECT * EXCLUDE (encoded_timestamp, detection_end_date, last_updated),
-           coalesce(date_trunc('second', COLUMNS('^(encoded_timestamp|detection_end_date|last_updated)$')),
-                    TIMESTAMPTZ '1971-01-01 00:00:00+00') AS "\1"
+           coalesce(
+               date_trunc('second',
+                          COLUMNS(['encoded_timestamp', 'detection_end_date', 'last_updated'])),
+               TIMESTAMPTZ '1971-01-01 00:00:00+00') AS "\0"
     FROM (SELECT DISTINCT * FROM encodings)
 )
 SELECT encoding_id, last_audit_id, coalesce(format_id, -1) AS format_id,

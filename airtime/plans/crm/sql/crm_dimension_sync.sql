@@ -2,7 +2,8 @@ WITH offered (format_id, object_name, external_id, record_name, is_deleted, upda
     SELECT format_id, 'format', format_id, format_name, format_deleted, format_last_updated
     FROM formats
     UNION ALL
-    SELECT format_id, 'customer', customer_id, customer_name, customer_deleted, customer_last_updated
+    SELECT format_id, 'customer', customer_id, customer_name, customer_deleted,
+           customer_last_updated
     FROM formats
     UNION ALL
     SELECT format_id, 'profile', profile_id, profile_name, profile_deleted, profile_last_updated
@@ -12,7 +13,8 @@ WITH offered (format_id, object_name, external_id, record_name, is_deleted, upda
     FROM offered WHERE external_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY object_name, external_id ORDER BY format_id) = 1
 ), copies AS (
-    SELECT id, object_name, coalesce(last_updated__c, TIMESTAMPTZ '1990-01-01 00:00:00+00') AS copied,
+    SELECT id, object_name,
+           coalesce(last_updated__c, TIMESTAMPTZ '1990-01-01 00:00:00+00') AS copied,
            CASE object_name WHEN 'format' THEN format_id__c WHEN 'customer' THEN customer_id__c
                             WHEN 'profile' THEN profile_id__c END AS external_id
     FROM crm_records

@@ -134,7 +134,9 @@ def apply_changes(crm: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(with_all_fields, records, ["id"])
 
 
-def store_changes(sources: Mapping[SyncedObject, DataFrame], crm: DataFrame, folder: str) -> DataFrame:
+def store_changes(
+    sources: Mapping[SyncedObject, DataFrame], crm: DataFrame, folder: str
+) -> DataFrame:
     """Store each object's change set and the changed snapshot, and return the list of changes."""
     spark = crm.sparkSession
     changes = checkpointed(sync_dimensions(sources, crm))
@@ -144,7 +146,8 @@ def store_changes(sources: Mapping[SyncedObject, DataFrame], crm: DataFrame, fol
         LakeTable(spark, f"{folder}/{synced.name}_changes").replace(outbound)
     LakeTable(spark, f"{folder}/snapshot").replace(apply_changes(crm, changes))
 
-    for object_name, action, count in changes.groupBy("object_name", "sync_action").count().collect():
+    counts = changes.groupBy("object_name", "sync_action").count()
+    for object_name, action, count in counts.take(2 * len(sources)):
         log.info("%s: %d to %s", object_name, count, action)
     return changes.select(
         "object_name",
@@ -188,7 +191,8 @@ def crm_batch_delivery(
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "crm-delivery") + ("" if sender else "/dry_run")
     copies = crm_object(tables["crm_records"], FORMAT.name, FORMAT.key_field)
-    formats = flag_referenced(tables["formats"], copies, {"format_id": FORMAT.key_field}, "is_known")
+    key = {"format_id": FORMAT.key_field}
+    formats = flag_referenced(tables["formats"], copies, key, "is_known")
     records = formats.select(
         "format_id",
         F.when(F.col("is_known"), "update").otherwise("insert").alias("sync_action"),

@@ -44,7 +44,7 @@ def new_codes(encodings: DataFrame, formats: DataFrame, crm: DataFrame) -> DataF
 
 
 def unset_lookups(crm: DataFrame) -> DataFrame:
-    """Each unset customer or profile lookup of a CRM format, and the parent that fits, if one does."""
+    """Each unset customer or profile lookup of a CRM format, with its parent if just one fits."""
     children, parents = [], []
     for parent in (CUSTOMER, PROFILE):
         link = f"{parent.name}__c"
@@ -53,7 +53,8 @@ def unset_lookups(crm: DataFrame) -> DataFrame:
         children.append(unset.select(F.col("id").alias("crm_id"), *key))
         records = crm_object(crm, parent.name, parent.key_field)
         parents.append(records.select(F.col("id").alias("parent_id"), *key))
-    resolved = resolve_lookup(stack(children), stack(parents), ["parent_object", "key"], "parent_id")
+    on = ["parent_object", "key"]
+    resolved = resolve_lookup(stack(children), stack(parents), on, "parent_id")
     return resolved.select("crm_id", "parent_object", "candidates", "outcome", "parent_id")
 
 
@@ -71,7 +72,8 @@ def crm_new_codes(spark: SparkSession, source: str, *, target: str | None = None
     tables = Tables(spark, source)
     encodings = latest_versions(derive_codes(tables["encodings"]))
     codes = checkpointed(new_codes(encodings, tables["formats"], tables["crm_records"]))
-    inserts = codes.select(F.lit("insert").alias("sync_action"), *outbound_fields(codes, CODE_FIELDS))
+    action = F.lit("insert").alias("sync_action")
+    inserts = codes.select(action, *outbound_fields(codes, CODE_FIELDS))
     LakeTable(spark, output_folder(spark, target, "new-codes")).replace(inserts)
     return codes
 
@@ -90,7 +92,7 @@ def crm_lookup_repair(spark: SparkSession, source: str, *, target: str | None =
 
 
 def crm_orphan_purge(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
-    """Delete orphans from a stored copy of the CRM, and say where each object's next sync starts."""
+    """Delete orphans from a stored copy of the CRM, and give each object's high-water mark."""
     folder = output_folder(spark, target, "crm-purge")
     copy = KeyedTable(spark, f"{folder}/snapshot", ["id"])
     copy.replace(Tables(spark, source)["crm_records"])
@@ -98,7 +100,8 @@ def crm_orphan_purge(spark: SparkSession, source: str, *, target: str | None = N
     deleted = LakeTable(spark, f"{folder}/deleted").replace(orphans)
     copy.delete_where(is_orphan())
 
-    both = stack([deleted.withColumn("deleted", F.lit(1)), copy.read().withColumn("kept", F.lit(1))])
+    one = F.lit(1)
+    both = stack([deleted.withColumn("deleted", one), copy.read().withColumn("kept", one)])
     return both.groupBy("object_name").agg(
         total("deleted").alias("deleted_rows"),
         total("kept").alias("remaining_rows"),

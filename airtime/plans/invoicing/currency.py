@@ -33,9 +33,9 @@ def rate_as_of(
     """
     rates = crm_object(crm, "exchange_rate", "currency__c", "start_date__c", "rate__c").dropna()
     aged = rates.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max_age))))
-    valid = aged.groupBy(
-        F.col("currency__c").alias("currency"), F.date_add("start_date__c", "age").alias("rate_date")
-    ).agg(F.max_by("rate__c", F.struct("start_date__c", "id")).cast("double").alias("_stored"))
+    day = F.date_add("start_date__c", "age").alias("rate_date")
+    latest = F.max_by("rate__c", F.struct("start_date__c", "id")).cast("double").alias("_stored")
+    valid = aged.groupBy(F.col("currency__c").alias("currency"), day).agg(latest)
 
     currency = F.col("currency")
     quoted = [F.when(currency == name, 1 / quote) for name, quote in quotes.items()]

@@ -42,7 +42,7 @@ def exclusion_rows(priced_lines: DataFrame) -> DataFrame:
 
 
 def annotate_detail(details: DataFrame) -> DataFrame:
-    """Number the details of monthly invoices, and show each count once, on its group's first row."""
+    """Number the details of monthly invoices, and show each count on its group's first row."""
     advertiser = "sfdc_advertiser_name"
     shown = ["line_id", advertiser, "isci", "isci_detections"]
     rows = details.withColumn("isci_detections", or_zero("count_detections"))

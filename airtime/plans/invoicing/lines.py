@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import MONEY, or_zero, total
@@ -94,10 +94,8 @@ def invoice_headers(items: DataFrame) -> DataFrame:
         total("quantity").alias("item_quantity"),
         total("total").alias("raw_total"),
     )
-    raw, minimum, maximum = F.col("raw_total"), F.col("min_value"), F.col("max_value")
-    has_limits = F.col("invoice_kind").isin([kind.name for kind in KINDS if kind.has_limits])
-    too_low = has_limits & (F.col("min_applied_at") == "account") & (minimum != 0) & (raw < minimum)
-    too_high = has_limits & (F.col("max_applied_at") == "account") & (maximum != 0) & (raw > maximum)
+    raw, minimum, maximum = F.col("raw_total"), _account_limit("min"), _account_limit("max")
+    too_low, too_high = raw < minimum, raw > maximum
     limit = F.when(too_low, minimum).when(too_high, maximum)
     extra_lines = limit.isNotNull().cast("int")
     headers = summed.select("*", "header.*").withColumns(
@@ -121,7 +119,8 @@ def build_invoices(
     headers = checkpointed(invoice_headers(items))
 
     numbered = number_rows(items.drop("header"), INVOICE_KEY, ["position"], "line_no")
-    lines = lookup(_describe(numbered, weeks), headers.select(*INVOICE_KEY, "currency"), INVOICE_KEY)
+    currencies = headers.select(*INVOICE_KEY, "currency")
+    lines = lookup(_describe(numbered, weeks), currencies, INVOICE_KEY)
     adjustments = headers.where(F.col("adjustment_label").isNotNull()).select(
         *INVOICE_KEY,
         "currency",
@@ -226,6 +225,13 @@ def invoice_totals(
     return headers.select(*TOTAL_COLUMNS)
 
 
+def _account_limit(bound: str) -> Column:
+    """An invoice's `min` or `max` if it has one that applies to the whole account, else null."""
+    has_limits = F.col("invoice_kind").isin([kind.name for kind in KINDS if kind.has_limits])
+    applies = has_limits & (F.col(f"{bound}_applied_at") == "account")
+    return F.when(applies, F.nullifzero(f"{bound}_value"))
+
+
 def _describe(items: DataFrame, weeks: DataFrame) -> DataFrame:
     device = ("encoder_type", "encoder_device_name", "encoder_device_location")
     week = ("bcw_index", "bcw_start_date", "bcw_end_date")

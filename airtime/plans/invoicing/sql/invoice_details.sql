@@ -10,4 +10,5 @@ WHERE line_id IN (
     GROUP BY invoice_id, billing_month, sfdc_account_id, sfdc_advertiser_id, isci
     UNION ALL
     SELECT min(line_id) FROM billable_usage WHERE invoice_kind = 'encoder'
-    GROUP BY invoice_id, per_device, if(per_device, encoder_id::VARCHAR, li_label), encoding_id, isci)
+    GROUP BY invoice_id, per_device, if(per_device, encoder_id::VARCHAR, li_label), encoding_id,
+             isci)

@@ -1,6 +1,7 @@
 -- uses: invoice_totals, invoice_details, invoice_exclusions
 WITH safe AS (
-    SELECT invoice_kind, invoice_id, if(invoice_kind = 'encoder', 'encoders', invoice_kind) AS folder,
+    SELECT invoice_kind, invoice_id,
+           if(invoice_kind = 'encoder', 'encoders', invoice_kind) AS folder,
            regexp_replace(
                coalesce(nullif(COLUMNS(['billing_month', 'sfdc_account_name', 'invoice_title',
                                         'invoice_id', 'account_manager']), ''), 'unknown'),

@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT invoice_id,
            (row_number() OVER (
-               PARTITION BY invoice_id ORDER BY sfdc_advertiser_name, isci, line_id))::INT AS row_no,
+               PARTITION BY invoice_id ORDER BY sfdc_advertiser_name, isci, line_id
+           ))::INT AS row_no,
            line_id, sfdc_advertiser_name, isci, coalesce(count_detections, 0) AS isci_detections
     FROM priced_lines
     WHERE invoice_kind = 'monthly' AND line_id IN (SELECT line_id FROM invoice_details)

@@ -26,9 +26,16 @@ from airtime.sources.documents import ROWS_PER_FILE, write_documents
 from airtime.sources.keyed import KeyedTable
 from airtime.sources.tables import Tables
 
-# The sections in order, with the register's column for the number of rows in each.
-SECTIONS = {"Summary": "summary_rows", "Details": "detail_rows", "Exclusions": "exclusion_rows"}
-
+# The sections whose rows the register counts, and its column for each.
+COUNTED = {"Summary": "summary_rows", "Details": "detail_rows", "Exclusions": "exclusion_rows"}
+
+_ADDRESS = {
+    "invoice_id": "Invoice ID",
+    "invoice_date": "Invoice Date",
+    "sfdc_account_name": "Account",
+    "billing_month": "Billing Month",
+    "description": "Description",
+}
 _DEVICE = {"encoder_device_location": "Encoder Location", "encoder_device_name": "Encoder Name"}
 _CREATIVE = {"encoding_id": "Encoding ID", "isci": "ISCI"}
 _WEEK = {
@@ -47,8 +54,9 @@ _SPOT = {
 _REASON = {"exclusion_type": "Exclusion Type", "exclusion_task_id": "Exclusion Task ID"}
 _AMOUNTS = {"quantity": "Quantity", "price": "Rate", "total": "Total", "currency": "Currency"}
 
-# The columns of each section, by kind of invoice, with their display headers.
+# The sections in order, and their columns by kind of invoice with the display headers.
 LAYOUTS = {
+    "Invoice": {"encoder": _ADDRESS, "weekly": _ADDRESS, "monthly": _ADDRESS},
     "Summary": {
         "encoder": {**_DEVICE, "li_label": "Item", **_AMOUNTS},
         "weekly": {**_WEEK, "li_label": "Category", **_AMOUNTS},
@@ -57,7 +65,11 @@ LAYOUTS = {
     "Details": {
         "encoder": {**_DEVICE, **_CREATIVE, "sfdc_advertiser_name": "Encoded For"},
         "weekly": {**_WEEK, "li_label": "Category", **_SPOT},
-        "monthly": {"sfdc_advertiser_name": "Advertiser", **_CREATIVE, "count_detections": "Airings"},
+        "monthly": {
+            "sfdc_advertiser_name": "Advertiser",
+            **_CREATIVE,
+            "count_detections": "Airings",
+        },
     },
     "Exclusions": {
         "weekly": {
@@ -87,16 +99,16 @@ def invoice_paths() -> dict[str, Column]:
         "_", F.lit("invoice"), month, safe_name("sfdc_account_name"), title, safe_name("invoice_id")
     )
     folder = F.when(ENCODER.applies(), "encoders").otherwise(F.col("invoice_kind"))
-    manager = safe_name("account_manager")
+    desk = F.concat(F.lit("for_csms/"), safe_name("account_manager"))
     return {
         "file_name": name,
         "main_path": F.format_string("invoices/%s/%s/%s", month, folder, name),
-        "manager_path": F.format_string("invoices/%s/for_csms/%s/%s/%s", month, manager, folder, name),
+        "manager_path": F.format_string("invoices/%s/%s/%s/%s", month, desk, folder, name),
     }
 
 
 def statement_rows(
-    invoices: Invoices, details: DataFrame, exclusions: DataFrame, weeks: DataFrame
+    invoices: Invoices, priced_lines: DataFrame, weeks: DataFrame, policy: InvoicePolicy
 ) -> DataFrame:
     """All rows of all statements as text `cells`, numbered within each statement by `row_no`."""
     grand_totals = invoices.headers.select(
@@ -108,16 +120,17 @@ def statement_rows(
         F.col("invoice_total").alias("total"),
         F.lit(True).alias("is_footer"),
     )
-    summary = stack([invoices.lines.withColumn("is_footer", F.lit(False)), grand_totals])
-
-    position = nulls_last(*by_kind(lambda kind: BACKUP_ORDER[kind.name]), "line_id")
-    backup = (position.alias("position"), F.lit(False).alias("is_footer"))
+    addresses = invoices.headers.withColumn("invoice_date", F.lit(policy.run_date))
     dates = week_dates(weeks)
+    details = lookup(detail_rows(priced_lines, policy), dates, "bcw_index")
+    exclusions = lookup(exclusion_rows(priced_lines), dates, "bcw_index")
+    position = nulls_last(*by_kind(lambda kind: BACKUP_ORDER[kind.name]), "line_id")
     rows = stack(
         [
-            _section(summary, "Summary", "line_no", "is_footer"),
-            _section(lookup(details, dates, "bcw_index"), "Details", *backup),
-            _section(lookup(exclusions, dates, "bcw_index"), "Exclusions", *backup),
+            _section(addresses, "Invoice"),
+            _section(stack([invoices.lines, grand_totals]), "Summary", "line_no", "is_footer"),
+            _section(details, "Details", position.alias("position")),
+            _section(exclusions, "Exclusions", position.alias("position")),
         ]
     )
     order = ["section_no", "line_no", "position"]
@@ -141,7 +154,7 @@ def invoice_statement_export(
     invoices = build_invoices(priced, weeks, policy)
     paths = invoice_paths()
     names = invoices.headers.withColumns(paths).select(*INVOICE_KEY, *paths)
-    rows = statement_rows(invoices, detail_rows(priced, policy), exclusion_rows(priced), weeks)
+    rows = statement_rows(invoices, priced, weeks, policy)
     addressed = lookup(rows, names, INVOICE_KEY, "inner").withColumns(
         {"paths": F.array("main_path", "manager_path"), "layout": F.col("invoice_kind")}
     )
@@ -153,7 +166,7 @@ def invoice_statement_export(
     written = write_documents(addressed, folder, INVOICE_KEY, headings, rows_per_file)
 
     counts = written.groupBy(*INVOICE_KEY).agg(
-        *(total("rows", F.col("section") == name).alias(count) for name, count in SECTIONS.items()),
+        *(total("rows", F.col("section") == name).alias(count) for name, count in COUNTED.items()),
         F.max("part").alias("files"),
     )
     statements = names.join(counts, list(INVOICE_KEY))
@@ -163,11 +176,12 @@ def invoice_statement_export(
 
 def _section(rows: DataFrame, name: str, *more: Column | str) -> DataFrame:
     layouts = LAYOUTS[name]
-    cells = (F.when(kind.applies(), _cells(layouts[kind.name])) for kind in KINDS if kind.name in layouts)
+    kinds = (kind for kind in KINDS if kind.name in layouts)
+    cells = (F.when(kind.applies(), _cells(layouts[kind.name])) for kind in kinds)
     return rows.select(
         *INVOICE_KEY,
         F.lit(name).alias("section"),
-        F.lit(list(SECTIONS).index(name)).alias("section_no"),
+        F.lit(list(LAYOUTS).index(name)).alias("section_no"),
         F.coalesce(*cells).alias("cells"),
         *more,
     )

@@ -36,9 +36,8 @@ def approx_ip_stability_quantiles(
         .agg(F.count("*").alias("addresses"), quantiles.alias("days"))
     )
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "days")
-    return bands.select("*", F.explode(by_percentile).alias("percentile_no", "stability_days")).select(
-        "change_band", "percentile_no", "addresses", "stability_days"
-    )
+    rows = bands.select("*", F.explode(by_percentile).alias("percentile_no", "stability_days"))
+    return rows.select("change_band", "percentile_no", "addresses", "stability_days")
 
 
 def approx_market_reach(spark: SparkSession, source: str) -> DataFrame:

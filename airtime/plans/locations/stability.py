@@ -35,9 +35,8 @@ def located_views(pageviews: DataFrame) -> DataFrame:
 
 def location_transitions(pageviews: DataFrame, changes_only: bool = False) -> DataFrame:
     """Each view beside the previous one from its address, with the whole days between them."""
-    pairs = consecutive_pairs(
-        located_views(pageviews), ["ip_address"], ["view_time", "zip_code"], repeats=not changes_only
-    )
+    views, order = located_views(pageviews), ["view_time", "zip_code"]
+    pairs = consecutive_pairs(views, ["ip_address"], order, repeats=not changes_only)
     elapsed = F.unix_micros("view_time") - F.unix_micros("prev_view_time")
     transitions = pairs.withColumns(
         {

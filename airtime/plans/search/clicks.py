@@ -106,8 +106,9 @@ def click_touch_union(spark: SparkSession, source: str) -> DataFrame:
         F.col("segments_date").alias("touch_date"),
         "campaign_id",
     )
+    reports = tables["web_sessions"]
     sessions = _timed_touches(
-        tables["web_sessions"], "session", "activity_session_id", "created_time", "calculated_source"
+        reports, "session", "activity_session_id", "created_time", "calculated_source"
     )
     calls = _timed_touches(tables["phone_calls"], "call", "call_id", "start_time_utc", "duration")
     touches = stack([clicks, sessions, calls], distinct=True).where(is_usable_id("gclid"))

@@ -13,10 +13,12 @@ WITH keywords AS (
            if(isnan(k.metrics_ctr), NULL, k.metrics_ctr) AS metrics_ctr,
            q.metrics_impressions AS query_impressions
     FROM click_session_call_match c
-    LEFT JOIN keywords k USING (customer_id, campaign_id, ad_group_id, segments_date, kw_criteria_id,
-                                segments_ad_network_type, segments_device, segments_click_type)
-    LEFT JOIN queries q USING (customer_id, campaign_id, ad_group_id, segments_date, kw_criteria_id,
-                               segments_ad_network_type, segments_device)
+    LEFT JOIN keywords k USING (
+        customer_id, campaign_id, ad_group_id, segments_date, kw_criteria_id,
+        segments_ad_network_type, segments_device, segments_click_type)
+    LEFT JOIN queries q USING (
+        customer_id, campaign_id, ad_group_id, segments_date, kw_criteria_id,
+        segments_ad_network_type, segments_device)
     WHERE c.click_view_gclid IS NOT NULL
 )
 SELECT * FROM combined

@@ -38,7 +38,8 @@ def sitemap_urls(files: DataFrame, body: str = "body") -> DataFrame:
     """
     carried = [name for name in files.columns if name != body]
     schema = ", ".join(f"{kind} {_ENTRIES}" for kind in ENTRY_KINDS)
-    parsed = files.select(*carried, F.from_xml(body, schema, {"ignoreNamespace": "true"}).alias("_xml"))
+    document = F.from_xml(body, schema, {"ignoreNamespace": "true"})
+    parsed = files.select(*carried, document.alias("_xml"))
     by_kind = F.stack(
         F.lit(len(ENTRY_KINDS)),
         *(part for kind in ENTRY_KINDS for part in (F.lit(kind), F.col("_xml")[kind])),

@@ -26,7 +26,7 @@ def is_output(name: str, extension: str) -> bool:
 
 
 def require_only_output(spark: SparkSession, folder: str, extension: str) -> None:
-    """Keep a mistyped target from overwriting a folder that holds anything but an earlier result."""
+    """Keep a mistyped target from overwriting a folder that holds more than an earlier result."""
     for name in list_names(spark, folder):
         if not is_output(name, extension) and not name.startswith(_BOOKKEEPING):
             raise ValueError(f"{folder} holds {name!r}, so it is not the folder of a single table")

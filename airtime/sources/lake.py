@@ -120,7 +120,7 @@ class LakeTable:
     def rewrite(
         self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace `partitions` by what `change` makes of their rows, which must stay inside them."""
+        """Replace `partitions` by what `change` makes of their rows, which must stay in them."""
         if partitions:
             self.replace_periods(change(self.read(partitions)), partitions)
 
@@ -152,7 +152,7 @@ class LakeTable:
         return set(map(tuple, rows.select(*self._folder_values()).distinct().collect()))
 
     def stage(self, rows: DataFrame) -> tuple[DataFrame, set[Partition]]:
-        """Checkpoint `rows`, which may then outlive files they were read from, with `partitions_of`."""
+        """Checkpoint `rows`, so that they outlive the files they came from, and find partitions."""
         staged, partitions = checkpointed_with(rows, self._partitions_seen())
         return staged, set(map(tuple, partitions))
 

@@ -23,7 +23,7 @@ def code_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def cache_entries(sightings: DataFrame) -> DataFrame:
-    """From `code_sightings`: each address's latest code, when it was seen, and its codes' number."""
+    """From `code_sightings`: each address's latest code, its span of time and number of codes."""
     return sightings.groupBy("ip_address").agg(
         F.max(F.struct("last_seen", "zip_code"))["zip_code"].alias("zip_code"),
         F.min("first_seen").alias("first_seen"),

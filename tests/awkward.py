@@ -102,7 +102,7 @@ def _encodings(draw: _Draw) -> list[dict]:
         "ten chars!",
         "eleven char",
     ]
-    lengths = ["30", "0:15", "0", "1:00", "28:30", "99:99:99", "999999:0:0", ":30", "30\n", "1234567"]
+    lengths = "30 0:15 0 1:00 28:30 99:99:99 999999:0:0 :30 30\n 1234567".split(" ")
 
     def attributes() -> dict:
         return draw.row(0.7, **dict.fromkeys(code_fields, CODES)) | draw.row(
@@ -295,7 +295,8 @@ def _calls(draw: _Draw) -> list[dict]:
         "2024-11-27T08:15",
         "None",
     ]
-    numbers = ["3", "-3.9", " 12.50\N{NO-BREAK SPACE}", "1e3", "+1", ".5", "9" * 18, "9" * 19, "NaN"]
+    numbers = ["3", "-3.9", " 12.50\N{NO-BREAK SPACE}", "1e3", "+1", ".5", "9" * 18, "9" * 19]
+    numbers += ["NaN"]
     calls = [
         {"call_id": f"call{draw.randint(1, 60)}"}
         | draw.row(

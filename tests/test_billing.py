@@ -30,7 +30,8 @@ def test_the_stored_gross_summary_follows_the_archive(spark, awkward, target):
 
 def test_loading_a_month_that_lost_its_airings_empties_it(spark, source, target):
     aired = [detection(1, OCTOBER), detection(2, NOVEMBER)]
-    billing_archive_load(spark, source(**one_advertiser(), detections=aired), target=target, restate=())
+    folder = source(**one_advertiser(), detections=aired)
+    billing_archive_load(spark, folder, target=target, restate=())
     nothing = source(**one_advertiser())
     archive = billing_archive_load(spark, nothing, target=target, months=["2024.10"])
     assert values(archive, "occurrence_id") == [2]
@@ -68,7 +69,8 @@ def with_card(billing_type: str, **fields: object) -> dict[str, list[dict]]:
 
 
 def test_tiers_price_only_their_own_band_and_invoicing_reads_the_result(spark, source, target):
-    tiers = [{"from_quantity": first, "price": Decimal(p)} for first, p in ((6, 1), (3, 4), (99, 0))]
+    prices = {6: Decimal(1), 3: Decimal(4), 99: Decimal(0)}
+    tiers = [{"from_quantity": first, "price": price} for first, price in prices.items()]
     aired = [detection(number, NOVEMBER) for number in range(7)]
     folder = source(**with_card("monthly", tiers__c=tiers), detections=aired)
     lines = rate_card_pricing(spark, folder, target=target)
@@ -78,7 +80,8 @@ def test_tiers_price_only_their_own_band_and_invoicing_reads_the_result(spark, s
         (2, "Detections, tier 1", 3, 4, 12),
         (3, "Detections, tier 2", 2, 1, 2),
     ]
-    assert values(invoice_totals(spark, target), "billing_month", "invoice_total") == [("2024-11", 24)]
+    totals = invoice_totals(spark, target)
+    assert values(totals, "billing_month", "invoice_total") == [("2024-11", 24)]
 
 
 def test_weekly_airings_are_priced_by_category(spark, source):
@@ -123,7 +126,7 @@ def test_rate_card_totals_equal_pricing_unit_by_unit(spark, request, tables):
             prices += [price for first, price in ladder if first <= quantities[invoice]]
         amounts[invoice] += prices[-1] or 0
 
-    shown = ("invoice_kind", "billing_month", "sfdc_advertiser_id", "total_quantity", "invoice_total")
+    shown = "invoice_kind billing_month sfdc_advertiser_id total_quantity invoice_total".split()
     assert units and values(rate_card_invoice_totals(spark, source), *shown) == sorted(
         (*invoice, quantity, amounts[invoice]) for invoice, quantity in quantities.items()
     )

@@ -93,7 +93,8 @@ def test_conform_reads_typed_columns_too_and_can_keep_extra_ones():
 
 
 def test_only_columns_that_can_hold_times_are_normalized():
-    rows = frame("Due_Date date, update_count int, name string", (date(2024, 3, 1), 2, "2024-03-01"))
+    row = (date(2024, 3, 1), 2, "2024-03-01")
+    rows = frame("Due_Date date, update_count int, name string", row)
     assert values(normalize_types(rows)) == [(at("2024-03-01"), 2, "2024-03-01")]
 
 
@@ -101,7 +102,8 @@ def test_preprocessing_twice_changes_nothing():
     roles = ColumnRoles(
         dates=["t"], epochs=["t"], floats=["x"], booleans=["b"], strings=["s"], lowercase=["l"]
     )
-    rows = frame("t string, x string, b boolean, s string, l string", ("soon", "1.5", None, None, "A"))
+    row = ("soon", "1.5", None, None, "A")
+    rows = frame("t string, x string, b boolean, s string, l string", row)
     once = preprocess(rows, roles)
     assert values(once) == [(at("1971-01-01"), 1.5, False, "", "a", 365 * 86_400)]
     assert values(preprocess(once, roles)) == values(once)

@@ -1,5 +1,6 @@
 """Sending records, and the change sets that are stored for the CRM."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -28,7 +29,12 @@ def test_batches_are_bounded_and_a_bad_record_fails_alone(spark, tmp_path):
         (number, "refused") for number in (10, 11, 12)
     ]
     sizes = batch_report(outcomes).selectExpr("sync_action", "successes + failures")
-    assert values(sizes) == [("insert", 250), ("insert", 500), ("update", 150), *[("update", 200)] * 3]
+    assert Counter(values(sizes)) == {
+        ("insert", 500): 1,
+        ("insert", 250): 1,
+        ("update", 200): 3,
+        ("update", 150): 1,
+    }
     assert len(received(tmp_path / "sent")) == 1497
 
 
@@ -103,7 +109,8 @@ def test_encoders_and_their_groups_are_offered_to_the_crm(spark, source, target)
         ("encoder_group", "Encoder group 1", "insert"),
         ("encoder_group", "Encoder group 2", "insert"),
     ]
-    assert values(LakeTable(spark, f"{target}/encoder_changes").read(), "encoder_group_id__c") == [2]
+    devices = LakeTable(spark, f"{target}/encoder_changes").read()
+    assert values(devices, "encoder_group_id__c") == [2]
 
 
 def test_repairs_store_their_side_outputs(spark, source, target):

@@ -21,7 +21,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def check(expression: Column, cases: dict, data_type: str = "string") -> None:
-    rows = frame(f"x {data_type}", *((value,) for value in cases)).select("x", expression.alias("y"))
+    rows = frame(f"x {data_type}", *((value,) for value in cases)).withColumn("y", expression)
     assert {row["x"]: row["y"] for row in records(rows)} == cases
 
 
@@ -85,7 +85,8 @@ def test_week_within_month():
 
 def test_billing_period():
     period = times.billing_period("x")
-    check(period["billing_end_date"], {"2024-02": date(2024, 2, 29), "2024-13": None, "2024-2": None})
+    last_days = {"2024-02": date(2024, 2, 29), "2024-13": None, "2024-2": None}
+    check(period["billing_end_date"], last_days)
     check(period["month_name"], {"2024-10": "October-2024", None: None})
 
 
@@ -111,10 +112,11 @@ def test_id_group():
 
 
 def test_codes_fall_back_to_the_description():
+    campaign = {"campaign": "a b"}
     rows = frame(
         "encodings",
         encoding(1, attributes={"description": "TVACMEPR01--------SPOT0001"}),
-        encoding(2, attributes={"description": "JOB0001 SPOT0002   HD ACMEPR02", "campaign": "a b"}),
+        encoding(2, attributes={"description": "JOB0001 SPOT0002   HD ACMEPR02", **campaign}),
         encoding(3, attributes={"description": "TVACMEPR01-", "product_name": ""}),
         encoding(4, attributes={"description": "TVACMEPR01"}),
     )
@@ -173,8 +175,9 @@ def parsed_by_urllib(url: str | None) -> dict:
     return {"base_url": page, **fields}
 
 
-NAMES = st.sampled_from(["q", "query", "ref", "%72e%66", "utm%5fterm", "Q", "%51", "xq", "cid+", ""])
-ESCAPES = st.sampled_from("25 26 2B 41 80 90 9f A0 bf C0 C3 E0 e2 ED F0 F4 FF".split()).map("%{}".format)
+NAMES = st.sampled_from("q query ref %72e%66 utm%5fterm Q %51 xq cid+ ".split(" "))
+BYTES = st.sampled_from("25 26 2B 41 80 90 9f A0 bf C0 C3 E0 e2 ED F0 F4 FF".split())
+ESCAPES = BYTES.map("%{}".format)
 VALUES = st.lists(ESCAPES | st.sampled_from("a+=%?# é\n-1"), max_size=6).map("".join)
 QUERIES = st.lists(st.tuples(NAMES, VALUES).map("=".join) | NAMES, max_size=4).map("&".join)
 
@@ -190,7 +193,7 @@ def test_url_fields_agree_with_urllib_on_generated_queries(queries):
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_session_url_fields_agree_with_urllib(spark, request, tables):
     source = request.getfixturevalue(tables)
-    reports = Tables(spark, source)["web_sessions"].select("url", "activity_session_id", "created_time")
+    reports = Tables(spark, source)["web_sessions"]["url", "activity_session_id", "created_time"]
     expected = []
     for row in records(reports):
         fields = parsed_by_urllib(row.pop("url"))

@@ -47,12 +47,14 @@ def test_limits_bring_an_invoice_to_its_minimum_or_maximum(spark, source):
 
 
 def test_reissuing_a_month_replaces_only_its_invoices(spark, source, target):
-    lines = [priced(1, "1"), priced(2, "1"), priced(3, "2"), priced(4, "3", billing_month="2024-10")]
+    october = priced(4, "3", billing_month="2024-10")
+    lines = [priced(1, "1"), priced(2, "1"), priced(3, "2"), october]
     monthly_invoice_run(spark, source(priced_lines=lines), target=target)
 
     waived = {"excluded": True, "exclusion_details": {"exclusion_type": "goodwill"}}
     changed = [priced(2, "1"), priced(3, "2", **waived), priced(5, "3", billing_month="2024-10")]
-    issued = monthly_invoice_run(spark, source(priced_lines=changed), target=target, months="2024-11")
+    folder = source(priced_lines=changed)
+    issued = monthly_invoice_run(spark, folder, target=target, months="2024-11")
 
     assert values(issued, "line_id") == [2]
     stored = LakeTable(spark, f"{target}/lines").read()
@@ -82,6 +84,10 @@ def test_a_statement_is_written_to_both_paths_and_replaced(spark, source, target
     month, name = Path(target, "invoices", "2024-11"), "invoice_2024-11_Télé_Co_unknown_7.csv"
     main, managers = month / "monthly" / name, month / "for_csms" / "Desk_1" / "monthly" / name
     statement = [
+        ["Invoice"],
+        ["Invoice ID", "Invoice Date", "Account", "Billing Month", "Description"],
+        ["7", "2025-01-15", "Télé/Co", "2024-11", ""],
+        [],
         ["Summary"],
         ["Item", "Quantity", "Price", "Total", "Currency"],
         ["item 2", "1.0000", "6.0000", "6.0000", "USD"],

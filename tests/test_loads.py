@@ -24,7 +24,6 @@ from airtime.plans.web.lake import sessions_lake_load
 from airtime.sources.journal import Journal
 from airtime.sources.lake import LakeTable
 from airtime.sources.schema_files import declared_schema, describe_schema, write_schema_file
-from airtime.sources.tables import Tables
 from tests.build import at, calendar, detection, encoding, frame, one_advertiser, record, report
 from tests.compare import values
 

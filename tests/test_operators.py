@@ -83,10 +83,8 @@ def test_row_numbers_do_not_depend_on_the_cuts(keys, draw_rate):
 @pytest.mark.parametrize("repeats", [True, False])
 def test_consecutive_pairs_do_not_depend_on_the_cuts(repeats, draw_rate):
     draw = random.Random(2)
-    rows = [
-        (draw.choice([1, 1, None, n % 40]), draw.choice([None, *range(60)]), draw.choice(["a", None]))
-        for n in range(600)
-    ]
+    pools = ([1] * 20 + [None] * 10 + list(range(10)), [None, *range(60)], ["a", None])
+    rows = [tuple(map(draw.choice, pools)) for _ in range(600)]
     rows += [(1, 30, "a")] * 300
     expected = [
         (*row, *previous[1:])

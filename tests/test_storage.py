@@ -139,7 +139,8 @@ def test_an_external_table_sees_new_folders_after_a_refresh(spark, tmp_path):
 
 def test_sql_takes_views_and_raises_when_it_fails(spark):
     views = {"numbers": frame("n int", (1,), (2,))}
-    assert values(run_sql(spark, "SELECT n FROM {numbers} WHERE n > :n", {"n": 1}, views), "n") == [2]
+    larger = run_sql(spark, "SELECT n FROM {numbers} WHERE n > :n", {"n": 1}, views)
+    assert values(larger, "n") == [2]
     with pytest.raises(AnalysisException):
         run_sql(spark, "SELECT missing FROM {numbers}", views=views)
 

@@ -45,7 +45,8 @@ def test_the_greatest_write_wins_whenever_it_arrives(restart, source):
     assert run().isEmpty()
     beyond_calendar = detection(3, at("2030-01-01"))
     run(detections=[detection(1, at(NOON), "b"), detection(2, at(NOON)), beyond_calendar])
-    later = [detection(1, at(NOON)), detection(2, at(NOON, 40 * DAY), "0"), detection(3, at(NOON), "b")]
+    moved = detection(2, at(NOON, 40 * DAY), "0")
+    later = [detection(1, at(NOON)), moved, detection(3, at(NOON), "b")]
     stored = run(detections=later)
     assert values(stored, "occurrence_id", "last_audit_id") == [(1, "b"), (2, "0")]
 
@@ -97,10 +98,8 @@ def test_a_pair_is_credited_once_whichever_side_comes_first(restart, source, lat
     early, airing = report("before its airing", at(NOON, 10)), detection(1, at(NOON))
     run(web_sessions=[early])
     run(detections=[airing, airing])
-    run(
-        detections=[airing, detection(2, at(NOON, 3 * DAY))],
-        web_sessions=[early, report("after its airing", at(NOON, 330)), report("x", at(NOON, 4 * DAY))],
-    )
+    visits = [early, report("after its airing", at(NOON, 330)), report("x", at(NOON, 4 * DAY))]
+    run(detections=[airing, detection(2, at(NOON, 3 * DAY))], web_sessions=visits)
     pairs = run(web_sessions=[report("too late", at(NOON, 20))])
     expected = ["after its airing", "before its airing", *latecomers]
     assert values(pairs, "activity_session_id") == expected
