@@ -70,13 +70,20 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(command, parameter.annotation)
             continue
         option = _option_for(parameter.annotation)
-        if parameter.default is parameter.empty:
+        default = _live_defaults().get(parameter.name, parameter.default)
+        if default is parameter.empty:
             option["required"] = True
-        elif parameter.default is not None:
-            option |= {"default": parameter.default, "help": "default: %(default)s"}
+        elif default is not None:
+            option |= {"default": default, "help": "default: %(default)s"}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
 
 
+def _live_defaults() -> dict[str, object]:
+    """A run from the command line happens today and once, instead of replaying a fixed history."""
+    today = datetime.now(UTC).date()
+    return {"run_date": today, "run_dates": [today], "restate": []}
+
+
 def _option_for(annotation: object) -> dict[str, object]:
     if isinstance(annotation, UnionType):
         annotation = [member for member in get_args(annotation) if member is not NoneType][-1]

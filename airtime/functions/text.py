@@ -69,7 +69,6 @@ def numeric_key(text: ColumnOrName) -> Column:
 
     `7`, `007` and `7.0` give the same key. No digit is lost, however long the number is.
     """
-    whole = F.ltrim(F.substring_index(text, ".", 1), F.lit("0"))
-    fraction = F.rtrim(F.split_part(text, F.lit("."), F.lit(2)), F.lit("0"))
-    is_number = as_column(text).rlike(r"\A[0-9]+(\.[0-9]+)?\z")
-    return F.when(is_number, F.concat(whole, F.lit("."), fraction))
+    text = as_column(text)
+    with_point = F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".")))
+    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), strip(with_point, "0"))

@@ -87,11 +87,17 @@ def format_time(instant: ColumnOrName, style: str = "seconds") -> Column:
     raise ValueError(f"unknown time style {style!r}")
 
 
+def drop_subseconds(text: ColumnOrName) -> Column:
+    """A time that is already text without its fraction of a second, keeping any offset."""
+    return F.regexp_replace(text, r"(?<=:[0-9]{2})\.[0-9]+", "")
+
+
 def duration_seconds(text: ColumnOrName) -> Column:
     """Seconds in a length typed as `S`, `M:S` or `H:M:S`; null for anything else."""
     padded = F.concat(F.lit("0:0:"), text)
     hours, minutes, seconds = (
-        F.split_part(padded, F.lit(":"), F.lit(place)).try_cast("bigint") for place in (-3, -2, -1)
+        F.substring_index(F.substring_index(padded, ":", -parts), ":", 1).try_cast("bigint")
+        for parts in (3, 2, 1)
     )
     is_valid = as_column(text).rlike(r"\A[0-9]{1,6}(:[0-9]{1,6}){0,2}\z")
     return F.when(is_valid, hours * SECONDS_PER_HOUR + minutes * 60 + seconds)

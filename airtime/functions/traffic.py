@@ -66,30 +66,35 @@ def platforms_under(suffix: str) -> tuple[Platform, ...]:
     return tuple(replace(platform, domain=f"{platform.name}.{suffix}") for platform in PLATFORMS)
 
 
-def tracking_type(url: ColumnOrName, stored: Mapping[str, ColumnOrName]) -> Column:
+def query_pieces(url: ColumnOrName) -> Column:
+    """A URL's raw query, fragment included, with `&` before every piece; null without a URL."""
+    return F.when(as_column(url) != "", F.concat(F.lit("&"), or_empty(after_first(url, "?"))))
+
+
+def tracking_type(pieces: ColumnOrName, stored: Mapping[str, ColumnOrName]) -> Column:
     """The name of the highest-priority click identifier of a visit.
 
-    Each name is looked for in the raw query and then, if `stored` maps it to a column, there.
+    Each name is looked for in the `query_pieces` and then, if `stored` maps it to a column, there.
     A visit without a URL has none.
     """
-    pieces = _query_pieces(url)
+    pieces = as_column(pieces)
     candidates = []
     for name in TRACKING_PARAMETERS:
         found = pieces.contains(f"&{name}=")
         if name in stored:
             found |= as_column(stored[name]) != ""
         candidates.append(F.when(found, name))
-    return F.when(as_column(url) != "", F.coalesce(*candidates))
+    return F.when(pieces.isNotNull(), F.coalesce(*candidates))
 
 
 def tracking_id(
-    url: ColumnOrName, kind: ColumnOrName, stored: Mapping[str, ColumnOrName]
+    pieces: ColumnOrName, kind: ColumnOrName, stored: Mapping[str, ColumnOrName]
 ) -> Column:
     """The undecoded value of the click identifier that `tracking_type` chose."""
-    pieces = _query_pieces(url)
     marker = F.concat(F.lit("&"), kind, F.lit("="))
-    rest = F.substr(pieces, F.position(marker, pieces) + F.length(marker))
-    in_url = F.when(pieces.contains(marker), F.substring_index(rest, "&", 1))
+    position = F.position(marker, pieces)
+    rest = F.substr(pieces, position + F.length(marker))
+    in_url = F.when(position > 0, F.substring_index(rest, "&", 1))
     in_columns = (
         F.when(as_column(kind) == name, as_column(column)) for name, column in stored.items()
     )
@@ -119,7 +124,3 @@ def traffic_source(
         label = F.when(is_tracked, f"{platform.name}-paid").otherwise(unpaid)
         source = source.when(domain.contains(platform.domain), label)
     return source.when((url != "") & url.contains(domain), "direct").otherwise(domain)
-
-
-def _query_pieces(url: ColumnOrName) -> Column:
-    return F.concat(F.lit("&"), after_first(url, "?"))

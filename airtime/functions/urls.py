@@ -28,17 +28,17 @@ def base_domain(url: ColumnOrName) -> Column:
     return F.substring_index(host, ".", -2)
 
 
-def raw_parameter(query: ColumnOrName, name: str) -> Column:
-    """The first non-empty value of a parameter in a query string, still encoded.
+def query_parameters(url: ColumnOrName) -> Column:
+    """The decoded `name` and `value` of each parameter that has a value, in the URL's order."""
 
-    `name` consists of ASCII letters, digits and underscores, each of which the URL may spell as a
-    percent escape.
-    """
-    query = as_column(query)
-    spellings = "".join(f"(?:{letter}|(?i:%{ord(letter):02x}))" for letter in name)
-    value = F.regexp_extract(F.concat(F.lit("&"), query), f"&{spellings}=([^&]+)", 1)
-    may_hold_it = query.contains(f"{name}=") | query.contains("%")
-    return F.when(may_hold_it, F.nullif(value, F.lit("")))
+    def has_value(piece: Column) -> Column:
+        return after_first(piece, "=") != ""
+
+    def decoded(piece: Column) -> Column:
+        name, value = F.substring_index(piece, "=", 1), after_first(piece, "=")
+        return F.struct(form_decode(name).alias("name"), form_decode(value).alias("value"))
+
+    return F.transform(F.filter(F.split(query_string(url), "&"), has_value), decoded)
 
 
 def form_decode(text: ColumnOrName) -> Column:

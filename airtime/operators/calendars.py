@@ -69,15 +69,19 @@ def weeks_between(days: DataFrame, weeks: DataFrame, keys: Sequence[str] = ()) -
 
 
 def load_bounds(
-    loaded: DataFrame | None, day: str, run_date: date
+    loaded: DataFrame | None, day: str, run_date: date, look_back: int = 0
 ) -> tuple[date | None, date]:
     """The half-open range of days that a run on `run_date` has to load.
 
-    It starts after the last `day` of the `loaded` table. With nothing loaded, or for a reload, the
-    start is None, meaning the source's earliest day. The run date is still incomplete and left out.
+    It starts after the last `day` of the `loaded` table, less `look_back` days that are read again
+    for rows that came late. With nothing loaded the start is None, meaning the source's earliest
+    day. The run date is still incomplete and left out.
     """
     last = None if loaded is None else loaded.agg(F.max(day)).first()[0]
-    return (None if last is None else last + timedelta(days=1)), run_date
+    if last is None:
+        return None, run_date
+    following = last + timedelta(days=1)
+    return following - timedelta(days=look_back), max(run_date, following)
 
 
 def _day_spans(weeks: DataFrame, columns: Sequence[str]) -> DataFrame:

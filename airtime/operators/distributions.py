@@ -13,6 +13,9 @@ from airtime.functions import ColumnOrName, as_column
 PEAK_TOLERANCE = 1e-9
 COARSE_STRIDE = 16
 
+# Samples of equal length are worked on together, in chunks that fit in a processor's cache.
+VALUES_PER_CHUNK = 2048
+
 
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the mean of values that each occur `weight` times."""
@@ -68,33 +71,47 @@ def density_peak(counted: ColumnOrName, low: float, high: float, points: int) ->
     @F.arrow_udf("double")
     def peaks(samples: pa.Array) -> pa.Array:
         values, counts = (part.to_numpy().astype(float) for part in samples.flatten().flatten())
-        edges = samples.offsets.to_numpy() - samples.offsets[0].as_py()
-        modes = [_mode(values[a:b], counts[a:b], grid) for a, b in zip(edges, edges[1:])]
-        return pa.array(modes, pa.float64())
+        lengths = samples.value_lengths().to_numpy()
+        starts, modes = np.cumsum(lengths) - lengths, np.empty(len(lengths))
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for chunk in np.array_split(alike, -(-len(alike) * length // VALUES_PER_CHUNK)):
+                cells = starts[chunk, None] + np.arange(length)
+                modes[chunk] = _modes(values[cells], counts[cells], grid)
+        return pa.array(modes)
 
     return peaks(counted)
 
 
-def _mode(values: np.ndarray, counts: np.ndarray, grid: np.ndarray) -> float:
-    """Evaluate a coarse grid, then only the stretches of the fine one that can hold the peak.
+def _modes(values: np.ndarray, counts: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """The mode of each row's sample: a coarse search, then a fine one where the peak can lie.
 
     Between two points a distance d apart, the log of a Gaussian mixture exceeds the higher of them
     by at most d^2 / (8 bandwidth^2), so no candidate is missed.
     """
-    if len(values) == 1:
-        return values[0]
-    size = counts.sum()
-    variance = counts @ (values - counts @ values / size) ** 2 / (size - 1)
-    spread = 2 * variance * size**-0.4
-
-    def log_density(positions: np.ndarray) -> np.ndarray:
-        exponents = np.subtract.outer(values, positions) ** 2 / -spread
-        nearest = exponents.max(axis=0)
-        return nearest + np.log(np.einsum("v,vp->p", counts, np.exp(exponents - nearest)))
-
-    coarse = log_density(np.append(grid[::COARSE_STRIDE], grid[-1]))
+    if values.shape[1] == 1 or not len(values):
+        return values[:, 0]
+    size = counts.sum(axis=1)
+    deviations = values - np.average(values, axis=1, weights=counts, keepdims=True)
+    spread = 2 * (counts * deviations**2).sum(axis=1) / (size - 1) * size**-0.4
+
+    def log_density(rows: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        exponents = values[rows, :, None] - grid.take(steps, mode="clip")[..., None, :]
+        exponents *= exponents
+        exponents *= -1 / spread[rows, None, None]
+        nearest = exponents.max(axis=1)
+        exponents -= nearest[:, None, :]
+        kernels = np.exp(exponents, out=exponents)
+        return nearest + np.log(np.einsum("rv,rvp->rp", counts[rows], kernels))
+
+    every_row = np.arange(len(values))
+    coarse = log_density(every_row, np.arange(0, len(grid) + COARSE_STRIDE, COARSE_STRIDE))
     slack = (COARSE_STRIDE * (grid[1] - grid[0])) ** 2 / (4 * spread) + 2 * PEAK_TOLERANCE
-    promising = np.maximum(coarse[:-1], coarse[1:]) + slack >= coarse.max()
-    candidates = grid[promising.repeat(COARSE_STRIDE)[: len(grid)]]
-    fine = log_density(candidates)
-    return candidates[np.argmax(fine >= fine.max() - PEAK_TOLERANCE)]
+    is_high = coarse >= (coarse.max(axis=1) - slack)[:, None]
+    rows, stretches = np.nonzero(is_high[:, :-1] | is_high[:, 1:])
+
+    steps = stretches[:, None] * COARSE_STRIDE + np.arange(COARSE_STRIDE)
+    fine, first_stretch = log_density(rows, steps), np.searchsorted(rows, every_row)
+    highest = np.maximum.reduceat(fine.max(axis=1), first_stretch)
+    tied = np.where(fine >= highest[rows, None] - PEAK_TOLERANCE, steps, len(grid))
+    return grid[np.minimum.reduceat(tied.min(axis=1), first_stretch)]

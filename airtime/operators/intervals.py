@@ -52,7 +52,7 @@ def join_intervals(
 
     inside = F.col(at).between(F.col(start), F.col(end))
     condition = inside if where is None else inside & where
-    pairs = lookup(probes, copies, [*keys, "_width", "_bucket"], how, where=condition)
+    pairs = lookup(probes, copies, ["_bucket", "_width", *keys], how, where=condition)
     return pairs.drop("_width", "_bucket")
 
 

@@ -6,13 +6,23 @@ group in every input partition before it shuffles, so a huge group costs no more
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtime.functions import ColumnOrName, as_column
 from airtime.operators.joins import lookup
 
 
+def group_window(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
+    """The window over each group of `keys` in `order`.
+
+    Spark's sort compares eight bytes of the first key before it looks at whole rows. Leading with
+    a hash lets that settle most comparisons even if the first of several keys has few values.
+    """
+    lead = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    return Window.partitionBy(*lead, *keys).orderBy(*order)
+
+
 def keep_one(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
 ) -> DataFrame:
@@ -20,7 +30,7 @@ def keep_one(
 
     The choice is repeatable if `order` separates all rows of a group that differ.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(group_window(keys, order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

@@ -9,10 +9,11 @@ balance the work: every row is processed, and the result is the same for any cut
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.functions import ColumnOrName
+from airtime.operators.ranking import group_window
 from airtime.session import checkpointed_with
 
 # One row in 10,000 competes for a draw, so groups of a few thousand rows are never cut.
@@ -24,6 +25,8 @@ DRAWS_OF_A_LARGE_GROUP = 3
 
 COPIES_PER_CHUNK = 100_000
 
+_IS_ON_CUT = "_slice % 2 = 1"
+
 
 class _Cuts(NamedTuple):
     """A table of the sorted positions at which each large group is cut, and the longest list."""
@@ -39,16 +42,15 @@ def number_rows(
     name: str,
     *,
     draw_from: DataFrame | None = None,
-    draw_rate: float = DRAW_RATE,
 ) -> DataFrame:
     """Number the rows of each group from 1, ascending by `order`, which must be unique in it.
 
     Without `keys` the whole table is one group. `draw_from` may name a superset of the rows that
     is cheaper to scan for cuts, such as the table before deduplication.
     """
-    cuts = _draw_cuts(_locate(rows if draw_from is None else draw_from, keys, order), draw_rate)
+    cuts = _draw_cuts(_locate(rows if draw_from is None else draw_from, keys, order))
     if cuts is None:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        place = F.row_number().over(group_window(keys, order))
         return rows.withColumn(name, place.cast("bigint"))
 
     located = _locate(rows, keys, order)
@@ -56,19 +58,14 @@ def number_rows(
     sizes = _slice(located, cuts, "inner").groupBy("_group", "_slice").count()
     so_far = F.sum("count").over(Window.partitionBy("_group").orderBy("_slice"))
     offsets = sizes.select("_group", "_slice", (so_far - F.col("count")).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy("_position"))
+    place = F.row_number().over(group_window([*keys, "_slice"], order))
     return sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left").select(
         *rows.columns, (F.coalesce("_offset", F.lit(0)) + place).alias(name)
     )
 
 
 def consecutive_pairs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    repeats: bool = True,
-    draw_rate: float = DRAW_RATE,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, repeats: bool = True
 ) -> DataFrame:
     """Each row but the first of its group, beside its predecessor in ascending `order`.
 
@@ -76,11 +73,11 @@ def consecutive_pairs(
     `repeats` off, rows that equal their predecessor are left out.
     """
     located = _locate(rows.select(*keys, *order), keys, order)
-    cuts = _draw_cuts(located, draw_rate)
+    cuts = _draw_cuts(located)
     if cuts is None:
         pairs = _pairs_within(located, keys, keys, order)
     else:
-        between_cuts = _slice(located, cuts, "left").where(~_is_on_cut().eqNullSafe(True))
+        between_cuts = _slice(located, cuts, "left").where(f"({_IS_ON_CUT}) IS NOT TRUE")
         pairs = _pairs_within(between_cuts, keys, [*keys, "_slice"], order)
         pairs = pairs.unionByName(_pairs_across(_slice(located, cuts, "inner"), keys, repeats))
     if not repeats:
@@ -94,13 +91,13 @@ def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return rows.withColumns({"_group": group, "_position": F.struct(*order)})
 
 
-def _draw_cuts(located: DataFrame, draw_rate: float) -> _Cuts | None:
+def _draw_cuts(located: DataFrame) -> _Cuts | None:
     """Where to cut the large groups; None if no group is large.
 
     About MOST_DRAWS positions at most are drawn whatever the input's size, which bounds the cuts
     and the slice summaries. They are checkpointed so that every task and retry sees the same ones.
     """
-    entrants = located.select("_group", "_position").sample(fraction=draw_rate, seed=1)
+    entrants = located.select("_group", "_position").sample(fraction=DRAW_RATE, seed=1)
     entrants, entered = checkpointed_with(entrants, F.count("*"))
     if entered < DRAWS_OF_A_LARGE_GROUP:
         return None
@@ -133,14 +130,10 @@ def _slice(located: DataFrame, cuts: _Cuts, how: str) -> DataFrame:
     return sliced.drop("_cuts", "_below")
 
 
-def _is_on_cut() -> Column:
-    return F.col("_slice") % 2 == 1
-
-
 def _pairs_within(
     rows: DataFrame, keys: Sequence[str], partition: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    window = Window.partitionBy(*partition).orderBy(*order)
+    window = group_window(partition, order)
     previous = F.struct(*(F.lag(name).over(window).alias(name) for name in order))
     pairs = rows.select(
         *keys,
@@ -159,14 +152,12 @@ def _pairs_across(sliced: DataFrame, keys: Sequence[str], repeats: bool) -> Data
         F.count("*").alias("_rows"),
     )
     previous = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    pairs = summaries.select(*keys, "_position", previous.alias("_previous"))
-    pairs = pairs.where(F.col("_previous").isNotNull())
-    if not repeats:
-        return pairs
-    copies = summaries.where(_is_on_cut() & (F.col("_rows") > 1)).select(
-        *keys, "_position", F.col("_last").alias("_previous"), (F.col("_rows") - 1).alias("_times")
-    )
-    return pairs.unionByName(_repeat(copies, "_times"))
+    linked = summaries.withColumn("_previous", previous)
+    if repeats:
+        kinds = f"stack(2, _previous, 1L, _last, if({_IS_ON_CUT}, _rows - 1, 0))"
+        counted = linked.selectExpr(*keys, "_position", f"{kinds} AS (_previous, _times)")
+        linked = _repeat(counted.where("_times > 0"), "_times")
+    return linked.where(F.col("_previous").isNotNull()).select(*keys, "_position", "_previous")
 
 
 def _repeat(rows: DataFrame, times: str) -> DataFrame:

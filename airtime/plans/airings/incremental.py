@@ -18,12 +18,12 @@ from airtime.sources.tables import Tables
 
 
 def load_new_days(
-    detections: DataFrame, folder: str, run_date: date, reload: bool = False
+    detections: DataFrame, folder: str, run_date: date, reload: bool = False, look_back: int = 0
 ) -> LakeTable:
     """One run: load the days after the lake's last one and before `run_date`.
 
-    A correction that moves an airing into those days replaces its row in an earlier month. With
-    `reload` the run starts from the source's earliest day.
+    A correction that moves an airing into those days replaces its row in an earlier month. To
+    catch late rows, the run can `look_back` some days or `reload` from the source's earliest day.
 
     The journal beside the lake notes each run's first day before it writes, and the months it
     completed afterwards. A run that finds the last one unfinished starts from that run's first
@@ -42,9 +42,10 @@ def load_new_days(
         end = max(run_date, date.fromisoformat(last["end"]))
     else:
         run_no = last["run_no"] + 1
-        start, end = load_bounds(lake.read() if lake.exists() else None, "segments_date", run_date)
+        loaded = lake.read() if lake.exists() else None
+        start, end = load_bounds(loaded, "segments_date", run_date, look_back)
     if reload:
-        start, end = None, max(end, start or end)
+        start = None
 
     run = {"run_no": run_no, "start": start and start.isoformat(), "end": end.isoformat()}
     journal.add({**run, "state": "started"})
@@ -66,6 +67,7 @@ def detections_incremental_load(
     target: str | None = None,
     run_dates: Sequence[date] = settings.AIRING_LOAD_DATES,
     reload: bool = False,
+    look_back: int = 0,
 ) -> DataFrame:
     """Run the incremental load once for each of `run_dates` and summarise the lake by day."""
     if not run_dates:
@@ -73,7 +75,7 @@ def detections_incremental_load(
     detections = Tables(spark, source, verify=True)["detections"]
     folder = output_folder(spark, target, "daily-airings")
     for run_date in run_dates:
-        lake = load_new_days(detections, folder, run_date, reload)
+        lake = load_new_days(detections, folder, run_date, reload, look_back)
     return (
         lake.read()
         .groupBy("segments_date")

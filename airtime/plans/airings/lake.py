@@ -108,6 +108,7 @@ def detections_lake_load(
     catalogue: str | None = None,
     shows: str | None = None,
     schema_file: str | None = None,
+    schema_folder: str | None = None,
 ) -> DataFrame:
     """Publish the airings fact, a copy without geography, and any optional further copies.
 
@@ -117,7 +118,7 @@ def detections_lake_load(
     """
     start = start and start.replace(day=1)
     end = end and next_month(end - timedelta(days=1))
-    tables = Tables(spark, source, verify=True)
+    tables = Tables(spark, source, verify=True, schema_folder=schema_folder)
     creatives = catalogue_table(spark, catalogue).read() if catalogue else build_encodings(tables)
     airings = creative_airings(tables, creatives, start, end)
     if shows:

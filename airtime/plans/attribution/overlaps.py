@@ -25,7 +25,7 @@ def flag_overlaps(
 
     Only the next distinct start matters, so no pairs are formed.
     """
-    flagged = lookup(airings, _next_starts(airings, keys), [*keys, "start"])
+    flagged = lookup(airings, _next_starts(airings, keys), ["start", *keys])
     next_start, no = F.col("_next_start"), F.lit(False)
     return flagged.select(
         *airings.columns,
@@ -90,7 +90,7 @@ def _next_starts(airings: DataFrame, keys: Sequence[str]) -> DataFrame:
     starts = starts.withColumn("_day", day_of_epoch("start"))
     days = starts.groupBy(*keys, "_day").agg(F.min("start").alias("_first"))
     later = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_day"))
-    same_day = F.lead("start").over(Window.partitionBy(*keys, "_day").orderBy("start"))
-    return starts.join(days.withColumn("_later", later), [*keys, "_day"]).select(
+    same_day = F.lead("start").over(Window.partitionBy("_day", *keys).orderBy("start"))
+    return starts.join(days.withColumn("_later", later), ["_day", *keys]).select(
         *keys, "start", "_is_shared", F.coalesce(same_day, "_later").alias("_next_start")
     )

@@ -117,10 +117,10 @@ def merge_new_encodings(
 
 
 def encodings_lake_load(
-    spark: SparkSession, source: str, *, target: str | None = None
+    spark: SparkSession, source: str, *, target: str | None = None, schema_folder: str | None = None
 ) -> DataFrame:
     """Rebuild the creative catalogue and publish it as a partitioned table."""
-    tables = Tables(spark, source, verify=True)
+    tables = Tables(spark, source, verify=True, schema_folder=schema_folder)
     lake = catalogue_table(spark, output_folder(spark, target, "catalogue"))
     rows = build_encodings(tables).withColumn("load_action", F.lit("inserted"))
     stored = lake.replace(stamp_audit(rows, "billing"))

@@ -20,11 +20,14 @@ def schema_catalog(
     target: str | None = None,
     tables: Sequence[str] = LAKE_SOURCES,
 ) -> DataFrame:
-    """List the stored columns of `tables` and write one schema file for each table."""
+    """List the stored columns of `tables` and write one schema file for each table.
+
+    The lake loads take the folder of those files as their `schema_folder`.
+    """
     folder = output_folder(spark, target, "schemas")
     listing = []
-    for table, schema in Tables(spark, source).stored_schemas(tables).items():
-        columns = describe_schema(schema)
+    for table in tables:
+        columns = describe_schema(Tables(spark, source).stored_schema(table))
         write_schema_file(spark, f"{folder}/{table}.json", columns)
         listing += [
             {

@@ -199,13 +199,10 @@ def crm_batch_delivery(
         record_key(*FORMAT.fields).alias("record_key"),
         F.struct(*outbound_fields(formats, FORMAT.fields)).alias("payload"),
     )
-    outcomes = deliver_once(
-        records,
-        sender or dry_run_sender(REQUIRED_FORMAT_FIELDS),
-        KeyedTable(spark, f"{folder}/outcomes", ["format_id"]),
-    )
-    LakeTable(spark, f"{folder}/batches").replace(batch_report(outcomes))
-    return outcomes.select("format_id", "sync_action", "outcome", "error_text", "batch_id")
+    outcomes = KeyedTable(spark, f"{folder}/outcomes", ["format_id"])
+    delivered = deliver_once(records, sender or dry_run_sender(REQUIRED_FORMAT_FIELDS), outcomes)
+    LakeTable(spark, f"{folder}/batches").append(batch_report(delivered))
+    return outcomes.read().select("format_id", "sync_action", "outcome", "error_text", "batch_id")
 
 
 def profile_text_export(spark: SparkSession, source: str) -> DataFrame:

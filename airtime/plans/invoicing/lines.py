@@ -46,8 +46,8 @@ HEADER_COLUMNS = (
 
 # What a line shows of its priced row on statements and opportunities, besides its amounts.
 ITEM_COLUMNS = (
-    "line_id li_label sfdc_product_code sfdc_advertiser_name bcw_index encoder_type "
-    "encoder_device_name encoder_device_location"
+    "line_id li_label sfdc_product_code bcw_index encoder_type encoder_device_name "
+    "encoder_device_location"
 ).split()
 
 LINE_COLUMNS = "invoice_id line_no line_id line_desc quantity price total currency".split()
@@ -119,11 +119,10 @@ def build_invoices(
     headers = checkpointed(invoice_headers(items))
 
     numbered = number_rows(items.drop("header"), INVOICE_KEY, ["position"], "line_no")
-    currencies = headers.select(*INVOICE_KEY, "currency")
-    lines = lookup(_describe(numbered, weeks), currencies, INVOICE_KEY)
+    inherited = (*INVOICE_KEY, "currency", "sfdc_account_id", "sfdc_advertiser_id")
+    lines = lookup(_describe(numbered, weeks), headers.select(*inherited), INVOICE_KEY)
     adjustments = headers.where(F.col("adjustment_label").isNotNull()).select(
-        *INVOICE_KEY,
-        "currency",
+        *inherited,
         F.col("line_count").alias("line_no"),
         F.col("adjustment_label").alias("li_label"),
         F.col("adjustment_label").alias("line_desc"),

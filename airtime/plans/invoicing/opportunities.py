@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airtime.functions.text import fill_in
 from airtime.functions.times import billing_period, index_label
 from airtime.operators.changes import update_from
-from airtime.operators.columns import outbound_fields
+from airtime.operators.columns import outbound_fields, stack
 from airtime.operators.joins import flag_referenced, lookup, referenced
 from airtime.operators.ranking import keep_one
 from airtime.plans.invoicing.lines import Invoices, build_invoices
@@ -81,14 +81,11 @@ def build_opportunities(
     """
     by_total = F.col("sfdc_account_id").isin(*policy.total_price_accounts).eqNullSafe(True)
     unset = F.lit(None).cast("string")
-    headers = invoices.headers.withColumn(
-        "sfdc_advertiser_id", F.when(~by_total, F.col("sfdc_advertiser_id"))
-    )
+    advertiser = F.when(~by_total, F.col("sfdc_advertiser_id"))
 
-    described_once = keep_one(invoices.lines, [*INVOICE_KEY, "line_desc"], ["line_no"])
-    payers = headers.select(*INVOICE_KEY, "sfdc_account_id", "sfdc_advertiser_id")
-    lines = lookup(described_once, payers, INVOICE_KEY).withColumns(
+    lines = keep_one(invoices.lines, [*INVOICE_KEY, "line_desc"], ["line_no"]).withColumns(
         {
+            "sfdc_advertiser_id": advertiser,
             "unit_price": F.when(~by_total, F.col("price")),
             "total_price": F.when(by_total, F.col("total")),
             "opportunity_id": unset,
@@ -97,10 +94,10 @@ def build_opportunities(
     lines = checkpointed(lines.select(*POSTED_COLUMNS, "sfdc_product_code", "opportunity_id"))
 
     counts = lines.groupBy(*INVOICE_KEY).agg(F.count("*").alias("export_lines"))
-    headers = _name_opportunities(headers, weeks, policy.run_date).join(counts, list(INVOICE_KEY))
-    headers = headers.select(
+    named = _name_opportunities(invoices.headers, weeks, policy.run_date)
+    headers = named.join(counts, list(INVOICE_KEY)).select(
         *EXPORT_COLUMNS,
-        "sfdc_advertiser_id",
+        advertiser.alias("sfdc_advertiser_id"),
         *(F.lit(value).cast("string").alias(name) for name, value in vars(defaults).items()),
         *(unset.alias(name) for name in ("short_link", "opportunity_id", "posting")),
     )
@@ -129,14 +126,19 @@ def due_for_posting(priced_lines: DataFrame, crm: DataFrame, store: OpportunityS
     An invoice that an earlier run left `partial` is due even if the CRM already shows its header,
     and one that it left `complete` is not, even if the snapshot is too old to show it.
     """
-    invoices = with_invoice_number(priced_lines.select(*INVOICE_KEY).distinct())
-    invoices = referenced(invoices, approving_tasks(crm_tasks(crm)), "invoice_number")
-    invoices = flag_referenced(invoices, crm_opportunities(crm), "invoice_number", "in_crm")
-    is_due = ~F.col("in_crm")
+    approvals = approving_tasks(crm_tasks(crm)).select("invoice_number")
+    approved = (
+        stack([approvals, crm_opportunities(crm)])
+        .groupBy("invoice_number")
+        .agg(F.count("id").alias("opportunities"), F.count("*").alias("records"))
+        .where(F.col("records") > F.col("opportunities"))
+    )
+    rows = lookup(with_invoice_number(priced_lines), approved, "invoice_number", "inner")
+    is_due = F.col("opportunities") == 0
     if store.headers.exists():
-        invoices = lookup(invoices, store.headers.read(), INVOICE_KEY)
+        rows = lookup(rows, store.headers.read(), INVOICE_KEY)
         is_due = F.coalesce(F.col("posting") == "partial", is_due)
-    return referenced(priced_lines, invoices.where(is_due), INVOICE_KEY)
+    return rows.where(is_due).select(*priced_lines.columns)
 
 
 def post_opportunities(due: Invoices, sender: Sender, store: OpportunityStore) -> None:
@@ -145,8 +147,8 @@ def post_opportunities(due: Invoices, sender: Sender, store: OpportunityStore) -
     Records that were accepted before are not sent again, so a run that stopped can be repeated.
     """
     header_records = _records(due.headers, "opportunity", HEADER_FIELDS, INVOICE_KEY)
-    sent_headers = deliver_once(header_records, sender, store.header_outcomes)
-    accepted = sent_headers.where(F.col("outcome") == "sent")
+    deliver_once(header_records, sender, store.header_outcomes)
+    accepted = store.header_outcomes.read().where(F.col("outcome") == "sent")
     returned_ids = {"opportunity_id": "remote_id"}
     headers = update_from(due.headers, accepted, INVOICE_KEY, returned_ids)
     lines = update_from(due.lines, accepted, INVOICE_KEY, returned_ids)
@@ -154,8 +156,8 @@ def post_opportunities(due: Invoices, sender: Sender, store: OpportunityStore) -
     has_header = F.col("opportunity_id").isNotNull()
     line_identity = (*INVOICE_KEY, "line_desc")
     line_records = _records(lines.where(has_header), "line_item", LINE_FIELDS, line_identity)
-    sent_lines = deliver_once(line_records, sender, store.line_outcomes)
-    failed = referenced(sent_lines.where(F.col("outcome") == "failed"), line_records, "record_key")
+    outcomes = deliver_once(line_records, sender, store.line_outcomes)
+    failed = outcomes.where(F.col("outcome") == "failed")
 
     headers = flag_referenced(headers, failed, INVOICE_KEY, "lacks_lines")
     progress = F.when(F.col("lacks_lines"), "partial").when(has_header, "complete")

@@ -22,7 +22,7 @@ from airtime.sources.tables import Tables
 
 REVIEW_RECORD_TYPE = "invoice_review"
 
-# The status of a new task, the reviewer's two verdicts in lower case, and what follows each.
+# The status of a new task, a manager's two verdicts in lower case, and what follows each.
 IN_REVIEW = "Review Invoice"
 APPROVED = "approve to bill"
 REJECTED = "not approved"
@@ -77,7 +77,7 @@ def review_tasks(headers: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def advance_tasks(tasks: DataFrame) -> DataFrame:
-    """The review tasks on which a reviewer has decided, with their `new_status`."""
+    """The review tasks on which a manager has decided, with their `new_status`."""
     verdict = F.lower("status")
     steps = (F.when(verdict == status, following) for status, following in NEXT_STATUS.items())
     reviews = tasks.where(F.col("record_type_id") == REVIEW_RECORD_TYPE)
@@ -98,7 +98,7 @@ def review_task_sync(
     months: str | Sequence[str] | None = None,
     policy: InvoicePolicy = InvoicePolicy(),
 ) -> DataFrame:
-    """Store the change set that puts every invoice, with its total, before a reviewer."""
+    """Store the change set that puts every invoice, with its total, before its manager."""
     tables = Tables(spark, source)
     headers = invoice_headers(line_items(of_months(tables["priced_lines"], months), policy))
     changes = review_tasks(checkpointed(headers), crm_tasks(tables["crm_records"]))

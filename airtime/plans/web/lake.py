@@ -63,9 +63,10 @@ def sessions_lake_load(
     optional_targets: Sequence[str] = (),
     start: date | None = None,
     end: date | None = None,
+    schema_folder: str | None = None,
 ) -> DataFrame:
     """Publish one row per session and day, replacing the days from `start` up to `end`."""
-    tables = Tables(spark, source, verify=True)
+    tables = Tables(spark, source, verify=True, schema_folder=schema_folder)
     reports = tables["web_sessions"].where(within_days("created_time", start, end))
     lake = LakeTable(
         spark, output_folder(spark, target, "sessions"), DAY_FOLDERS, sort_by=["created_time"]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import settings
@@ -11,11 +11,12 @@ from airtime.functions.traffic import (
     TRACKING_PARAMETERS,
     Platform,
     platforms_under,
+    query_pieces,
     tracking_id,
     tracking_type,
     traffic_source,
 )
-from airtime.functions.urls import base_domain, base_url, form_decode, query_string, raw_parameter
+from airtime.functions.urls import base_domain, base_url, query_parameters
 from airtime.operators.ranking import keep_one
 from airtime.plans.web.sessions import latest_reports
 from airtime.sources.tables import Tables
@@ -49,16 +50,14 @@ URL_FIELDS = {
 
 def url_fields(rows: DataFrame, url: str = "url") -> DataFrame:
     """Add `base_url` and the decoded campaign, click and commerce parameters of a URL."""
-    raw = {
-        column: F.coalesce(*(raw_parameter("_query", name) for name in names))
-        for column, names in URL_FIELDS.items()
-    }
-    return (
-        rows.withColumns({"base_url": base_url(url), "_query": query_string(url)})
-        .withColumns(raw)
-        .withColumns({column: form_decode(column) for column in URL_FIELDS})
-        .drop("_query")
-    )
+    parsed = rows.withColumns({"base_url": base_url(url), "_given": query_parameters(url)})
+    listed = parsed.withColumns({"_names": F.col("_given.name"), "_values": F.col("_given.value")})
+
+    def first_value(name: str) -> Column:
+        return F.expr(f"get(_values, int(array_position(_names, '{name}')) - 1)")
+
+    fields = {column: F.coalesce(*map(first_value, names)) for column, names in URL_FIELDS.items()}
+    return listed.withColumns(fields).drop("_given", "_names", "_values")
 
 
 def tracking_info(rows: DataFrame, url: str = "url", suffix: str = "") -> DataFrame:
@@ -68,8 +67,12 @@ def tracking_info(rows: DataFrame, url: str = "url", suffix: str = "") -> DataFr
     """
     present = set(rows.columns)
     stored = {name: name + suffix for name in TRACKING_PARAMETERS if name + suffix in present}
-    typed = rows.withColumn("tracking_type", tracking_type(url, stored))
-    return typed.withColumn("tracking_id", tracking_id(url, "tracking_type", stored))
+    return (
+        rows.withColumn("_pieces", query_pieces(url))
+        .withColumn("tracking_type", tracking_type("_pieces", stored))
+        .withColumn("tracking_id", tracking_id("_pieces", "tracking_type", stored))
+        .drop("_pieces")
+    )
 
 
 def landing_referrer(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from datetime import UTC, date, datetime
 
-# The "today" of jobs that depend on the clock. It is fixed so that a run can be reproduced.
+# The "today" of jobs that depend on the clock. It is fixed so that a call can be reproduced; the
+# command line uses the real date.
 RUN_DATE = date(2025, 1, 15)
 
 # Accounts whose encoder invoices have one line per device instead of one per item.

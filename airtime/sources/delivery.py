@@ -88,13 +88,14 @@ def deliver(
 def deliver_once(records: DataFrame, sender: Sender, outcomes: KeyedTable) -> DataFrame:
     """`deliver` the records that `outcomes` does not show as sent, and store what became of them.
 
-    Returns all stored outcomes. Records that failed earlier are tried again.
+    Returns the outcomes of this call. Records that failed earlier are tried again.
     """
     if outcomes.exists():
         sent = outcomes.read().where(F.col("outcome") == "sent")
         records = unreferenced(records, sent, "record_key")
-    outcomes.replace_by_key(deliver(records, sender))
-    return outcomes.read()
+    delivered = deliver(records, sender)
+    outcomes.replace_by_key(delivered)
+    return delivered
 
 
 def batch_report(outcomes: DataFrame) -> DataFrame:

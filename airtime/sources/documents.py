@@ -12,6 +12,7 @@ import posixpath
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
+from functools import cache
 from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -57,10 +58,13 @@ def write_documents(
 
     def write_files(chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         file_system, base = _open_folder(root)
+        make_folder = cache(file_system.create_dir)
         sorted_rows = (row for chunk in chunks for row in chunk.to_pylist())
         for values, file_rows in groupby(sorted_rows, itemgetter(*file_key, "paths")):
             *identity, paths = values
             names = [f"{base}/{file_name(path, identity[-1])}" for path in paths]
+            for name in names:
+                make_folder(posixpath.dirname(name))
             for section, count in _write(file_system, names, file_rows, headings).items():
                 yield {**dict(zip(file_key, identity)), "section": section, "rows": count}
 
@@ -108,7 +112,6 @@ def _write(
     with ExitStack() as open_files:
         writers = []
         for name in names:
-            file_system.create_dir(posixpath.dirname(name))
             text = io.TextIOWrapper(file_system.open_output_stream(name), "utf-8", newline="")
             writers.append(csv.writer(open_files.enter_context(text)))
         for row in rows:

@@ -177,8 +177,12 @@ class LakeTable:
 
     def _folders_of(self, periods: set[Partition]) -> list[tuple[Partition, str]]:
         """The existing innermost folders of `periods`, found without listing other periods."""
-        prefixes = {period[:size] for period in periods for size in range(len(period) + 1)}
-        depth = max(map(len, periods), default=0)
+        enclosing = {period[:size] for period in periods for size in range(len(period))}
+
+        def is_wanted(values: Partition) -> bool:
+            is_inside = any(values[: size + 1] in periods for size in range(len(values)))
+            return is_inside or values in enclosing
+
         found = [((), self.path)] if periods else []
         for column in self.partition_by:
             children = [
@@ -187,7 +191,7 @@ class LakeTable:
                 for name in files.list_names(self.spark, folder)
                 if name.startswith(f"{column}=")
             ]
-            found = [child for child in children if child[0][:depth] in prefixes]
+            found = [(values, folder) for values, folder in children if is_wanted(values)]
         return found
 
     def _stored_schema(self) -> StructType | None:

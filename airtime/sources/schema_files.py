@@ -1,8 +1,13 @@
-"""Declared schemas as files: a JSON list of columns with `name`, `type` and an optional fill."""
+"""Declared schemas as files: a list of columns with `name`, `type` and an optional fill.
+
+Files are JSON or, where PyYAML is installed, YAML. A file may hold several lists by name, of which
+`<path>#<name>` picks one.
+"""
 
 import json
+import re
 from collections.abc import Mapping, Sequence
-from importlib import resources
+from importlib import import_module, resources
 
 from pyspark.errors import ParseException
 from pyspark.sql import SparkSession
@@ -19,6 +24,16 @@ from pyspark.sql.types import (
 from airtime.operators.cleaning import FILL_KEY
 from airtime.sources import files
 
+# The pandas and Arrow names of types, which schema files may use instead of Spark's.
+_TYPE_ALIASES = {
+    r"int64": "bigint",
+    r"int32": "int",
+    r"float64": "double",
+    r"bool": "boolean",
+    r"object|category": "string",
+    r"(datetime64|timestamp)\[.*\]": "timestamp",
+}
+
 # The warehouse type and fill value of each family of types. All others are text.
 _WAREHOUSE_TYPES = (
     (IntegralType, "INT64", "0"),
@@ -31,27 +46,31 @@ _WAREHOUSE_TYPES = (
 _TIMESTAMP_FILLS = {"detection_end_date": "2079-01-01 05:00:00+00:00"}
 
 
-def parse_schema(text: str) -> StructType:
-    """The schema that a schema file declares. An unknown type is an error."""
-    columns = json.loads(text)
+def parse_schema(columns: Sequence[Mapping]) -> StructType:
+    """The schema that a list of columns declares. An unknown type is an error."""
+    ddl = ", ".join(f"`{column['name']}` {_spark_type(column['type'])}" for column in columns)
     try:
-        schema = StructType.fromDDL(", ".join(f"`{c['name']}` {c['type']}" for c in columns))
+        schema = StructType.fromDDL(ddl)
     except ParseException as error:
         raise ValueError(f"the schema declares an unknown type: {error.getMessage()}") from None
     for declared, column in zip(schema, columns):
-        if FILL_KEY in column and isinstance(declared.dataType, AtomicType):
-            declared.metadata = {FILL_KEY: column[FILL_KEY]}
+        if column.get(FILL_KEY) is not None and isinstance(declared.dataType, AtomicType):
+            declared.metadata = {FILL_KEY: str(column[FILL_KEY])}
     return schema
 
 
 def declared_schema(name: str) -> StructType:
     """One of the schemas that ship with this package."""
-    return parse_schema((resources.files(__package__) / "schemas" / f"{name}.json").read_text())
+    file = resources.files(__package__) / "schemas" / f"{name}.json"
+    return parse_schema(json.loads(file.read_text()))
 
 
-def read_schema_file(spark: SparkSession, path: str) -> StructType:
-    """The schema declared in the file at `path`."""
-    return parse_schema(files.read_text(spark, path))
+def read_schema_file(spark: SparkSession, location: str) -> StructType:
+    """The schema declared at `location`, which is a path or `<path>#<name>`."""
+    path, _, name = location.partition("#")
+    load = import_module("yaml").safe_load if path.endswith((".yaml", ".yml")) else json.loads
+    declared = load(files.read_text(spark, path))
+    return parse_schema(declared[name] if name else declared)
 
 
 def write_schema_file(spark: SparkSession, path: str, columns: Sequence[Mapping]) -> None:
@@ -78,3 +97,8 @@ def describe_schema(schema: StructType) -> list[dict[str, str]]:
             }
         )
     return columns
+
+
+def _spark_type(name: str) -> str:
+    aliased = (spark for alias, spark in _TYPE_ALIASES.items() if re.fullmatch(alias, name.lower()))
+    return next(aliased, name)

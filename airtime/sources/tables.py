@@ -1,10 +1,9 @@
 """The raw tables and their declared schemas."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airtime.sources import files
 from airtime.sources.schema_files import read_schema_file
 
 SCHEMAS = {
@@ -103,7 +102,7 @@ class Tables:
     """The raw tables in one folder, each at `<folder>/<name>.parquet`; `tables[name]` reads one.
 
     Tables are read with their declared schemas, or with `<schema_folder>/<name>.json` where that
-    file is given. With `verify`, which jobs that load a lake switch on, a table that lacks a
+    file exists. With `verify`, which jobs that load a lake switch on, a table that lacks a
     declared column is an error instead of a column of nulls.
     """
 
@@ -130,19 +129,26 @@ class Tables:
         """Where a table's file or folder of files is."""
         return f"{self.folder}/{name}.parquet"
 
-    def stored_schemas(self, names: Iterable[str]) -> dict[str, StructType]:
-        """The schemas that the tables' files really have."""
-        return {name: self.spark.read.parquet(self.path(name)).schema for name in names}
+    def stored_schema(self, name: str) -> StructType:
+        """The schema that a table's files really have."""
+        return self.spark.read.parquet(self.path(name)).schema
 
     def _open(self, name: str) -> DataFrame:
-        if self.schema_folder:
-            schema = read_schema_file(self.spark, f"{self.schema_folder}/{name}.json")
-        else:
-            schema = SCHEMAS[name]
-        table = self.spark.read.schema(schema).parquet(self.path(name))
+        table = self.spark.read.schema(self._declared(name)).parquet(self.path(name))
         if self.verify:
-            stored = self.stored_schemas([name])[name].names
-            missing = [column for column in table.columns if column not in stored]
+            missing = _field_paths(table.schema) - _field_paths(self.stored_schema(name))
             if missing:
-                raise ValueError(f"{self.path(name)} lacks the columns {missing}")
+                raise ValueError(f"{self.path(name)} lacks the columns {sorted(missing)}")
         return table
+
+    def _declared(self, name: str) -> StructType | str:
+        path = f"{self.schema_folder}/{name}.json"
+        if self.schema_folder and files.exists(self.spark, path):
+            return read_schema_file(self.spark, path)
+        return SCHEMAS[name]
+
+
+def _field_paths(schema: StructType) -> set[str]:
+    structs = (column for column in schema if isinstance(column.dataType, StructType))
+    nested = (f"{outer.name}.{path}" for outer in structs for path in _field_paths(outer.dataType))
+    return {*schema.names, *nested}

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from airtime.plans.catalogue.advertisers import TIERS
-from tests.build import at, calendar
+from tests.build import at, calendar, record
 
 NAN = float("nan")
 ACCOUNTS = ["ACC000000001", "ACC000000002", "ACC3", "nobody"]
@@ -136,15 +136,20 @@ def _formats(draw: _Draw) -> list[dict]:
     rows = []
     for format_id in [*range(1, 25), 1001]:
         row = {"format_id": format_id} | draw.row(
-            customer_id=[99] if format_id in (4, 1001) else range(1, 9),
+            customer_id=range(1, 9),
             profile_id=range(1, 15),
             profile_attributes=[[], [field()], [field(), None, field()]],
         )
         for entity in ("format", "customer", "profile"):
             drawn = draw.row(name=NAMES, deleted=[False] * 4 + [True], last_updated=UPDATES)
-            drawn |= {"deleted": False} if format_id <= 2 else {}
             row |= {f"{entity}_{name}": value for name, value in drawn.items()}
         rows.append(row)
+
+    # Two of the formats in use are billable, and one belongs to a customer that the CRM lacks.
+    live = {f"{entity}_deleted": False for entity in ("format", "customer", "profile")}
+    rows[0] |= {"customer_id": 1, **live}
+    rows[1] |= {"customer_id": 1, **live}
+    rows[3] |= {"customer_id": 99, "profile_id": 1}
     return rows
 
 
@@ -370,7 +375,8 @@ def _crm_records(draw: _Draw) -> list[dict]:
     counts |= {"opportunity": 5, "product_code": 15, "advertiser_code": 15, "Account": 1}
     named = [(f"{kind}{number:03d}", kind) for kind, n in counts.items() for number in range(n)]
     named += [(account, "account") for account in ACCOUNTS[:3]]
-    return [
+    billable = record("customer999", "customer", customer_id__c=1, account__c="ACC3")
+    return [billable] + [
         {"id": record_id, "object_name": kind}
         | draw.row(
             name=CODES,
@@ -379,7 +385,7 @@ def _crm_records(draw: _Draw) -> list[dict]:
             customer_id__c=range(1, 9),
             profile_id__c=range(1, 15),
             format_id__c=[1, 1, 2, 2, 3, 4, 1001],
-            match_type__c=[*(tier.match_type for tier in TIERS), "encoding_format", "Clone"],
+            match_type__c=[*(tier.match_type for tier in TIERS + TIERS[-1:] * 3), "Clone"],
             related_rate_card__c=[*cards, ACCOUNTS[0]],
             enc_product_code__c=CODES,
             enc_advertiser__c=CODES,

@@ -80,15 +80,27 @@ def test_a_schema_file_decides_names_order_types_and_fills(spark, awkward, tmp_p
 
 def test_an_unknown_type_is_rejected():
     with pytest.raises(ValueError, match="unknown type"):
-        parse_schema('[{"name": "a", "type": "complex"}]')
+        parse_schema([{"name": "a", "type": "complex"}])
+
+
+def test_a_yaml_file_may_hold_several_schemas_with_pandas_type_names(spark, tmp_path):
+    pytest.importorskip("yaml")
+    path = tmp_path / "tables.yaml"
+    path.write_text(
+        "other: []\n"
+        "calls:\n"
+        "  - {name: agent, type: Int64, null_fill_value: 0}\n"
+        "  - {name: is_new, type: bool, null_fill_value: True}\n"
+        "  - {name: seen, type: 'datetime64[us, UTC]', null_fill_value: }\n"
+    )
+    schema = read_schema_file(spark, f"{path}#calls")
+    assert values(conform(frame("n int", (1,)), schema)) == [(0, True, None)]
 
 
 def test_conform_reads_typed_columns_too_and_can_keep_extra_ones():
     rows = frame("a double, b int, c string, extra int", (float("nan"), 1, "2024-03-01", 5))
-    schema = parse_schema(
-        '[{"name": "a", "type": "bigint"}, {"name": "b", "type": "boolean"},'
-        ' {"name": "c", "type": "date"}]'
-    )
+    types = {"a": "bigint", "b": "boolean", "c": "date"}
+    schema = parse_schema([{"name": name, "type": kind} for name, kind in types.items()])
     assert values(conform(rows, schema, keep_extra=True)) == [(-1, True, date(2024, 3, 1), 5)]
 
 

@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -28,6 +28,11 @@ def test_options_become_typed_arguments():
     }
 
 
+def test_the_run_date_is_today_unless_given():
+    today = datetime.now(UTC).date()
+    assert parsed("detections_incremental_load --source raw")["run_dates"] >= [today]
+
+
 def test_switches_lists_and_senders():
     arguments = parsed(
         "close_billing --source raw --target out --months 2024-10 2024-11 "

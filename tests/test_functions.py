@@ -77,6 +77,10 @@ def test_times_are_formatted_in_utc_even_in_the_sessions_skipped_hour():
     check(times.format_time("x", "offset"), with_offset, "timestamp")
 
 
+def test_drop_subseconds_keeps_the_offset():
+    check(times.drop_subseconds("x"), {"08:15:00.25-05:00": "08:15:00-05:00", "1.5": "1.5"})
+
+
 def test_week_within_month():
     weeks = {date(2024, 1, day): week for day, week in {4: 1, 5: 2, 11: 2, 12: 3, 26: 5}.items()}
     check(times.week_within_month("x"), weeks, "date")

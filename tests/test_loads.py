@@ -138,12 +138,13 @@ def test_an_incremental_run_resumes_from_the_bounds_of_the_one_that_stopped(spar
     assert journal.last()["months"] == ["2024-11", "2024-12"]
 
 
-def test_only_a_reload_picks_up_rows_that_came_late(spark, target):
-    on_time, late = detection(1, NOVEMBER), detection(2, OCTOBER)
-    both, today = frame("detections", on_time, late), date(2024, 12, 1)
+def test_late_rows_take_a_look_back_or_a_reload(spark, target):
+    on_time, today = detection(1, DECEMBER), date(2025, 1, 1)
     load_new_days(frame("detections", on_time), target, today)
-    assert load_new_days(both, target, today).read().count() == 1
-    assert load_new_days(both, target, today, reload=True).read().count() == 2
+    with_late = frame("detections", on_time, detection(2, NOVEMBER), detection(3, OCTOBER))
+    assert load_new_days(with_late, target, today).read().count() == 1
+    assert load_new_days(with_late, target, today, look_back=31).read().count() == 2
+    assert load_new_days(with_late, target, today, reload=True).read().count() == 3
 
 
 def test_a_backfill_keeps_the_archived_channel_and_replaces_its_months(spark, target):

@@ -21,8 +21,10 @@ from tests.compare import records, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-# No cuts at all, a few, and cuts at nearly every row.
-DRAW_RATES = [0.0, 0.02, 1.0]
+
+@pytest.fixture(params=[0.0, 0.02, 1.0], ids=["no cuts", "a few cuts", "many cuts"])
+def any_cuts(request, monkeypatch):
+    monkeypatch.setattr("airtime.operators.sequences.DRAW_RATE", request.param)
 
 
 def nulls_first(row: tuple) -> list:
@@ -64,9 +66,9 @@ def test_sorting_and_paging_put_nulls_last():
     assert values(top_k_per_group(rows, ["k"], ["-n"], k=5, offset=1)) == [(1, None, 3), (1, 2, 2)]
 
 
-@pytest.mark.parametrize("draw_rate", DRAW_RATES)
+@pytest.mark.usefixtures("any_cuts")
 @pytest.mark.parametrize("keys", [["k"], []])
-def test_row_numbers_do_not_depend_on_the_cuts(keys, draw_rate):
+def test_row_numbers_do_not_depend_on_the_cuts(keys):
     draw = random.Random(1)
     rows = [(draw.choice([1, 1, None, n]), draw.choice(["a", "b", None]), n) for n in range(900)]
     seen, expected = Counter(), {}
@@ -75,13 +77,13 @@ def test_row_numbers_do_not_depend_on_the_cuts(keys, draw_rate):
         expected[n] = seen[key if keys else None]
 
     table = frame("k int, name string, n int", *rows)
-    numbered = number_rows(table, keys, ["name", "n"], "place", draw_rate=draw_rate)
+    numbered = number_rows(table, keys, ["name", "n"], "place")
     assert values(numbered, "n", "place") == sorted(expected.items())
 
 
-@pytest.mark.parametrize("draw_rate", DRAW_RATES)
+@pytest.mark.usefixtures("any_cuts")
 @pytest.mark.parametrize("repeats", [True, False])
-def test_consecutive_pairs_do_not_depend_on_the_cuts(repeats, draw_rate):
+def test_consecutive_pairs_do_not_depend_on_the_cuts(repeats):
     draw = random.Random(2)
     pools = ([1] * 20 + [None] * 10 + list(range(10)), [None, *range(60)], ["a", None])
     rows = [tuple(map(draw.choice, pools)) for _ in range(600)]
@@ -93,7 +95,7 @@ def test_consecutive_pairs_do_not_depend_on_the_cuts(repeats, draw_rate):
         if repeats or previous != row
     ]
     table = frame("k int, t int, v string", *rows)
-    pairs = consecutive_pairs(table, ["k"], ["t", "v"], repeats=repeats, draw_rate=draw_rate)
+    pairs = consecutive_pairs(table, ["k"], ["t", "v"], repeats=repeats)
     assert Counter(values(pairs)) == Counter(expected)
 
 

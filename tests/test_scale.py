@@ -12,8 +12,10 @@ from airtime.operators.joins import lookup
 from airtime.operators.ranking import keep_one
 from airtime.operators.sequences import consecutive_pairs, number_rows
 from airtime.plans.attribution.windows import AiringFilter, current_airings
+from airtime.plans.definitions import sql_definition
 from airtime.plans.web.lake import external_table_query
 from airtime.sources.tables import Tables
+from tests.compare import assert_same_rows, query, records
 
 ROWS = 600_000
 
@@ -96,3 +98,21 @@ def test_the_start_of_a_range_and_the_needed_fields_reach_the_scan(spark, sample
 def test_a_month_query_reads_only_that_months_folders(spark, awkward, target):
     files = external_table_query(spark, awkward, target=target).inputFiles()
     assert files and all("/year=2024/month=11/" in path for path in files)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "detection_clone_expansion",
+        "ip_location_transitions",
+        "ip_stability_report",
+        "encoder_invoice_run",
+        "monthly_detail_counts",
+        "invoice_statement_export",
+    ],
+)
+def test_results_are_the_same_when_groups_are_cut(spark, awkward, name, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": "4"})
+    monkeypatch.setattr("airtime.operators.sequences.DRAW_RATE", 1.0)
+    actual = records(all_jobs()[name](spark, awkward))
+    assert_same_rows(actual, query(awkward, sql_definition(name)))
