@@ -45,8 +45,8 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1, ascending by `order`, which must be unique in it.
 
-    Without `keys` the whole table is one group. `draw_from` may name a superset of the rows that
-    is cheaper to scan for cuts, such as the table before deduplication.
+    `draw_from` may name a superset of the rows that is cheaper to scan for cuts, such as the table
+    before deduplication.
     """
     cuts = _draw_cuts(_locate(rows if draw_from is None else draw_from, keys, order))
     if cuts is None:
@@ -87,8 +87,7 @@ def consecutive_pairs(
 
 
 def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    group = F.struct(*keys) if keys else F.lit(0)
-    return rows.withColumns({"_group": group, "_position": F.struct(*order)})
+    return rows.withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
 
 
 def _draw_cuts(located: DataFrame) -> _Cuts | None:

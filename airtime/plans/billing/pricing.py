@@ -43,6 +43,9 @@ CREATIVE_COLUMNS = (
     "sfdc_advertiser_name sfdc_rate_card_id currency"
 ).split()
 
+# Invoice and line ids start with the digits of their month, so other months never shift them.
+LINE_IDS_PER_MONTH = 10**12
+
 _INVOICE = ("invoice_kind", "billing_month", "sfdc_advertiser_id")
 _ITEM = (*_INVOICE, "bcw_index", "item", "billed_device")
 
@@ -107,10 +110,11 @@ def price_usage(
     price = F.coalesce(*special, "band_price")
     quantity = F.least("item_units", "last_unit") - F.col("first_unit") + 1
     tier = F.when(F.col("tier") > 0, F.concat(F.lit("tier "), "tier"))
+    month_digits = F.replace("billing_month", F.lit("-"))
     digest = F.conv(F.sha2(F.concat_ws("/", *_INVOICE), 256).substr(1, 15), 16, 10)
     priced = reached.withColumns(
         {
-            "invoice_id": F.concat(F.replace("billing_month", F.lit("-")), F.lpad(digest, 19, "0")),
+            "invoice_id": F.concat(month_digits, F.lpad(digest, 19, "0")),
             "invoice_title": F.when(ENCODER.applies(), "Encoding").otherwise("Monitoring"),
             "li_label": F.concat_ws(", ", "item", tier),
             "li_quantity": quantity.cast(MONEY),
@@ -124,7 +128,9 @@ def price_usage(
     schema = StructType.fromDDL(SCHEMAS["priced_lines"])
     lines = checkpointed(select_schema(priced, schema, allow_missing=True).drop("line_id"))
     order = ["invoice_id", "bcw_index", "li_label", "encoding_id", "affiliate", "callsign"]
-    return number_rows(lines, [], order, "line_id").select(*schema.names)
+    numbered = number_rows(lines, ["billing_month"], order, "place")
+    line_id = month_digits.cast("bigint") * LINE_IDS_PER_MONTH + F.col("place")
+    return numbered.withColumn("line_id", line_id).select(*schema.names)
 
 
 def rate_card_pricing(

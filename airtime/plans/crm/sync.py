@@ -140,19 +140,22 @@ def store_changes(
     """Store each object's change set and the changed snapshot, and return the list of changes."""
     spark = crm.sparkSession
     changes = checkpointed(sync_dimensions(sources, crm))
+    stored = []
     for synced in sources:
         rows = changes.where(F.col("object_name") == synced.name)
         outbound = rows.select("sync_action", F.col("crm_id").alias("id"), *synced.fields.values())
-        LakeTable(spark, f"{folder}/{synced.name}_changes").replace(outbound)
+        change_table = LakeTable(spark, f"{folder}/{synced.name}_changes").replace(outbound)
+        identity = {"object_name": F.lit(synced.name), "external_id": F.col(synced.key_field)}
+        stored.append(change_table.withColumns(identity))
     LakeTable(spark, f"{folder}/snapshot").replace(apply_changes(crm, changes))
 
     counts = changes.groupBy("object_name", "sync_action").count()
     for object_name, action, count in counts.take(2 * len(sources)):
         log.info("%s: %d to %s", object_name, count, action)
-    return changes.select(
+    return stack(stored).select(
         "object_name",
         "external_id",
-        "crm_id",
+        F.col("id").alias("crm_id"),
         "sync_action",
         F.col("name").alias("record_name"),
         F.col("is_deleted__c").alias("is_deleted"),

@@ -35,6 +35,7 @@ TASK_FIELDS = {
     "subject": "subject",
     "status": "status",
     "record_type_id": "record_type_id",
+    "invoice_kind": "billing_type__c",
     "invoice_id": "invoice_id__c",
     "billing_month": "broadcast_month__c",
     "sfdc_account_id": "account__c",
@@ -102,10 +103,9 @@ def review_task_sync(
     tables = Tables(spark, source)
     headers = invoice_headers(line_items(of_months(tables["priced_lines"], months), policy))
     changes = review_tasks(checkpointed(headers), crm_tasks(tables["crm_records"]))
-    changes = checkpointed(changes.select("invoice_kind", *TASK_FIELDS))
     outbound = changes.select(outbound_fields(changes, TASK_FIELDS))
-    LakeTable(spark, output_folder(spark, target, "review-tasks")).replace(outbound)
-    return changes.select(
+    stored = LakeTable(spark, output_folder(spark, target, "review-tasks")).replace(outbound)
+    return stored.toDF(*TASK_FIELDS).select(
         *INVOICE_KEY,
         "task_id",
         "sync_action",

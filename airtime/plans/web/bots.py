@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime import settings
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 # Feature values are hashed into this many slots, which bounds the model whatever the feed holds.
 FEATURE_SLOTS = 4096
 
-# Scores are ranked at this many decimals, which bounds the ranking to 10,001 rows.
+# Quality is measured on counts of scores at this many decimals, which are 10,001 rows at most.
 SCORE_DECIMALS = 4
 
 _IDENTITY = ("activity_session_id", "session_timestamp", "is_bot")
@@ -73,17 +73,15 @@ def score_sessions(training: DataFrame, sessions: DataFrame, model_path: str) ->
 
 def score_quality(scored: DataFrame) -> dict:
     """The labelled sessions of each kind, and the area under the ROC curve over them."""
-    bots, people = F.col("bots").cast("double"), F.col("people")
-    levels = scored.groupBy(F.round("bot_score", SCORE_DECIMALS).alias("level")).agg(
-        F.count_if(F.col("is_bot")).alias("bots"), F.count_if(~F.col("is_bot")).alias("people")
+    levels = scored.groupBy(F.round("bot_score", SCORE_DECIMALS)).agg(
+        F.count_if(F.col("is_bot")), F.count_if(~F.col("is_bot"))
     )
-    outscored = F.sum(people).over(Window.orderBy("level")) - people / 2
-    summary = levels.withColumn("outscored", outscored).agg(
-        F.sum("bots").alias("bots"),
-        F.sum(people).alias("people"),
-        F.try_divide(F.sum(bots * F.col("outscored")), F.sum(bots) * F.sum(people)).alias("auc"),
-    )
-    return summary.first().asDict()
+    bots = people = outscored = 0
+    for _, bots_here, people_here in sorted(levels.collect()):
+        outscored += bots_here * (people + people_here / 2)
+        bots, people = bots + bots_here, people + people_here
+    area = outscored / (bots * people) if bots and people else None
+    return {"bots": bots, "people": people, "auc": area}
 
 
 def bot_session_model(

@@ -54,7 +54,7 @@ class LakeTable:
 
     def was_completed(self) -> bool:
         """Whether at least one write to the table has run to its end."""
-        return files.exists(self.spark, f"{self.path}/{SCHEMA_FILE}")
+        return self._stored_schema() is not None
 
     def read(self, periods: Collection[Sequence[object]] | None = None) -> DataFrame:
         """The table, or only the given `periods`, in which case no other folder is even listed."""
@@ -195,10 +195,10 @@ class LakeTable:
         return found
 
     def _stored_schema(self) -> StructType | None:
-        if not self.was_completed():
-            return None
-        text = files.read_text(self.spark, f"{self.path}/{SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
+        """None if the file is absent, or empty because a run stopped while creating it."""
+        path = f"{self.path}/{SCHEMA_FILE}"
+        text = files.exists(self.spark, path) and files.read_text(self.spark, path)
+        return StructType.fromJson(json.loads(text)) if text else None
 
     def _store_schema(self, schema: StructType) -> None:
         if not self.was_completed():

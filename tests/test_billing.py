@@ -76,9 +76,9 @@ def test_tiers_price_only_their_own_band_and_invoicing_reads_the_result(spark, s
     lines = rate_card_pricing(spark, folder, target=target)
     assert lines.dtypes == frame("priced_lines").dtypes
     assert values(lines, "line_id", "li_label", "li_quantity", "li_price", "li_total") == [
-        (1, "Detections", 2, 5, 10),
-        (2, "Detections, tier 1", 3, 4, 12),
-        (3, "Detections, tier 2", 2, 1, 2),
+        (202411_000000_000001, "Detections", 2, 5, 10),
+        (202411_000000_000002, "Detections, tier 1", 3, 4, 12),
+        (202411_000000_000003, "Detections, tier 2", 2, 1, 2),
     ]
     totals = invoice_totals(spark, target)
     assert values(totals, "billing_month", "invoice_total") == [("2024-11", 24)]

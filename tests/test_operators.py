@@ -67,17 +67,16 @@ def test_sorting_and_paging_put_nulls_last():
 
 
 @pytest.mark.usefixtures("any_cuts")
-@pytest.mark.parametrize("keys", [["k"], []])
-def test_row_numbers_do_not_depend_on_the_cuts(keys):
+def test_row_numbers_do_not_depend_on_the_cuts():
     draw = random.Random(1)
     rows = [(draw.choice([1, 1, None, n]), draw.choice(["a", "b", None]), n) for n in range(900)]
     seen, expected = Counter(), {}
     for key, _, n in sorted(rows, key=lambda row: nulls_first(row[1:])):
-        seen[key if keys else None] += 1
-        expected[n] = seen[key if keys else None]
+        seen[key] += 1
+        expected[n] = seen[key]
 
     table = frame("k int, name string, n int", *rows)
-    numbered = number_rows(table, keys, ["name", "n"], "place")
+    numbered = number_rows(table, ["k"], ["name", "n"], "place")
     assert values(numbered, "n", "place") == sorted(expected.items())
 
 
