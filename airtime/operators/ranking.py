@@ -37,7 +37,7 @@ def keep_one(
 def keep_earliest(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """The distinct rows that tie for the least `by` of their non-null key."""
     earliest = rows.groupBy(*keys).agg(F.min(by).alias(by))
-    return lookup(rows, earliest, [*keys, by], "left_semi").distinct()
+    return lookup(rows.distinct(), earliest, [by, *keys], "left_semi")
 
 
 def representative(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

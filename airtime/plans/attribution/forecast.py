@@ -18,11 +18,12 @@ from airtime.functions.numbers import or_zero
 from airtime.functions.times import SECONDS_PER_HOUR, midnight
 from airtime.operators.columns import stack
 from airtime.operators.joins import lookup
-from airtime.plans.attribution.overlaps import national_airings
 from airtime.plans.attribution.response import sessions_around
 from airtime.plans.attribution.windows import (
     ADVERTISER,
     RESPONSE_SECONDS,
+    START_KEY,
+    national_airings,
     select_sessions,
     sessions_per_second,
 )
@@ -47,11 +48,11 @@ HOURS_PER_DAYPART = 3
 
 def observed_response(airings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each airing with its model features and the sessions in the five minutes from its start."""
-    seconds = sessions_per_second(sessions)
-    pairs = sessions_around(airings, seconds, before=0, after=RESPONSE_SECONDS)
-    counts = pairs.groupBy("occurrence_id").agg(F.sum("sessions").alias("observed_sessions"))
+    starts, seconds = airings.select(*START_KEY).distinct(), sessions_per_second(sessions)
+    pairs = sessions_around(starts, seconds, before=0, after=RESPONSE_SECONDS)
+    counts = pairs.groupBy(*START_KEY).agg(F.sum("sessions").alias("observed_sessions"))
     hour = F.pmod(F.floor(F.col("start") / SECONDS_PER_HOUR), F.lit(24))
-    return airings.join(counts, "occurrence_id", "left").withColumns(
+    return lookup(airings, counts, START_KEY).withColumns(
         {
             "observed_sessions": or_zero("observed_sessions"),
             "time_of_day": F.floor(hour / HOURS_PER_DAYPART),

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from airtime.functions.times import day_of_epoch
 from airtime.operators.intervals import join_intervals
 from airtime.operators.joins import lookup
-from airtime.plans.attribution.windows import ADVERTISER, NATIONAL, current_airings
-from airtime.session import checkpointed
+from airtime.plans.attribution.windows import ADVERTISER, national_airings
 from airtime.sources.tables import Tables
 
 OVERLAP_SECONDS = 300
@@ -63,11 +62,6 @@ def overlap_details(airings: DataFrame) -> DataFrame:
     )
 
 
-def national_airings(tables: Tables) -> DataFrame:
-    """The national airings, computed once for the jobs that read them several times."""
-    return checkpointed(current_airings(tables, NATIONAL))
-
-
 def airing_overlap_flags(spark: SparkSession, source: str) -> DataFrame:
     """Every national airing, flagged if the same advertiser aired again soon after."""
     return flag_overlaps(national_airings(Tables(spark, source))).select(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.operators.distributions import density_peak, histogram
+from airtime.operators.joins import lookup
 from airtime.plans.attribution.response import RADIUS, sessions_around
 from airtime.plans.attribution.windows import (
-    NATIONAL,
-    current_airings,
+    START_KEY,
+    national_airings,
     select_sessions,
     sessions_per_second,
 )
@@ -25,15 +26,19 @@ _EDGE_TOLERANCE = 1e-9
 def peak_lag(airings: DataFrame, sessions: DataFrame, points: int = GRID_POINTS) -> DataFrame:
     """For each airing with sessions around it, their number and the mode of their `time_diff`.
 
-    An airing's sample is one count per second, 1,201 at most, however many sessions it has.
+    A sample is one count per second, 1,201 at most, however many sessions there are. Airings of
+    one advertiser in the same second share their sample, so its peak is found once.
     """
-    pairs = sessions_around(airings, sessions_per_second(sessions))
-    samples = pairs.groupBy("occurrence_id", "ad_length").agg(
+    starts = airings.select(*START_KEY).distinct()
+    pairs = sessions_around(starts, sessions_per_second(sessions))
+    samples = pairs.groupBy(*START_KEY).agg(
         F.sum("sessions").alias("sessions"),
         F.sort_array(F.collect_list(F.struct("time_diff", "sessions"))).alias("sample"),
     )
-    peak = density_peak("sample", -RADIUS, RADIUS, points)
-    return samples.withColumn("peak_lag", peak).drop("sample")
+    peaks = samples.withColumn("peak_lag", density_peak("sample", -RADIUS, RADIUS, points))
+    return lookup(airings, peaks, START_KEY, "inner").select(
+        "occurrence_id", "ad_length", "sessions", "peak_lag"
+    )
 
 
 def lag_summary(peaks: DataFrame, by: Sequence[str], bins: int = LAG_BINS) -> DataFrame:
@@ -69,7 +74,7 @@ def lag_summary(peaks: DataFrame, by: Sequence[str], bins: int = LAG_BINS) -> Da
 def airing_peak_lag(spark: SparkSession, source: str) -> DataFrame:
     """The moment of peak web response of each national airing, in seconds from its start."""
     tables = Tables(spark, source)
-    return peak_lag(current_airings(tables, NATIONAL), select_sessions(tables["web_sessions"]))
+    return peak_lag(national_airings(tables), select_sessions(tables["web_sessions"]))
 
 
 def peak_lag_by_ad_length(spark: SparkSession, source: str) -> DataFrame:

@@ -9,12 +9,13 @@ from airtime.functions.numbers import total
 from airtime.operators.columns import stack
 from airtime.operators.distributions import histogram, weighted_mean, weighted_stddev
 from airtime.operators.intervals import join_intervals
-from airtime.plans.attribution.overlaps import flag_overlaps, national_airings
+from airtime.plans.attribution.overlaps import flag_overlaps
 from airtime.plans.attribution.windows import (
     ADVERTISER,
     NATIONAL,
     airings_per_second,
     current_airings,
+    national_airings,
     select_sessions,
     sessions_per_second,
 )

@@ -23,10 +23,14 @@ from airtime.plans.airings.detections import (
 from airtime.plans.catalogue.advertisers import matched_encodings
 from airtime.plans.locations.geos import COUNTRY_CODES, in_countries
 from airtime.plans.web.sessions import latest_reports
+from airtime.session import checkpointed
 from airtime.sources.tables import Tables
 
 ADVERTISER = "sfdc_advertiser_id"
 
+# Airings that agree in these columns see the same sessions around them.
+START_KEY = ("start", ADVERTISER)
+
 # The length assumed for an ad without one, and how long after its end a visit still counts.
 DEFAULT_AD_SECONDS = 30
 RESPONSE_SECONDS = 300
@@ -116,6 +120,11 @@ def current_airings(tables: Tables, wanted: AiringFilter = AiringFilter()) -> Da
     return select_airings(latest_detections(writes), tables["channels"], creatives, wanted)
 
 
+def national_airings(tables: Tables) -> DataFrame:
+    """The national airings, computed once for the jobs that read them several times."""
+    return checkpointed(current_airings(tables, NATIONAL).drop("cost", "market_id", "end_time"))
+
+
 def select_sessions(
     reports: DataFrame,
     *,

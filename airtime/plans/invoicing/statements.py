@@ -155,15 +155,13 @@ def invoice_statement_export(
     paths = invoice_paths()
     names = invoices.headers.withColumns(paths).select(*INVOICE_KEY, *paths)
     rows = statement_rows(invoices, priced, weeks, policy)
-    addressed = lookup(rows, names, INVOICE_KEY, "inner").withColumns(
-        {"paths": F.array("main_path", "manager_path"), "layout": F.col("invoice_kind")}
-    )
+    rows = lookup(rows, names, INVOICE_KEY, "inner").withColumn("layout", F.col("invoice_kind"))
     headings = {
         (kind, section): list(columns.values())
         for section, layouts in LAYOUTS.items()
         for kind, columns in layouts.items()
     }
-    written = write_documents(addressed, folder, INVOICE_KEY, headings, rows_per_file)
+    written = write_documents(rows, folder, INVOICE_KEY, list(paths), headings, rows_per_file)
 
     counts = written.groupBy(*INVOICE_KEY).agg(
         *(total("rows", F.col("section") == name).alias(count) for name, count in COUNTED.items()),

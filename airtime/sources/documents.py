@@ -1,8 +1,8 @@
 """One named CSV file per document, such as a statement, written by the executors.
 
 Spark's own writers choose file names themselves and give all files the same columns. Here Spark
-distributes and sorts the rows, and each task streams its documents to their final names. Files are
-always written whole, so a retried task or a later run simply replaces them.
+distributes and sorts the rows, and each task writes its documents under their final names. Files
+are always written whole, so a retried task or a later run simply replaces them.
 """
 
 import csv
@@ -11,68 +11,71 @@ import io
 import posixpath
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
 from functools import cache
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import attrgetter
 from urllib.parse import quote
 
-import pyarrow as pa
+import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from airtime.session import checkpointed
 from airtime.sources import files
 
-# About as many rows as a spreadsheet can open. A longer document continues in `<name>.2.csv` and
-# so on, each part written by its own task.
-ROWS_PER_FILE = 1_000_000
+# A longer document continues in `<name>.2.csv` and so on. This keeps every file easy to open, and
+# lets many tasks share a huge document.
+ROWS_PER_FILE = 50_000
 
 # File systems take names of 255 bytes; this leaves room for a part number and the extension.
 LONGEST_NAME_BYTES = 240
 
 _REPORTS_PER_BATCH = 10_000
 
+# The display headers of each (layout, section).
+Headings = Mapping[tuple[str, str], Sequence[str]]
+
 
 def write_documents(
     rows: DataFrame,
     folder: str,
     keys: Sequence[str],
-    headings: Mapping[tuple[str, str], Sequence[str]],
+    paths: Sequence[str],
+    headings: Headings,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Write the documents now, and return the `rows` written per `keys`, `part` and `section`.
 
-    A row has its document's `keys`, `layout` and `paths` under `folder`, and its own `row_no` from
-    1, `section`, text `cells` and `is_footer`. Each section starts with its name and the
-    `headings` of its (layout, section). Footers are written but not counted.
+    A row has its document's `keys`, its `layout`, and in the `paths` columns the places under
+    `folder` where it goes. It also has its own `row_no` from 1, `section`, text `cells` and
+    `is_footer`. Each section starts with its name and headings. Footers are not counted.
     """
     root = files.absolute(rows.sparkSession, folder)
     part = F.ceil(F.col("row_no") / rows_per_file).alias("part")
-    parts = rows.select(*keys, part, "row_no", "layout", "paths", "section", "cells", "is_footer")
+    parts = rows.select(*keys, *paths, part, "layout", "row_no", "section", "cells", "is_footer")
     ordered = parts.repartition(*keys, "part").sortWithinPartitions(*keys, "row_no")
-    schema = parts.select(*keys, "part", "section", F.col("row_no").alias("rows")).schema
-    arrow_schema, file_key = to_arrow_schema(schema), [*keys, "part"]
+    report = parts.select(*keys, "part", "section", F.col("row_no").alias("rows")).schema
 
-    def write_files(chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    def write_files(chunks: Iterable[pd.DataFrame]) -> Iterator[tuple]:
         file_system, base = _open_folder(root)
         make_folder = cache(file_system.create_dir)
-        sorted_rows = (row for chunk in chunks for row in chunk.to_pylist())
-        for values, file_rows in groupby(sorted_rows, itemgetter(*file_key, "paths")):
-            *identity, paths = values
-            names = [f"{base}/{file_name(path, identity[-1])}" for path in paths]
-            for name in names:
+        sorted_rows = (row for chunk in chunks for row in chunk.itertuples())
+        for identity, group in groupby(sorted_rows, attrgetter(*keys, "part")):
+            first, *rest = group
+            text, counts = _render([first, *rest], headings)
+            for column in paths:
+                name = f"{base}/{file_name(getattr(first, column), first.part)}"
                 make_folder(posixpath.dirname(name))
-            for section, count in _write(file_system, names, file_rows, headings).items():
-                yield {**dict(zip(file_key, identity)), "section": section, "rows": count}
+                with file_system.open_output_stream(name) as file:
+                    file.write(text.encode())
+            yield from ((*identity, section, count) for section, count in counts.items())
 
-    def write_partition(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_partition(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for reports in batched(write_files(chunks), _REPORTS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(reports), arrow_schema)
+            yield pd.DataFrame(reports, columns=report.names)
 
-    return checkpointed(ordered.mapInArrow(write_partition, schema))
+    return checkpointed(ordered.mapInPandas(write_partition, report))
 
 
 def file_name(path: str, part: int = 1) -> str:
@@ -102,24 +105,14 @@ def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")
 
 
-def _write(
-    file_system: fs.FileSystem,
-    names: Sequence[str],
-    rows: Iterable[dict],
-    headings: Mapping[tuple[str, str], Sequence[str]],
-) -> Counter:
-    counts = Counter()
-    with ExitStack() as open_files:
-        writers = []
-        for name in names:
-            text = io.TextIOWrapper(file_system.open_output_stream(name), "utf-8", newline="")
-            writers.append(csv.writer(open_files.enter_context(text)))
-        for row in rows:
-            section, lines = row["section"], []
-            if section not in counts:
-                lines += [[]] if counts else []
-                lines += [[section], headings[row["layout"], section]]
-            counts[section] += not row["is_footer"]
-            for writer in writers:
-                writer.writerows([*lines, row["cells"]])
-    return counts
+def _render(rows: Sequence[tuple], headings: Headings) -> tuple[str, Counter]:
+    text, counts = io.StringIO(), Counter()
+    writer = csv.writer(text)
+    for (layout, section), section_rows in groupby(rows, attrgetter("layout", "section")):
+        if counts:
+            writer.writerow([])
+        writer.writerows([[section], headings[layout, section]])
+        for row in section_rows:
+            writer.writerow(row.cells)
+            counts[section] += not row.is_footer
+    return text.getvalue(), counts

@@ -23,7 +23,11 @@ PAIR_KEY = ("occurrence_id", "start_time", "activity_session_id", "session_times
 def credited_pairs(
     airings: DataFrame, reports: DataFrame, longest: int, lateness: str | None, decay: float
 ) -> DataFrame:
-    """Join a stream of airings, none of whose windows exceeds `longest`, to one of reports."""
+    """Join a stream of airings, none of whose windows exceeds `longest`, to one of reports.
+
+    Copies are dropped before the join so that they cannot multiply each other, and pairs again
+    after it because two writes of an airing may differ only in the length of their window.
+    """
     airings = airings.select("occurrence_id", ADVERTISER, "start_time", "start", "end")
     sessions = reports.where(in_countries() & F.col(ADVERTISER).isNotNull()).select(
         "activity_session_id",
@@ -41,6 +45,7 @@ def credited_pairs(
         in_reach = F.col("session_timestamp").between(F.col("start_time"), latest)
 
     bounds = {"at": "second", "start": "start", "end": "end", "longest": longest}
+    sessions, airings = sessions.dropDuplicates(), airings.dropDuplicates()
     credited = join_intervals(sessions, airings, [ADVERTISER], **bounds, where=in_reach).select(
         "occurrence_id",
         F.timestamp_seconds("start").alias("start_time"),
