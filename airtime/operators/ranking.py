@@ -13,7 +13,7 @@ from airtime.functions import ColumnOrName, as_column
 from airtime.operators.joins import lookup
 
 
-def group_window(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
+def group_window(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     """The window over each group of `keys` in `order`.
 
     Spark's sort compares eight bytes of the first key before it looks at whole rows. Leading with
@@ -23,9 +23,7 @@ def group_window(keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) ->
     return Window.partitionBy(*lead, *keys).orderBy(*order)
 
 
-def keep_one(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
-) -> DataFrame:
+def keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first whole row of each group in `order`. Null keys group together.
 
     The choice is repeatable if `order` separates all rows of a group that differ.

@@ -24,9 +24,10 @@ def restore_airings(archive: DataFrame) -> DataFrame:
     month = F.trunc(utc_day("date_time"), "month")
     order = [F.desc("date_time"), F.desc("last_audit_id"), "affiliate", "callsign", "dma_id"]
     originals = archive.where(F.col("clone_of").isNull()).drop("clone_of")
-    return keep_one(originals, ["occurrence_id", month], order).withColumns(
-        {"clone_seq": F.lit(0), "source_encoding_id": F.col("encoding_id")}
+    originals = originals.withColumns(
+        {"segments_month": month, "clone_seq": F.lit(0), "source_encoding_id": F.col("encoding_id")}
     )
+    return keep_one(originals, ["occurrence_id", "segments_month"], order)
 
 
 def backfill_detections(

@@ -54,7 +54,7 @@ def load_new_days(
         {"segments_date": day, "run_no": F.lit(run_no), "year": F.year(day), "month": F.month(day)}
     )
     has_days = start is None or start < end
-    changed = lake.replace_keys(rows, ["occurrence_id"]) if has_days else ()
+    changed = lake.replace_keys(rows, "occurrence_id") if has_days else ()
     months = sorted(f"{year}-{month:0>2}" for year, month in changed)
     journal.add({**run, "state": "completed", "months": months})
     return lake

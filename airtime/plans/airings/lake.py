@@ -17,7 +17,7 @@ from airtime.functions.times import (
 from airtime.operators.calendars import attach_calendar, broadcast_years
 from airtime.operators.cleaning import apply_defaults
 from airtime.operators.columns import select_schema, stamp_audit
-from airtime.operators.joins import lookup
+from airtime.operators.joins import lookup, unreferenced
 from airtime.plans.airings.detections import (
     AIRING_DEFAULTS,
     clone_families,
@@ -96,6 +96,21 @@ def place_airings(airings: DataFrame, tables: Tables) -> DataFrame:
     return with_airing_segments(airings.withColumns(broadcast_years()))
 
 
+def drop_moved_airings(lake: LakeTable, copies: Sequence[Copy], start: date) -> None:
+    """Remove from the months before `start` the airings that the lake now also holds after it.
+
+    A correction can move an airing into a later month. Loading only that month would double it.
+    """
+    first_month = (start.year, start.month)
+    later = lake.read().where(F.make_date("year", "month", F.lit(1)) >= start)
+    holding = lake.partitions_holding(later, "occurrence_id")
+    months = {(int(year), int(month)) for year, month, _ in holding}
+    earlier = [month for month in months if month < first_month]
+    if earlier:
+        remaining = unreferenced(lake.read(earlier), later, "occurrence_id")
+        publish(lake, remaining, copies, periods=earlier, depth=2)
+
+
 def detections_lake_load(
     spark: SparkSession,
     source: str,
@@ -143,4 +158,6 @@ def detections_lake_load(
         depth=2,
         clustered=True,
     )
+    if start:
+        drop_moved_airings(lake, copies, start)
     return lake.read().select(*(schema.names if schema_file else RESULT_COLUMNS))

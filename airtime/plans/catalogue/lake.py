@@ -113,7 +113,7 @@ def merge_new_encodings(
     action = F.when(F.col("was_loaded"), "updated").otherwise("inserted")
     rows = describe_encodings(due.withColumn("load_action", action).drop("was_loaded"))
     rows = enrich(rows) if enrich else rows
-    lake.replace_keys(stamp_audit(rows, "billing", run), ["encoding_id"])
+    lake.replace_keys(stamp_audit(rows, "billing", run), "encoding_id")
 
 
 def encodings_lake_load(

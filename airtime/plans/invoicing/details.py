@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from airtime.functions.numbers import or_zero
 from airtime.operators.joins import with_group_totals
-from airtime.operators.ranking import keep_one, nulls_last
+from airtime.operators.ranking import nulls_last
 from airtime.operators.sequences import number_rows
 from airtime.plans.invoicing.usage import (
-    INVOICE_KEY,
     MONTHLY,
     InvoicePolicy,
     billable_usage,
-    by_kind,
     excluded_usage,
+    one_per_grain,
 )
 from airtime.session import checkpointed
 from airtime.sources.tables import Tables
@@ -31,14 +30,12 @@ EXCLUSION_COLUMNS = (
 
 def detail_rows(priced_lines: DataFrame, policy: InvoicePolicy = InvoicePolicy()) -> DataFrame:
     """The first billable row of each creative, at the grain of its kind of invoice."""
-    grain = [*INVOICE_KEY, *by_kind(lambda kind: kind.detail_key)]
-    return keep_one(billable_usage(priced_lines, policy), grain, ["line_id"])
+    return one_per_grain(billable_usage(priced_lines, policy), lambda kind: kind.detail_key)
 
 
 def exclusion_rows(priced_lines: DataFrame) -> DataFrame:
     """The first excluded row of each creative, at the grain of its kind of invoice."""
-    grain = [*INVOICE_KEY, *by_kind(lambda kind: kind.exclusion_key)]
-    return keep_one(excluded_usage(priced_lines), grain, ["line_id"])
+    return one_per_grain(excluded_usage(priced_lines), lambda kind: kind.exclusion_key)
 
 
 def annotate_detail(details: DataFrame) -> DataFrame:

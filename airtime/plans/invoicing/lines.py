@@ -26,6 +26,7 @@ from airtime.plans.invoicing.usage import (
     by_kind,
     month_has_ended,
     of_months,
+    one_per_grain,
 )
 from airtime.session import checkpointed, output_folder
 from airtime.sources.keyed import KeyedTable
@@ -66,11 +67,8 @@ class Invoices(NamedTuple):
 
 def line_items(priced_lines: DataFrame, policy: InvoicePolicy = InvoicePolicy()) -> DataFrame:
     """The priced row that stands for each line, with its sort `position` within the invoice."""
-    items = keep_one(
-        billable_usage(priced_lines, policy),
-        [*INVOICE_KEY, *by_kind(lambda kind: kind.line_key)],
-        [*(column.asc_nulls_last() for column in by_kind(lambda kind: kind.line_pick)), "line_id"],
-    )
+    pick = [column.asc_nulls_last() for column in by_kind(lambda kind: kind.line_pick)]
+    items = one_per_grain(billable_usage(priced_lines, policy), lambda kind: kind.line_key, pick)
     return items.select(
         *INVOICE_KEY,
         nulls_last(*by_kind(lambda kind: kind.line_order), "line_id").alias("position"),

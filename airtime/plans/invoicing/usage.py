@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airtime import settings
 from airtime.functions.times import billing_period, checked_months
+from airtime.operators.ranking import keep_one
 
 INVOICE_KEY = ("invoice_kind", "invoice_id")
 
@@ -98,6 +99,14 @@ def by_kind(columns_of: Callable[[InvoiceKind], Sequence[str]]) -> list[Column]:
     ]
 
 
+def one_per_grain(
+    usage: DataFrame, grain_of: Callable[[InvoiceKind], Sequence[str]], order: Sequence[Column] = ()
+) -> DataFrame:
+    """The first row, by `order` and then by line, of each group within an invoice."""
+    grouped = usage.withColumn("_grain", F.struct(*by_kind(grain_of)))
+    return keep_one(grouped, [*INVOICE_KEY, "_grain"], [*order, "line_id"]).drop("_grain")
+
+
 def of_months(priced_lines: DataFrame, months: str | Sequence[str] | None) -> DataFrame:
     """The rows of one or several billing months; all rows for None."""
     if months is None:

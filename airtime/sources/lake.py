@@ -134,19 +134,28 @@ class LakeTable:
             rows = stack([self.read(self.partitions_of(rows)), rows])
         return self.replace_periods(reduce(rows))
 
-    def replace_keys(self, rows: DataFrame, keys: Sequence[str]) -> set[Partition]:
-        """Replace the stored rows of the keys in `rows`, even those in other partitions.
+    def replace_keys(self, rows: DataFrame, key: str) -> set[Partition]:
+        """Replace the stored rows of each `key` in `rows`, even those in other partitions.
 
-        Only the key columns are scanned to find them. Returns the partitions that changed.
+        Returns the partitions that changed.
         """
         if not self.exists():
             return self.replace_periods(rows)
         rows, touched = self.stage(rows)
         if touched:
-            touched |= self.partitions_of(referenced(self.read(), rows, keys))
-        self.rewrite(touched, lambda stored: replace_by_key(stored, rows, keys))
+            touched |= self.partitions_holding(rows, key)
+        self.rewrite(touched, lambda stored: replace_by_key(stored, rows, [key]))
         return touched
 
+    def partitions_holding(self, rows: DataFrame, key: str) -> set[Partition]:
+        """The partitions in which some `key` of `rows` is stored.
+
+        Only that column is scanned, and only in row groups whose range of keys overlaps theirs.
+        """
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        in_range = self.read().where(F.col(key).between(low, high))
+        return self.partitions_of(referenced(in_range, rows, key))
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall in: one small tuple per folder."""
         return set(map(tuple, rows.select(*self._folder_values()).distinct().collect()))

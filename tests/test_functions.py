@@ -179,6 +179,7 @@ def parsed_by_urllib(url: str | None) -> dict:
     return {"base_url": page, **fields}
 
 
+# Made-up query strings, most of them malformed on purpose.
 NAMES = st.sampled_from("q query ref %72e%66 utm%5fterm Q %51 xq cid+ ".split(" "))
 BYTES = st.sampled_from("25 26 2B 41 80 90 9f A0 bf C0 C3 E0 e2 ED F0 F4 FF".split())
 ESCAPES = BYTES.map("%{}".format)

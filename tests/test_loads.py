@@ -69,10 +69,11 @@ def test_a_catalogue_that_lost_a_row_does_not_reconcile(spark):
 def test_reloading_airings_replaces_whole_months_in_every_copy(spark, source, tmp_path):
     world, main, spare = one_advertiser(), str(tmp_path / "main"), str(tmp_path / "spare")
     aired = [detection(1, OCTOBER), detection(2, at("2024-11-02")), detection(3, at("2024-11-28"))]
+    aired.append(detection(4, at("2024-10-30")))
     targets = {"target": main, "optional_targets": [spare]}
     detections_lake_load(spark, source(**world, detections=aired), **targets)
 
-    corrected = [aired[1], aired[2], detection(3, DECEMBER, "b")]
+    corrected = [*aired[1:], detection(3, DECEMBER, "b"), detection(4, NOVEMBER, "b")]
     days = {"start": date(2024, 11, 15), "end": date(2024, 11, 16)}
     detections_lake_load(spark, source(**world, detections=corrected), **targets, **days)
 
@@ -81,7 +82,8 @@ def test_reloading_airings_replaces_whole_months_in_every_copy(spark, source, tm
     for path, columns in {main: names, spare: names, f"{main}_without_geo": without_geo}.items():
         stored = LakeTable(spark, path).read()
         assert stored.columns == columns
-        assert values(stored, "occurrence_id", "segments_media") == [(1, "TV"), (2, "TV")]
+        assert values(stored, "occurrence_id", "month") == [(1, 10), (2, 11), (4, 11)]
+        assert set(values(stored, "segments_media")) == {"TV"}
 
 
 def test_a_schema_file_can_add_the_columns_of_a_table_of_shows(spark, source, tmp_path):

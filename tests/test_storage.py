@@ -56,8 +56,8 @@ def test_replacing_periods_clears_what_is_stale_and_leaves_the_rest(spark, targe
 
 def test_a_replaced_key_leaves_its_old_partition(spark, target):
     table = LakeTable(spark, target, ["p"])
-    table.replace_keys(frame("k int, p int", (1, 1), (2, 2)), ["k"])
-    assert table.replace_keys(frame("k int, p int", (1, 3)), ["k"]) == {("1",), ("3",)}
+    table.replace_keys(frame("k int, p int", (1, 1), (2, 2)), "k")
+    assert table.replace_keys(frame("k int, p int", (1, 3)), "k") == {("1",), ("3",)}
     assert values(table.read()) == [(1, 3), (2, 2)]
 
 
