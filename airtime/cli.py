@@ -5,11 +5,13 @@ import dataclasses
 import inspect
 import logging
 import pkgutil
+import textwrap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+import airtime
 from airtime.functions.traffic import Platform
 from airtime.jobs import all_jobs
 from airtime.session import build_session
@@ -18,7 +20,7 @@ from airtime.sources.lake import LakeTable
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. A parameter that is a dataclass gives one option per field."""
-    parser = argparse.ArgumentParser(prog="airtime", description=__doc__)
+    parser = argparse.ArgumentParser(prog="airtime", description=airtime.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
@@ -52,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.output:
         LakeTable(spark, options.output).replace(result)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 class _StorePairs(argparse.Action):
@@ -74,7 +76,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         if default is parameter.empty:
             option["required"] = True
         elif default is not None:
-            option |= {"default": default, "help": "default: %(default)s"}
+            option |= {"default": default, "help": textwrap.shorten(f"default: {default}", 100)}
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
 
 

@@ -61,8 +61,10 @@ PLATFORMS = tuple(
 )
 
 
-def platforms_under(suffix: str) -> tuple[Platform, ...]:
-    """The well-known platforms for a feed that reports all of them as `<name>.<suffix>`."""
+def platforms_under(suffix: str | None) -> tuple[Platform, ...]:
+    """The well-known platforms as `<name>.<suffix>`, or under their real domains for None."""
+    if suffix is None:
+        return PLATFORMS
     return tuple(replace(platform, domain=f"{platform.name}.{suffix}") for platform in PLATFORMS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtime import settings
 from airtime.functions.times import checked_months
+from airtime.operators.ranking import sort_rows
 from airtime.plans.billing.archive import billing_archive_load
 from airtime.plans.billing.encodings import billing_encodings_rebuild
 from airtime.plans.crm.sync import crm_dimension_sync
@@ -60,10 +61,12 @@ def close_billing(
     """Make one attempt at closing `months`, or all months, and return the log of completed stages.
 
     Each stage stores its tables in `<target>/<stage>` and is then noted in the log. Stages that an
-    earlier attempt with the same months and run date completed are not repeated.
+    earlier attempt with the same months and run date completed are not repeated. Without a
+    `sender` nothing is posted, and such a dry run does not count towards a real close.
     """
     months = None if months is None else checked_months(months)
-    close = f"{policy.run_date} {'all months' if months is None else ' '.join(months)}"
+    scope = "all months" if months is None else " ".join(months)
+    close = f"{'close' if sender else 'dry run'} of {scope} on {policy.run_date}"
     journal = Journal(spark, f"{target}/log")
     earlier = [entry for entry in journal.entries() if entry["close"] == close]
     completed = {entry.get("stage") for entry in earlier}
@@ -80,8 +83,8 @@ def close_billing(
             log.info("stage %d, %s: %d rows", number, stage, rows)
         if number == stop_after:
             break
-    entries = journal.read(LOG_SCHEMA)
-    return entries.where((F.col("close") == close) & F.col("stage").isNotNull()).drop("close")
+    entries = journal.read(LOG_SCHEMA).where(F.col("close") == close).dropna(subset=["stage"])
+    return sort_rows(entries.drop("close"), ["stage_no"])
 
 
 def month_end_billing_run(

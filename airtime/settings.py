@@ -15,7 +15,7 @@ TOTAL_PRICE_ACCOUNTS = ("ACC000000002",)
 # Units of each currency per US dollar, used when the CRM has no recent rate.
 DOLLAR_QUOTES = {"CAD": 1.40, "EUR": 0.95}
 
-# The top-level domain under which the session feed reports known platforms.
+# The top-level domain under which the session feed reports known platforms; None for their own.
 PLATFORM_SUFFIX = "example"
 
 # The history that the replaying jobs go through: earlier loads, and months that were restated.
