@@ -117,12 +117,21 @@ def traffic_source(
     other site is reported by its domain.
     """
     domain, url, kind = as_column(domain), as_column(url), as_column(kind)
-    source = F.when(strip(or_empty(referrer)) == "", "direct")
-    for network, names in PAID_NETWORKS.items():
-        source = source.when(kind.isin(*names), f"{network}-paid")
-    is_tracked = kind.isNotNull()
-    for platform in platforms:
-        unpaid = f"{platform.name}-organic" if platform.kind == "search" else platform.name
-        label = F.when(is_tracked, f"{platform.name}-paid").otherwise(unpaid)
-        source = source.when(domain.contains(platform.domain), label)
-    return source.when((url != "") & url.contains(domain), "direct").otherwise(domain)
+    paid = {name: f"{network}-paid" for network, names in PAID_NETWORKS.items() for name in names}
+    paid_labels = F.map_from_arrays(F.lit(list(paid)), F.lit(list(paid.values())))
+    return F.coalesce(
+        F.when(strip(or_empty(referrer)) == "", "direct"),
+        F.try_element_at(paid_labels, kind),
+        _platform_label(domain, kind.isNotNull(), platforms),
+        F.when((url != "") & url.contains(domain), "direct"),
+        domain,
+    )
+
+
+def _platform_label(domain: Column, is_tracked: Column, platforms: Sequence[Platform]) -> Column:
+    """Looking labels up by position keeps the generated code small enough to be compiled."""
+    places = (F.when(domain.contains(known.domain), place) for place, known in enumerate(platforms))
+    paid = [f"{known.name}-paid" for known in platforms]
+    unpaid = [known.name + ("-organic" if known.kind == "search" else "") for known in platforms]
+    labels = F.when(is_tracked, F.lit(paid)).otherwise(F.lit(unpaid))
+    return F.get(labels, F.coalesce(*places, F.lit(-1)))

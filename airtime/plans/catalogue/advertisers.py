@@ -1,11 +1,12 @@
 """Assigning each encoding to an advertiser by the CRM's rules."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.functions.numbers import total
 from airtime.functions.text import code_list
 from airtime.operators.joins import splittable
 from airtime.plans.catalogue.accounts import link_accounts
@@ -54,7 +55,7 @@ def match_advertisers(
     winners = _winners_by_key(rules, scope)
     probed = encodings
     for number, columns in enumerate(_PROBES):
-        is_claimed = F.expr(f"{_rule_key(number, [*columns, *scope])} = _key_{number}")
+        is_claimed = F.expr(f"{_rule_key(number, scope, columns)} = _key_{number}")
         probed = probed.join(winners.toDF(f"_key_{number}", f"_rule_{number}"), is_claimed, "left")
     best = F.least(*(f"_rule_{number}" for number in range(len(_PROBES))))
     return probed.withColumn("_best", best).select(*encodings.columns, "_best.*").drop("_tier")
@@ -75,11 +76,11 @@ def rule_census(rules: DataFrame, matched: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("rules"),
             F.count("won").alias("winning_rules"),
-            F.coalesce(F.sum("won"), F.lit(0)).alias("encodings_won"),
+            total("won").alias("encodings_won"),
         )
     )
-    total = rules.select(F.count("*")).scalar().alias("total_rules")
-    return census.select("match_type", "rules", total, "winning_rules", "encodings_won")
+    all_rules = rules.select(F.count("*")).scalar().alias("total_rules")
+    return census.select("match_type", "rules", all_rules, "winning_rules", "encodings_won")
 
 
 def unmatched_advertisers(matched: DataFrame, linked_formats: DataFrame) -> DataFrame:
@@ -123,16 +124,19 @@ def unmatched_advertiser_formats(spark: SparkSession, source: str) -> DataFrame:
     return unmatched_advertisers(matched_encodings(tables), linked)
 
 
-def _rule_key(probe: int, columns: Sequence[str]) -> str:
-    """SQL for one text made of `columns`, null if any is. Their lengths keep it unambiguous."""
-    parts = (f"string({name}), ':', string(length(string({name}))), ':'" for name in columns)
-    return f"concat({', '.join(parts)}, '{probe}')"
+def _rule_key(probe: int, scope: Sequence[str], columns: Iterable[str]) -> str:
+    """SQL for one text made of the `scope` and the compared `columns`, null if any of them is.
+
+    It is unambiguous because the scope follows its length and the only other free text comes last.
+    """
+    parts = [probe, *(f"length({name})" for name in scope), *scope, *columns]
+    return "concat({})".format(", ':', ".join(f"string({part})" for part in parts))
 
 
 def _winners_by_key(rules: DataFrame, scope: Sequence[str]) -> DataFrame:
     claims = " ".join(
         f"WHEN '{tier.match_type}' THEN named_struct('tier', {rank}, 'key', "
-        f"{_rule_key(_PROBES.index(tuple(tier.compares)), [*tier.compares.values(), *scope])})"
+        f"{_rule_key(_PROBES.index(tuple(tier.compares)), scope, tier.compares.values())})"
         for rank, tier in enumerate(TIERS)
     )
     listed = rules.withColumn("listed_code", F.explode_outer(code_list("product_code_list")))

@@ -11,7 +11,7 @@ from airtime.functions.text import fill_in
 from airtime.functions.times import billing_period, index_label
 from airtime.operators.changes import update_from
 from airtime.operators.columns import outbound_fields, stack
-from airtime.operators.joins import flag_referenced, lookup, referenced
+from airtime.operators.joins import flag_referenced, lookup, referenced, unreferenced
 from airtime.operators.ranking import keep_one
 from airtime.plans.invoicing.lines import Invoices, build_invoices
 from airtime.plans.invoicing.review import (
@@ -37,6 +37,7 @@ HEADER_FIELDS = {
     "billing_end_date": "billing_end_date__c",
     "close_date": "close_date",
     "terms": "invoice_terms__c",
+    "short_link": "invoice_summary_preview__c",
     "owner_id": "owner_id",
     "stage_name": "stage_name",
     "opportunity_type": "type",
@@ -99,32 +100,40 @@ def build_opportunities(
         *EXPORT_COLUMNS,
         advertiser.alias("sfdc_advertiser_id"),
         *(F.lit(value).cast("string").alias(name) for name, value in vars(defaults).items()),
-        *(unset.alias(name) for name in ("short_link", "opportunity_id", "posting")),
+        *(unset.alias(name) for name in ("short_link", "opportunity_id")),
     )
     return Invoices(headers, lines)
 
 
 class OpportunityStore:
-    """The stored headers and line items, and what became of each record that was sent."""
+    """The stored headers and line items, and the books of what has been posted.
+
+    The books are separate tables, so exporting an invoice again never makes it look unposted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.headers = KeyedTable(spark, f"{folder}/headers", INVOICE_KEY)
         self.lines = KeyedTable(spark, f"{folder}/lines", INVOICE_KEY, sort_by=["line_no"])
         self.header_outcomes = KeyedTable(spark, f"{folder}/header_outcomes", ["record_key"])
         self.line_outcomes = KeyedTable(spark, f"{folder}/line_outcomes", ["record_key"])
+        self.completed = KeyedTable(spark, f"{folder}/completed", INVOICE_KEY)
         self.tasks = LakeTable(spark, f"{folder}/tasks")
 
     def replace(self, opportunities: Invoices) -> None:
-        """Replace all stored rows of these invoices. Headers go last, as they record progress."""
+        """Replace all stored rows of these invoices."""
         self.lines.replace_by_key(opportunities.lines)
         self.headers.replace_by_key(opportunities.headers)
 
+    def accepted_headers(self) -> DataFrame:
+        """The invoices whose header the CRM took, with the `remote_id` that it gave them."""
+        return self.header_outcomes.read().where(F.col("outcome") == "sent")
+
 
 def due_for_posting(priced_lines: DataFrame, crm: DataFrame, store: OpportunityStore) -> DataFrame:
     """The priced rows of the approved invoices that are not posted yet.
 
-    An invoice that an earlier run left `partial` is due even if the CRM already shows its header,
-    and one that it left `complete` is not, even if the snapshot is too old to show it.
+    An invoice that an earlier run began is due even if the CRM already shows its header, and one
+    that it completed is not, even if the snapshot is too old to show it.
     """
     approvals = approving_tasks(crm_tasks(crm)).select("invoice_number")
     approved = (
@@ -135,9 +144,11 @@ def due_for_posting(priced_lines: DataFrame, crm: DataFrame, store: OpportunityS
     )
     rows = lookup(with_invoice_number(priced_lines), approved, "invoice_number", "inner")
     is_due = F.col("opportunities") == 0
-    if store.headers.exists():
-        rows = lookup(rows, store.headers.read(), INVOICE_KEY)
-        is_due = F.coalesce(F.col("posting") == "partial", is_due)
+    if store.header_outcomes.exists():
+        rows = flag_referenced(rows, store.accepted_headers(), INVOICE_KEY, "was_begun")
+        is_due |= F.col("was_begun")
+    if store.completed.exists():
+        rows = unreferenced(rows, store.completed.read(), INVOICE_KEY)
     return rows.where(is_due).select(*priced_lines.columns)
 
 
@@ -146,11 +157,16 @@ def post_opportunities(due: Invoices, sender: Sender, store: OpportunityStore) -
 
     Records that were accepted before are not sent again, so a run that stopped can be repeated.
     """
-    header_records = _records(due.headers, "opportunity", HEADER_FIELDS, INVOICE_KEY)
+    headers = due.headers
+    if store.headers.exists():
+        links = {"short_link": "short_link"}
+        headers = update_from(headers, store.headers.read(), INVOICE_KEY, links)
+    headers = checkpointed(headers)
+
+    header_records = _records(headers, "opportunity", HEADER_FIELDS, INVOICE_KEY)
     deliver_once(header_records, sender, store.header_outcomes)
-    accepted = store.header_outcomes.read().where(F.col("outcome") == "sent")
-    returned_ids = {"opportunity_id": "remote_id"}
-    headers = update_from(due.headers, accepted, INVOICE_KEY, returned_ids)
+    accepted, returned_ids = store.accepted_headers(), {"opportunity_id": "remote_id"}
+    headers = update_from(headers, accepted, INVOICE_KEY, returned_ids)
     lines = update_from(due.lines, accepted, INVOICE_KEY, returned_ids)
 
     has_header = F.col("opportunity_id").isNotNull()
@@ -159,15 +175,14 @@ def post_opportunities(due: Invoices, sender: Sender, store: OpportunityStore) -
     outcomes = deliver_once(line_records, sender, store.line_outcomes)
     failed = outcomes.where(F.col("outcome") == "failed")
 
-    headers = flag_referenced(headers, failed, INVOICE_KEY, "lacks_lines")
-    progress = F.when(F.col("lacks_lines"), "partial").when(has_header, "complete")
-    store.replace(Invoices(headers.withColumn("posting", progress).drop("lacks_lines"), lines))
+    store.replace(Invoices(headers, lines))
+    accepted_now = headers.where(has_header).select(*INVOICE_KEY, "opportunity_id")
+    store.completed.insert_new(unreferenced(accepted_now, failed, INVOICE_KEY))
 
 
-def mark_posted_tasks(tasks: DataFrame, headers: DataFrame) -> DataFrame:
-    """`tasks`, with those that approved a completely posted invoice moved to their next status."""
-    complete = with_invoice_number(headers.where(F.col("posting") == "complete"))
-    fulfilled = referenced(approving_tasks(tasks), complete, "invoice_number")
+def mark_posted_tasks(tasks: DataFrame, completed: DataFrame) -> DataFrame:
+    """`tasks`, with those that approved a `completed` invoice moved to their next status."""
+    fulfilled = referenced(approving_tasks(tasks), with_invoice_number(completed), "invoice_number")
     return update_from(tasks, fulfilled, ["id"], {"status": "new_status"})
 
 
@@ -210,9 +225,8 @@ def approved_invoice_posting(
 
     priced = due_for_posting(of_months(tables["priced_lines"], months), crm, store)
     due = build_opportunities(build_invoices(priced, weeks, policy), weeks, policy, defaults)
-    due = due._replace(headers=checkpointed(due.headers))
     post_opportunities(due, sender or dry_run_sender(), store)
-    store.tasks.replace(mark_posted_tasks(crm_tasks(crm), store.headers.read()))
+    store.tasks.replace(mark_posted_tasks(crm_tasks(crm), store.completed.read()))
     return due.lines.select(*POSTED_COLUMNS)
 
 

@@ -34,7 +34,7 @@ class Record(NamedTuple):
 
 # Takes an action and a batch, and returns the receiver's id of each record. It raises if the batch
 # is refused.
-Sender = Callable[[str, Sequence[Record]], Sequence[str | None]]
+Sender = Callable[[str, Sequence[Record]], Sequence[str]]
 
 
 def dry_run_sender(required: Mapping[str, str] | None = None) -> Sender:

@@ -18,6 +18,7 @@ from airtime.plans.invoicing.opportunities import (
 from airtime.plans.invoicing.register import backfill_links, invoice_table, register_invoices
 from airtime.plans.invoicing.review import review_task_advance
 from airtime.plans.invoicing.statements import invoice_statement_export
+from airtime.sources.delivery import deliver_once
 from airtime.sources.lake import LakeTable
 from tests.build import frame, priced, record
 from tests.compare import values
@@ -163,6 +164,26 @@ def test_each_record_is_posted_once_however_many_runs_it_takes(spark, source, ta
     assert sorted(set(values(store.lines.read(), "invoice_id", "opportunity_id"))) == ids
 
 
+def test_a_run_that_stopped_after_the_header_is_finished(
+    spark, source, target, tmp_path, monkeypatch
+):
+    def headers_only(outgoing, sender, outcomes):
+        if "line_desc" in outgoing.columns:
+            raise OSError("stopped")
+        return deliver_once(outgoing, sender, outcomes)
+
+    lines, crm = [priced(1, "1")], [task("T1", "1")]
+    options = {"target": target, "sender": recording_sender(tmp_path / "sent")}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr("airtime.plans.invoicing.opportunities.deliver_once", headers_only)
+        approved_invoice_posting(spark, source(priced_lines=lines, crm_records=crm), **options)
+
+    crm.append(record("OP1", "opportunity", invoice_id__c="1"))
+    approved_invoice_posting(spark, source(priced_lines=lines, crm_records=crm), **options)
+    sent = sorted(fields["object_name"] for fields in received(tmp_path / "sent"))
+    assert sent == ["line_item", "opportunity"]
+
+
 def test_exported_opportunities_are_replaced_and_get_their_links(spark, source, target):
     lines = [priced(n, "7", sfdc_account_id="ACC") for n in (1, 2)]
     opportunity_export(spark, source(priced_lines=lines), target=target)
