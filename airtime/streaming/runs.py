@@ -10,18 +10,22 @@ from airtime.session import output_folder
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import SCHEMAS
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """Where new Parquet files arrive, in one folder per table under `inbox`, and how to take them.
 
     `every` is an interval such as `5 minutes`. Without one, a stream works off what has arrived
-    and stops, which suits a scheduled job.
+    and stops, which suits a scheduled job. `partitions` replaces the session's number of shuffle
+    partitions, which is sized for whole tables; a stream with state keeps it from its first start.
     """
 
     inbox: str
     every: str | None = None
     files_per_batch: int | None = None
+    partitions: int | None = None
 
 
 class StreamRun:
@@ -62,5 +66,12 @@ class StreamRun:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         every = self.arrivals.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        progress = f"{self.folder}/checkpoint"
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+
+        # A stream copies the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, self.arrivals.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
