@@ -93,6 +93,7 @@ def archive_billing(
     """Replace `months`, or every month with airings, in the archive and its gross summary.
 
     A listed month without airings is emptied. The working table becomes the last month loaded.
+    Other months are never touched, so list both months of a correction that moved an airing.
     Returns the whole archive.
     """
     spark = tables.spark

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from airtime.operators.columns import RunStamp
 from airtime.plans.airings.backfill import backfill_detections
 from airtime.plans.airings.incremental import load_new_days
 from airtime.plans.airings.lake import detections_lake_load
+from airtime.plans.billing.master import billing_master_build
 from airtime.plans.catalogue.lake import (
     catalogue_table,
     encodings_lake_load,
@@ -30,6 +32,28 @@ from tests.compare import values
 OCTOBER, NOVEMBER, DECEMBER = at("2024-10-10"), at("2024-11-10"), at("2024-12-10")
 
 
+@pytest.mark.parametrize(
+    "job, folders, order",
+    [
+        (encodings_lake_load, "format_id_group=*", "segments_year format_id encoding_id"),
+        (detections_lake_load, "year=*/month=*/week_within_month=*", "segments_date occurrence_id"),
+        (
+            billing_master_build,
+            "master/bcm_index=*",
+            "sfdc_account_id sfdc_advertiser_id occurrence_id",
+        ),
+    ],
+)
+def test_lake_files_are_in_order(spark, sample, target, job, folders, order):
+    job(spark, sample, target=target)
+    files = list(Path(target).glob(f"{folders}/*.parquet"))
+    assert files
+    for path in files:
+        stored = pq.ParquetFile(path).read(order.split())
+        ascending = [(name, "ascending") for name in order.split()]
+        assert stored.equals(stored.sort_by(ascending, null_placement="at_start"))
+
+
 def test_the_catalogue_is_replaced_whole_and_then_updated_in_place(spark, source, target):
     world = one_advertiser()
     first = source(**world | {"encodings": [encoding(1), encoding(9, format_id=5000)]})
