@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,12 +53,35 @@ def output_folder(spark: SparkSession, target: str | None, name: str) -> str:
     return target.rstrip("/") if target else f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that are read several times."""
-    shared_folder(rows.sparkSession)
+def checkpointed(rows: DataFrame, *, release_shuffles: bool = False) -> DataFrame:
+    """Compute `rows` once into the shared folder, for results that are read several times.
+
+    With `release_shuffles`, Spark frees the shuffle files behind the result as soon as it is
+    stored, and not only when it next collects garbage.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if release_shuffles:
+        # A DataFrame takes this setting when it is made.
+        with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows = rows.select("*")
     return rows.checkpoint()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def checkpointed_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """`checkpointed` rows, and a small aggregate over them that the same pass computes."""
     observation = Observation()

@@ -20,6 +20,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, and those above it, unless it exists."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def is_output(name: str, extension: str) -> bool:
     """Whether a folder entry is a partition folder or a data file as Spark names them."""
     return "=" in name or (name.startswith("part-") and name.endswith(extension))
