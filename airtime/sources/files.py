@@ -1,5 +1,9 @@
 """Small files and folder listings on any file system that the session can reach."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # How the names of markers, checksums and staging folders beside a table's data begin.
@@ -26,6 +30,40 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all the files under `folder`."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move_entries(spark: SparkSession, source: str, destination: str) -> None:
+    """Move into the folder `destination` the entries of the folder `source` that it lacks."""
+    make_folder(spark, destination)
+    for name in sorted({*list_names(spark, source)} - {*list_names(spark, destination)})[::-1]:
+        file_system, entry = _resolve(spark, f"{source}/{name}")
+        if not file_system.rename(entry, _resolve(spark, f"{destination}/{name}")[1]):
+            raise OSError(f"{source}/{name} could not be moved to {destination}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, beside: str, fill: Callable[[str], None]) -> Iterator[str]:
+    """A new hidden folder next to `beside`, as `fill` has written it.
+
+    It is removed if `fill` fails, and after a block that succeeds. If the block fails it stays,
+    because it may then hold the only whole copy.
+    """
+    parent, _, name = absolute(spark, beside).rpartition("/")
+    folder = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    try:
+        fill(f"{folder}/{name}")
+    except BaseException:
+        file_system.delete(location, True)
+        raise
+    yield f"{folder}/{name}"
+    file_system.delete(location, True)
+
+
 def is_output(name: str, extension: str) -> bool:
     """Whether a folder entry is a partition folder or a data file as Spark names them."""
     return "=" in name or (name.startswith("part-") and name.endswith(extension))

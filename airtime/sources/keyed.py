@@ -1,4 +1,10 @@
-"""Stored tables that change by key: registers, invoice lines, CRM copies and outcome logs."""
+"""Stored tables that change by key: registers, invoice lines, CRM copies and outcome logs.
+
+A change is written beside the table, in a folder of its own, and is applied when the table is
+read. What a change writes therefore follows its own size and not the table's. Once the changes have
+grown to a share of the table they are folded into it, so a row is rewritten only a few times on
+average. Every change can be repeated.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,50 +12,151 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.operators import changes
+from airtime.operators.columns import stack
+from airtime.operators.joins import lookup, referenced, unreferenced
+from airtime.session import checkpointed
+from airtime.sources import files
 from airtime.sources.lake import LakeTable
 
-BUCKETS_SETTING = "spark.airtime.keyBuckets"
-DEFAULT_BUCKETS = 4
+# Changes are folded into the table when they exceed both this share of it and these bytes. Until
+# then, they are folded into one whenever there are more than MOST_CHANGES of them.
+FOLD_SHARE = 0.25
+FOLD_BYTES = 16 << 20
+MOST_CHANGES = 16
 
+_NUMBER, _REMOVED = "change_no", "is_removed"
 
-class KeyedTable:
-    """A lake table divided into folders by a hash of `keys`.
 
-    A change rewrites only the folders of the keys it touches, and every change can be repeated.
-    The number of folders does not limit parallelism; more of them make small changes cheaper. It
-    is part of the folder names, so a table cannot be changed under a different number by mistake.
-    """
+class _ChangingTable:
+    """The lake tables `<path>/base` and `<path>/changes`. Subclasses say how they combine."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        sort_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ):
         self.keys = list(keys)
-        self._buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        self._bucket = f"bucket_of_{self._buckets}"
-        self._table = LakeTable(spark, path, [self._bucket], [*keys, *sort_by])
+        order = [*keys, *sort_by]
+        self._base = LakeTable(spark, f"{path}/base", partition_by, order)
+        self._changes = LakeTable(spark, f"{path}/changes", [_NUMBER, *partition_by], order)
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
-        return self._table.exists()
+        return self._base.exists()
+
+    def read(self, of: DataFrame | None = None) -> DataFrame:
+        """All current rows, or those that agree with a row of `of` in the key columns it has."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if of is None:
+                return rows
+            return referenced(rows, of, [key for key in self.keys if key in of.columns])
+
+        base = wanted(self._base.read())
+        if not self._numbers():
+            return base
+        pending = wanted(self._changes.read())
+        current = self._current(referenced(base, pending, self.keys), pending)
+        return unreferenced(base, pending, self.keys).unionByName(current)
+
+    def fold(self) -> None:
+        """Apply all changes to `<path>/base`, which any Parquet reader can then use as it is."""
+        if self._numbers():
+            if self._base.partition_by:
+                touched = {partition[1:] for partition in self._changes.partitions()}
+                base, pending = self._base.read(touched), self._changes.read()
+                self._base.replace_periods(self._current(base, pending), touched)
+            else:
+                self._base.replace(self.read())
+            self._changes.replace(self._changes.read().limit(0))
+
+    def _current(self, base: DataFrame, pending: DataFrame) -> DataFrame:
+        """What the numbered `pending` changes make of the `base` rows of their keys."""
+        raise NotImplementedError
+
+    def _as_one(self, pending: DataFrame) -> DataFrame:
+        """One unnumbered change with the effect of all the `pending` ones."""
+        raise NotImplementedError
+
+    def _add(self, change: DataFrame) -> None:
+        earlier = self._numbers()
+        number = F.lit(max(earlier, default=0) + 1)
+        self._changes.replace_periods(change.withColumn(_NUMBER, number))
+        base, pending = (files.size(t.spark, t.path) for t in (self._base, self._changes))
+        if pending > max(FOLD_SHARE * base, FOLD_BYTES):
+            self.fold()
+        elif len(earlier) >= MOST_CHANGES:
+            self._changes.replace(self._as_one(self._changes.read()).withColumn(_NUMBER, number))
+
+    def _numbers(self) -> set[int]:
+        return {int(number) for (number,) in self._changes.partitions(depth=1)}
+
+
+class MergedTable(_ChangingTable):
+    """A table in which `reduce` makes one row of all the rows that were ever added for a key.
+
+    `reduce` must give the same whatever the order and the repeats of rows, as taking the latest
+    does. A key must stay in one partition.
+    """
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._table.read().drop(self._bucket)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, keys, partition_by=partition_by)
+        self._reduce = reduce
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`, which must not be read from it."""
-        self._table.replace(self._bucketed(rows))
+    def merge(self, rows: DataFrame) -> None:
+        """Add `rows`, without reading the table."""
+        reduced = self._reduce(rows)
+        if self.exists():
+            self._base.check_fit(reduced.schema)
+            self._add(reduced)
+        else:
+            self._base.replace(reduced)
 
-    def replace_buckets(self, rows: DataFrame) -> None:
-        """Replace the folders that `rows` fall in; `rows` must be all that those are to hold."""
-        self._table.replace_periods(self._bucketed(rows))
+    def read_or(self, nothing: DataFrame) -> DataFrame:
+        """The table, or what merging `nothing` would make of it if it has never been written."""
+        return self.read() if self.exists() else self._reduce(nothing)
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """`LakeTable.merge` by key. Returns the whole new contents of the folders that changed."""
-        changed = self._table.merge(
-            self._bucketed(rows), lambda both: self._bucketed(reduce(both.drop(self._bucket)))
-        )
-        return self._table.read(changed).drop(self._bucket)
+    def _current(self, base: DataFrame, pending: DataFrame) -> DataFrame:
+        return self._reduce(base.unionByName(pending.drop(_NUMBER)))
+
+    def _as_one(self, pending: DataFrame) -> DataFrame:
+        return self._reduce(pending.drop(_NUMBER))
+
+
+class KeyedTable(_ChangingTable):
+    """A table in which the last change to a key gives all the rows of that key."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, keys, sort_by)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table by `rows`."""
+        if self._numbers():
+            # With no changes left, a stop halfway cannot apply old ones to the new rows.
+            rows = checkpointed(rows)
+            self.fold()
+        self._base.replace(rows.hint("rebalance", *self.keys))
+
+    def replace_by_key(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Replace all stored rows of each key in `rows`, or in a wider `scope` of keys."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        self._base.check_fit(rows.schema)
+        emptied = (rows.limit(0) if scope is None else scope).select(*self.keys).distinct()
+        self._add(stack([rows, emptied.withColumn(_REMOVED, F.lit(True))]))
 
     def upsert(self, rows: DataFrame) -> None:
         """Update the columns that `rows` supply, keep the others, and insert new keys."""
@@ -57,47 +164,38 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the `rows` whose key is not stored yet; stored rows stay as they are."""
-        self._apply(rows, lambda stored, new: changes.replace_by_key(new, stored, self.keys))
-
-    def replace_by_key(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Replace all stored rows of each key in `rows`, or in a wider `scope` of keys."""
-        self._apply(
-            rows, lambda stored, new: changes.replace_by_key(stored, new, self.keys, scope), scope
-        )
+        self._apply(rows, lambda stored, new: unreferenced(new, stored, self.keys))
 
     def update_from(
         self, rows: DataFrame, assign: Mapping[str, str], where: Column | None = None
     ) -> None:
         """Set stored columns from the one of `rows` with the same key, where `where` holds."""
         if not self.exists():
-            raise FileNotFoundError(f"there is no table to update at {self._table.path}")
+            raise FileNotFoundError(f"there is no table to update at {self._base.path}")
         self._apply(
             rows, lambda stored, new: changes.update_from(stored, new, self.keys, assign, where)
         )
 
     def delete_where(self, condition: Column) -> None:
         """Delete the stored rows for which `condition` is true."""
-        touched = self._table.partitions_of(self._table.read().where(condition))
-        self._table.rewrite(touched, lambda stored: stored.where(~condition.eqNullSafe(True)))
-
-    def _apply(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        scope: DataFrame | None = None,
-    ) -> None:
-        if not self.exists():
-            self.replace_buckets(rows)
-            return
-        staged, touched = self._table.stage(self._bucketed(rows))
-        if scope is not None:
-            touched |= self._table.partitions_of(self._bucketed(scope))
-
-        def change(stored: DataFrame) -> DataFrame:
-            return self._bucketed(combine(stored.drop(self._bucket), staged.drop(self._bucket)))
-
-        self._table.rewrite(touched, change)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self.keys))
-        return rows.withColumn(self._bucket, F.pmod(key_hash, F.lit(self._buckets)).cast("int"))
+        stays = ~condition.eqNullSafe(True)
+        touched = checkpointed(self.read().where(condition).select(*self.keys))
+        if touched.dropna().count() == touched.count():
+            self.replace_by_key(self.read(touched).where(stays), touched)
+        else:
+            # No change can name a row without a key.
+            self.replace(self.read().where(stays))
+
+    def _apply(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        if self.exists():
+            rows = checkpointed(rows)
+            rows = combine(self.read(rows), rows)
+        self.replace_by_key(rows)
+
+    def _current(self, base: DataFrame, pending: DataFrame) -> DataFrame:
+        return self._as_one(pending).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+
+    def _as_one(self, pending: DataFrame) -> DataFrame:
+        last = pending.groupBy(*self.keys).agg(F.max(_NUMBER).alias("_last"))
+        is_superseded = F.col(_NUMBER) < F.col("_last")
+        return lookup(pending, last, self.keys, "left_anti", where=is_superseded).drop(_NUMBER)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from airtime.operators.changes import replace_by_key
 from airtime.operators.columns import stack
-from airtime.operators.joins import referenced
+from airtime.operators.joins import referenced, unreferenced
 from airtime.session import checkpointed_with
 from airtime.sources import files
 
@@ -71,16 +71,34 @@ class LakeTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, creating the table if it is absent."""
-        self._check_fit(rows.schema)
-        self._writer(self.cluster(rows)).mode("append").parquet(self.path)
-        self._store_schema(rows.schema)
+        self.check_fit(rows.schema)
+        self._add_files(rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table by `rows`, which must not be read from it, and read it back."""
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Replace the whole table by `rows`, and read it back.
+
+        The rows are written beside the table and shown to `check` first. If either fails, the
+        table stays as it was.
+        """
         files.require_only_output(self.spark, self.path, ".parquet")
-        writer = self._writer(self.cluster(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
-        self._store_schema(rows.schema)
+        is_new = not files.list_names(self.spark, self.path)
+        if is_new and check is None:
+            self._add_files(rows)
+            return self.read()
+
+        def fill(folder: str) -> None:
+            staged = replace(self, path=folder)
+            staged._add_files(rows)
+            if check:
+                check(staged.read())
+
+        with files.staging_folder(self.spark, self.path, fill) as folder:
+            if not is_new:
+                nothing = self._writer(self.spark.range(0).select().to(rows.schema.toNullable()))
+                nothing.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+            files.move_entries(self.spark, folder, self.path)
         return self.read()
 
     def replace_periods(
@@ -99,7 +117,7 @@ class LakeTable:
         """
         depth = depth or len(self.partition_by)
         had_data = self._has_data()
-        self._check_fit(rows.schema)
+        self.check_fit(rows.schema)
 
         seen = Observation()
         partitions = self._partitions_seen().alias("partitions")
@@ -147,6 +165,23 @@ class LakeTable:
         self.rewrite(touched, lambda stored: replace_by_key(stored, rows, [key]))
         return touched
 
+    def without_moved(self, periods: set[Partition], key: str) -> tuple[DataFrame, set[Partition]]:
+        """The other periods that hold a `key` of `periods` too: their remaining rows, and names.
+
+        A correction can move a row to another period, and loading only that one would double it.
+        """
+        current, depth = self.read(periods), max(map(len, periods), default=0)
+        others = self.partitions(depth) - periods if periods else set()
+        if others:
+            others &= {partition[:depth] for partition in self.partitions_holding(current, key)}
+        if others:
+            log.info("%s: rows have moved out of %s", self.path, sorted(others))
+        return unreferenced(self.read(others), current, key), others
+
+    def partitions(self, depth: int | None = None) -> set[Partition]:
+        """The periods that have a folder, by the first `depth` partition columns or by all."""
+        return {values for values, _ in self._folders(self.partition_by[:depth], lambda _: True)}
+
     def partitions_holding(self, rows: DataFrame, key: str) -> set[Partition]:
         """The partitions in which some `key` of `rows` is stored.
 
@@ -169,6 +204,18 @@ class LakeTable:
         """Gather each folder's rows into few files, while a huge folder still gets many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def check_fit(self, schema: StructType) -> None:
+        """Fail unless rows of this `schema` can be added to the table."""
+        stored = self._stored_schema()
+        if stored is None:
+            files.require_only_output(self.spark, self.path, ".parquet")
+        elif differing := _column_types(stored) ^ _column_types(schema):
+            raise ValueError(f"the rows do not fit the table at {self.path}: {sorted(differing)}")
+
+    def _add_files(self, rows: DataFrame) -> None:
+        self._writer(self.cluster(rows)).mode("append").parquet(self.path)
+        self._store_schema(rows.schema)
+
     def _partitions_seen(self) -> Column:
         return F.collect_set(F.array(*self._folder_values()))
 
@@ -192,8 +239,13 @@ class LakeTable:
             is_inside = any(values[: size + 1] in periods for size in range(len(values)))
             return is_inside or values in enclosing
 
-        found = [((), self.path)] if periods else []
-        for column in self.partition_by:
+        return self._folders(self.partition_by, is_wanted) if periods else []
+
+    def _folders(
+        self, columns: Sequence[str], is_wanted: Callable[[Partition], bool]
+    ) -> list[tuple[Partition, str]]:
+        found = [((), self.path)]
+        for column in columns:
             children = [
                 ((*values, unquote(name.partition("=")[2])), f"{folder}/{name}")
                 for values, folder in found
@@ -213,13 +265,6 @@ class LakeTable:
         if not self.was_completed():
             files.write_text(self.spark, f"{self.path}/{SCHEMA_FILE}", schema.toNullable().json())
 
-    def _check_fit(self, schema: StructType) -> None:
-        stored = self._stored_schema()
-        if stored is None:
-            files.require_only_output(self.spark, self.path, ".parquet")
-        elif differing := _column_types(stored) ^ _column_types(schema):
-            raise ValueError(f"the rows do not fit the table at {self.path}: {sorted(differing)}")
-
     def _has_data(self) -> bool:
         names = files.list_names(self.spark, self.path)
         return any(files.is_output(name, ".parquet") for name in names)

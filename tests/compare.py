@@ -1,10 +1,11 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from airtime.sources.tables import SCHEMAS
@@ -40,6 +41,14 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in tuples] if len(columns) == 1 else tuples
 
 
+def rows_written(folder: str | Path, action: Callable[[], object]) -> int:
+    """The rows of the Parquet files that `action` adds under `folder`."""
+    before = set(Path(folder).rglob("*.parquet"))
+    action()
+    added = set(Path(folder).rglob("*.parquet")) - before
+    return sum(pq.read_metadata(path).num_rows for path in added)
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Fail unless both hold the same rows in any order; floats may differ by rounding."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from airtime.sources import keyed
 from airtime.sources.catalog import refresh_external, register_external, run_sql, write_csv
 from airtime.sources.journal import Journal
-from airtime.sources.keyed import BUCKETS_SETTING, KeyedTable
+from airtime.sources.keyed import KeyedTable, MergedTable
 from airtime.sources.lake import Copy, LakeTable, publish
 from airtime.sources.tables import Tables
 from tests.build import arrow_table, frame
-from tests.compare import values
+from tests.compare import rows_written, values
 
 
 def data_files(folder: str, pattern: str = "**") -> set[Path]:
@@ -103,18 +104,54 @@ def test_keyed_changes_can_be_repeated(spark, target):
     assert values(table.read()) == [(1, "e"), (3, "d"), (5, "f")]
 
 
-def test_a_keyed_change_rewrites_one_folder_of_many(spark, target, configure):
-    configure({BUCKETS_SETTING: "8"})
+def test_a_keyed_change_writes_only_its_own_rows(spark, target):
     table = KeyedTable(spark, target, ["id"])
-    table.replace(spark.range(100).withColumn("v", F.lit(0)))
-    before = data_files(target)
-    table.upsert(frame("id int, v int", (7, 1)))
-    assert len(before) == 8 and len(before - data_files(target)) == 1
-    assert values(table.read().where("id = 7"), "v") == [1]
-
-    configure({BUCKETS_SETTING: "2"})
-    with pytest.raises(ValueError, match="bucket_of_2"):
-        KeyedTable(spark, target, ["id"]).upsert(frame("id int, v int", (7, 2)))
+    table.replace(spark.range(100_000).withColumn("v", F.lit(0)))
+    scattered = spark.range(7, 100_000, 10_000).withColumn("v", F.lit(1))
+    assert rows_written(target, lambda: table.upsert(scattered)) == 10
+    assert rows_written(target, lambda: table.update_from(scattered, {"v": "v"})) == 10
+    assert rows_written(target, lambda: table.delete_where(F.col("id") == 7)) == 1
+    assert values(table.read().groupBy("v").count()) == [(0, 99_990), (1, 9)]
+    with pytest.raises(ValueError, match="do not fit"):
+        table.replace_by_key(frame("id long, v string", (1, "1")))
+
+
+@pytest.mark.parametrize("limits", [{"MOST_CHANGES": 1}, {"FOLD_BYTES": 0}], ids=["one", "base"])
+def test_folding_changes_alters_no_row(spark, target, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(keyed, name, value)
+    table, schema = KeyedTable(spark, f"{target}/keyed", ["k"]), "k int, v string"
+    table.replace(frame(schema, (1, "a"), (2, "b"), (3, "c"), (None, "d")))
+    table.replace_by_key(frame(schema, (1, "e"), (None, "f")), scope=frame("k int", (1,), (2,)))
+    table.replace_by_key(frame(schema, (1, "g"), (1, "h")))
+    assert values(table.read(), "v") == list("cdfgh")
+    assert len(list(Path(target).glob("keyed/changes/change_no=*"))) <= 1
+    table.delete_where(F.col("k").isNull())
+    assert values(spark.read.parquet(f"{target}/keyed/base"), "v") == list("cgh")
+
+    def greatest(rows):
+        return rows.groupBy("k", "p").agg(F.max("v").alias("v"))
+
+    merged = MergedTable(spark, f"{target}/merged", ["k", "p"], greatest, ["p"])
+    for rows in ([(1, 1, 5), (2, 2, 5)], [(1, 1, 7), (3, 3, 1)], [(1, 1, 6)]):
+        merged.merge(frame("k int, p int, v int", *rows))
+    assert values(merged.read()) == [(1, 1, 7), (2, 2, 5), (3, 3, 1)]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["p"]])
+def test_a_replacement_that_fails_or_is_refused_leaves_the_table(spark, target, partition_by):
+    def refuse(rows):
+        raise ValueError(f"refused {rows.count()} rows")
+
+    table = LakeTable(spark, target, partition_by)
+    table.replace(frame("p int, n int", (1, 1), (2, 2)))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(table.read().withColumn("n", F.raise_error("lost").cast("int")))
+    with pytest.raises(ValueError, match="refused 1 rows"):
+        table.replace(frame("p int, n int", (3, 3)), refuse)
+    assert values(table.read()) == [(1, 1), (2, 2)]
+    assert values(table.replace(table.read().where("p = 2").selectExpr("*", "0 m"))) == [(2, 2, 0)]
+    assert list(Path(target).parent.iterdir()) == [Path(target)]
 
 
 def test_a_rewrite_that_fails_leaves_the_table_readable(spark, target):
