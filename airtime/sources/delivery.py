@@ -5,6 +5,7 @@ its records again; each record therefore has a stable key by which the receiver
 """
 
 import hashlib
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -22,6 +23,9 @@ from airtime.sources.keyed import KeyedTable
 # The most records that one call may carry, by action.
 BATCH_SIZES = {"insert": 500, "update": 200}
 
+# The seconds to wait before each further try when the receiver cannot be reached.
+PAUSES = (1, 5, 25)
+
 OUTCOME_COLUMNS = ("outcome", "error_text", "remote_id", "batch_id")
 
 
@@ -32,21 +36,22 @@ class Record(NamedTuple):
     fields: dict[str, object]
 
 
-# Takes an action and a batch, and returns the receiver's id of each record. It raises if the batch
-# is refused.
+# Takes an action and a batch, and returns the receiver's id of each record. It raises `OSError`,
+# of which connection errors and timeouts are kinds, if the receiver cannot be reached, and anything
+# else if the batch is refused.
 Sender = Callable[[str, Sequence[Record]], Sequence[str]]
 
 
 def dry_run_sender(required: Mapping[str, str] | None = None) -> Sender:
     """A sender that sends nothing and answers with ids made from the records' keys.
 
-    `required` maps fields to the error with which a record that lacks them is refused.
+    `required` maps fields to the error with which a record is refused if they are null.
     """
 
     def send(action: str, records: Sequence[Record]) -> list[str]:
         for record in records:
             for name, error in (required or {}).items():
-                if record.fields[name] is None:
+                if name in record.fields and record.fields[name] is None:
                     raise ValueError(error)
         return [f"dry-run-{record.key}" for record in records]
 
@@ -60,13 +65,18 @@ def record_key(*parts: ColumnOrName) -> Column:
 
 
 def deliver(
-    records: DataFrame, sender: Sender, batch_sizes: Mapping[str, int] = BATCH_SIZES
+    records: DataFrame,
+    sender: Sender,
+    batch_sizes: Mapping[str, int] = BATCH_SIZES,
+    pauses: Sequence[float] = PAUSES,
 ) -> DataFrame:
     """Send `records` now, and return them with their outcome in place of their payload.
 
-    Each has a `record_key`, a `sync_action` and a `payload` struct. A batch holds one action. A
-    refused batch is halved until the records at fault stand alone, so they fail no others. The
-    outcomes are checkpointed: reading them sends nothing again.
+    Each has a `record_key`, a `sync_action` and a `payload` struct. A batch holds one action, and
+    one `stage` if records have that column. A refused batch is halved until the records at fault
+    stand alone, so they fail no others. A receiver that is down is tried again after each of the
+    `pauses`; then the task fails its remaining records without calling. The outcomes are
+    checkpointed: reading them sends nothing again.
     """
     outcome_fields = [StructField(name, StringType()) for name in OUTCOME_COLUMNS]
     schema = StructType([*records.drop("payload").schema, *outcome_fields])
@@ -74,11 +84,12 @@ def deliver(
 
     def send_partition(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in chunks for row in chunk.to_pylist())
+        line = _Line(sender, pauses)
         for action, batch in _batches(rows, batch_sizes):
             outgoing = [Record(row["record_key"], row["payload"]) for row in batch]
             digest = hashlib.sha256("".join(record.key for record in outgoing).encode())
             batch_id = f"{action}-{digest.hexdigest()[:24]}"
-            for row, result in zip(batch, _send(sender, action, outgoing), strict=True):
+            for row, result in zip(batch, line.send(action, outgoing), strict=True):
                 row.update(result, batch_id=batch_id)
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
@@ -98,30 +109,48 @@ def deliver_once(records: DataFrame, sender: Sender, outcomes: KeyedTable) -> Da
     return delivered
 
 
-def batch_report(outcomes: DataFrame) -> DataFrame:
-    """The number of successes and failures in each batch."""
-    return outcomes.groupBy("batch_id", "sync_action").agg(
+def batch_report(outcomes: DataFrame, by: Sequence[str] = ("batch_id", "sync_action")) -> DataFrame:
+    """The number of successes and failures in each batch, or `by` other columns."""
+    return outcomes.groupBy(*by).agg(
         F.count_if(F.col("outcome") == "sent").alias("successes"),
         F.count_if(F.col("outcome") == "failed").alias("failures"),
     )
 
 
 def _batches(rows: Iterable[dict], sizes: Mapping[str, int]) -> Iterator[tuple[str, list[dict]]]:
-    filling: dict[str, list[dict]] = {}
+    filling: dict[tuple, list[dict]] = {}
     for row in rows:
-        action = row["sync_action"]
-        filling.setdefault(action, []).append(row)
-        if len(filling[action]) >= sizes[action]:
-            yield action, filling.pop(action)
-    yield from filling.items()
-
-
-def _send(sender: Sender, action: str, records: Sequence[Record]) -> list[dict]:
-    try:
-        remote_ids = sender(action, records)
-    except Exception as error:
-        if len(records) == 1:
-            return [{"outcome": "failed", "error_text": str(error)}]
-        half = len(records) // 2
-        return _send(sender, action, records[:half]) + _send(sender, action, records[half:])
-    return [{"outcome": "sent", "remote_id": remote_id} for remote_id in remote_ids]
+        action, _ = kind = row["sync_action"], row.get("stage")
+        filling.setdefault(kind, []).append(row)
+        if len(filling[kind]) >= sizes[action]:
+            yield action, filling.pop(kind)
+    yield from ((action, batch) for (action, _), batch in filling.items())
+
+
+class _Line:
+    """One task's use of a sender. It remembers an outage, so that it is not waited out again."""
+
+    def __init__(self, sender: Sender, pauses: Sequence[float]):
+        self.sender, self.pauses = sender, pauses
+        self.outage: OSError | None = None
+
+    def send(self, action: str, records: Sequence[Record]) -> list[dict]:
+        try:
+            remote_ids = self._call(action, records)
+        except Exception as error:
+            if self.outage or len(records) == 1:
+                return [{"outcome": "failed", "error_text": str(error)}] * len(records)
+            half = len(records) // 2
+            return self.send(action, records[:half]) + self.send(action, records[half:])
+        return [{"outcome": "sent", "remote_id": remote_id} for remote_id in remote_ids]
+
+    def _call(self, action: str, records: Sequence[Record]) -> Sequence[str]:
+        failure = self.outage
+        for pause in () if failure else (0, *self.pauses):
+            time.sleep(pause)
+            try:
+                return self.sender(action, records)
+            except OSError as error:
+                failure = error
+        self.outage = failure
+        raise ConnectionError(f"the receiver cannot be reached: {failure}")
