@@ -95,6 +95,27 @@ SCHEMAS = {
         status string, record_type_id string, draft_invoice_preview__c string,
         ad_customer_id__c bigint
     """,
+    "shows": """
+        id bigint, show_id bigint, show_name string, length bigint, is_network boolean,
+        is_cable boolean, is_spot boolean, is_canadian boolean, is_hispanic boolean
+    """,
+    "encoder_groups": """
+        encoder_group_id bigint, encoder_group_name string, deleted boolean,
+        last_updated timestamp, last_audit_id string
+    """,
+    "encoders": """
+        encoder_id bigint, encoder_name string, encoder_group_id bigint, encoder_type string,
+        encoder_location string, deleted boolean, last_updated timestamp, last_audit_id string
+    """,
+    "crm_extra_records": """
+        id bigint, object_name string, name string, last_updated__c timestamp,
+        encoder_group_id__c bigint, encoder_id__c bigint, is_deleted__c boolean,
+        last_audit_id__c string, sfdc_rate_card_id string, sfdc_product_code string,
+        weekly_cable_rate decimal(18,4), weekly_spot_rate decimal(18,4),
+        weekly_canadian_rate decimal(18,4), weekly_network_rate decimal(18,4),
+        weekly_hispanic_rate decimal(18,4), min_value decimal(18,4), max_value decimal(18,4),
+        min_applied_at string, max_applied_at string
+    """,
 }
 
 

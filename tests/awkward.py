@@ -72,6 +72,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "phone_calls": _calls,
         "priced_lines": _priced_lines,
         "crm_records": _crm_records,
+        "shows": _shows,
+        "encoder_groups": _encoder_groups,
+        "encoders": _encoders,
+        "crm_extra_records": _crm_extra_records,
     }
     tables = {name: make(draw) for name, make in makers.items()}
     for rows in tables.values():
@@ -411,3 +415,53 @@ def _crm_records(draw: _Draw) -> list[dict]:
         )
         for record_id, kind in named
     ]
+
+
+def _shows(draw: _Draw) -> list[dict]:
+    flags = ("is_network", "is_cable", "is_spot", "is_canadian", "is_hispanic")
+    return [
+        {"id": number}
+        | draw.row(0.3, show_id=[1, 3], show_name=NAMES, length=[0, 30])
+        | draw.row(0.3, **dict.fromkeys(flags, [True, False]))
+        for number in range(8)
+    ]
+
+
+def _versioned(draw: _Draw) -> dict:
+    return draw.row(0.2, deleted=[True, False], last_updated=UPDATES, last_audit_id="ab")
+
+
+def _encoder_groups(draw: _Draw) -> list[dict]:
+    return [
+        {"encoder_group_id": number} | draw.row(0.2, encoder_group_name=NAMES) | _versioned(draw)
+        for number in range(2, 20)
+    ]
+
+
+def _encoders(draw: _Draw) -> list[dict]:
+    return [
+        {"encoder_id": number}
+        | draw.row(0.2, encoder_name=NAMES[:3], encoder_group_id=[1, 2], encoder_type=["rack"])
+        | _versioned(draw)
+        for number in range(2, 30)
+    ]
+
+
+def _crm_extra_records(draw: _Draw) -> list[dict]:
+    categories = ("cable", "spot", "canadian", "network", "hispanic")
+    return [
+        {"id": number, "object_name": draw.choice(["encoder", "encoder_group", "rate_card_terms"])}
+        | draw.row(
+            name=NAMES,
+            last_updated__c=UPDATES,
+            encoder_group_id__c=range(22),
+            encoder_id__c=range(32),
+            sfdc_rate_card_id=[f"rate_card{card:03d}" for card in range(1, 8)],
+            sfdc_product_code=CODES,
+            min_applied_at=["account", "advertiser"],
+            max_applied_at=["account", "advertiser"],
+        )
+        | draw.row(0.5, min_value=MONEY, max_value=MONEY)
+        | draw.row(0.4, **{f"weekly_{category}_rate": MONEY for category in categories})
+        for number in range(80)
+    ]
