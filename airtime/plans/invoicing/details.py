@@ -10,7 +10,7 @@ from airtime.operators.sequences import number_rows
 from airtime.plans.invoicing.usage import (
     MONTHLY,
     InvoicePolicy,
-    billable_usage,
+    billable_rows,
     excluded_usage,
     one_per_grain,
 )
@@ -30,7 +30,7 @@ EXCLUSION_COLUMNS = (
 
 def detail_rows(priced_lines: DataFrame, policy: InvoicePolicy = InvoicePolicy()) -> DataFrame:
     """The first billable row of each creative, at the grain of its kind of invoice."""
-    return one_per_grain(billable_usage(priced_lines, policy), lambda kind: kind.detail_key)
+    return one_per_grain(billable_rows(priced_lines, policy), lambda kind: kind.detail_key)
 
 
 def exclusion_rows(priced_lines: DataFrame) -> DataFrame:

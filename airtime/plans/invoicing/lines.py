@@ -22,7 +22,7 @@ from airtime.plans.invoicing.usage import (
     WEEKLY,
     InvoiceKind,
     InvoicePolicy,
-    billable_usage,
+    billable_rows,
     by_kind,
     month_has_ended,
     of_months,
@@ -68,7 +68,7 @@ class Invoices(NamedTuple):
 def line_items(priced_lines: DataFrame, policy: InvoicePolicy = InvoicePolicy()) -> DataFrame:
     """The priced row that stands for each line, with its sort `position` within the invoice."""
     pick = [column.asc_nulls_last() for column in by_kind(lambda kind: kind.line_pick)]
-    items = one_per_grain(billable_usage(priced_lines, policy), lambda kind: kind.line_key, pick)
+    items = one_per_grain(billable_rows(priced_lines, policy), lambda kind: kind.line_key, pick)
     return items.select(
         *INVOICE_KEY,
         nulls_last(*by_kind(lambda kind: kind.line_order), "line_id").alias("position"),

@@ -68,8 +68,8 @@ class OpportunityDefaults:
     """What every opportunity of a run has in common; None leaves a field to the CRM."""
 
     owner_id: str | None = None
-    stage_name: str | None = "Stage 3.5 - Billing Ready for Review"
-    opportunity_type: str | None = "Existing Business"
+    stage_name: str | None = None
+    opportunity_type: str | None = None
     pricebook_id: str | None = None
 
 

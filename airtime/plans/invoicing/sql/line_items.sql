@@ -1,16 +1,16 @@
--- uses: billable_usage
+-- uses: billable_rows
 -- The priced row behind each line, with the line's number and description.
 WITH encoder AS (
-    SELECT * FROM billable_usage WHERE invoice_kind = 'encoder'
+    SELECT * FROM billable_rows WHERE invoice_kind = 'encoder'
     QUALIFY row_number() OVER (
         PARTITION BY invoice_id, per_device, if(per_device, encoder_id::VARCHAR, li_label)
         ORDER BY encoder_device_location, encoder_device_name, encoding_id, line_id) = 1
 ), weekly AS (
-    SELECT * FROM billable_usage WHERE invoice_kind = 'weekly'
+    SELECT * FROM billable_rows WHERE invoice_kind = 'weekly'
     QUALIFY row_number() OVER (
         PARTITION BY invoice_id, bcw_index, li_label ORDER BY affiliate, callsign, line_id) = 1
 ), monthly AS (
-    SELECT * FROM billable_usage WHERE invoice_kind = 'monthly'
+    SELECT * FROM billable_rows WHERE invoice_kind = 'monthly'
     QUALIFY row_number() OVER (
         PARTITION BY invoice_id, li_label, li_total, li_quantity
         ORDER BY sfdc_advertiser_name, isci, line_id) = 1

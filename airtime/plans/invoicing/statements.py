@@ -5,30 +5,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime import settings
 from airtime.functions.numbers import total
 from airtime.functions.text import safe_name
 from airtime.operators.columns import stack
-from airtime.operators.joins import lookup
+from airtime.operators.joins import lookup, unreferenced
 from airtime.operators.ranking import nulls_last
 from airtime.operators.sequences import number_rows
-from airtime.plans.invoicing.details import detail_rows, exclusion_rows
+from airtime.plans.invoicing.details import annotate_detail, detail_rows, exclusion_rows
 from airtime.plans.invoicing.lines import Invoices, build_invoices, week_dates
 from airtime.plans.invoicing.usage import (
     ENCODER,
     INVOICE_KEY,
     KINDS,
+    MONTHLY,
     InvoicePolicy,
     by_kind,
     of_months,
 )
 from airtime.session import checkpointed, output_folder
-from airtime.sources.documents import ROWS_PER_FILE, write_documents
+from airtime.sources.documents import ROWS_PER_FILE, withdraw_files, write_documents
 from airtime.sources.keyed import KeyedTable
 from airtime.sources.tables import Tables
 
 # The sections whose rows the register counts, and its column for each.
 COUNTED = {"Summary": "summary_rows", "Details": "detail_rows", "Exclusions": "exclusion_rows"}
 
+# What the register also keeps of an invoice's header, and of the counts on a monthly statement.
+REGISTERED = (
+    "billing_month sfdc_account_id sfdc_account_name sfdc_advertiser_id account_manager "
+    "invoice_total"
+).split()
+INVOICE_COUNTS = ("invoice_iscis", "invoice_detections")
+
 _ADDRESS = {
     "invoice_id": "Invoice ID",
     "invoice_date": "Invoice Date",
@@ -68,7 +77,10 @@ LAYOUTS = {
         "monthly": {
             "sfdc_advertiser_name": "Advertiser",
             **_CREATIVE,
-            "count_detections": "Airings",
+            "isci_detections": "Airings",
+            "advertiser_iscis": "Advertiser Creatives",
+            "invoice_iscis": "Invoice Creatives",
+            "invoice_detections": "Invoice Airings",
         },
     },
     "Exclusions": {
@@ -108,7 +120,11 @@ def invoice_paths() -> dict[str, Column]:
 
 
 def statement_rows(
-    invoices: Invoices, priced_lines: DataFrame, weeks: DataFrame, policy: InvoicePolicy
+    invoices: Invoices,
+    details: DataFrame,
+    exclusions: DataFrame,
+    weeks: DataFrame,
+    policy: InvoicePolicy,
 ) -> DataFrame:
     """All rows of all statements as text `cells`, numbered within each statement by `row_no`."""
     grand_totals = invoices.headers.select(
@@ -122,8 +138,7 @@ def statement_rows(
     )
     addresses = invoices.headers.withColumn("invoice_date", F.lit(policy.run_date))
     dates = week_dates(weeks)
-    details = lookup(detail_rows(priced_lines, policy), dates, "bcw_index")
-    exclusions = lookup(exclusion_rows(priced_lines), dates, "bcw_index")
+    details, exclusions = (lookup(rows, dates, "bcw_index") for rows in (details, exclusions))
     position = nulls_last(*by_kind(lambda kind: BACKUP_ORDER[kind.name]), "line_id")
     rows = stack(
         [
@@ -137,6 +152,11 @@ def statement_rows(
     return number_rows(checkpointed(rows), INVOICE_KEY, order, "row_no").drop(*order)
 
 
+def statement_register(spark: SparkSession, folder: str) -> KeyedTable:
+    """The register in a folder of statements: each invoice's paths, link, counts and `files`."""
+    return KeyedTable(spark, f"{folder}/register", INVOICE_KEY)
+
+
 def invoice_statement_export(
     spark: SparkSession,
     source: str,
@@ -145,31 +165,55 @@ def invoice_statement_export(
     months: str | Sequence[str] | None = None,
     policy: InvoicePolicy = InvoicePolicy(),
     rows_per_file: int = ROWS_PER_FILE,
+    site: str = settings.STATEMENT_SITE,
 ) -> DataFrame:
-    """Write each invoice's statement to both of its paths, and record them in the file register."""
+    """Write each invoice's statement to both of its paths, and record them in the file register.
+
+    A path is a folder of numbered CSV parts, and the register lists every stored file. Files of an
+    earlier run that a shorter, renamed, reassigned or cancelled invoice no longer has are
+    withdrawn. A statement's link is `site` followed by its main path.
+    """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "statements")
     priced, weeks = of_months(tables["priced_lines"], months), tables["broadcast_weeks"]
 
     invoices = build_invoices(priced, weeks, policy)
+    details = checkpointed(detail_rows(priced, policy))
+    annotated = checkpointed(annotate_detail(details.where(MONTHLY.applies())))
+    details = lookup(details, annotated, "line_id")
+    rows = statement_rows(invoices, details, exclusion_rows(priced), weeks, policy)
+
     paths = invoice_paths()
-    names = invoices.headers.withColumns(paths).select(*INVOICE_KEY, *paths)
-    rows = statement_rows(invoices, priced, weeks, policy)
-    rows = lookup(rows, names, INVOICE_KEY, "inner").withColumn("layout", F.col("invoice_kind"))
+    named = invoices.headers.withColumns(paths).select(*INVOICE_KEY, *paths, *REGISTERED)
+    first_details = details.where("row_no = 1").select(*INVOICE_KEY, *INVOICE_COUNTS)
+    entries = lookup(named, _write(rows, named, folder, rows_per_file), INVOICE_KEY)
+    entries = lookup(entries, first_details, INVOICE_KEY)
+    entries = checkpointed(entries.withColumn("statement_link", F.concat(F.lit(site), "main_path")))
+
+    register = statement_register(spark, folder)
+    if register.exists():
+        each_file = F.explode("files").alias("file")
+        earlier, current = register.read(priced).select(each_file), entries.select(each_file)
+        withdraw_files(unreferenced(earlier, current, "file"), folder)
+    register.replace_by_key(entries, scope=priced)
+    return entries.select(*INVOICE_KEY, *paths, *COUNTED.values())
+
+
+def _write(rows: DataFrame, named: DataFrame, folder: str, rows_per_file: int) -> DataFrame:
+    """Write the statements, and return each one's `COUNTED` rows and its `files`."""
+    places = ["main_path", "manager_path"]
+    placed = lookup(rows, named.select(*INVOICE_KEY, *places), INVOICE_KEY, "inner")
+    placed = placed.withColumn("layout", F.col("invoice_kind"))
     headings = {
         (kind, section): list(columns.values())
         for section, layouts in LAYOUTS.items()
         for kind, columns in layouts.items()
     }
-    written = write_documents(rows, folder, INVOICE_KEY, list(paths), headings, rows_per_file)
-
-    counts = written.groupBy(*INVOICE_KEY).agg(
-        *(total("rows", F.col("section") == name).alias(count) for name, count in COUNTED.items()),
-        F.max("part").alias("files"),
+    parts = write_documents(placed, folder, INVOICE_KEY, places, headings, rows_per_file)
+    return parts.groupBy(*INVOICE_KEY).agg(
+        *(total(F.col("rows")[section]).alias(name) for section, name in COUNTED.items()),
+        F.sort_array(F.flatten(F.collect_list("files"))).alias("files"),
     )
-    statements = names.join(counts, list(INVOICE_KEY))
-    KeyedTable(spark, f"{folder}/register", INVOICE_KEY).upsert(statements)
-    return statements.drop("files")
 
 
 def _section(rows: DataFrame, name: str, *more: Column | str) -> DataFrame:

@@ -119,7 +119,7 @@ def month_has_ended(run_date: date) -> Column:
     return billing_period("billing_month")["billing_end_date"] < F.lit(run_date)
 
 
-def billable_usage(priced_lines: DataFrame, policy: InvoicePolicy = InvoicePolicy()) -> DataFrame:
+def billable_rows(priced_lines: DataFrame, policy: InvoicePolicy = InvoicePolicy()) -> DataFrame:
     """The rows that go on an invoice.
 
     Encoder usage cannot be excluded but waits for its month to end. Its `encoder_item` is the

@@ -25,3 +25,6 @@ RESTATED_MONTHS = ("2024-11",)
 
 # Models learn from the days before this one and are judged on the rest.
 TRAINING_CUTOFF = date(2024, 12, 1)
+
+# The address under which the folder of statements is served.
+STATEMENT_SITE = "https://statements.example/"

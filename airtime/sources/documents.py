@@ -1,8 +1,9 @@
-"""One named CSV file per document, such as a statement, written by the executors.
+"""Named CSV documents, such as statements, written by the executors.
 
 Spark's own writers choose file names themselves and give all files the same columns. Here Spark
-distributes and sorts the rows, and each task writes its documents under their final names. Files
-are always written whole, so a retried task or a later run simply replaces them.
+distributes and sorts the rows, and each task writes its files. A document of any size is a folder
+of numbered parts, so every file is easy to open and many tasks can share a huge document. A file
+appears whole or not at all, and a retried task or a later run simply replaces it.
 """
 
 import csv
@@ -11,25 +12,24 @@ import io
 import posixpath
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from itertools import batched, groupby
 from operator import attrgetter
-from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airtime.session import checkpointed
 from airtime.sources import files
+from airtime.sources.task_files import open_location, replacing
 
-# A longer document continues in `<name>.2.csv` and so on. This keeps every file easy to open, and
-# lets many tasks share a huge document.
 ROWS_PER_FILE = 50_000
 
-# File systems take names of 255 bytes; this leaves room for a part number and the extension.
-LONGEST_NAME_BYTES = 240
+# File systems refuse longer names.
+LONGEST_NAME_BYTES = 255
+
+# All that a file says once it is no longer part of its document.
+WITHDRAWAL_NOTICE = "Withdrawn: this file is no longer valid.\r\n"
 
 _REPORTS_PER_BATCH = 10_000
 
@@ -45,47 +45,72 @@ def write_documents(
     headings: Headings,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Write the documents now, and return the `rows` written per `keys`, `part` and `section`.
+    """Write the documents now, and return a row for each part.
 
-    A row has its document's `keys`, its `layout`, and in the `paths` columns the places under
+    A given row has its document's `keys`, its `layout`, and in the `paths` columns the places under
     `folder` where it goes. It also has its own `row_no` from 1, `section`, text `cells` and
-    `is_footer`. Each section starts with its name and headings. Footers are not counted.
+    `is_footer`. Each section starts with its name and headings.
+
+    A returned row has the `keys`, the `files` as they are stored under `folder`, and the number of
+    `rows` by section, without footers.
     """
     root = files.absolute(rows.sparkSession, folder)
     part = F.ceil(F.col("row_no") / rows_per_file).alias("part")
     parts = rows.select(*keys, *paths, part, "layout", "row_no", "section", "cells", "is_footer")
     ordered = parts.repartition(*keys, "part").sortWithinPartitions(*keys, "row_no")
-    report = parts.select(*keys, "part", "section", F.col("row_no").alias("rows")).schema
+    report = f"{parts.select(*keys).schema.toDDL()}, files array<string>, rows map<string, long>"
 
     def write_files(chunks: Iterable[pd.DataFrame]) -> Iterator[tuple]:
-        file_system, base = _open_folder(root)
-        make_folder = cache(file_system.create_dir)
+        file_system, base = open_location(root)
         sorted_rows = (row for chunk in chunks for row in chunk.itertuples())
-        for identity, group in groupby(sorted_rows, attrgetter(*keys, "part")):
+        for (*identity, number), group in groupby(sorted_rows, attrgetter(*keys, "part")):
             first, *rest = group
             text, counts = _render([first, *rest], headings)
-            for column in paths:
-                name = f"{base}/{file_name(getattr(first, column), first.part)}"
-                make_folder(posixpath.dirname(name))
-                with file_system.open_output_stream(name) as file:
+            names = [file_name(getattr(first, column), number) for column in paths]
+            for name in names:
+                file_system.create_dir(posixpath.dirname(f"{base}/{name}"))
+                with replacing(file_system, f"{base}/{name}") as file:
                     file.write(text.encode())
-            yield from ((*identity, section, count) for section, count in counts.items())
+            yield *identity, names, dict(counts)
 
     def write_partition(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for reports in batched(write_files(chunks), _REPORTS_PER_BATCH):
-            yield pd.DataFrame(reports, columns=report.names)
+            yield pd.DataFrame(reports, columns=[*keys, "files", "rows"])
 
     return checkpointed(ordered.mapInPandas(write_partition, report))
 
 
+def withdraw_files(names: DataFrame, folder: str) -> None:
+    """Replace the text of each `file` that `write_documents` once wrote by `WITHDRAWAL_NOTICE`.
+
+    Whoever holds an old link then learns that it is void, and nothing is ever deleted. Names that
+    `write_documents` cannot have given, and files that are gone, are passed over.
+    """
+    root = files.absolute(names.sparkSession, folder)
+
+    def withdraw(rows: Iterable[Row]) -> None:
+        file_system, base = open_location(root)
+        for (name,) in rows:
+            if _is_part(name) and file_system.get_file_info(f"{base}/{name}").is_file:
+                with replacing(file_system, f"{base}/{name}") as file:
+                    file.write(WITHDRAWAL_NOTICE.encode())
+
+    names.select("file").foreachPartition(withdraw)
+
+
 def file_name(path: str, part: int = 1) -> str:
     """Where a part of the document at `path` is stored, relative to the folder.
 
     A path segment that a file system would refuse or take for a parent folder is replaced by its
     beginning and a digest.
     """
-    stem = "/".join(map(_storable, path.split("/")))
-    return f"{stem}.csv" if part == 1 else f"{stem}.{part}.csv"
+    return "/".join([*map(_storable, path.split("/")), f"part-{part:05d}.csv"])
+
+
+def _is_part(name: str) -> bool:
+    path, _, ending = name.rpartition("/part-")
+    number = ending.removesuffix(".csv")
+    return number.isdecimal() and name == file_name(path, int(number))
 
 
 def _storable(segment: str) -> str:
@@ -97,14 +122,6 @@ def _storable(segment: str) -> str:
     return f"{beginning}~{digest}"
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    arrow_scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    return fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(rest, safe='/:@')}")
-
-
 def _render(rows: Sequence[tuple], headings: Headings) -> tuple[str, Counter]:
     text, counts = io.StringIO(), Counter()
     writer = csv.writer(text)

@@ -17,8 +17,10 @@ from airtime.plans.invoicing.opportunities import (
 )
 from airtime.plans.invoicing.register import backfill_links, invoice_table, register_invoices
 from airtime.plans.invoicing.review import review_task_advance
-from airtime.plans.invoicing.statements import invoice_statement_export
+from airtime.plans.invoicing.statements import invoice_statement_export, statement_register
 from airtime.sources.delivery import deliver_once
+from airtime.sources.documents import WITHDRAWAL_NOTICE
+from airtime.sources.keyed import KeyedTable
 from airtime.sources.lake import LakeTable
 from tests.build import frame, priced, record
 from tests.compare import values
@@ -58,9 +60,9 @@ def test_reissuing_a_month_replaces_only_its_invoices(spark, source, target):
     issued = monthly_invoice_run(spark, folder, target=target, months="2024-11")
 
     assert values(issued, "line_id") == [2]
-    stored = LakeTable(spark, f"{target}/lines").read()
+    stored = invoice_table(spark, f"{target}/lines").read()
     assert values(stored, "invoice_id", "line_no", "line_id") == [("1", 1, 2), ("3", 1, 4)]
-    left_off = LakeTable(spark, f"{target}/exclusions").read()
+    left_off = invoice_table(spark, f"{target}/exclusions").read()
     assert values(left_off, "invoice_id", "exclusion_type") == [("2", "goodwill")]
 
 
@@ -77,12 +79,13 @@ def test_encoder_invoices_that_have_to_wait_are_reported(spark, source, target):
 
 
 def test_a_statement_is_written_to_both_paths_and_replaced(spark, source, target):
-    names = {"sfdc_account_name": "Télé/Co", "account_manager": "Desk 1"}
+    names = {"sfdc_account_name": "Télé/Co", "account_manager": "Desk 1", "count_detections": 4}
     billed = [priced(1, "7", 5, isci="B", **names), priced(2, "7", 6, isci='A,"x"', **names)]
     waived = priced(3, "7", excluded=True, exclusion_details={"exclusion_type": "goodwill"})
     invoice_statement_export(spark, source(priced_lines=[*billed, waived]), target=target)
 
-    month, name = Path(target, "invoices", "2024-11"), "invoice_2024-11_Télé_Co_unknown_7.csv"
+    month = Path(target, "invoices", "2024-11")
+    name = "invoice_2024-11_Télé_Co_unknown_7/part-00001.csv"
     main, managers = month / "monthly" / name, month / "for_csms" / "Desk_1" / "monthly" / name
     statement = [
         ["Invoice"],
@@ -96,9 +99,10 @@ def test_a_statement_is_written_to_both_paths_and_replaced(spark, source, target
         ["Grand Total", "2.0000", "", "11.0000", "USD"],
         [],
         ["Details"],
-        ["Advertiser", "Encoding ID", "ISCI", "Airings"],
-        ["", "", 'A,"x"', ""],
-        ["", "", "B", ""],
+        ["Advertiser", "Encoding ID", "ISCI", "Airings"]
+        + ["Advertiser Creatives", "Invoice Creatives", "Invoice Airings"],
+        ["", "", 'A,"x"', "4", "2", "2", "8"],
+        ["", "", "B", "4", "", "", ""],
     ]
     exclusions = [
         [],
@@ -110,8 +114,9 @@ def test_a_statement_is_written_to_both_paths_and_replaced(spark, source, target
 
     invoice_statement_export(spark, source(priced_lines=billed), target=target)
     assert read_csv(main) == read_csv(managers) == statement
-    register = LakeTable(spark, f"{target}/register").read()
-    assert values(register, "invoice_id", "exclusion_rows", "files") == [("7", 0, 1)]
+    stored = sorted(str(path.relative_to(target)) for path in Path(target).rglob("*.csv"))
+    register = statement_register(spark, target).read()
+    assert values(register, "invoice_id", "exclusion_rows", "files") == [("7", 0, stored)]
 
 
 def test_a_long_statement_continues_in_further_files(spark, source, target):
@@ -120,17 +125,42 @@ def test_a_long_statement_continues_in_further_files(spark, source, target):
     counts = invoice_statement_export(spark, folder, target=target, rows_per_file=4)
     ((path, details),) = values(counts, "main_path", "detail_rows")
 
-    parts = [read_csv(Path(target, path + end)) for end in (".csv", ".2.csv", ".3.csv")]
-    creatives = [row[2] for part in parts for row in part if len(row) == 4 and row[2] != "ISCI"]
+    parts = [read_csv(Path(target, path, f"part-0000{number}.csv")) for number in (1, 2, 3)]
+    creatives = [row[2] for part in parts for row in part if len(row) == 7 and row[2] != "ISCI"]
     assert details == 7 and creatives == [f"S{n}" for n in range(7)]
 
 
+def test_a_rerun_leaves_no_superseded_statement_to_read(spark, source, target):
+    def lines(invoice: int, count: int = 1, **columns: object) -> list[dict]:
+        return [priced(100 * invoice + n, str(invoice), **columns) for n in range(count)]
+
+    def valid_files() -> list[str]:
+        paths = Path(target).rglob("*.csv")
+        valid = (path for path in paths if path.read_bytes() != WITHDRAWAL_NOTICE.encode())
+        return sorted(str(path.relative_to(target)) for path in valid)
+
+    october = lines(5, billing_month="2024-10", invoice_title="é" * 300)
+    first = [*lines(1, 8), *lines(2), *lines(3, account_manager="Old"), *lines(4), *october]
+    options = {"target": target, "rows_per_file": 4}
+    invoice_statement_export(spark, source(priced_lines=first), **options)
+    assert len(valid_files()) == 2 * (3 + 4)
+
+    renamed, reassigned = lines(2, invoice_title="New"), lines(3, account_manager="New")
+    second = [*lines(1), *renamed, *reassigned, *lines(4, excluded=True), *october]
+    invoice_statement_export(spark, source(priced_lines=second), months="2024-11", **options)
+    register = statement_register(spark, target).read()
+    assert values(register, "invoice_id") == ["1", "2", "3", "5"]
+    assert valid_files() == sorted(name for names in values(register, "files") for name in names)
+    assert len(valid_files()) == 2 * 4 and not any("/Old/" in name for name in valid_files())
+
+
 def test_a_quote_is_stored_once_per_currency_and_day(spark, source, target):
     folder = source(priced_lines=[priced(n, str(n), 14, currency="cad") for n in (1, 2)])
     converted = invoice_usd_rates(spark, folder, target=target)
     assert values(converted, "total_usd") == [pytest.approx(10)] * 2
     invoice_usd_rates(spark, folder, target=target, quotes={"CAD": 2.0})
-    assert values(LakeTable(spark, target).read(), "currency", "rate_date", "usd_rate") == [
+    rates = KeyedTable(spark, target, ["currency", "rate_date"]).read()
+    assert values(rates, "currency", "rate_date", "usd_rate") == [
         ("CAD", date(2024, 11, 30), 1 / 1.4)
     ]
 
@@ -215,7 +245,7 @@ def test_the_register_takes_each_invoices_first_row(spark, target):
 def test_advanced_tasks_are_stored(spark, source, target):
     tasks = [task("T1", "tbd"), task("T2", "2", "NOT APPROVED"), task("T3", "3", "Review Invoice")]
     review_task_advance(spark, source(crm_records=tasks), target=target)
-    assert values(LakeTable(spark, target).read(), "id", "status") == [
+    assert values(KeyedTable(spark, target, ["id"]).read(), "id", "status") == [
         ("T1", "Opportunity Created"),
         ("T2", "Review Invoice - adjustments made"),
         ("T3", "Review Invoice"),
