@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.numbers import total
 from airtime.functions.text import code_list
-from airtime.operators.joins import splittable
+from airtime.operators.joins import lookup
 from airtime.plans.catalogue.accounts import link_accounts
 from airtime.plans.catalogue.encodings import derive_codes, latest_versions
 from airtime.plans.crm.objects import advertiser_rules
@@ -36,35 +36,47 @@ TIERS = (
     Tier("encoding_format", {"format_id": "format_id"}),
 )
 
-# The distinct sets of encoding columns that the tiers look at. Each takes one lookup.
+# The distinct sets of encoding columns that the tiers look at, and all those columns.
 _PROBES = tuple(dict.fromkeys(tuple(tier.compares) for tier in TIERS))
+MATCH_COLUMNS = tuple(dict.fromkeys(name for probe in _PROBES for name in probe))
 
 
 def match_advertisers(
-    encodings: DataFrame, rules: DataFrame, account_scoped: bool = False
+    encodings: DataFrame,
+    rules: DataFrame,
+    account_scoped: bool = False,
+    *,
+    codes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each encoding the advertiser of the strongest rule that claims it, else nulls.
 
-    Among rules of one tier the lowest id wins. With `account_scoped`, only rules of the encoding's
-    own `sfdc_account_id` take part. The winner's account is added as `rule_account_id`.
+    Only the distinct combinations of codes are matched, and the encodings are joined to them once.
+    `codes_from` may name a superset of the encodings that is cheaper to scan for those.
+    """
+    keys = ["sfdc_account_id", *MATCH_COLUMNS] if account_scoped else MATCH_COLUMNS
+    codes = (encodings if codes_from is None else codes_from).select(*keys).distinct()
+    return lookup(encodings, claim_codes(codes, rules, account_scoped), keys, nulls_match=True)
+
+
+def claim_codes(codes: DataFrame, rules: DataFrame, account_scoped: bool = False) -> DataFrame:
+    """Add the advertiser of the strongest rule to distinct rows that have the `MATCH_COLUMNS`.
 
-    Competing rules are settled per key before any encoding is looked at, so each kind of comparison
-    is one lookup that cannot multiply rows.
+    Among rules of one tier the lowest id wins. With `account_scoped`, only rules of the row's own
+    `sfdc_account_id` take part. The winner's account is added as `rule_account_id`. Competing rules
+    are settled per key first, and all tiers are then looked up in one join.
     """
     scope = ["sfdc_account_id"] if account_scoped else []
-    winners = _winners_by_key(rules, scope)
-    probed = encodings
-    for number, columns in enumerate(_PROBES):
-        is_claimed = F.expr(f"{_rule_key(number, scope, columns)} = _key_{number}")
-        probed = probed.join(winners.toDF(f"_key_{number}", f"_rule_{number}"), is_claimed, "left")
-    best = F.least(*(f"_rule_{number}" for number in range(len(_PROBES))))
-    return probed.withColumn("_best", best).select(*encodings.columns, "_best.*").drop("_tier")
+    keys = (F.expr(_rule_key(number, scope, columns)) for number, columns in enumerate(_PROBES))
+    probes = codes.withColumn("key", F.explode_outer(F.array_compact(F.array(*keys))))
+    claims = lookup(probes, _winners_by_key(rules, scope), "key")
+    best = claims.groupBy(*codes.columns).agg(F.min("rule").alias("rule"))
+    return best.select(*codes.columns, "rule.*").drop("_tier")
 
 
 def matched_encodings(tables: Tables) -> DataFrame:
     """The latest version of every encoding, whatever its status, with codes and advertiser."""
-    encodings = latest_versions(derive_codes(tables["encodings"]))
-    return match_advertisers(encodings, advertiser_rules(tables["crm_records"]))
+    versions, rules = derive_codes(tables["encodings"]), advertiser_rules(tables["crm_records"])
+    return match_advertisers(latest_versions(versions), rules, codes_from=versions)
 
 
 def rule_census(rules: DataFrame, matched: DataFrame) -> DataFrame:
@@ -149,5 +161,4 @@ def _winners_by_key(rules: DataFrame, scope: Sequence[str]) -> DataFrame:
         "sfdc_rate_card_id",
         F.col("sfdc_account_id").alias("rule_account_id"),
     )
-    winners = claimed.groupBy("claim.key").agg(F.min(rule).alias("rule"))
-    return winners.selectExpr(splittable("key"), "rule")
+    return claimed.groupBy("claim.key").agg(F.min(rule).alias("rule"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.codes import (
@@ -35,6 +35,11 @@ def latest_versions(encodings: DataFrame) -> DataFrame:
     return keep_one(encodings, ["encoding_id"], newest_first)
 
 
+def version_order() -> Column:
+    """A value that is greater for the version that `latest_versions` prefers."""
+    return F.struct(F.isnull("last_updated").alias("undated"), "last_updated", "last_audit_id")
+
+
 def encoded_versions(encodings: DataFrame) -> DataFrame:
     """The versions that were watermarked successfully and assigned to a format."""
     return encodings.where((F.col("status") == "encoded") & (F.col("format_id") != 0))

@@ -1,8 +1,8 @@
 """The creative catalogue as a lake table, built whole or brought up to date."""
 
 import logging
-from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,15 @@ from airtime.operators.changes import new_or_changed
 from airtime.operators.columns import RunStamp, flatten_attributes, stamp_audit
 from airtime.operators.joins import lookup
 from airtime.plans.catalogue.accounts import link_accounts
-from airtime.plans.catalogue.advertisers import match_advertisers
-from airtime.plans.catalogue.encodings import derive_codes, encoded_versions, latest_versions
+from airtime.plans.catalogue.advertisers import MATCH_COLUMNS, claim_codes
+from airtime.plans.catalogue.encodings import (
+    derive_codes,
+    encoded_versions,
+    latest_versions,
+    version_order,
+)
 from airtime.plans.crm.objects import advertiser_rules
-from airtime.session import output_folder
+from airtime.session import checkpointed, output_folder
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import Tables
 
@@ -67,17 +72,21 @@ def describe_encodings(versions: DataFrame) -> DataFrame:
     )
 
 
-def attach_owners(encodings: DataFrame, formats: DataFrame, crm: DataFrame) -> DataFrame:
-    """Add each encoding's format, account, and the advertiser by that account's own rules."""
-    owned = lookup(encodings, link_accounts(formats.select(*FORMAT_COLUMNS), crm), "format_id")
-    matched = match_advertisers(owned, advertiser_rules(crm), account_scoped=True)
-    return matched.drop("rule_account_id")
+def catalogue_rows(versions: DataFrame, formats: DataFrame, crm: DataFrame) -> DataFrame:
+    """`describe_encodings`, with format, account, and the advertiser by that account's own rules.
+
+    Owners are found for the distinct combinations of codes, so the wide rows are joined only once.
+    """
+    codes = derive_codes(versions).select(*MATCH_COLUMNS).distinct()
+    owned = lookup(codes, link_accounts(formats.select(*FORMAT_COLUMNS), crm), "format_id")
+    owners = claim_codes(owned, advertiser_rules(crm), account_scoped=True).drop("rule_account_id")
+    return lookup(describe_encodings(versions), owners, MATCH_COLUMNS, nulls_match=True)
 
 
 def build_encodings(tables: Tables) -> DataFrame:
     """The catalogue: one row per encoded ad with its codes, format, account and advertiser."""
-    described = describe_encodings(encoded_versions(tables["encodings"]))
-    return attach_owners(described, tables["formats"], tables["crm_records"])
+    versions = encoded_versions(tables["encodings"])
+    return catalogue_rows(versions, tables["formats"], tables["crm_records"])
 
 
 def reconcile_matches(catalogue: DataFrame, encodings: DataFrame) -> None:
@@ -91,12 +100,7 @@ def reconcile_matches(catalogue: DataFrame, encodings: DataFrame) -> None:
         raise RuntimeError(f"{matched} rows matched and {unmatched} not, but {kept} encodings")
 
 
-def merge_new_encodings(
-    lake: LakeTable,
-    encodings: DataFrame,
-    run: RunStamp,
-    enrich: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
+def merge_new_encodings(lake: LakeTable, encodings: DataFrame, run: RunStamp) -> None:
     """Load into `lake` the encodings that it lacks or that changed after they were loaded.
 
     The first run takes everything. Later ones skip versions that have no encoding time yet. Rows
@@ -112,10 +116,28 @@ def merge_new_encodings(
         due = versions.withColumn("was_loaded", F.lit(False))
     action = F.when(F.col("was_loaded"), "updated").otherwise("inserted")
     rows = describe_encodings(due.withColumn("load_action", action).drop("was_loaded"))
-    rows = enrich(rows) if enrich else rows
     lake.replace_keys(stamp_audit(rows, "billing", run), "encoding_id")
 
 
+def update_catalogue(
+    lake: LakeTable, encodings: DataFrame, formats: DataFrame, crm: DataFrame
+) -> DataFrame:
+    """Store the encodings that `lake` lacks or holds in an older version, and list every action.
+
+    Versions are compared with one another and not with the time of a load, so one that arrives late
+    is still taken.
+    """
+    versions = encoded_versions(encodings)
+    stored = lake.read_or(versions.limit(0)).select("encoding_id", version_order().alias("_stored"))
+    is_new = F.col("_stored").isNull()
+    is_newer = version_order() > F.col("_stored")
+    due = lookup(versions, stored, "encoding_id").where(is_new | is_newer)
+    due = due.withColumn("load_action", F.when(is_new, "inserted").otherwise("updated"))
+    run, rows = RunStamp(), catalogue_rows(checkpointed(due.drop("_stored")), formats, crm)
+    lake.replace_keys(stamp_audit(rows, "billing", run), "encoding_id")
+    return _load_actions(lake, run)
+
+
 def encodings_lake_load(
     spark: SparkSession, source: str, *, target: str | None = None, schema_folder: str | None = None
 ) -> DataFrame:
@@ -123,9 +145,8 @@ def encodings_lake_load(
     tables = Tables(spark, source, verify=True, schema_folder=schema_folder)
     lake = catalogue_table(spark, output_folder(spark, target, "catalogue"))
     rows = build_encodings(tables).withColumn("load_action", F.lit("inserted"))
-    stored = lake.replace(stamp_audit(rows, "billing"))
-    reconcile_matches(stored, tables["encodings"])
-    return stored.select(*RESULT_COLUMNS)
+    check = partial(reconcile_matches, encodings=tables["encodings"])
+    return lake.replace(stamp_audit(rows, "billing"), check).select(*RESULT_COLUMNS)
 
 
 def encodings_lake_update(
@@ -134,12 +155,7 @@ def encodings_lake_update(
     """Merge new and changed encodings, with their owners, into the published catalogue."""
     tables = Tables(spark, source, verify=True)
     lake = catalogue_table(spark, output_folder(spark, target, "catalogue"))
-    run = RunStamp()
-    formats, crm = tables["formats"], tables["crm_records"]
-    merge_new_encodings(
-        lake, tables["encodings"], run, lambda rows: attach_owners(rows, formats, crm)
-    )
-    return _load_actions(lake, run)
+    return update_catalogue(lake, tables["encodings"], tables["formats"], tables["crm_records"])
 
 
 def encodings_incremental_load(
