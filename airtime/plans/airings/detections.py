@@ -1,15 +1,18 @@
 """From raw detections to airings: the latest write, its channel, its week and its clones."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import or_zero
+from airtime.functions.times import midnight
 from airtime.operators.calendars import attach_calendar, broadcast_years
 from airtime.operators.cleaning import apply_defaults
 from airtime.operators.columns import stack
-from airtime.operators.joins import lookup
+from airtime.operators.joins import lookup, unreferenced
 from airtime.operators.ranking import keep_one
 from airtime.operators.sequences import number_rows
 from airtime.plans.catalogue.encodings import encoded_versions, latest_versions
@@ -34,6 +37,31 @@ def latest_detections(detections: DataFrame) -> DataFrame:
     return keep_one(detections, ["occurrence_id"], [F.desc("date_time"), F.desc("last_audit_id")])
 
 
+def latest_between(detections: DataFrame, start: Column | None, end: Column | None) -> DataFrame:
+    """The `latest_detections` from the instant `start` up to `end`; None is no bound.
+
+    A write from before the range never supersedes one inside it. A later one always does, so only
+    the ids of those are read.
+    """
+    time = F.col("date_time")
+    writes = detections if start is None else detections.where(time >= start)
+    if end is None:
+        return latest_detections(writes)
+    later = detections.where(time >= end)
+    return unreferenced(latest_detections(writes.where(time < end)), later, "occurrence_id")
+
+
+def latest_on_days(detections: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """`latest_between` for a half-open range of UTC days."""
+    return latest_between(detections, *(day and F.lit(midnight(day)) for day in (start, end)))
+
+
+def primary_shows(shows: DataFrame) -> DataFrame:
+    """The record with the lowest id of each `tv_show_id`. A missing length is 0."""
+    names = {"id": "show_record_id", "show_id": "tv_show_id", "length": "show_length"}
+    return keep_one(shows, ["show_id"], ["id"]).fillna({"length": 0}).withColumnsRenamed(names)
+
+
 def primary_channels(
     channels: DataFrame, unassigned: Collection[int] = UNASSIGNED_MARKETS
 ) -> DataFrame:
@@ -43,17 +71,21 @@ def primary_channels(
     return apply_defaults(primary, fills, overrides={"neustar_id": unassigned})
 
 
-def weekly_airings(tables: Tables) -> DataFrame:
-    """The latest write of each airing within the calendar, with its week and month indexes."""
-    latest = latest_detections(tables["detections"])
-    return attach_calendar(latest, "date_time", tables["broadcast_weeks"])
+def weekly_airings(tables: Tables, months: Sequence[Decimal] | None = None) -> DataFrame:
+    """The latest write of each airing in the calendar or in its `months`, with week and month."""
+    writes, weeks = tables["detections"], tables["broadcast_weeks"]
+    if months is None:
+        return attach_calendar(latest_detections(writes), "date_time", weeks)
+    wanted = F.col("bcm_index").isin(*months)
+    edges = (F.min("bcw_start_datetime_match"), F.max("bcw_end_datetime_match"))
+    latest = latest_between(writes, *(weeks.where(wanted).select(edge).scalar() for edge in edges))
+    return attach_calendar(latest, "date_time", weeks).where(wanted)
 
 
-def clone_families(detections: DataFrame, encodings: DataFrame) -> DataFrame:
-    """For each `source_encoding_id`, the `encoding_id`s that share its airings.
+def clone_families(encodings: DataFrame) -> DataFrame:
+    """For each `source_encoding_id` that is or has a clone, the `encoding_id`s sharing its airings.
 
-    Every id that was detected, even a null or unknown one, is its own member with `clone_seq` 0.
-    Its direct clones follow, numbered from 1 in order of id.
+    It is its own member with `clone_seq` 0. Its direct clones follow, numbered from 1 by id.
     """
     versions = encoded_versions(encodings).withColumnRenamed("clone_of", SOURCE_ENCODING)
     is_clone = F.col(SOURCE_ENCODING).isNotNull()
@@ -64,18 +96,20 @@ def clone_families(detections: DataFrame, encodings: DataFrame) -> DataFrame:
         "clone_seq",
         draw_from=versions.where(is_clone),
     )
-    detected = detections.select("encoding_id").distinct()
-    members = stack([clones, detected.withColumn(SOURCE_ENCODING, F.col("encoding_id"))])
+    either = F.explode(F.array(SOURCE_ENCODING, "encoding_id")).alias("encoding_id")
+    involved = versions.where(is_clone).select(either).distinct()
+    members = stack([clones, involved.withColumn(SOURCE_ENCODING, F.col("encoding_id"))])
     return members.withColumn("clone_seq", or_zero("clone_seq").cast("int"))
 
 
 def expand_clones(airings: DataFrame, families: DataFrame) -> DataFrame:
     """Each airing once for every member of its encoding's family, with that member's columns.
 
-    No airing lacks a family, so this is an inner join, which Spark can split on either side.
+    An airing whose encoding has no family, or is null or unknown, stands for itself.
     """
     detected = airings.withColumnRenamed("encoding_id", SOURCE_ENCODING)
-    return lookup(detected, families, SOURCE_ENCODING, "inner", nulls_match=True)
+    expanded = lookup(detected, families, SOURCE_ENCODING).fillna({"clone_seq": 0})
+    return expanded.withColumn("encoding_id", F.coalesce("encoding_id", SOURCE_ENCODING))
 
 
 def detection_broadcast_weeks(spark: SparkSession, source: str) -> DataFrame:
@@ -92,7 +126,7 @@ def detection_broadcast_weeks(spark: SparkSession, source: str) -> DataFrame:
 def detection_clone_expansion(spark: SparkSession, source: str) -> DataFrame:
     """Every airing, and a copy of it for each encoding that was cloned from the one that aired."""
     tables = Tables(spark, source)
-    families = clone_families(tables["detections"], tables["encodings"])
+    families = clone_families(tables["encodings"])
     return expand_clones(latest_detections(tables["detections"]), families).select(
         "occurrence_id",
         "clone_seq",

@@ -6,37 +6,29 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.functions.times import (
-    date_segments,
-    month_ranges,
-    next_month,
-    partition_keys,
-    utc_day,
-    within_days,
-)
+from airtime.functions.times import date_segments, next_month, partition_keys, utc_day
 from airtime.operators.calendars import attach_calendar, broadcast_years
 from airtime.operators.cleaning import apply_defaults
 from airtime.operators.columns import select_schema, stamp_audit
-from airtime.operators.joins import lookup, unreferenced
+from airtime.operators.joins import lookup
 from airtime.plans.airings.detections import (
     AIRING_DEFAULTS,
+    SOURCE_ENCODING,
     clone_families,
     expand_clones,
-    latest_detections,
+    latest_on_days,
     primary_channels,
+    primary_shows,
 )
 from airtime.plans.catalogue.lake import build_encodings, catalogue_table
 from airtime.plans.locations.geos import market_geos
 from airtime.session import output_folder
-from airtime.sources.lake import Copy, LakeTable, publish
+from airtime.sources.lake import Copy, LakeTable, Partition, publish
 from airtime.sources.schema_files import declared_schema, read_schema_file
 from airtime.sources.tables import Tables
 
 MEDIA = "TV"
 
-# The sentinels for a show without a catalogue number or a length.
-SHOW_DEFAULTS = {"show_id": -6, "length": 0}
-
 WEEK_COLUMNS = ("bcw_id", "bcw_index", "bcm_index", "bcw_start_date", "bcw_end_date")
 
 RESULT_COLUMNS = (
@@ -63,26 +55,17 @@ def with_airing_segments(airings: DataFrame) -> DataFrame:
     return apply_defaults(airings, AIRING_DEFAULTS).withColumns(segments)
 
 
-def attach_shows(airings: DataFrame, shows: DataFrame) -> DataFrame:
-    """Add the columns of each airing's programme; the `id` of `shows` is the `tv_show_id`."""
-    shows = apply_defaults(shows, SHOW_DEFAULTS).withColumnRenamed("id", "show_record_id")
-    numbered = shows.withColumn("tv_show_id", F.col("show_record_id").try_cast("bigint"))
-    return lookup(airings, numbered, "tv_show_id")
-
-
 def creative_airings(
     tables: Tables, catalogue: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The airings from day `start` up to `end` and their clones, each with its catalogue row.
 
-    A write from before `start` can never supersede one inside the range, so that bound goes to the
-    scan. A later write can, so `end` applies only once the latest is known. The catalogue is joined
-    to the clone families first, so the airings are shuffled by encoding only once.
+    The catalogue is joined to the clone families first, so the airings are shuffled by encoding
+    only once.
     """
-    writes = tables["detections"].where(within_days("date_time", start, None))
-    airings = latest_detections(writes).where(within_days("date_time", None, end))
-    families = clone_families(writes, tables["encodings"]).join(catalogue, "encoding_id", "left")
-    return expand_clones(airings, families)
+    members = clone_families(tables["encodings"]).join(catalogue, "encoding_id", "full")
+    families = members.withColumn(SOURCE_ENCODING, F.coalesce(SOURCE_ENCODING, "encoding_id"))
+    return expand_clones(latest_on_days(tables["detections"], start, end), families)
 
 
 def place_airings(airings: DataFrame, tables: Tables) -> DataFrame:
@@ -96,21 +79,6 @@ def place_airings(airings: DataFrame, tables: Tables) -> DataFrame:
     return with_airing_segments(airings.withColumns(broadcast_years()))
 
 
-def drop_moved_airings(lake: LakeTable, copies: Sequence[Copy], start: date) -> None:
-    """Remove from the months before `start` the airings that the lake now also holds after it.
-
-    A correction can move an airing into a later month. Loading only that month would double it.
-    """
-    first_month = (start.year, start.month)
-    later = lake.read().where(F.make_date("year", "month", F.lit(1)) >= start)
-    holding = lake.partitions_holding(later, "occurrence_id")
-    months = {(int(year), int(month)) for year, month, _ in holding}
-    earlier = [month for month in months if month < first_month]
-    if earlier:
-        remaining = unreferenced(lake.read(earlier), later, "occurrence_id")
-        publish(lake, remaining, copies, periods=earlier, depth=2)
-
-
 def detections_lake_load(
     spark: SparkSession,
     source: str,
@@ -121,23 +89,24 @@ def detections_lake_load(
     start: date | None = None,
     end: date | None = None,
     catalogue: str | None = None,
-    shows: str | None = None,
+    with_shows: bool = False,
     schema_file: str | None = None,
     schema_folder: str | None = None,
 ) -> DataFrame:
     """Publish the airings fact, a copy without geography, and any optional further copies.
 
     Months are replaced whole, so the half-open range from `start` to `end` is widened to whole
-    months. `catalogue` is the folder of a published catalogue to use instead of rebuilding it,
-    `shows` that of a table of programmes, and `schema_file` declares other output columns.
+    months, and an airing that has moved into them leaves its old month. `catalogue` is the folder
+    of a published catalogue to use instead of rebuilding it. `schema_file` declares other output
+    columns, which may include those of each airing's show if `with_shows` is on.
     """
     start = start and start.replace(day=1)
     end = end and next_month(end - timedelta(days=1))
     tables = Tables(spark, source, verify=True, schema_folder=schema_folder)
     creatives = catalogue_table(spark, catalogue).read() if catalogue else build_encodings(tables)
     airings = creative_airings(tables, creatives, start, end)
-    if shows:
-        airings = attach_shows(airings, spark.read.parquet(shows))
+    if with_shows:
+        airings = lookup(airings, primary_shows(tables["shows"]), "tv_show_id")
 
     # Half of the columns come from small tables or from the date, so they skip the last shuffle.
     lake = airings_table(spark, output_folder(spark, target, "airings"))
@@ -149,15 +118,18 @@ def detections_lake_load(
         Copy(target_without_geo or f"{lake.path}_without_geo", omit_prefix="geo_"),
         *(Copy(path, optional=True) for path in optional_targets),
     ]
-    months = month_ranges(start, end) if start and end else []
-    publish(
-        lake,
-        select_schema(stamp_audit(rows, "billing"), schema),
-        copies,
-        periods=[(first.year, first.month) for first, _ in months],
-        depth=2,
-        clustered=True,
-    )
-    if start:
-        drop_moved_airings(lake, copies, start)
+    rows = select_schema(stamp_audit(rows, "billing"), schema)
+    publish(lake, rows, copies, periods=_stored_months(lake, start, end), depth=2, clustered=True)
+    if start or end:
+        remaining, vacated = lake.without_moved(_stored_months(lake, start, end), "occurrence_id")
+        if vacated:
+            publish(lake, remaining, copies, periods=vacated, depth=2)
     return lake.read().select(*(schema.names if schema_file else RESULT_COLUMNS))
+
+
+def _stored_months(lake: LakeTable, start: date | None, end: date | None) -> set[Partition]:
+    return {
+        (year, month)
+        for year, month in lake.partitions(depth=2)
+        if (start or date.min) <= date(int(year), int(month), 1) < (end or date.max)
+    }

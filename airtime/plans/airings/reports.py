@@ -14,7 +14,9 @@ from airtime.operators.calendars import (
 from airtime.operators.columns import stack
 from airtime.operators.joins import flag_referenced, lookup
 from airtime.operators.ranking import representative, top_k, top_k_per_group
-from airtime.plans.airings.detections import latest_detections, weekly_airings
+from airtime.plans.airings.detections import latest_detections, primary_shows, weekly_airings
+from airtime.plans.airings.lake import creative_airings, place_airings
+from airtime.plans.catalogue.lake import build_encodings
 from airtime.session import checkpointed
 from airtime.sources.tables import Tables
 
@@ -63,6 +65,28 @@ def top_creatives_by_week(
     )
 
 
+def show_airing_report(spark: SparkSession, source: str) -> DataFrame:
+    """The airings, creatives, stations and seconds of each advertiser per show and month.
+
+    Clone copies count. Airings are reduced to one row per creative and station first, so the two
+    distinct counts and the lookup of the show never see a whole campaign's airings.
+    """
+    tables, keys = Tables(spark, source), ["bcm_index", "sfdc_advertiser_id", "tv_show_id"]
+    airings = place_airings(creative_airings(tables, build_encodings(tables)), tables)
+    placements = airings.groupBy(*keys, "encoding_id", "callsign").agg(
+        F.count("*").alias("airings"), total("length_in_seconds").alias("ad_seconds")
+    )
+    counted = placements.groupBy(*keys).agg(
+        F.sum("airings").alias("airings"),
+        F.count_distinct("encoding_id").alias("creatives"),
+        F.count_distinct("callsign").alias("stations"),
+        F.sum("ad_seconds").alias("ad_seconds"),
+    )
+    return lookup(counted, primary_shows(tables["shows"]), "tv_show_id").select(
+        *keys, "show_record_id", "show_name", "show_length", *counted.drop(*keys).columns
+    )
+
+
 def airing_channels(spark: SparkSession, source: str) -> DataFrame:
     """One channel and market for each airing whose broadcaster is known, for archiving."""
     tables = Tables(spark, source)

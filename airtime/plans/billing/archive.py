@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from airtime import settings
 from airtime.functions.numbers import total
 from airtime.functions.times import month_indexes
-from airtime.operators.calendars import attach_calendar
 from airtime.operators.joins import flag_referenced, lookup, with_group_totals
-from airtime.plans.airings.detections import (
-    SATELLITE_CARRIERS,
-    latest_detections,
-    weekly_airings,
-)
+from airtime.plans.airings.detections import SATELLITE_CARRIERS, weekly_airings
 from airtime.plans.billing.encodings import (
     DELETED_FLAGS,
     owned_encodings,
@@ -25,7 +20,7 @@ from airtime.plans.billing.encodings import (
     rated_table,
 )
 from airtime.session import checkpointed, output_folder
-from airtime.sources.lake import LakeTable
+from airtime.sources.lake import LakeTable, Partition
 from airtime.sources.tables import Tables
 
 AIRING_COLUMNS = "occurrence_id encoding_id date_time broadcaster_id bcw_index bcm_index".split()
@@ -73,42 +68,42 @@ def detection_totals(gross: DataFrame) -> DataFrame:
 def billable_airings(
     tables: Tables, rated: DataFrame, months: Sequence[Decimal] | None = None
 ) -> DataFrame:
-    """The airings of known encodings in the given broadcast months, with owner and rate.
-
-    Writes from before the first month cannot supersede one inside it, so they are not read.
-    """
-    writes, weeks = tables["detections"], tables["broadcast_weeks"]
-    wanted = F.lit(True) if months is None else F.col("bcm_index").isin(*months)
-    if months is not None:
-        first_instant = weeks.where(wanted).select(F.min("bcw_start_datetime_match")).scalar()
-        writes = writes.where(F.col("date_time") >= first_instant)
-    airings = attach_calendar(latest_detections(writes), "date_time", weeks).where(wanted)
+    """The airings of known encodings in the given broadcast months, with owner and rate."""
     owners = rated.select("encoding_id", "format_id", *RATE_COLUMNS, *DELETED_FLAGS)
-    return lookup(airings, owners, "encoding_id", "inner")
+    return lookup(weekly_airings(tables, months), owners, "encoding_id", "inner")
 
 
 def archive_billing(
     tables: Tables, rated: DataFrame, folder: str, months: Sequence[str] | None = None
 ) -> DataFrame:
-    """Replace `months`, or every month with airings, in the archive and its gross summary.
+    """Replace `months`, or all months, in the archive and its gross summary; return the archive.
 
-    A listed month without airings is emptied. The working table becomes the last month loaded.
-    Other months are never touched, so list both months of a correction that moved an airing.
-    Returns the whole archive.
+    A month without airings is emptied. An airing that a correction has moved into a loaded month
+    leaves the month that held it, which is otherwise not restated. The working table becomes the
+    last month loaded.
     """
     spark = tables.spark
-    indexes = None if months is None else month_indexes(months)
     archive = LakeTable(spark, f"{folder}/archive", ["bcm_index"], sort_by=["occurrence_id"])
-    loaded = archive.replace_periods(
-        billable_airings(tables, rated, indexes), [(index,) for index in indexes or ()]
-    )
+    summary = LakeTable(spark, f"{folder}/gross_summary", ["bcm_index"])
 
-    last = [(indexes[-1],)] if indexes else sorted(loaded)[-1:]
-    LakeTable(spark, f"{folder}/working").replace(archive.read(last))
+    def summarise(airings: DataFrame, periods: set[Partition]) -> None:
+        counted = flag_satellite(airings, tables["channels"]).withColumn("airings", F.lit(1))
+        summary.replace_periods(detection_totals(gross_detections(counted)), periods)
 
-    airings = flag_satellite(archive.read(loaded), tables["channels"])
-    summary = detection_totals(gross_detections(airings.withColumn("airings", F.lit(1))))
-    LakeTable(spark, f"{folder}/gross_summary", ["bcm_index"]).replace_periods(summary, loaded)
+    if months is None:
+        archive.replace(billable_airings(tables, rated))
+        summarise(archive.read(), summary.partitions())
+        last = sorted(archive.partitions())[-1:]
+    else:
+        indexes = month_indexes(months)
+        periods = [(index,) for index in indexes]
+        loaded = archive.replace_periods(billable_airings(tables, rated, indexes), periods)
+        remaining, vacated = archive.without_moved(loaded, "occurrence_id")
+        summarise(archive.read(loaded).unionByName(remaining), loaded | vacated)
+        if vacated:
+            archive.replace_periods(remaining, vacated)
+        last = periods[-1:]
+    LakeTable(spark, f"{folder}/working").replace(archive.read(last))
     return archive.read()
 
 

@@ -76,10 +76,11 @@ def billing_master_build(
     catalogue: str | None = None,
     airings: str | None = None,
 ) -> DataFrame:
-    """Replace the given broadcast `months` of the billing master, or all that have airings.
+    """Replace the given broadcast `months` of the billing master, or all of it.
 
-    Also stores the encodings by the calendar month they were made in, and the active purchase
-    orders. `catalogue` and `airings` are folders of published lakes to use instead of rebuilding.
+    An airing that has moved into those months leaves its old one. Also stores the encodings by the
+    calendar month they were made in, and the active purchase orders. `catalogue` and `airings` are
+    folders of published lakes to use instead of rebuilding.
     """
     tables = Tables(spark, source)
     crm, folder, run = tables["crm_records"], output_folder(spark, target, "billing"), RunStamp()
@@ -104,10 +105,16 @@ def billing_master_build(
         max_rows_per_file=MASTER_ROWS_PER_FILE,
     )
     rows = stamp_audit(build_billing_master(fact, crm), "record", run)
-    master.replace_periods(rows, [(index,) for index in indexes])
-    LakeTable(spark, f"{folder}/encodings", ["encoded_month"]).replace_periods(
-        stamp_audit(made, "record", run), [(label,) for label in labels]
-    )
+    by_month = LakeTable(spark, f"{folder}/encodings", ["encoded_month"])
+    if months is None:
+        master.replace(rows)
+        by_month.replace(stamp_audit(made, "record", run))
+    else:
+        loaded = master.replace_periods(rows, [(index,) for index in indexes])
+        remaining, vacated = master.without_moved(loaded, "occurrence_id")
+        if vacated:
+            master.replace_periods(remaining, vacated)
+        by_month.replace_periods(stamp_audit(made, "record", run), [(label,) for label in labels])
     orders = stamp_audit(purchase_orders(crm), "record", run)
     LakeTable(spark, f"{folder}/purchase_orders").replace(orders)
     return master.read().select(*RESULT_COLUMNS)

@@ -63,7 +63,7 @@ def test_the_catalogue_is_replaced_whole_and_then_updated_in_place(spark, source
     assert values(stored, "encoding_id", "format_id_group") == [(1, 1), (2, 3)]
     assert len(set(values(stored, "billing_last_audit_id"))) == 1
 
-    moved = encoding(2, "b", last_updated=at("2999-01-01"))
+    moved = encoding(2, "b", last_updated=NOVEMBER)
     third = source(**world | {"encodings": [encoding(1), moved, encoding(3)]})
     actions = encodings_lake_update(spark, third, target=target)
     assert values(actions, "encoding_id", "load_action") == [
@@ -74,6 +74,24 @@ def test_the_catalogue_is_replaced_whole_and_then_updated_in_place(spark, source
     assert values(catalogue_table(spark, target).read(), "sfdc_advertiser_id") == ["ADV"] * 3
 
 
+def test_an_update_takes_late_and_undated_versions_and_never_an_older_one(spark, source, target):
+    stored = [encoding(n, "m", last_updated=OCTOBER) for n in (1, 2, 3, 4)]
+    encodings_lake_update(spark, source(encodings=stored), target=target)
+    offered = [
+        encoding(1, "a", last_updated=NOVEMBER),
+        encoding(2, "a", last_updated=None),
+        encoding(3, "z", last_updated=OCTOBER),
+        encoding(4, "z"),
+    ]
+    actions = encodings_lake_update(spark, source(encodings=offered), target=target)
+    assert values(actions, "encoding_id", "last_audit_id", "load_action") == [
+        (1, "a", "updated"),
+        (2, "a", "updated"),
+        (3, "z", "updated"),
+        (4, "m", "kept"),
+    ]
+
+
 def test_an_update_that_wrote_only_some_folders_can_be_repeated(spark, target):
     lake = catalogue_table(spark, target)
     originals = [encoding(1), encoding(2, format_id=2000)]
@@ -111,16 +129,15 @@ def test_reloading_airings_replaces_whole_months_in_every_copy(spark, source, tm
 
 
 def test_a_schema_file_can_add_the_columns_of_a_table_of_shows(spark, source, tmp_path):
-    shows = frame("id string, show_id bigint, show_name string, length bigint", ("5", None, "News"))
-    files = {"shows": str(tmp_path / "shows"), "schema_file": str(tmp_path / "airings.json")}
-    shows.write.parquet(files["shows"])
-    columns = describe_schema(declared_schema("airings")) + describe_schema(shows.drop("id").schema)
-    write_schema_file(spark, files["schema_file"], columns)
+    schema_file = str(tmp_path / "airings.json")
+    added = describe_schema(frame("show_name string, show_length bigint").schema)
+    write_schema_file(spark, schema_file, describe_schema(declared_schema("airings")) + added)
 
     aired = [detection(1, OCTOBER, tv_show_id=5), detection(2, OCTOBER)]
-    fact = detections_lake_load(spark, source(detections=aired), **files)
-    shown = ("tv_show_id", "show_id", "show_name", "length")
-    assert values(fact, *shown) == [(-10, None, None, None), (5, -6, "News", 0)]
+    folder = source(detections=aired, shows=[(1, 5, "News"), (2, 5, "Other"), (5, None, "None")])
+    fact = detections_lake_load(spark, folder, with_shows=True, schema_file=schema_file)
+    shown = ("tv_show_id", "show_name", "show_length")
+    assert values(fact, *shown) == [(-10, None, None), (5, "News", 0)]
 
 
 def test_reloading_sessions_empties_days_and_reports_counts(spark, source, target, caplog):

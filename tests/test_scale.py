@@ -11,7 +11,10 @@ from airtime.jobs import all_jobs
 from airtime.operators.joins import lookup
 from airtime.operators.ranking import keep_one
 from airtime.operators.sequences import consecutive_pairs, number_rows
+from airtime.plans.airings.lake import creative_airings
 from airtime.plans.attribution.windows import AiringFilter, current_airings
+from airtime.plans.catalogue.advertisers import matched_encodings
+from airtime.plans.catalogue.lake import build_encodings
 from airtime.plans.definitions import sql_definition
 from airtime.plans.web.lake import external_table_query
 from airtime.sources.tables import Tables
@@ -95,6 +98,28 @@ def test_the_start_of_a_range_and_the_needed_fields_reach_the_scan(spark, sample
     assert "spot_estimate" not in text and "tv_show_id" not in text
 
 
+def test_a_full_load_scans_detections_once_and_a_range_reads_only_later_ids(spark, sample):
+    def scans(*days: date) -> list[str]:
+        catalogue = spark.range(9).toDF("encoding_id")
+        text = plan(creative_airings(Tables(spark, sample), catalogue, *days))
+        return re.findall(r"FileScan parquet \[(occurrence_id[^]]*)", text)
+
+    assert len(scans()) == 1
+    in_range, later = scans(date(2024, 10, 1), date(2024, 11, 1))
+    assert "cost" in in_range and re.findall(r"(\w+)#", later) == ["occurrence_id", "date_time"]
+
+
+@pytest.mark.parametrize("build", [matched_encodings, build_encodings])
+def test_wide_encodings_are_shuffled_once_for_their_version_and_once_to_match(spark, sample, build):
+    def wide_shuffles(node) -> int:
+        children = node.children()
+        below = sum(wide_shuffles(children.apply(n)) for n in range(children.size()))
+        return below + (node.nodeName() == "Exchange" and "isci" in node.schema().fieldNames())
+
+    physical = build(Tables(spark, sample))._jdf.queryExecution().executedPlan()
+    assert wide_shuffles(physical.executedPlan()) == 2
+
+
 def test_a_month_query_reads_only_that_months_folders(spark, awkward, target):
     files = external_table_query(spark, awkward, target=target).inputFiles()
     assert files and all("/year=2024/month=11/" in path for path in files)
