@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.numbers import total
-from airtime.functions.times import day_of_epoch
+from airtime.functions.times import day_of_epoch, within_days
 from airtime.functions.traffic import Platform
 from airtime.operators.columns import stack
 from airtime.operators.intervals import join_intervals
+from airtime.operators.joins import lookup, referenced
 from airtime.plans.attribution.overlaps import flag_overlaps
 from airtime.plans.attribution.response import TARGETED_SOURCES
 from airtime.plans.attribution.windows import (
@@ -22,9 +23,11 @@ from airtime.plans.attribution.windows import (
     AiringFilter,
     airings_per_second,
     current_airings,
+    end_of_reach,
     select_sessions,
     sessions_per_second,
 )
+from airtime.plans.web.sessions import latest_reports
 from airtime.plans.web.traffic import FEED_PLATFORMS, classify_traffic
 from airtime.session import checkpointed
 from airtime.sources.tables import Tables
@@ -57,16 +60,10 @@ def sessions_in_window(
     return pairs.drop("_audience")
 
 
-def decay_credit(
-    airings: DataFrame,
-    sessions: DataFrame,
-    decay: float = DECAY_PER_SECOND,
-    by_market: bool = False,
-) -> DataFrame:
-    """The `attributed_sessions` of each airing that has some, in time order, and `total_credit`."""
-    pairs = sessions_in_window(airings, sessions, by_market=by_market)
+def decay_credit(pairs: DataFrame, decay: float = DECAY_PER_SECOND) -> DataFrame:
+    """The `attributed_sessions` of each airing in `pairs`, in time order, and `total_credit`."""
     described = ["activity_session_id", "calculated_source", "activity_source"]
-    visit = F.struct((F.col("second") - F.col("start")).alias("time_diff"), *described)
+    visit = F.struct("time_diff", *described)
     visits = pairs.groupBy("occurrence_id").agg(F.sort_array(F.collect_list(visit)).alias("visits"))
     credited = F.transform(
         "visits",
@@ -80,28 +77,30 @@ def decay_credit(
     return listed.withColumn("total_credit", summed)
 
 
-def attribute_airings(
-    airings: DataFrame,
-    sessions: DataFrame,
-    decay: float = DECAY_PER_SECOND,
-    by_market: bool = False,
+def classify_credited(
+    pairs: DataFrame, reports: DataFrame, pageviews: DataFrame, platforms: Sequence[Platform]
 ) -> DataFrame:
-    """Every airing with its overlap flags and the classified sessions credited to it."""
-    airings = checkpointed(airings)
-    credit = decay_credit(airings, sessions, decay, by_market)
-    return (
-        flag_overlaps(airings)
-        .join(credit, "occurrence_id", "left")
-        .select(
-            "occurrence_id",
-            ADVERTISER,
-            "start_time",
-            "end_time",
-            "window_overlaps",
-            "has_overlap",
-            F.coalesce("attributed_sessions", F.array()).alias("attributed_sessions"),
-            F.coalesce("total_credit", F.lit(0.0)).alias("total_credit"),
-        )
+    """Add `activity_source` to the `pairs` whose session has page views.
+
+    Few sessions follow an airing, so reports and page views are cut down to those first.
+    """
+    key = "activity_session_id"
+    sessions = latest_reports(referenced(reports, pairs, key), ["url", "gclid"])
+    classified = classify_traffic(sessions, referenced(pageviews, pairs, key), platforms)
+    return lookup(pairs, classified.select(key, "activity_source"), key, "inner")
+
+
+def attribute_airings(flagged: DataFrame, credit: DataFrame) -> DataFrame:
+    """Every airing with its overlap flags and its `decay_credit`, if only an empty one."""
+    return flagged.join(credit, "occurrence_id", "left").select(
+        "occurrence_id",
+        ADVERTISER,
+        "start_time",
+        "end_time",
+        "window_overlaps",
+        "has_overlap",
+        F.coalesce("attributed_sessions", F.array()).alias("attributed_sessions"),
+        F.coalesce("total_credit", F.lit(0.0)).alias("total_credit"),
     )
 
 
@@ -176,16 +175,26 @@ def tv_attribution(
 ) -> DataFrame:
     """Credit visits from the targeted sources to the airings from day `start` up to `end`.
 
-    Visits just after `end` still count for the last airings. With `national_only` off, local
-    airings are included and earn credit from their own market.
+    Visits and rival airings just after `end` still count for the last airings, so a range gives
+    the same rows as a full run. With `national_only` off, local airings are included. They earn
+    credit from their own market, and overlap only with national airings and that market's.
     """
-    tables = Tables(spark, source)
-    wanted = AiringFilter(advertiser, start, end, national_only=national_only)
+    tables, by_market = Tables(spark, source), not national_only
+    reach, in_range = end_of_reach(tables, end), within_days("start_time", None, end)
+    wanted = AiringFilter(advertiser, start, reach, national_only=national_only)
+    airings = checkpointed(current_airings(tables, wanted))
+
+    reports = tables["web_sessions"]
     sessions = select_sessions(
-        tables["web_sessions"], advertiser=advertiser, start=start, sources=targeted_sources
+        reports, advertiser=advertiser, start=start, end=reach, sources=targeted_sources
+    )
+    pairs = sessions_in_window(airings.where(in_range), sessions, by_market=by_market).selectExpr(
+        "occurrence_id", "activity_session_id", "calculated_source", "second - start AS time_diff"
     )
-    classified = classify_traffic(sessions, tables["pageviews"], platforms)
-    return attribute_airings(current_airings(tables, wanted), classified, decay, not national_only)
+    recent = reports.where(within_days("created_time", start, reach))
+    pairs = classify_credited(checkpointed(pairs), recent, tables["pageviews"], platforms)
+    flagged = flag_overlaps(airings, by_market=by_market).where(in_range)
+    return attribute_airings(flagged, decay_credit(pairs, decay))
 
 
 def market_tv_attribution(spark: SparkSession, source: str) -> DataFrame:

@@ -2,33 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.times import day_of_epoch
 from airtime.operators.intervals import join_intervals
 from airtime.operators.joins import lookup
 from airtime.plans.attribution.windows import ADVERTISER, national_airings
+from airtime.session import checkpointed
 from airtime.sources.tables import Tables
 
 OVERLAP_SECONDS = 300
 
 
 def flag_overlaps(
-    airings: DataFrame, horizon: int = OVERLAP_SECONDS, keys: Sequence[str] = (ADVERTISER,)
+    airings: DataFrame, horizon: int = OVERLAP_SECONDS, *, by_market: bool = False
 ) -> DataFrame:
-    """Add two forward-looking flags about other airings with the same `keys`.
+    """Add two forward-looking flags about an airing's rivals: the advertiser's other airings.
 
     `window_overlaps`: one starts inside this airing's window, its first second included.
     `has_overlap`: one starts strictly within `horizon` seconds after this one.
 
-    Only the next distinct start matters, so no pairs are formed.
+    With `by_market`, two airings are rivals only if they share viewers: either is national, or both
+    are in one market. Only the next start matters, so no pairs are formed.
     """
-    flagged = lookup(airings, _next_starts(airings, keys), ["start", *keys])
+    if by_market:
+        flagged = _among_shared_viewers(airings)
+    else:
+        starts = airings.select(ADVERTISER, "start", F.lit(1).alias("_airs"))
+        flagged = lookup(airings, _next_starts(starts, [ADVERTISER]), ["start", ADVERTISER])
     next_start, no = F.col("_next_start"), F.lit(False)
+    in_window = (F.col("_airs") > 1) | F.coalesce(next_start < F.col("end"), no)
     return flagged.select(
         *airings.columns,
-        (F.col("_is_shared") | F.coalesce(next_start < F.col("end"), no)).alias("window_overlaps"),
+        in_window.alias("window_overlaps"),
         F.coalesce(next_start < F.col("start") + horizon, no).alias("has_overlap"),
     )
 
@@ -74,17 +81,46 @@ def airing_overlap_details(spark: SparkSession, source: str) -> DataFrame:
     return overlap_details(national_airings(Tables(spark, source)))
 
 
-def _next_starts(airings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct start with the next one, and whether several airings share it.
+def _among_shared_viewers(airings: DataFrame) -> DataFrame:
+    """`airings` with the `_next_starts` of the airings that share viewers with them.
 
-    The next start is the next of the same day, else the first of the next day with airings. One
-    window thus holds at most a row per second of a day and the other a row per day.
+    A national airing looks at the schedule of all airings. A local one looks at its market's and at
+    the national schedule, in which it is only a marker.
     """
-    starts = airings.groupBy(*keys, "start").agg((F.count("*") > 1).alias("_is_shared"))
-    starts = starts.withColumn("_day", day_of_epoch("start"))
-    days = starts.groupBy(*keys, "_day").agg(F.min("start").alias("_first"))
-    later = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_day"))
-    same_day = F.lead("start").over(Window.partitionBy("_day", *keys).orderBy("start"))
-    return starts.join(days.withColumn("_later", later), ["_day", *keys]).select(
-        *keys, "start", "_is_shared", F.coalesce(same_day, "_later").alias("_next_start")
+    everything, national = F.lit("all"), F.lit("national")
+    is_national, market = F.col("is_national"), F.col("market_id").cast("string")
+    own, one = F.when(~is_national, market), F.lit(1)
+    entries = F.stack(F.lit(3), everything, one, national, is_national.cast("int"), own, one)
+    listed = airings.select(ADVERTISER, "start", entries.alias("_schedule", "_airs"))
+    keys = [ADVERTISER, "_schedule"]
+    starts = checkpointed(_next_starts(listed.dropna(subset=["_schedule"]), keys))
+
+    asking = airings.withColumn("_schedule", F.coalesce(own, everything))
+    asking = lookup(asking, starts, ["start", *keys]).withColumn("_schedule", national)
+    both = lookup(asking, starts, ["start", *keys], where=~is_national, suffix="_too")
+    return both.withColumns(
+        {
+            "_airs": F.col("_airs") + F.zeroifnull("_airs_too"),
+            "_next_start": F.least("_next_start", "_next_start_too"),
+        }
     )
+
+
+def _next_starts(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct start with the number of airings at it, `_airs`, and the next that has any.
+
+    The next start is the next of the same day, else the first of a later day. One window thus holds
+    at most a row per second of a day and the other a row per day.
+    """
+
+    def next_of(value: Column, order: str, *partition: str) -> Column:
+        latest_first = Window.partitionBy(*partition, *keys).orderBy(F.desc(order))
+        return F.min(value).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    starts = entries.groupBy(*keys, "start").agg(F.sum("_airs").alias("_airs"))
+    starts = starts.withColumn("_day", day_of_epoch("start"))
+    aired = F.when(F.col("_airs") > 0, F.col("start"))
+    days = starts.groupBy(*keys, "_day").agg(F.min(aired).alias("_first"))
+    days = days.withColumn("_later", next_of(F.col("_first"), "_day"))
+    following = F.coalesce(next_of(aired, "start", "_day"), "_later").alias("_next_start")
+    return starts.join(days, ["_day", *keys]).select(*keys, "start", "_airs", following)

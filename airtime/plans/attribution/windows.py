@@ -6,18 +6,19 @@ what the interval joins work on.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions import ColumnOrName, as_column
-from airtime.functions.times import within_days
-from airtime.operators.joins import lookup
+from airtime.functions.codes import length_in_seconds
+from airtime.functions.times import SECONDS_PER_DAY, within_days
+from airtime.operators.joins import lookup, unreferenced
 from airtime.plans.airings.detections import (
     LAST_LOCAL_MARKET,
     SATELLITE_CARRIERS,
-    latest_detections,
+    latest_on_days,
     primary_channels,
 )
 from airtime.plans.catalogue.advertisers import matched_encodings
@@ -51,9 +52,9 @@ class AiringFilter:
 NATIONAL = AiringFilter(national_only=True)
 
 
-def ad_length(length_in_seconds: ColumnOrName) -> Column:
+def ad_length(seconds: ColumnOrName) -> Column:
     """An ad's length, with the usual one standing in for null and 0."""
-    return F.coalesce(F.nullifzero(as_column(length_in_seconds)), F.lit(DEFAULT_AD_SECONDS))
+    return F.coalesce(F.nullifzero(as_column(seconds)), F.lit(DEFAULT_AD_SECONDS))
 
 
 def advertised_creatives(tables: Tables) -> DataFrame:
@@ -115,9 +116,17 @@ def select_airings(
 
 def current_airings(tables: Tables, wanted: AiringFilter = AiringFilter()) -> DataFrame:
     """`select_airings` over the latest write of each airing."""
-    writes = tables["detections"].where(within_days("date_time", wanted.start, None))
-    creatives = advertised_creatives(tables)
-    return select_airings(latest_detections(writes), tables["channels"], creatives, wanted)
+    latest = latest_on_days(tables["detections"], wanted.start, wanted.end)
+    return select_airings(latest, tables["channels"], advertised_creatives(tables), wanted)
+
+
+def end_of_reach(tables: Tables, end: date | None) -> date | None:
+    """The first day that the window of no airing from before `end` can touch."""
+    if end is None:
+        return None
+    length = F.max(ad_length(length_in_seconds("attributes.length")))
+    longest = (tables["encodings"].agg(length).first()[0] or 0) + RESPONSE_SECONDS
+    return end + timedelta(days=min(longest // SECONDS_PER_DAY + 1, (date.max - end).days))
 
 
 def national_airings(tables: Tables) -> DataFrame:
@@ -136,11 +145,14 @@ def select_sessions(
 ) -> DataFrame:
     """The sessions whose latest report names an advertiser and passes the filters; None is any.
 
-    A report from before `start` cannot supersede a later one, so that bound goes to the scan.
+    Both bounds go to the scan. Of the reports after `end`, which supersede, only the ids are read.
     """
     columns = [ADVERTISER, "calculated_source", "url", "gclid", "neustar_dma_id", "neustar_country"]
-    sessions = latest_reports(reports.where(within_days("created_time", start, None)), columns)
-    sessions = sessions.dropna(subset=[ADVERTISER]).where(within_days("created_time", None, end))
+    sessions = latest_reports(reports.where(within_days("created_time", start, end)), columns)
+    sessions = sessions.dropna(subset=[ADVERTISER])
+    if end is not None:
+        later = reports.where(within_days("created_time", end, None))
+        sessions = unreferenced(sessions, later, "activity_session_id")
     if advertiser is not None:
         sessions = sessions.where(F.col(ADVERTISER) == advertiser)
     if countries is not None:

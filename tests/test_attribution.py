@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from airtime.plans.attribution.credit import tv_attribution
+from airtime.plans.attribution.credit import market_tv_attribution, tv_attribution
 from airtime.plans.attribution.overlaps import airing_overlap_flags
 from airtime.plans.attribution.response import fit_decay, response_decay_fit
 from airtime.plans.definitions import sql_definition
@@ -62,6 +62,41 @@ def test_attribution_options(spark, source):
     assert tv_attribution(spark, folder, advertiser="somebody else").isEmpty()
 
 
+def test_a_range_gives_the_same_rows_as_a_full_run(spark, source):
+    moved = [report("moved", at(START, 10)), report("moved", at(START, 900_000))]
+    aired = [detection(1, at(START)), detection(2, at(START, 120))]
+    aired += [detection(3, at(START, 5)), detection(3, at(START, 900_000), "b")]
+    visits = visited(report("next day", at(START, 200)), *moved)
+    folder = source(**one_advertiser(), **visits, detections=aired)
+    ranged = tv_attribution(spark, folder, start=date(2024, 11, 10), end=date(2024, 11, 11))
+    assert values(ranged, "occurrence_id", "window_overlaps", "has_overlap") == [(1, True, True)]
+    assert credited(ranged) == {1: [("next day", 0.135335)]}
+    assert records(ranged) == records(tv_attribution(spark, folder).where("occurrence_id = 1"))
+
+
+def test_only_airings_that_share_viewers_overlap(spark, source):
+    world = one_advertiser()
+    elsewhere = {"channel_id": 3, "broadcaster_id": 3, "dma_name": "Elsewhere", "neustar_id": 502}
+    world["channels"].append(elsewhere)
+    national, home, away = 1, 2, 3
+    cases = {
+        (home, away, 150): (False, False),
+        (home, away, 0): (False, False),
+        (home, home, 150): (True, True),
+        (home, national, 150): (True, True),
+        (home, national, 0): (True, False),
+        (national, away, 310): (True, False),
+    }
+    aired = []
+    for number, (first, second, gap) in enumerate(cases):
+        start = number * 172_800
+        aired.append(detection(number, at(START, start), broadcaster_id=first))
+        aired.append(detection(-1 - number, at(START, start + gap), broadcaster_id=second))
+    result = market_tv_attribution(spark, source(**world, detections=aired))
+    flags = values(result, "occurrence_id", "window_overlaps", "has_overlap")[len(cases) :]
+    assert [row[1:] for row in flags] == list(cases.values())
+
+
 def test_overlaps_look_forward_across_midnight(spark, source):
     starts = {1: 0, 2: 0, 3: 300, 4: 599, 5: 929}
     aired = [detection(number, at(START, seconds)) for number, seconds in starts.items()]
