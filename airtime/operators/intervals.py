@@ -17,6 +17,9 @@ from airtime.operators.joins import lookup
 BUCKET_WIDTHS = (2**9, 2**15, 2**21, 2**27)
 MOST_BUCKETS = 64
 
+# Streams number the narrowest buckets around a ring of this many, which takes 24 days.
+RING_BUCKETS = 2**12
+
 
 def join_intervals(
     points: DataFrame,
@@ -56,5 +59,31 @@ def join_intervals(
     return pairs.drop("_width", "_bucket")
 
 
+def join_arriving_intervals(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    *,
+    at: str,
+    start: str,
+    end: str,
+    where: Column | None = None,
+) -> DataFrame:
+    """`join_intervals` for streams, in which a point is stored before its intervals are known.
+
+    Its bucket depends on nothing but its own time. Buckets lie on a ring, so an interval of any
+    length is copied at most once to each.
+    """
+    first, last, own = (F.floor(F.col(name) / BUCKET_WIDTHS[0]) for name in (start, end, at))
+    touched = F.explode(F.sequence(first, F.least(last, first + (RING_BUCKETS - 1))))
+    copies = intervals.where(F.col(start) <= F.col(end)).withColumn("_bucket", touched)
+    copies = copies.withColumn("_bucket", F.pmod("_bucket", F.lit(RING_BUCKETS)))
+    probes = points.withColumn("_bucket", F.pmod(own, F.lit(RING_BUCKETS)))
+
+    inside = F.col(at).between(F.col(start), F.col(end))
+    condition = inside if where is None else inside & where
+    return lookup(probes, copies, ["_bucket", *keys], "inner", where=condition).drop("_bucket")
+
+
 def _width_index(length: Column) -> Column:
     return sum((length > width * MOST_BUCKETS).cast("int") for width in BUCKET_WIDTHS[:-1])

@@ -8,12 +8,13 @@ from airtime.functions.times import month_label, utc_day
 from airtime.operators.calendars import WEEK_COLUMNS, attach_calendar
 from airtime.operators.joins import lookup
 from airtime.plans.airings.detections import latest_detections, primary_channels
+from airtime.sources.keyed import MergedTable
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import Tables
 from airtime.streaming.runs import Arrivals, StreamRun
 
 # Airings are stored by block of consecutive ids. Ids grow with time and a correction keeps its id,
-# so a batch rewrites only a few recent blocks, even when it moves an airing to another month.
+# so changes fold into a few recent blocks, even when they move an airing to another month.
 IDS_PER_BLOCK = 10_000_000
 BLOCK_FOLDERS = 4096
 
@@ -57,16 +58,16 @@ def stream_detections_upsert(
     """
     run = StreamRun(spark, arrivals, target)
     weeks = Tables(spark, source)["broadcast_weeks"]
-    table = LakeTable(spark, run.table, ["id_block"], sort_by=["occurrence_id"])
 
     def latest(writes: DataFrame) -> DataFrame:
         airings = latest_detections(writes.drop(*WEEK_COLUMNS))
         return attach_calendar(airings, "date_time", weeks, how="left")
 
+    table = MergedTable(spark, run.table, ["occurrence_id"], latest, ["id_block"])
     block = F.pmod(id_group("occurrence_id", IDS_PER_BLOCK), F.lit(BLOCK_FOLDERS))
     detections = run.read("detections").withColumn("id_block", block)
-    run.for_each_batch(detections, lambda batch: table.merge(batch, latest)).awaitTermination()
-    stored = table.read_or(latest(run.nothing_like(detections)))
+    run.for_each_batch(detections, table.merge).awaitTermination()
+    stored = table.read_or(run.nothing_like(detections))
     return stored.dropna(subset=["bcw_index"]).select(*AIRING_COLUMNS, *WEEK_COLUMNS)
 
 

@@ -5,28 +5,33 @@ from pyspark.sql import functions as F
 
 from airtime.functions.text import is_usable_id
 from airtime.functions.times import floor_time, format_time, utc_day
-from airtime.operators.joins import lookup
+from airtime.operators.joins import lookup, unreferenced
 from airtime.plans.search.clicks import managed_clicks
 from airtime.plans.search.conversions import CLICK_LIFETIME_DAYS, SHORTEST_CALL_SECONDS
+from airtime.sources.lake import LakeTable
 from airtime.sources.tables import Tables
 from airtime.streaming.runs import Arrivals, StreamRun
 
+OUTBOX_COLUMNS = ("call_id", "customer_id", "gclid", "conversion_date_time")
 
-def converting_calls(calls: DataFrame, click_days: DataFrame, lateness: str | None) -> DataFrame:
-    """Each long enough call of a stream once for every account that had its click recently."""
+
+def long_calls(calls: DataFrame, lateness: str | None) -> DataFrame:
+    """The calls of a stream that are long enough to convert, and not later than `lateness`."""
     is_long = (F.col("duration") >= SHORTEST_CALL_SECONDS) & F.col("start_time_utc").isNotNull()
-    long_calls = calls.where(is_long & is_usable_id("gclid")).select(
+    kept = calls.where(is_long & is_usable_id("gclid")).select(
         "call_id", "gclid", floor_time("start_time_utc").alias("called_at")
     )
     if lateness:
-        long_calls = long_calls.withWatermark("called_at", lateness)
+        kept = kept.withWatermark("called_at", lateness).dropDuplicates()
+    return kept.withColumn("call_date", utc_day("called_at"))
+
 
-    age = F.datediff(utc_day("called_at"), "segments_date")
-    is_recent = age.between(0, CLICK_LIFETIME_DAYS - 1)
-    converted = lookup(long_calls, click_days, "gclid", "inner", where=is_recent)
-    once = converted.select("call_id", "customer_id", "gclid", "called_at").dropDuplicates()
-    timed = once.withColumn("conversion_date_time", format_time("called_at", "offset"))
-    return timed.drop("called_at")
+def conversions_of(calls: DataFrame, click_days: DataFrame) -> DataFrame:
+    """Each of `long_calls` once for every account that had its click recently."""
+    is_recent = F.datediff("call_date", "segments_date").between(0, CLICK_LIFETIME_DAYS - 1)
+    converted = lookup(click_days, calls, "gclid", "inner", where=is_recent)
+    timed = converted.withColumn("conversion_date_time", format_time("called_at", "offset"))
+    return timed.select(*OUTBOX_COLUMNS, "call_date").distinct()
 
 
 def stream_call_conversions(
@@ -39,14 +44,30 @@ def stream_call_conversions(
 ) -> DataFrame:
     """Append to an outbox, once, each long enough call that follows a managed click.
 
-    With a `lateness` such as `12 days`, older calls are ignored and need not be remembered. With
-    None no call is ever too late.
+    A batch reads only the clicks of the 90 days before its calls, and only its own days of the
+    outbox. With a `lateness` such as `12 days`, older calls are ignored. With None no call is ever
+    too late, and the stream keeps no state.
     """
     run, tables = StreamRun(spark, arrivals, target), Tables(spark, source)
     clicks = managed_clicks(tables["ad_reports"], tables["crm_records"]).select(
         "customer_id", F.col("click_view_gclid").alias("gclid"), "segments_date"
     )
-    click_days = run.snapshot(clicks.where(is_usable_id("gclid")).distinct(), "clicks")
-    conversions = converting_calls(run.read("phone_calls"), click_days, lateness)
-    run.append(conversions).awaitTermination()
-    return spark.read.schema(conversions.schema).parquet(run.table)
+    clicks = clicks.where(is_usable_id("gclid")).distinct()
+    month = F.trunc("segments_date", "month")
+    click_days = run.snapshot(clicks.withColumn("month", month), "clicks", ["month"])
+    outbox = LakeTable(spark, run.table, ["call_date"])
+
+    def emit(batch: DataFrame) -> None:
+        calls, days = outbox.stage(batch.distinct())
+        if days:
+            first, last = calls.agg(F.min("call_date"), F.max("call_date")).first()
+            earliest = F.trunc(F.date_sub(F.lit(first), CLICK_LIFETIME_DAYS), "month")
+            found = conversions_of(calls, click_days.where(F.col("month").between(earliest, last)))
+            if outbox.exists():
+                found = unreferenced(found, outbox.read(days), OUTBOX_COLUMNS)
+            outbox.append(found)
+
+    stream = long_calls(run.read("phone_calls"), lateness)
+    run.for_each_batch(stream, emit).awaitTermination()
+    nothing = conversions_of(run.nothing_like(stream), click_days)
+    return outbox.read_or(nothing).select(*OUTBOX_COLUMNS)

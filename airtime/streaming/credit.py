@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.times import floor_time
-from airtime.operators.intervals import join_intervals
+from airtime.operators.intervals import join_arriving_intervals
 from airtime.plans.attribution.credit import DECAY_PER_SECOND, credit_weight
 from airtime.plans.attribution.windows import (
     ADVERTISER,
@@ -14,6 +14,7 @@ from airtime.plans.attribution.windows import (
     select_airings,
 )
 from airtime.plans.locations.geos import in_countries
+from airtime.sources.journal import Journal
 from airtime.sources.tables import Tables
 from airtime.streaming.runs import Arrivals, StreamRun
 
@@ -44,9 +45,10 @@ def credited_pairs(
         latest = F.col("start_time") + F.expr(f"INTERVAL {longest} SECONDS")
         in_reach = F.col("session_timestamp").between(F.col("start_time"), latest)
 
-    bounds = {"at": "second", "start": "start", "end": "end", "longest": longest}
+    bounds = {"at": "second", "start": "start", "end": "end"}
     sessions, airings = sessions.dropDuplicates(), airings.dropDuplicates()
-    credited = join_intervals(sessions, airings, [ADVERTISER], **bounds, where=in_reach).select(
+    pairs = join_arriving_intervals(sessions, airings, [ADVERTISER], **bounds, where=in_reach)
+    credited = pairs.select(
         "occurrence_id",
         F.timestamp_seconds("start").alias("start_time"),
         "activity_session_id",
@@ -73,8 +75,17 @@ def stream_airing_credit(
     """
     run, tables = StreamRun(spark, arrivals, target), Tables(spark, source)
     creatives = run.snapshot(advertised_creatives(tables), "creatives")
-    longest = (creatives.agg(F.max("ad_length")).first()[0] or 0) + RESPONSE_SECONDS
+    longest = _longest_window(creatives, Journal(spark, f"{run.folder}/windows"))
     airings = select_airings(run.read("detections"), tables["channels"], creatives, NATIONAL)
     pairs = credited_pairs(airings, run.read("web_sessions"), longest, lateness, decay)
     run.append(pairs).awaitTermination()
     return spark.read.schema(pairs.schema).parquet(run.table)
+
+
+def _longest_window(creatives: DataFrame, journal: Journal) -> int:
+    """The longest window of this run or any before it, whose airings may still be in the state."""
+    current = (creatives.agg(F.max("ad_length")).first()[0] or 0) + RESPONSE_SECONDS
+    earlier = (journal.last() or {"seconds": 0})["seconds"]
+    if current > earlier:
+        journal.add({"seconds": current})
+    return max(current, earlier)

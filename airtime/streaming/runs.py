@@ -1,12 +1,12 @@
 """Reading arriving files, and starting a stream so that it can be restarted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airtime.session import output_folder
+from airtime.session import output_folder, setting
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import SCHEMAS
 
@@ -55,9 +55,9 @@ class StreamRun:
         """Append each row to the result exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", self.table))
 
-    def snapshot(self, rows: DataFrame, name: str) -> DataFrame:
+    def snapshot(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a static table for this run, so that batches do not each compute it again."""
-        return LakeTable(self.spark, f"{self.folder}/{name}").replace(rows)
+        return LakeTable(self.spark, f"{self.folder}/{name}", partition_by).replace(rows)
 
     def nothing_like(self, stream: DataFrame) -> DataFrame:
         """A batch without rows of `stream`: the result of a run to which nothing has come yet."""
@@ -69,9 +69,6 @@ class StreamRun:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
 
         # A stream copies the session's settings as it starts.
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, self.arrivals.partitions or usual)
-        try:
+        partitions = self.arrivals.partitions or self.spark.conf.get(_PARTITIONS_SETTING)
+        with setting(self.spark, _PARTITIONS_SETTING, str(partitions)):
             return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)

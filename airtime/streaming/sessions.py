@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from airtime.plans.locations.stability import located_views
 from airtime.plans.web.sessions import daily_sessions, report_day
-from airtime.sources.keyed import KeyedTable
-from airtime.sources.lake import LakeTable
+from airtime.session import checkpointed
+from airtime.sources.keyed import KeyedTable, MergedTable
 from airtime.streaming.runs import Arrivals, StreamRun
 
 SESSION_COLUMNS = (
@@ -35,11 +35,12 @@ def cache_entries(sightings: DataFrame) -> DataFrame:
 def stream_sessions_load(
     spark: SparkSession, *, arrivals: Arrivals, target: str | None = None
 ) -> DataFrame:
-    """Keep the latest report per session and day. A batch rewrites only the days it mentions."""
+    """Keep the latest report per session and day, in folders by date."""
     run = StreamRun(spark, arrivals, target)
-    table = LakeTable(spark, run.table, ["segments_date"], sort_by=["created_time"])
+    keys = ["activity_session_id", "segments_date"]
+    table = MergedTable(spark, run.table, keys, daily_sessions, ["segments_date"])
     reports = run.read("web_sessions").withColumn("segments_date", report_day())
-    run.for_each_batch(reports, lambda batch: table.merge(batch, daily_sessions)).awaitTermination()
+    run.for_each_batch(reports, table.merge).awaitTermination()
     return table.read_or(run.nothing_like(reports)).select(*SESSION_COLUMNS)
 
 
@@ -49,14 +50,18 @@ def stream_ip_location_cache(
     """Keep the cache from address to postal code current from arriving page views.
 
     Behind the cache lies a table of `code_sightings`. It makes the number of codes exact without
-    holding all of a gateway's codes in one row, and it makes a repeated batch harmless.
+    holding all of a gateway's codes in one row, and it makes a repeated batch harmless. A batch
+    writes only its own sightings and the entries of its own addresses.
     """
     run = StreamRun(spark, arrivals, target)
-    sightings = KeyedTable(spark, f"{run.folder}/sightings", ["ip_address"])
+    keys = ["ip_address", "zip_code"]
+    sightings = MergedTable(spark, f"{run.folder}/sightings", keys, code_sightings)
     cache = KeyedTable(spark, run.table, ["ip_address"])
 
     def refresh(batch: DataFrame) -> None:
-        cache.replace_buckets(cache_entries(sightings.merge(batch, code_sightings)))
+        new = checkpointed(code_sightings(batch))
+        sightings.merge(new)
+        cache.replace_by_key(cache_entries(sightings.read(new.select("ip_address"))))
 
     seen = F.col("view_time")
     views = located_views(run.read("pageviews")).dropna(subset=["zip_code"])

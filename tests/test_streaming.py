@@ -3,19 +3,20 @@
 import uuid
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
-from airtime.sources.lake import LakeTable
+from airtime.sources.keyed import MergedTable
 from airtime.streaming.airings import stream_detections_upsert, stream_hourly_airings
 from airtime.streaming.conversions import stream_call_conversions
 from airtime.streaming.credit import stream_airing_credit
 from airtime.streaming.runs import Arrivals
 from airtime.streaming.sessions import stream_ip_location_cache, stream_sessions_load
 from tests.build import at, detection, one_advertiser, record, report, write_file
-from tests.compare import values
+from tests.compare import rows_written, values
 
 NOON = "2024-11-10 12:00"
 DAY = 86_400
@@ -33,7 +34,7 @@ def restart(spark, tmp_path: Path) -> Callable[..., Callable[..., DataFrame]]:
         def run(**arriving: list[dict]) -> DataFrame:
             for table, rows in arriving.items():
                 write_file(inbox / table / f"{uuid.uuid4()}.parquet", table, rows)
-            return job(spark, *source, **place, **options)
+            return job(spark, *source, **place | options)
 
         return run
 
@@ -54,14 +55,14 @@ def test_the_greatest_write_wins_whenever_it_arrives(restart, source):
 def test_a_batch_that_fails_after_its_write_is_repeated_harmlessly(restart, monkeypatch):
     run = restart(stream_sessions_load)
     run(web_sessions=[report("a", at(NOON, 1), gclid="kept")])
-    merge = LakeTable.merge
+    merge = MergedTable.merge
 
     def merge_and_fail(*arguments: object) -> None:
         merge(*arguments)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(LakeTable, "merge", merge_and_fail)
+        patch.setattr(MergedTable, "merge", merge_and_fail)
         run(web_sessions=[report("a", at(NOON)), report("a", at(NOON, DAY), gclid="next day")])
     assert values(run(), "gclid") == ["kept", "next day"]
 
@@ -78,6 +79,36 @@ def test_an_older_view_never_overwrites_the_cached_code(restart):
     assert values(cache) == [("192.0.2.1", "B", at(NOON), at(NOON, 9), 3)]
 
 
+def test_a_small_batch_writes_few_rows_however_large_the_table(restart, source, tmp_path):
+    def rows(numbers: range, seconds: int) -> dict[str, list[dict]]:
+        times = {n: at(NOON, n % 12 * DAY + seconds) for n in numbers}
+        code = {"neustar_country": "us", "zip_code": str(seconds)}
+        return {
+            "detections": [detection(n, time) for n, time in times.items()],
+            "web_sessions": [report(str(n), time) for n, time in times.items()],
+            "pageviews": [{"ip_address": str(n), "view_time": t, **code} for n, t in times.items()],
+        }
+
+    many, few = rows(range(5000), 0), rows(range(0, 5000, 499), 1)
+    for table, job, tables_written in [
+        ("detections", (stream_detections_upsert, source()), 1),
+        ("web_sessions", (stream_sessions_load,), 1),
+        ("pageviews", (stream_ip_location_cache,), 2),
+    ]:
+        run = restart(*job, target=str(tmp_path / table))
+        run(**{table: many[table]})
+        written = rows_written(tmp_path / table, partial(run, **{table: few[table]}))
+        assert written == 11 * tables_written and run().count() == 5000
+
+
+@pytest.mark.parametrize("length", ["10:00:00", "9999:00:00"])
+def test_a_restart_with_a_longer_ad_still_meets_earlier_sessions(restart, source, length):
+    visits = [report("inside", at(NOON, 35_000)), report("before", at(NOON, -1))]
+    restart(stream_airing_credit, source(**one_advertiser()))(web_sessions=visits)
+    run = restart(stream_airing_credit, source(**one_advertiser(length)))
+    assert values(run(detections=[detection(1, at(NOON))]), "activity_session_id") == ["inside"]
+
+
 @pytest.mark.parametrize("lateness, at_noon", [(None, 2), ("1 day", 1)])
 def test_hourly_counts_are_distinct_and_close_only_with_a_lateness(
     restart, source, lateness, at_noon
