@@ -59,8 +59,8 @@ class SyncedObject:
 CUSTOMER = SyncedObject("customer")
 PROFILE = SyncedObject("profile", ("attributes",))
 FORMAT = SyncedObject("format", ("customer_id", "profile_id", "report_breakup"))
-ENCODER_GROUP = SyncedObject("encoder_group")
-ENCODER_DEVICE = SyncedObject("encoder", ("encoder_group_id",))
+ENCODER_GROUP = SyncedObject("encoder_group", ("last_audit_id",))
+ENCODER_DEVICE = SyncedObject("encoder", ("encoder_group_id", "last_audit_id"))
 
 # The fields without which the CRM refuses a format, and the error it gives for each.
 REQUIRED_FORMAT_FIELDS = {"name": "missing name", "profile_id__c": "missing profile"}
@@ -79,25 +79,19 @@ def profiles_with_text(formats: DataFrame) -> DataFrame:
     return entities(formats, PROFILE).withColumn("attributes", text)
 
 
-def encoder_sources(encodings: DataFrame, priced_lines: DataFrame) -> dict[SyncedObject, DataFrame]:
-    """The encoder groups and devices in use, each as of the last encoding that it made."""
-    names = priced_lines.groupBy("encoder_id").agg(F.min("encoder_device_name").alias("name"))
-    last_use = F.max(F.struct("encoded_timestamp", "encoder_group_id")).alias("last_use")
-    devices = encodings.dropna(subset=["encoder_id"]).groupBy("encoder_id").agg(last_use)
-    groups = encodings.dropna(subset=["encoder_group_id"]).groupBy("encoder_group_id")
+def dimension_sources(formats: DataFrame) -> dict[SyncedObject, DataFrame]:
+    """The customers, profiles and formats."""
+    profiles = profiles_with_text(formats)
+    return {CUSTOMER: entities(formats, CUSTOMER), PROFILE: profiles, FORMAT: formats}
+
+
+def encoder_sources(tables: Tables) -> dict[SyncedObject, DataFrame]:
+    """The encoder groups and devices."""
     return {
-        ENCODER_GROUP: groups.agg(
-            F.concat(F.lit("Encoder group "), "encoder_group_id").alias("encoder_group_name"),
-            F.lit(False).alias("encoder_group_deleted"),
-            F.max("encoded_timestamp").alias("encoder_group_last_updated"),
-        ),
-        ENCODER_DEVICE: devices.join(names, "encoder_id", "left").select(
-            "encoder_id",
-            F.coalesce("name", F.concat(F.lit("Encoder "), "encoder_id")).alias("encoder_name"),
-            F.lit(False).alias("encoder_deleted"),
-            F.col("last_use.encoded_timestamp").alias("encoder_last_updated"),
-            "last_use.encoder_group_id",
-        ),
+        synced: tables[f"{synced.name}s"].withColumnsRenamed(
+            {name: f"{synced.name}_{name}" for name in ("deleted", "last_updated")}
+        )
+        for synced in (ENCODER_GROUP, ENCODER_DEVICE)
     }
 
 
@@ -108,11 +102,10 @@ def sync_dimensions(sources: Mapping[SyncedObject, DataFrame], crm: DataFrame) -
         object_name = F.lit(synced.name).alias("object_name")
         source_id = F.col(f"{synced.name}_id").alias("external_id")
         records.append(rows.select(object_name, source_id, *outbound_fields(rows, synced.fields)))
-        if synced.key_field in crm.columns:
-            copies.append(F.when(F.col("object_name") == synced.name, F.col(synced.key_field)))
+        copies.append(F.when(F.col("object_name") == synced.name, F.col(synced.key_field)))
     existing = crm.select(
         "object_name",
-        F.coalesce(*copies, F.lit(None).cast("bigint")).alias("external_id"),
+        F.coalesce(*copies).alias("external_id"),
         F.col("id").alias("crm_id"),
         F.col("last_updated__c").alias("copy_updated"),
     )
@@ -126,12 +119,15 @@ def sync_dimensions(sources: Mapping[SyncedObject, DataFrame], crm: DataFrame) -
 
 
 def apply_changes(crm: DataFrame, changes: DataFrame) -> DataFrame:
-    """The snapshot as it will be after `changes`. New records get a provisional id."""
+    """The snapshot as it will be after `changes`. New records get a provisional id.
+
+    Ids are text in the result, and unique within an object.
+    """
     provisional = F.concat_ws(":", F.lit("new"), "object_name", "external_id")
-    records = changes.withColumn("id", F.coalesce("crm_id", provisional))
+    records = changes.withColumn("id", F.coalesce(F.col("crm_id").cast("string"), provisional))
     records = records.drop("crm_id", "external_id", "sync_action")
-    with_all_fields = stack([crm, records.limit(0)])
-    return upsert(with_all_fields, records, ["id"])
+    with_all_fields = stack([crm.withColumn("id", F.col("id").cast("string")), records.limit(0)])
+    return upsert(with_all_fields, records, ["id", "object_name"])
 
 
 def store_changes(
@@ -166,21 +162,15 @@ def store_changes(
 def crm_dimension_sync(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Find the customers, profiles and formats that the CRM lacks or holds in an older version."""
     tables = Tables(spark, source)
-    formats = tables["formats"]
-    sources = {
-        CUSTOMER: entities(formats, CUSTOMER),
-        PROFILE: profiles_with_text(formats),
-        FORMAT: formats,
-    }
+    sources = dimension_sources(tables["formats"])
     return store_changes(sources, tables["crm_records"], output_folder(spark, target, "crm-sync"))
 
 
 def crm_encoder_sync(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Find the encoder groups and devices that the CRM lacks or holds in an older version."""
     tables = Tables(spark, source)
-    sources = encoder_sources(tables["encodings"], tables["priced_lines"])
-    crm = spark.read.parquet(tables.path("crm_records"))
-    return store_changes(sources, crm, output_folder(spark, target, "crm-encoder-sync"))
+    folder = output_folder(spark, target, "crm-encoder-sync")
+    return store_changes(encoder_sources(tables), tables["crm_extra_records"], folder)
 
 
 def crm_batch_delivery(

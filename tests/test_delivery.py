@@ -3,14 +3,17 @@
 from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from airtime.plans.crm.full_sync import crm_full_sync
 from airtime.plans.crm.sync import crm_batch_delivery, crm_dimension_sync, crm_encoder_sync
 from airtime.plans.crm.upkeep import crm_lookup_repair, crm_orphan_purge
 from airtime.plans.search.conversions import UploadOptions, call_conversion_upload, upload_records
 from airtime.sources.delivery import batch_report, deliver, record_key
+from airtime.sources.keyed import KeyedTable
 from airtime.sources.lake import LakeTable
-from tests.build import at, encoding, frame, priced, record
+from tests.build import at, encoding, frame, record
 from tests.compare import records, values
 from tests.senders import received, recording_sender
 
@@ -38,6 +41,22 @@ def test_batches_are_bounded_and_a_bad_record_fails_alone(spark, tmp_path):
     assert len(received(tmp_path / "sent")) == 1497
 
 
+@pytest.mark.parametrize("outage, calls, outcome", [(2, 5, "sent"), (99, 3, "failed")])
+def test_a_receiver_that_is_down_gets_few_calls(spark, tmp_path, outage, calls, outcome):
+    def sender(action, batch):
+        made = len(list(tmp_path.iterdir()))
+        (tmp_path / str(made)).touch()
+        if made < outage:
+            raise TimeoutError("no answer")
+        return ["id"] * len(batch)
+
+    outgoing = spark.range(1500, numPartitions=1).selectExpr(
+        "string(id) AS record_key", "'insert' AS sync_action", "struct(id) AS payload"
+    )
+    assert values(deliver(outgoing, sender, pauses=(0, 0)), "outcome") == [outcome] * 1500
+    assert len(list(tmp_path.iterdir())) == calls
+
+
 def test_only_changed_and_failed_formats_are_sent_again(spark, source, target, tmp_path):
     formats = [{"format_id": number, "format_name": "old"} for number in (1, 2, 3)]
     picky = recording_sender(tmp_path / "first", lambda fields: fields["format_id__c"] == 2)
@@ -97,20 +116,56 @@ def test_the_changed_snapshot_needs_no_further_sync(spark, awkward, source, targ
     assert crm_dimension_sync(spark, source(formats=formats, crm_records=snapshot)).isEmpty()
 
 
-def test_encoders_and_their_groups_are_offered_to_the_crm(spark, source, target):
-    moved = encoding(2, encoder_id=5, encoder_group_id=2, encoded_timestamp=at("2024-07-01"))
+def test_encoders_are_inserted_or_updated_and_then_need_nothing(spark, source, target):
+    def device(number: int, name: str) -> dict:
+        return {"encoder_id": number, "encoder_name": name, "last_updated": at("2024-07-01")}
+
+    def copy(crm_id: int, number: int, seconds: float) -> dict:
+        copied = at("2024-07-01", seconds)
+        return record(crm_id, "encoder", encoder_id__c=number, last_updated__c=copied)
+
+    own = {
+        "encoder_groups": [(5, "Studio")],
+        "encoders": [device(5, "Stale"), device(6, "Current"), device(7, "New")],
+    }
+    folder = source(**own, crm_extra_records=[copy(1, 5, -0.001), copy(2, 6, 0), copy(3, 99, 0)])
+    changes = crm_encoder_sync(spark, folder, target=target)
+    assert values(changes, "record_name", "crm_id", "sync_action") == [
+        ("New", None, "insert"),
+        ("Stale", 1, "update"),
+        ("Studio", None, "insert"),
+    ]
+    snapshot = records(LakeTable(spark, f"{target}/snapshot").read())
+    numbered = [row | {"id": number} for number, row in enumerate(snapshot)]
+    assert crm_encoder_sync(spark, source(**own, crm_extra_records=numbered)).isEmpty()
+
+
+def test_a_full_sync_links_new_records_and_resends_only_refusals(spark, source, target, tmp_path):
+    names = {"format_name": "F", "customer_name": "C", "profile_name": "P"}
     folder = source(
-        encodings=[encoding(1, encoder_id=5, encoder_group_id=1), moved, encoding(3)],
-        priced_lines=[priced(1, "1", encoder_id=5, encoder_device_name="Rack A")],
+        formats=[{"format_id": 1, "customer_id": 2, "profile_id": 3, **names}],
+        encodings=[encoding(1, attributes={"product_code": "SOAP"})],
     )
-    changes = crm_encoder_sync(spark, folder, target=target)
-    assert values(changes, "object_name", "record_name", "sync_action") == [
-        ("encoder", "Rack A", "insert"),
-        ("encoder_group", "Encoder group 1", "insert"),
-        ("encoder_group", "Encoder group 2", "insert"),
+
+    def sync(attempt: str, **options) -> list[tuple]:
+        sender = recording_sender(tmp_path / attempt, **options)
+        sent = crm_full_sync(spark, folder, target=target, sender=sender)
+        return values(sent, "stage", "outcome")
+
+    assert sync("first", refuses=lambda fields: fields["object_name"] == "profile") == [
+        ("customer", "sent"),
+        ("customer_lookup", "sent"),
+        ("format", "sent"),
+        ("product_code", "sent"),
+        ("profile", "failed"),
     ]
-    devices = LakeTable(spark, f"{target}/encoder_changes").read()
-    assert values(devices, "encoder_group_id__c") == [2]
+    assert sync("second") == [("profile", "sent"), ("profile_lookup", "sent")]
+
+    crm = {row["object_name"]: row for row in records(LakeTable(spark, f"{target}/crm").read())}
+    links = {f"{parent}__c": crm[parent]["id"] for parent in ("customer", "profile")}
+    assert links.items() <= crm["format"].items()
+    update = {"object_name": "format", "id": crm["format"]["id"], "profile__c": links["profile__c"]}
+    assert update in received(tmp_path / "second")
 
 
 def test_repairs_store_their_side_outputs(spark, source, target):
@@ -126,4 +181,4 @@ def test_repairs_store_their_side_outputs(spark, source, target):
 
     crm_orphan_purge(spark, folder, target=target)
     assert values(LakeTable(spark, f"{target}/deleted").read(), "id") == ["C2"]
-    assert values(LakeTable(spark, f"{target}/snapshot").read(), "id") == ["C1", "F1"]
+    assert values(KeyedTable(spark, f"{target}/snapshot", ["id"]).read(), "id") == ["C1", "F1"]
