@@ -1,136 +1,120 @@
-"""Pricing usage by rate card, giving rows in the shape of `priced_lines` that invoicing reads.
+"""Pricing metered usage by rate card, giving the `priced_lines` that invoicing reads.
 
-An invoice is one advertiser's usage in one month, and the card's `billing_type` says what counts:
+An invoice is one advertiser's usage in one month. Its items are the month's airings, each week's
+airings in a category, or its encodings, which per-device accounts get device by device.
 
-- `monthly`: the broadcast month's airings, through the card's tiers. Tiers are graduated: each
-  prices only the airings from its `from_quantity` up to the next tier. Airings below the first
-  tier cost the unit rate.
-- `weekly`: airings per broadcast week and category of channel, at the category's rate.
-- `encoder`: the encodings made in the calendar month, at the unit rate.
+Tiers apply to every card that has them. They are graduated over the whole invoice: units are
+counted through the items in order of week, category and device, and each tier prices the units from
+its `from_quantity` up to the next tier. Units below the first tier cost the unit rate. A weekly
+category with a rate of its own pays that rate, less the same share that the tier takes off the unit
+rate. A device has only one line, so it pays the mean price of its units.
 
 Usage without a price is kept with null amounts, so that it shows up in review.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtime.functions.numbers import MONEY
-from airtime.functions.times import index_label, month_label, utc_day
-from airtime.operators.columns import select_schema, stack
-from airtime.operators.joins import lookup, with_group_totals
+from airtime.functions.text import fill_in, strip
+from airtime.functions.times import checked_months
+from airtime.operators.columns import select_schema
+from airtime.operators.joins import lookup
+from airtime.operators.ranking import keep_one
 from airtime.operators.sequences import number_rows
-from airtime.plans.airings.detections import (
-    LAST_LOCAL_MARKET,
-    SATELLITE_CARRIERS,
-    primary_channels,
-    weekly_airings,
-)
-from airtime.plans.billing.archive import is_active
-from airtime.plans.billing.encodings import rated_encodings
-from airtime.plans.crm.objects import rate_cards
+from airtime.plans.airings.detections import primary_channels
+from airtime.plans.billing.usage import DEFAULT_CATEGORY, SHOW_CATEGORIES, metered_usage
+from airtime.plans.crm.objects import crm_object, rate_cards
 from airtime.plans.invoicing.lines import TOTAL_COLUMNS, invoice_headers, line_items
 from airtime.plans.invoicing.usage import ENCODER, MONTHLY, WEEKLY, InvoicePolicy
 from airtime.session import checkpointed, output_folder
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import SCHEMAS, Tables
 
-CREATIVE_COLUMNS = (
-    "encoding_id isci invoice_kind sfdc_account_id sfdc_account_name sfdc_advertiser_id "
-    "sfdc_advertiser_name sfdc_rate_card_id currency"
-).split()
-
 # Invoice and line ids start with the digits of their month, so other months never shift them.
 LINE_IDS_PER_MONTH = 10**12
 
+# The column of a card's terms that holds each weekly category's rate.
+CATEGORY_RATES = {
+    name: f"weekly_{name.lower()}_rate" for name in (*SHOW_CATEGORIES.values(), DEFAULT_CATEGORY)
+}
+LINE_TERMS = ("sfdc_product_code", "min_value", "max_value", "min_applied_at", "max_applied_at")
+
+_CARD = "sfdc_rate_card_id"
 _INVOICE = ("invoice_kind", "billing_month", "sfdc_advertiser_id")
-_ITEM = (*_INVOICE, "bcw_index", "item", "billed_device")
+_ITEM = ("bcw_index", "item", "encoder_id")
+
+
+def card_terms(extra_records: DataFrame) -> DataFrame:
+    """The newest further terms of each rate card: product code, category rates and limits."""
+    fields = (_CARD, *CATEGORY_RATES.values(), *LINE_TERMS)
+    terms = crm_object(extra_records, "rate_card_terms", *fields)
+    return keep_one(terms, [_CARD], [F.desc("id")]).drop("id")
 
 
-def channel_category() -> Column:
-    """The weekly billing category of a channel; an unknown channel is a local spot."""
-    market, is_national = F.col("dma_name"), F.col("neustar_id") > LAST_LOCAL_MARKET
-    is_cable = market.isin(*SATELLITE_CARRIERS) | (is_national & market.contains("Cable"))
-    return F.when(is_cable, "Cable").when(is_national, "Network").otherwise("Spot")
+def account_managers(priced_lines: DataFrame) -> DataFrame:
+    """The manager of each account, as named on its latest priced line that has one."""
+    named = priced_lines.where(F.col("account_manager") != "")
+    latest = F.max_by("account_manager", "line_id").alias("account_manager")
+    return named.groupBy("sfdc_account_id").agg(latest)
 
 
-def metered_usage(
-    airings: DataFrame, rated: DataFrame, channels: DataFrame, policy: InvoicePolicy
+def price_items(
+    usage: DataFrame, cards: DataFrame, terms: DataFrame, category_rates: Mapping[str, Decimal]
 ) -> DataFrame:
-    """The `units` that each active creative with a rate card adds to each `item` of an invoice."""
-    billed = rated.where(is_active()).withColumnRenamed("billing_type", "invoice_kind")
-    billed = checkpointed(billed.dropna(subset=["invoice_kind"]))
-
-    counted = airings.groupBy("encoding_id", "bcm_index", "bcw_index", "broadcaster_id").count()
-    monitored = billed.where(WEEKLY.applies() | MONTHLY.applies())
-    aired = lookup(counted, monitored, "encoding_id", "inner")
-    aired = lookup(aired, primary_channels(channels), "broadcaster_id")
-    weekly_only = (
-        F.when(WEEKLY.applies(), F.col(name)).alias(name)
-        for name in ("bcw_index", "affiliate", "callsign")
+    """The lines of each item of `usage`: one per tier that it reaches, or one for a device."""
+    keys = [*_INVOICE, _CARD, *_ITEM]
+    items = usage.groupBy(*keys, "per_device").agg(F.sum("units").alias("units"))
+    in_order = Window.partitionBy(*_INVOICE).orderBy(*_ITEM)
+    items = lookup(items.withColumn("reached", F.sum("units").over(in_order)), terms, _CARD)
+
+    first = F.greatest(F.col("reached") - F.col("units") + 1, F.col("first_unit"))
+    portions = lookup(items, _price_bands(cards), _CARD).withColumns(
+        {
+            "quantity": F.least("reached", "last_unit") - first + 1,
+            "price": _unit_price(category_rates),
+            "tier": F.when(~F.col("per_device") & (F.col("tier") > 0), F.col("tier")),
+        }
     )
-    airing_usage = aired.groupBy(
-        *CREATIVE_COLUMNS,
-        index_label("bcm_index").alias("billing_month"),
-        F.when(WEEKLY.applies(), channel_category()).otherwise("Detections").alias("item"),
-        *weekly_only,
-    ).agg(F.sum("count").alias("units"))
-
-    per_device = F.col("sfdc_account_id").isin(*policy.per_device_accounts)
-    made = billed.where(ENCODER.applies() & (F.col("status") == "encoded"))
-    encoder_usage = made.dropna(subset=["encoded_timestamp"]).select(
-        *CREATIVE_COLUMNS,
-        "encoder_id",
-        F.when(per_device, F.col("encoder_id")).alias("billed_device"),
-        month_label(utc_day("encoded_timestamp")).alias("billing_month"),
-        F.lit("Encodes").alias("item"),
-        F.lit(1).cast("bigint").alias("units"),
+    quantity = F.sum("quantity").cast("decimal(14,0)")
+    cost = F.sum(F.col("quantity").cast("decimal(14,0)") * F.col("price")).cast(MONEY)
+    price = (cost / quantity).cast(MONEY)
+    lines = portions.where("quantity > 0").groupBy(*keys, "tier", *LINE_TERMS)
+    return lines.agg(
+        F.concat_ws(", ", "item", F.concat(F.lit("tier "), "tier")).alias("li_label"),
+        quantity.cast(MONEY).alias("li_quantity"),
+        price.alias("li_price"),
+        (quantity * price).cast(MONEY).alias("li_total"),
     )
-    return stack([airing_usage, encoder_usage])
 
 
 def price_usage(
-    usage: DataFrame, cards: DataFrame, category_rates: Mapping[str, Decimal] | None = None
+    tables: Tables,
+    months: str | Sequence[str] | None,
+    category_rates: Mapping[str, Decimal],
+    policy: InvoicePolicy,
 ) -> DataFrame:
-    """Turn `metered_usage` into priced lines: each creative once for every band of its item.
+    """The priced lines of `months`: each row of metered usage once for every line of its item."""
+    per_device = F.col("sfdc_account_id").isin(*policy.per_device_accounts) & ENCODER.applies()
+    usage = metered_usage(tables, months, policy.per_device_accounts)
+    usage = usage.withColumnRenamed("li_label", "item").withColumn("per_device", per_device)
+    usage = checkpointed(usage)
+    cards, terms = rate_cards(tables["crm_records"]), card_terms(tables["crm_extra_records"])
+    items = price_items(usage, cards, terms, category_rates)
+    priced = _described(lookup(usage, items, [*_INVOICE, *_ITEM], nulls_match=True), tables)
 
-    `category_rates` gives weekly categories a rate other than their card's.
-    """
-    items = with_group_totals(checkpointed(usage), {_ITEM: [F.sum("units").alias("item_units")]})
-    banded = lookup(items, _price_bands(cards), "sfdc_rate_card_id")
-    reached = banded.where(F.col("item_units") >= F.col("first_unit"))
-
-    special = [
-        F.when(WEEKLY.applies() & (F.col("item") == category), F.lit(rate).cast(MONEY))
-        for category, rate in (category_rates or {}).items()
-    ]
-    price = F.coalesce(*special, "band_price")
-    quantity = F.least("item_units", "last_unit") - F.col("first_unit") + 1
-    tier = F.when(F.col("tier") > 0, F.concat(F.lit("tier "), "tier"))
     month_digits = F.replace("billing_month", F.lit("-"))
     digest = F.conv(F.sha2(F.concat_ws("/", *_INVOICE), 256).substr(1, 15), 16, 10)
-    priced = reached.withColumns(
-        {
-            "invoice_id": F.concat(month_digits, F.lpad(digest, 19, "0")),
-            "invoice_title": F.when(ENCODER.applies(), "Encoding").otherwise("Monitoring"),
-            "li_label": F.concat_ws(", ", "item", tier),
-            "li_quantity": quantity.cast(MONEY),
-            "li_price": price,
-            "li_total": (quantity * price).cast(MONEY),
-            "excluded": F.lit(False),
-            "category_orig": F.when(WEEKLY.applies(), F.col("item")),
-            "count_detections": F.when(MONTHLY.applies(), F.col("units")),
-        }
-    )
+    priced = priced.withColumn("invoice_id", F.concat(month_digits, F.lpad(digest, 19, "0")))
     schema = StructType.fromDDL(SCHEMAS["priced_lines"])
-    lines = checkpointed(select_schema(priced, schema, allow_missing=True).drop("line_id"))
-    order = ["invoice_id", "bcw_index", "li_label", "encoding_id", "affiliate", "callsign"]
-    numbered = number_rows(lines, ["billing_month"], order, "place")
+    order = ["invoice_id", *_ITEM, "tier", "encoding_id", "broadcaster_id"]
+    numbered = number_rows(checkpointed(priced), ["billing_month"], order, "place")
     line_id = month_digits.cast("bigint") * LINE_IDS_PER_MONTH + F.col("place")
-    return numbered.withColumn("line_id", line_id).select(*schema.names)
+    return select_schema(numbered.withColumn("line_id", line_id), schema, allow_missing=True)
 
 
 def rate_card_pricing(
@@ -138,47 +122,80 @@ def rate_card_pricing(
     source: str,
     *,
     target: str | None = None,
+    months: str | Sequence[str] | None = None,
     category_rates: Mapping[str, Decimal] | None = None,
     policy: InvoicePolicy = InvoicePolicy(),
 ) -> DataFrame:
-    """Price every month's airings and encodings, and store them as `priced_lines.parquet`."""
-    tables = Tables(spark, source)
-    airings, rated = weekly_airings(tables), rated_encodings(tables)
-    usage = metered_usage(airings, rated, tables["channels"], policy)
-    lines = price_usage(usage, rate_cards(tables["crm_records"]), category_rates)
+    """Price the airings and encodings of `months`, or of all, into `priced_lines.parquet`.
+
+    Other months stay as they are stored. `category_rates` gives weekly categories a rate on the
+    cards whose terms have none.
+    """
+    lines = price_usage(Tables(spark, source), months, category_rates or {}, policy)
     folder = output_folder(spark, target, "pricing")
-    return LakeTable(spark, f"{folder}/priced_lines.parquet").replace(lines)
+    table = LakeTable(spark, f"{folder}/priced_lines.parquet", ["billing_month"])
+    if months is None:
+        return table.replace(lines)
+    return table.read(table.replace_periods(lines, [(month,) for month in checked_months(months)]))
 
 
 def rate_card_invoice_totals(
-    spark: SparkSession, source: str, *, policy: InvoicePolicy = InvoicePolicy()
+    spark: SparkSession,
+    source: str,
+    *,
+    months: str | Sequence[str] | None = None,
+    policy: InvoicePolicy = InvoicePolicy(),
 ) -> DataFrame:
     """What each advertiser would be invoiced per month if its usage were priced by rate card."""
-    priced = rate_card_pricing(spark, source, policy=policy)
+    priced = rate_card_pricing(spark, source, months=months, policy=policy)
     return invoice_headers(line_items(priced, policy)).select(*TOTAL_COLUMNS, "sfdc_advertiser_id")
 
 
 def _price_bands(cards: DataFrame) -> DataFrame:
     """Each card's bands of units with their price; tier 0 is the unit rate, and the last is open.
 
-    Cards that are not billed by tiers have only that band, at the first tier's price if they lack
-    a unit rate.
+    The first tier's price stands in for a missing unit rate.
     """
     complete = F.filter("tiers", lambda t: t["from_quantity"].isNotNull() & t["price"].isNotNull())
-    tiers = F.sort_array(complete)
-    base = F.struct(
-        F.lit(1).cast("bigint").alias("from_quantity"),
-        F.coalesce("rate", F.get(tiers, 0)["price"]).alias("price"),
-    )
-    is_tiered = (F.col("billing_type") == MONTHLY.name) & tiers.isNotNull()
-    ladder = F.when(is_tiered, F.array_prepend(tiers, base)).otherwise(F.array(base))
-    ladders = cards.withColumn("ladder", ladder)
+    tiers = F.coalesce(F.sort_array(complete), F.array())
+    unit_rate = F.coalesce("rate", F.get(tiers, 0)["price"])
+    base = F.struct(F.lit(1).cast("bigint").alias("from_quantity"), unit_rate.alias("price"))
+    ladders = cards.withColumns({"unit_rate": unit_rate, "ladder": F.array_prepend(tiers, base)})
     steps = ladders.select("*", F.posexplode("ladder").alias("tier", "step"))
-    bands = steps.select(
-        "sfdc_rate_card_id",
+    return steps.select(
+        _CARD,
         "tier",
+        "unit_rate",
         F.greatest("step.from_quantity", F.lit(1)).alias("first_unit"),
         (F.get("ladder", F.col("tier") + 1)["from_quantity"] - 1).alias("last_unit"),
         F.col("step.price").alias("band_price"),
     )
-    return bands.where(F.col("last_unit").isNull() | (F.col("last_unit") >= F.col("first_unit")))
+
+
+def _unit_price(category_rates: Mapping[str, Decimal]) -> Column:
+    """The price of one unit of an item in a band."""
+    own_rates = (
+        F.when(F.col("item") == name, F.coalesce(column, F.lit(category_rates.get(name))))
+        for name, column in CATEGORY_RATES.items()
+    )
+    own = F.coalesce(*own_rates).cast(MONEY)
+    share = F.try_divide("band_price", "unit_rate").try_cast("decimal(19,10)")
+    return F.coalesce((own * share).cast(MONEY), own, "band_price")
+
+
+def _described(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Add what statements and opportunities show of a line: station, device and manager."""
+    lines = lookup(lines, primary_channels(tables["channels"]), "broadcaster_id")
+    lines = lookup(lines, tables["encoders"], "encoder_id")
+    # Device names can be missing or shared, and an export keeps one line per description.
+    device_name = strip(fill_in("%s #%s", strip("encoder_name"), "encoder_id"))
+    return lookup(lines, account_managers(tables["priced_lines"]), "sfdc_account_id").withColumns(
+        {
+            "invoice_title": F.when(ENCODER.applies(), "Encoding").otherwise("Monitoring"),
+            "encoder_device_name": F.when(F.col("encoder_id").isNotNull(), device_name),
+            "encoder_device_location": F.col("encoder_location"),
+            "excluded": F.lit(False),
+            "category_orig": F.when(WEEKLY.applies(), F.col("item")),
+            "count_detections": F.when(MONTHLY.applies(), F.col("units")),
+        }
+    )
