@@ -1,7 +1,7 @@
 """The month-end close: every billing job in order, resuming where an earlier attempt stopped."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 LOG_SCHEMA = "close string, stage_no int, stage string, attempt int, row_count bigint"
 
+# Does a stage's work and returns its stored result.
+Stage = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Stages:
@@ -46,6 +49,66 @@ class Stages:
     approved_invoice_posting: bool = True
 
 
+class CloseLog:
+    """The stored log of one close, which is named by its months and its run date."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        months: Sequence[str] | None,
+        run_date: date,
+        is_dry: bool,
+    ):
+        scope = "all months" if months is None else " ".join(months)
+        self._close = f"{'dry run' if is_dry else 'close'} of {scope} on {run_date}"
+        self._journal = Journal(spark, f"{folder}/log")
+        earlier = [entry for entry in self._journal.entries() if entry["close"] == self._close]
+        self._completed = {entry.get("stage") for entry in earlier}
+        self._attempt = max((entry["attempt"] for entry in earlier), default=0) + 1
+
+    def will_have(self, switches: object) -> set[str]:
+        """The stages that are completed or switched on."""
+        return self._completed | {stage for stage, is_on in vars(switches).items() if is_on}
+
+    def run(self, switches: object, jobs: Mapping[str, Stage], last: int | str | None) -> None:
+        """Run and note the stages that are on and not completed, up to the `last` one asked for."""
+        attempt = {"close": self._close, "attempt": self._attempt}
+        self._journal.add(attempt)
+        for number, (stage, is_on) in enumerate(vars(switches).items(), start=1):
+            if is_on and stage not in self._completed:
+                rows = jobs[stage]().count()
+                self._journal.add(attempt | {"stage_no": number, "stage": stage, "row_count": rows})
+                log.info("stage %d, %s: %d rows", number, stage, rows)
+            if last in (number, stage):
+                break
+
+    def read(self) -> DataFrame:
+        """The completed stages in order, each with its attempt and the rows of its result."""
+        entries = self._journal.read(LOG_SCHEMA).where(F.col("close") == self._close)
+        return sort_rows(entries.dropna(subset=["stage"]).drop("close"), ["stage_no"])
+
+
+def shared_stages(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    months: Sequence[str] | None,
+    policy: InvoicePolicy,
+    planned: Collection[str],
+) -> dict[str, Stage]:
+    """The stages that every close has: matching, archiving and the three invoice runs."""
+    matching = billing_encodings_rebuild.__name__
+    encodings = f"{folder}/{matching}" if matching in planned else None
+    invoice_runs = (encoder_invoice_run, weekly_invoice_run, monthly_invoice_run)
+    options = {
+        billing_encodings_rebuild: {},
+        billing_archive_load: {"months": months, "restate": (), "encodings": encodings},
+        **dict.fromkeys(invoice_runs, {"months": months, "policy": policy}),
+    }
+    return _as_stages(spark, source, folder, options)
+
+
 def close_billing(
     spark: SparkSession,
     source: str,
@@ -65,26 +128,16 @@ def close_billing(
     `sender` nothing is posted, and such a dry run does not count towards a real close.
     """
     months = None if months is None else checked_months(months)
-    scope = "all months" if months is None else " ".join(months)
-    close = f"{'close' if sender else 'dry run'} of {scope} on {policy.run_date}"
-    journal = Journal(spark, f"{target}/log")
-    earlier = [entry for entry in journal.entries() if entry["close"] == close]
-    completed = {entry.get("stage") for entry in earlier}
-    attempt = {"close": close, "attempt": max((e["attempt"] for e in earlier), default=0) + 1}
-    journal.add(attempt)
-
-    has_encodings = stages.billing_encodings_rebuild or "billing_encodings_rebuild" in completed
-    encodings = f"{target}/billing_encodings_rebuild" if has_encodings else None
-    jobs = _stage_jobs(months, policy, encodings, defaults, sender)
-    for number, (stage, is_on) in enumerate(vars(stages).items(), start=1):
-        if is_on and stage not in completed:
-            rows = jobs[stage](spark, source, target=f"{target}/{stage}").count()
-            journal.add({**attempt, "stage_no": number, "stage": stage, "row_count": rows})
-            log.info("stage %d, %s: %d rows", number, stage, rows)
-        if number == stop_after:
-            break
-    entries = journal.read(LOG_SCHEMA).where(F.col("close") == close).dropna(subset=["stage"])
-    return sort_rows(entries.drop("close"), ["stage_no"])
+    progress = CloseLog(spark, target, months, policy.run_date, is_dry=sender is None)
+    scope = {"months": months, "policy": policy}
+    options = {
+        crm_dimension_sync: {},
+        review_task_sync: scope,
+        approved_invoice_posting: {**scope, "defaults": defaults, "sender": sender},
+    }
+    jobs = shared_stages(spark, source, target, months, policy, progress.will_have(stages))
+    progress.run(stages, jobs | _as_stages(spark, source, target, options), stop_after)
+    return progress.read()
 
 
 def month_end_billing_run(
@@ -114,25 +167,11 @@ def month_end_billing_run(
     return attempt()
 
 
-def _stage_jobs(
-    months: Sequence[str] | None,
-    policy: InvoicePolicy,
-    encodings: str | None,
-    defaults: OpportunityDefaults,
-    sender: Sender | None,
-) -> dict[str, Callable[..., DataFrame]]:
-    scope = {"months": months, "policy": policy}
+def _as_stages(
+    spark: SparkSession, source: str, folder: str, options: Mapping[Callable, Mapping]
+) -> dict[str, Stage]:
+    """Jobs with their options, each storing its tables under its own name in `folder`."""
     return {
-        "crm_dimension_sync": crm_dimension_sync,
-        "billing_encodings_rebuild": billing_encodings_rebuild,
-        "billing_archive_load": partial(
-            billing_archive_load, months=months, restate=(), encodings=encodings
-        ),
-        "encoder_invoice_run": partial(encoder_invoice_run, **scope),
-        "weekly_invoice_run": partial(weekly_invoice_run, **scope),
-        "monthly_invoice_run": partial(monthly_invoice_run, **scope),
-        "review_task_sync": partial(review_task_sync, **scope),
-        "approved_invoice_posting": partial(
-            approved_invoice_posting, **scope, defaults=defaults, sender=sender
-        ),
+        job.__name__: partial(job, spark, source, target=f"{folder}/{job.__name__}", **own)
+        for job, own in options.items()
     }

@@ -47,7 +47,7 @@ TASK_FIELDS = {
 def crm_tasks(crm: DataFrame) -> DataFrame:
     """All tasks, under the CRM's field names."""
     fields = ("account__c", "invoice_id__c", "status", "record_type_id", "draft_invoice_preview__c")
-    return crm_object(crm, "task", *fields)
+    return crm_object(crm, "task", *fields, "last_updated__c")
 
 
 def with_invoice_number(rows: DataFrame, invoice_id: str = "invoice_id") -> DataFrame:

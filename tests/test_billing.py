@@ -1,21 +1,28 @@
 """The archive, the billing master, pricing and the month-end close."""
 
-from collections import Counter
-from decimal import Decimal
+from collections import Counter, defaultdict
+from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pytest
 
 from airtime.plans.airings.lake import detections_lake_load
 from airtime.plans.billing.archive import billing_archive_load
 from airtime.plans.billing.close import Stages, close_billing, month_end_billing_run
+from airtime.plans.billing.full_close import FullStages, close_books
 from airtime.plans.billing.master import billing_master_build
 from airtime.plans.billing.pricing import rate_card_invoice_totals, rate_card_pricing
+from airtime.plans.billing.usage import billable_usage, invoice_usage_audit
 from airtime.plans.catalogue.lake import encodings_lake_load
 from airtime.plans.definitions import sql_definition
 from airtime.plans.invoicing.lines import invoice_totals
+from airtime.plans.invoicing.opportunities import OpportunityStore, opportunity_export
+from airtime.plans.invoicing.usage import InvoicePolicy
 from airtime.sources.lake import LakeTable
 from tests.build import at, detection, encoding, frame, one_advertiser, priced, record
 from tests.compare import assert_same_rows, query, records, values
+from tests.senders import received, recording_sender
 
 OCTOBER, NOVEMBER = at("2024-10-10"), at("2024-11-10")
 
@@ -39,6 +46,21 @@ def test_loading_a_month_that_lost_its_airings_empties_it(spark, source, target)
     assert values(summary, "bcm_index") == [Decimal("2024.11")]
 
 
+@pytest.mark.parametrize("whole", [True, False], ids=["all months", "new month"])
+@pytest.mark.parametrize("job", [billing_archive_load, billing_master_build, detections_lake_load])
+def test_an_airing_that_moves_to_another_month_is_held_once(spark, source, target, job, whole):
+    first, correction = detection(1, OCTOBER), detection(1, NOVEMBER, "b")
+    job(spark, source(**one_advertiser(), detections=[first]), target=target)
+    days = {"start": date(2024, 11, 1), "end": date(2024, 12, 1)}
+    scope = {} if whole else days if job is detections_lake_load else {"months": ["2024-11"]}
+    corrected = source(**one_advertiser(), detections=[first, correction])
+    stored = job(spark, corrected, target=target, **scope)
+    assert values(stored, "occurrence_id", "bcm_index") == [(1, Decimal("2024.11"))]
+    if job is billing_archive_load:
+        summary = LakeTable(spark, f"{target}/gross_summary").read()
+        assert values(summary, "bcm_index", "gross_detections") == [(Decimal("2024.11"), 1)]
+
+
 def test_the_master_is_built_from_published_lakes(spark, source, target):
     world = one_advertiser()
     world["encodings"].append(encoding(2, clone_of=1, encoded_timestamp=NOVEMBER))
@@ -84,52 +106,153 @@ def test_tiers_price_only_their_own_band_and_invoicing_reads_the_result(spark, s
     assert values(totals, "billing_month", "invoice_total") == [("2024-11", 24)]
 
 
-def test_weekly_airings_are_priced_by_category(spark, source):
-    aired = [detection(1, NOVEMBER), *(detection(n, NOVEMBER, broadcaster_id=n) for n in (2, 3))]
-    folder = source(**with_card("weekly"), detections=aired)
-    lines = rate_card_pricing(spark, folder, category_rates={"Network": Decimal(20)})
+def test_weekly_airings_are_priced_by_category_and_tier(spark, source):
+    shows = [{"id": 1, "show_id": 1, "is_network": True, "is_cable": True}]
+    shows.append({"id": 2, "show_id": 2, "is_cable": True})
+    aired = [detection(n, NOVEMBER, tv_show_id=id_) for n, id_ in enumerate([2, 1, 1, 1, None, 9])]
+    terms = {"sfdc_rate_card_id": "CARD", "sfdc_product_code": "TV"}
+    folder = source(
+        **with_card("weekly", tiers__c=[{"from_quantity": 4, "price": Decimal(4)}]),
+        detections=aired,
+        shows=shows,
+        priced_lines=[priced(1, "1", sfdc_account_id="ACC", account_manager="Desk 1")],
+        crm_extra_records=[
+            record(number, "rate_card_terms", weekly_network_rate=Decimal(rate), **terms)
+            for number, rate in [(1, 99), (2, 20)]
+        ],
+    )
+    lines = rate_card_pricing(spark, folder, category_rates={"Cable": Decimal(7)})
     assert values(lines, "li_label", "li_quantity", "li_total") == [
-        ("Network", 1, 20),
-        ("Spot", 2, 10),
+        ("Cable", 1, 7),
+        ("Network", 2, 40),
+        ("Network, tier 1", 1, 16),
+        ("Spot, tier 1", 2, 8),
+    ]
+    assert set(values(lines, "sfdc_product_code", "account_manager")) == {("TV", "Desk 1")}
+
+
+def test_every_device_keeps_its_line_through_the_export(spark, source, target):
+    world = with_card("encoder", tiers__c=[{"from_quantity": 3, "price": Decimal(2)}])
+    world["encodings"] = [encoding(n, encoder_id=id_) for n, id_ in enumerate([None, 1, 1, 2])]
+    folder = source(**world, encoders=[(1, "Rack"), (2, "Rack")])
+    policy = InvoicePolicy(per_device_accounts=["ACC"])
+    lines = source(priced_lines=records(rate_card_pricing(spark, folder, policy=policy)))
+    opportunity_export(spark, lines, target=target, policy=policy)
+    exported = OpportunityStore(spark, target).lines.read()
+    assert values(exported, "line_desc", "quantity", "unit_price") == [
+        (" :  :  - Encodes", 1, 5),
+        (" : Rack #1 :  - Encodes", 2, Decimal("3.5")),
+        (" : Rack #2 :  - Encodes", 1, 2),
     ]
+    assert values(invoice_totals(spark, lines, policy=policy), "invoice_total") == [14]
+
+
+def test_pricing_one_month_leaves_the_others(spark, source, target):
+    aired = [detection(1, OCTOBER), detection(2, NOVEMBER)]
+    rate_card_pricing(spark, source(**with_card("monthly"), detections=aired), target=target)
+    dearer = source(**with_card("monthly", rate__c=Decimal(6)), detections=aired)
+    assert rate_card_pricing(spark, dearer, target=target, months="2024-11").count() == 1
+    totals = values(invoice_totals(spark, target), "billing_month", "invoice_total")
+    assert totals == [("2024-10", 5), ("2024-11", 6)]
 
 
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_rate_card_totals_equal_pricing_unit_by_unit(spark, request, tables):
     source = request.getfixturevalue(tables)
-    units = query(
+    usage = query(
         source,
         f"""
-        WITH uses AS (
-            SELECT encoding_id, replace(bcm_index::VARCHAR, '.', '-') AS month, false AS is_made
-            FROM ({sql_definition("detection_broadcast_weeks")})
-            UNION ALL
-            SELECT encoding_id, strftime(encoded_timestamp, '%Y-%m'), true
-            FROM ({sql_definition("latest_encodings")})
-            WHERE status = 'encoded' AND year(encoded_timestamp) < 2025
-        )
-        SELECT billing_type, month, sfdc_advertiser_id, unit_rate, tiers__c
-        FROM uses
-        JOIN ({sql_definition("billing_encodings_rebuild")}) USING (encoding_id)
-        JOIN crm_records ON id = sfdc_rate_card_id
-        WHERE NOT (format_deleted OR customer_deleted OR profile_deleted)
-          AND if(is_made, billing_type = 'encoder', billing_type IN ('weekly', 'monthly'))
+        SELECT u.*, rate__c, tiers__c, COLUMNS('^weekly_')
+        FROM ({sql_definition("billable_usage")}) u
+        JOIN crm_records card ON card.id = u.sfdc_rate_card_id
+        LEFT JOIN (
+            SELECT * FROM crm_extra_records WHERE object_name = 'rate_card_terms'
+            QUALIFY id = max(id) OVER (PARTITION BY sfdc_rate_card_id)
+        ) USING (sfdc_rate_card_id)
+        ORDER BY bcw_index, li_label, encoder_id NULLS FIRST
         """,
     )
-    quantities, amounts = Counter(), Counter()
-    for kind, month, advertiser, rate, tiers in map(dict.values, units):
-        invoice = (kind, month, advertiser)
+
+    def rounded(amount: Decimal) -> Decimal:
+        return amount.quantize(Decimal("0.0001"), ROUND_HALF_UP)
+
+    quantities, lines = Counter(), defaultdict(list)
+    for use in (row for row in usage for _ in range(row["units"])):
+        invoice = (use["invoice_kind"], use["billing_month"], use["sfdc_advertiser_id"])
         quantities[invoice] += 1
-        ladder = sorted(tuple(t.values()) for t in tiers or () if t and None not in t.values())
-        prices = [rate if rate is not None or not ladder else ladder[0][1]]
-        if kind == "monthly":
-            prices += [price for first, price in ladder if first <= quantities[invoice]]
-        amounts[invoice] += prices[-1] or 0
-
-    shown = "invoice_kind billing_month sfdc_advertiser_id total_quantity invoice_total".split()
-    assert units and values(rate_card_invoice_totals(spark, source), *shown) == sorted(
-        (*invoice, quantity, amounts[invoice]) for invoice, quantity in quantities.items()
+        tiers = (tuple(tier.values()) for tier in use["tiers__c"] or () if tier)
+        ladder = sorted(tier for tier in tiers if None not in tier)
+        rate = use["rate__c"] if use["rate__c"] is not None or not ladder else ladder[0][1]
+        prices = [rate, *(price for first, price in ladder if first <= quantities[invoice])]
+        price, own = prices[-1], use.get(f"weekly_{use['li_label'].lower()}_rate")
+        if own is not None:
+            price = rounded(own * price / rate) if rate else own
+        per_device = invoice[0] == "encoder" and use["sfdc_account_id"] == "ACC000000001"
+        line = use["encoder_id"] if per_device else (use["bcw_index"], use["li_label"], len(prices))
+        lines[invoice, line].append(price or Decimal(0))
+    amounts = Counter()
+    for (invoice, _), prices in lines.items():
+        amounts[invoice] += len(prices) * rounded(sum(prices) / len(prices))
+
+    totals = rate_card_invoice_totals(spark, source).selectExpr(
+        *("invoice_kind", "billing_month", "sfdc_advertiser_id"),
+        *("total_quantity - int(adjustment <> 0)", "invoice_total - adjustment"),
     )
+    due = [key for key in quantities if key[0] != "encoder" or key[1] < "2025"]
+    assert due and values(totals) == sorted((*key, quantities[key], amounts[key]) for key in due)
+
+
+def test_usage_and_its_audit_by_hand(spark, source):
+    world = with_card("weekly")
+    world["encodings"] = [encoding(number) for number in range(1, 7)]
+    aired = [detection(n, NOVEMBER, encoding_id=n) for n in range(1, 6)]
+    aired += [detection(8, NOVEMBER), detection(9, OCTOBER)]
+    lines = [priced(1, "A", encoding_id=1), priced(2, "A", encoding_id=1)]
+    lines += [priced(3, "A", encoding_id=2), priced(4, "B", encoding_id=2)]
+    lines += [priced(5, "A", encoding_id=3, excluded=True), priced(7, "A", encoding_id=6)]
+    lines += [priced(6, "A", encoding_id=4, li_quantity=None)]
+    folder = source(**world, detections=aired, priced_lines=lines)
+    usage = billable_usage(spark, folder, months="2024-11").where("encoding_id = 1")
+    assert values(usage, "li_label", "bcw_index", "units") == [("Spot", Decimal("2024.45"), 2)]
+    audit = invoice_usage_audit(spark, folder, months="2024-11")
+    assert values(audit, "encoding_id", "airings", "finding") == [
+        (1, 2, "billed"),
+        (2, 1, "billed_repeatedly"),
+        (3, 1, "excluded"),
+        (4, 1, "unpriced"),
+        (5, 1, "unbilled"),
+        (6, 0, "not_aired"),
+    ]
+
+
+def test_the_full_close_sends_everything_once_across_attempts(spark, source, target, tmp_path):
+    def task(invoice_id: str, status: str) -> dict:
+        review = {"record_type_id": "invoice_review", "status": status}
+        return record(f"T{invoice_id}", "task", invoice_id__c=invoice_id, **review)
+
+    lines = [priced(n, str(n), isci="A", count_detections=n) for n in (1, 2, 3, 4)]
+    lines[0]["account_manager"] = "Desk 1"
+    lines.append(priced(5, "5", billing_month="2024-10"))
+    tasks = [task("2", "Not Approved"), *(task(number, "Approve to Bill") for number in "345")]
+    folder = source(priced_lines=lines, crm_records=tasks)
+    sender = recording_sender(tmp_path / "sent", lambda f: f.get("description") == "item 4")
+    preparation = dict.fromkeys(list(vars(FullStages()))[:8], False)
+    options = {"months": ["2024-11"], "sender": sender, "stages": FullStages(**preparation)}
+    attempt = partial(close_books, spark, folder, target=target, **options)
+
+    assert attempt(stop_after="invoice_statement_export").isEmpty()
+    shown = ("invoice_id", "task_owner", "task_status", "invoice_detections", "posted_lines")
+    for _ in range(2):
+        assert values(attempt(), *shown) == [
+            ("1", "Desk 1", "Review Invoice", 1, 0),
+            ("2", "unknown", "Review Invoice - adjustments made", 2, 0),
+            ("3", "unknown", "Opportunity Created", 3, 1),
+            ("4", "unknown", "Approve to Bill", 4, 0),
+        ]
+    sent = received(tmp_path / "sent")
+    assert Counter(f["object_name"] for f in sent) == {"task": 6, "opportunity": 2, "line_item": 1}
+    link = "https://statements.example/invoices/2024-11/monthly/invoice_2024-11_unknown_unknown_3"
+    assert sorted(f["object_name"] for f in sent if link in f.values()) == ["opportunity", "task"]
 
 
 def test_the_close_resumes_and_counts_what_each_stage_returns(spark, awkward, target):
