@@ -5,6 +5,7 @@ and otherwise shuffles both sides, in which case adaptive execution splits the h
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ def lookup(
     A dimension column whose name the facts already use gets `suffix`, or is left out without one.
     """
     keys = _key_pairs(on)
-    aliases = {left: f"_key_{place}" for place, left in enumerate(keys)}
     taken = set(facts.columns)
+    used = {name.lower() for name in (*taken, *dimension.columns)}
+    aliases = dict(zip(keys, (f"_key_{n}" for n in count() if f"_key_{n}" not in used)))
     carried = [
         f"`{name}` AS `{name}{suffix}`" if name in taken else f"`{name}`"
         for name in dimension.columns
