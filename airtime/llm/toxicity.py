@@ -74,7 +74,10 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is `bias` plus the `weights` of the hashed `features` of its words."""
+    """A sentence's logit is `bias` plus the `weights` of the hashed `features` of its words.
+
+    A sentence with none of them scores 0, so that length alone never makes a text toxic.
+    """
 
     features: np.ndarray
     weights: np.ndarray
@@ -84,7 +87,8 @@ class ToxicityModel:
         """The score and the offending sentences of each text."""
         sentences = Sentences(texts.to_pylist())
         sentence, place = sentences.occurrences(pd.Index(self.features))
-        logits = self.bias + np.bincount(sentence, self.weights[place], len(sentences.text))
+        evidence = np.bincount(sentence, self.weights[place], len(sentences.text))
+        logits = np.where(evidence > 0, self.bias + evidence, -np.inf)
         own, whole = _noisy_or(logits, sentences.text, len(texts))
 
         worst = np.zeros(len(texts))
@@ -128,7 +132,7 @@ def fit_toxicity(
         seen += len(sentences.text)
     bag = np.concatenate(bags)
     if not toxic[bag].any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
     fitted = _maximise_likelihood(*np.hstack(uses), bag, toxic, len(known), sparsity, steps)
     weights, bias = fitted[:-1], fitted[-1]
     return ToxicityModel(known.to_numpy()[weights > 0], weights[weights > 0], bias)

@@ -53,11 +53,12 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(model):
     assert whole == pytest.approx(1 - math.prod(1 - score for score in own))
 
 
-def test_the_end_of_a_very_long_text_counts(model):
+def test_a_very_long_text_is_toxic_for_its_last_sentence_and_not_for_its_length(model):
     chance = random.Random(3)
-    text = f"{prose(chance, 40_000)} {insult(chance)}"
-    (spans,) = in_order(score_toxicity(documents([text]), model), "offending")
-    assert [span["end"] for span in spans] == [len(text)]
+    clean = prose(chance, 40_000)
+    text = f"{clean} {insult(chance)}"
+    nothing, spans = in_order(score_toxicity(documents([clean, text]), model), "offending")
+    assert nothing == [] and [span["end"] for span in spans] == [len(text)]
 
 
 def test_odd_rows_get_a_score(model):
