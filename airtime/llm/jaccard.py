@@ -123,17 +123,15 @@ class JaccardJoin:
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each component of the `JaccardJoin`: that with the smallest id.
 
-    Of several rows with that id, one stays. Rows without an id all stay. All columns are kept.
+    Of rows that repeat both that id and a text, one stays. Rows without an id all stay. All columns
+    are kept.
     """
     dropped = JaccardJoin(documents, width, threshold).classes().where("NOT kept").select("doc_id")
+    has_id, place = F.col("doc_id").isNotNull(), unused_name(documents, "place")
     # The join and the window share one shuffle of the texts.
-    place = unused_name(documents, "place")
-    whole_row = F.to_json(F.struct("*"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(place))
-    named = documents.where(F.col("doc_id").isNotNull()).withColumn(place, F.xxhash64(whole_row))
-    kept = named.join(dropped, "doc_id", "left_anti").withColumn(place, first)
-    unnamed = documents.where(F.col("doc_id").isNull())
-    return unnamed.unionByName(kept.where(F.col(place) == 1).drop(place))
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
+    kept = documents.where(has_id).join(dropped, "doc_id", "left_anti").withColumn(place, repeat)
+    return documents.where(~has_id).unionByName(kept.where(F.col(place) == 1).drop(place))
 
 
 def _sign(

@@ -84,7 +84,7 @@ def test_repeated_rows_empty_tables_and_other_columns(spark):
     assert hits == [(None, 0), (None, 13), (1, 0), (1, 13), (1, 13)]
     assert values(mark_contamination(given, frame(ITEMS)), "n_hit") == [0] * 5
     assert values(mark_contamination(documents([]), items)) == []
-    assert_carries(lambda d: mark_contamination(d, items), given, "document shared words at fields")
+    assert_carries(lambda d: mark_contamination(d, items), given, "document shared _key_0 fields")
     assert_carries(lambda d: drop_contaminated(d, items), given, "row n_words contaminated")
 
 
