@@ -5,6 +5,8 @@ corpus tables. All but the last return rows with the columns that they were give
 texts, repeated rows and further columns pass through as each operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from airtime.llm.pieces import encode_texts
 from airtime.llm.secrets import corpus_formats, redact_secrets
 from airtime.llm.tables import read_labels, read_table
 from airtime.llm.toxicity import drop_toxic, fit_toxicity
-from airtime.session import output_folder
+from airtime.session import build_session, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataF
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--source", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--target", required=True, help="a new folder for the stages' results")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source, target=options.target)
+
+
+if __name__ == "__main__":
+    main()
