@@ -8,16 +8,20 @@ word in both directions, so that only real and long enough matches count.
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.llm.columns import ascii_lower, let, unused_name, valid_text, with_fields
+from airtime.llm.columns import let, unused_name, valid_text, with_fields
 from airtime.operators.joins import lookup
 from airtime.session import checkpointed_with
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII; the rest separate words.
+SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+
+# Java tests a list of single characters by one table lookup, and a list of ranges one by one.
+_WORD = "[^{}]+".format("".join(rf"\x{ord(separator):02X}" for separator in SEPARATORS))
 
 _PLACE_BITS = (1 << 31) - 1
 
@@ -74,7 +78,8 @@ def _identity() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(valid_text("text")), F.lit(WORD), 0)
+    given, plain = ascii_uppercase + SEPARATORS, ascii_lowercase + " " * len(SEPARATORS)
+    return F.array_remove(F.split(F.translate(valid_text("text"), given, plain), " "), "")
 
 
 def _items(benchmark: DataFrame, window: int) -> DataFrame:
@@ -171,7 +176,7 @@ def _summarise(documents: DataFrame, matches: DataFrame, percent: int) -> DataFr
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     found = matches.groupBy(F.col("document").alias(key)).agg(summary.alias(shared))
-    n_words = F.regexp_count(valid_text("text"), F.lit(WORD)).cast("long")
+    n_words = F.regexp_count(valid_text("text"), F.lit(_WORD)).cast("long")
     keyed = documents.withColumns({key: _identity(), "n_words": n_words})
 
     spans, item_ids = (F.coalesce(F.col(shared)[name], F.array()) for name in ("spans", "item_ids"))
