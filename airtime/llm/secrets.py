@@ -64,6 +64,9 @@ _ORDINARY_STYLES = (
     ((90, 2, 6, 2), (1, 82, 15, 2), (1, 93, 5, 1), (10, 20, 65, 5)),
 )
 
+# In those styles, words and identifiers take fewer bits per character than this.
+_ORDINARY_BITS = 5.7
+
 _IS_TOKEN = np.isin(np.arange(129), code_points(TOKEN_CHARACTERS))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -98,14 +101,16 @@ def labelled_by_rules(documents: DataFrame) -> DataFrame:
     """The assigned values and access keys of a corpus, as examples for `learn_formats`.
 
     The `kind` of each `value` is its rule and its length, such as `assign_40`. Learning from them
-    finds a corpus's own sorts of token also where no keyword gives them away.
+    finds a corpus's own sorts of token also where no keyword gives them away. Values that read like
+    ordinary text, as `your_password_here` does, are left out, or plain words would become a format.
     """
 
     def extract(texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
         found: list[list[tuple[str, str]]] = [[] for _ in strings]
         for row, (kind, start, end) in _by_rules(texts, strings, RULES[:2]):
-            found[row].append((f"{kind}_{end - start}", strings[row][start:end]))
+            if _looks_random(value := strings[row][start:end]):
+                found[row].append((f"{kind}_{len(value)}", value))
         return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()})))
 
     examples = "array<struct<kind: string, value: string>>"
@@ -200,6 +205,11 @@ def _as_ordinary(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.add.reduceat(bits, firsts, axis=1).max(axis=0)
 
 
+def _looks_random(value: str) -> bool:
+    (bits,) = _as_ordinary(code_points(value), np.array([0]), np.array([len(value)]))
+    return -bits > _ORDINARY_BITS * len(value)
+
+
 def _masked(text: str, spans: Sequence[Span], mark: str) -> str | None:
     parts, done = [], 0
     for span in spans:
