@@ -1,7 +1,7 @@
 """Joins from facts to dimensions that survive a key holding much of the table.
 
-No side is ever forced into a broadcast. Spark broadcasts a dimension when its measured size allows
-and otherwise shuffles both sides, in which case adaptive execution splits the hot partitions.
+No side is broadcast unmeasured. Spark broadcasts a dimension when its size allows and otherwise
+shuffles both sides, in which case adaptive execution splits the hot partitions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A column name, several names, or a mapping from the fact's names to the dimension's.
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+# The most keys that are sent to every executor to spare a large table its shuffle.
+MOST_BROADCAST_KEYS = 500_000
+
 
 def lookup(
     facts: DataFrame,
@@ -63,6 +66,11 @@ def flag_referenced(rows: DataFrame, others: DataFrame, on: JoinKeys, flag: str)
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def broadcast_if(keys: DataFrame, counted: int, limit: int = MOST_BROADCAST_KEYS) -> DataFrame:
+    """Narrow rows of `keys`, marked for broadcast if no more than `limit` were `counted`."""
+    return F.broadcast(keys) if counted <= limit else keys
+
+
 def with_group_totals(
     rows: DataFrame, totals: Mapping[tuple[str, ...], Sequence[Column]]
 ) -> DataFrame:

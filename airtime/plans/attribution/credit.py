@@ -14,7 +14,7 @@ from airtime.functions.times import day_of_epoch, within_days
 from airtime.functions.traffic import Platform
 from airtime.operators.columns import stack
 from airtime.operators.intervals import join_intervals
-from airtime.operators.joins import lookup, referenced
+from airtime.operators.joins import MOST_BROADCAST_KEYS, lookup
 from airtime.plans.attribution.overlaps import flag_overlaps
 from airtime.plans.attribution.response import TARGETED_SOURCES
 from airtime.plans.attribution.windows import (
@@ -29,7 +29,7 @@ from airtime.plans.attribution.windows import (
 )
 from airtime.plans.web.sessions import latest_reports
 from airtime.plans.web.traffic import FEED_PLATFORMS, classify_traffic
-from airtime.session import checkpointed
+from airtime.session import checkpointed, checkpointed_with
 from airtime.sources.tables import Tables
 
 DECAY_PER_SECOND = 0.01
@@ -82,11 +82,19 @@ def classify_credited(
 ) -> DataFrame:
     """Add `activity_source` to the `pairs` whose session has page views.
 
-    Few sessions follow an airing, so reports and page views are cut down to those first.
+    Only those sessions are classified. If their ids fit a broadcast, reports and page views are cut
+    down as they are read. Otherwise each is reduced to one row per session before it is shuffled.
     """
     key = "activity_session_id"
-    sessions = latest_reports(referenced(reports, pairs, key), ["url", "gclid"])
-    classified = classify_traffic(sessions, referenced(pageviews, pairs, key), platforms)
+    pairs, count = checkpointed_with(pairs, F.count("*"))
+    if count <= MOST_BROADCAST_KEYS:
+        ids = F.broadcast(pairs.select(key))
+        reports, pageviews = (rows.join(ids, key, "left_semi") for rows in (reports, pageviews))
+        sessions = latest_reports(reports, ["url", "gclid"])
+    else:
+        ids = pairs.select(key).distinct()
+        sessions = latest_reports(reports, ["url", "gclid"]).join(ids, key, "left_semi")
+    classified = classify_traffic(sessions, pageviews, platforms)
     return lookup(pairs, classified.select(key, "activity_source"), key, "inner")
 
 
@@ -192,7 +200,7 @@ def tv_attribution(
         "occurrence_id", "activity_session_id", "calculated_source", "second - start AS time_diff"
     )
     recent = reports.where(within_days("created_time", start, reach))
-    pairs = classify_credited(checkpointed(pairs), recent, tables["pageviews"], platforms)
+    pairs = classify_credited(pairs, recent, tables["pageviews"], platforms)
     flagged = flag_overlaps(airings, by_market=by_market).where(in_range)
     return attribute_airings(flagged, decay_credit(pairs, decay))
 

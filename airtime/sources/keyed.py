@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from airtime.operators import changes
 from airtime.operators.columns import stack
-from airtime.operators.joins import lookup, referenced, unreferenced
-from airtime.session import checkpointed
+from airtime.operators.joins import broadcast_if, lookup, referenced, unreferenced
+from airtime.session import checkpointed, checkpointed_with
 from airtime.sources import files
 from airtime.sources.lake import LakeTable
 
@@ -49,11 +49,12 @@ class _ChangingTable:
 
     def read(self, of: DataFrame | None = None) -> DataFrame:
         """All current rows, or those that agree with a row of `of` in the key columns it has."""
+        names = [] if of is None else [key for key in self.keys if key in of.columns]
+        if names:
+            of = broadcast_if(*checkpointed_with(of.select(*names).distinct(), F.count("*")))
 
         def wanted(rows: DataFrame) -> DataFrame:
-            if of is None:
-                return rows
-            return referenced(rows, of, [key for key in self.keys if key in of.columns])
+            return lookup(rows, of, names, "left_semi") if names else rows
 
         base = wanted(self._base.read())
         if not self._numbers():

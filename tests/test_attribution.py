@@ -34,7 +34,9 @@ def credited(result) -> dict[int, list[tuple]]:
     }
 
 
-def test_credit_decays_over_the_ad_and_five_minutes_more(spark, source):
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_credit_decays_over_the_ad_and_five_minutes_more(spark, source, monkeypatch, broadcast):
+    monkeypatch.setattr("airtime.plans.attribution.credit.MOST_BROADCAST_KEYS", broadcast)
     visits = visited(*(report(f"at {s}", at(START, s)) for s in (-1, 0, 100, 330, 331)))
     folder = source(**one_advertiser(), **visits, detections=[detection(1, at(START))])
     assert credited(tv_attribution(spark, folder)) == {
