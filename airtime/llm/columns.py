@@ -41,8 +41,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     held = rows.withColumn(name, struct)
     fields = held.schema[name].dataType.names
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def broadcast_if(rows: DataFrame, count: int, limit: int) -> DataFrame:
-    """`rows`, marked for broadcast if their measured `count` is within `limit`."""
-    return F.broadcast(rows) if count <= limit else rows

@@ -25,7 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtime.llm.batches import BATCH_BYTES
-from airtime.llm.columns import broadcast_if, let
+from airtime.llm.columns import let
+from airtime.operators.joins import broadcast_if
 from airtime.session import checkpointed, checkpointed_with
 from airtime.sources import files
 from airtime.sources.task_files import open_location, replacing
