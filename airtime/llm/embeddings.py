@@ -31,10 +31,7 @@ _SLACK = 1e-6
 
 _ROWS_IN_CACHE = 512
 _SALTS = 16
-_TILES = """
-    block string, tile string, low array<double>, high array<double>,
-    members array<struct<key: string, first_id: long, copies: long, vector: array<double>>>
-"""
+_MEMBER = ("key", "first_id", "copies", "vector")
 
 
 def near_duplicate_vectors(
@@ -68,7 +65,7 @@ def near_duplicate_vectors(
     )
     axes = _principal_axes(groups, length or 1)
     radius = (max(2 - 2 * threshold, 0) + _SLACK) ** 0.5
-    tiles = checkpointed(_tiles(groups, axes, radius, tile_rows))
+    tiles = checkpointed(_tiles(groups, axes, radius, tile_rows), release_shuffles=True)
     compare = partial(_compare, axes=axes, threshold=threshold)
     found = _close_tiles(tiles, radius).mapInArrow(compare, FINDINGS)
     return with_components(rows.select("vec_id", "key"), "vec_id", groups, found)
@@ -100,7 +97,7 @@ def similar_rows(
 
 def _keyed(embeddings: DataFrame, label: Column) -> DataFrame:
     """Each row's `vector`, the `block` it is compared in, and a `key` that its copies share."""
-    vector, vec_id = F.col("embedding").cast("array<double>"), F.col("vec_id").cast("long")
+    vector, vec_id = F.col("embedding"), F.col("vec_id").cast("long")
     block = F.concat(F.size(vector).cast("string"), F.lit(" "), label.cast("string"))
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = vec_id.isNotNull() & block.isNotNull() & finite & F.exists(vector, lambda v: v != 0)
@@ -110,8 +107,8 @@ def _keyed(embeddings: DataFrame, label: Column) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two so that its square cannot overflow."""
-    rows = flatten(vectors)[0].reshape(-1, length)
+    """The vectors as rows of doubles, scaled by powers of two so that squares cannot overflow."""
+    rows = flatten(vectors)[0].astype(np.float64).reshape(-1, length)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
@@ -139,7 +136,7 @@ def _principal_axes(groups: DataFrame, length: int) -> np.ndarray:
 
 
 def _tiles(groups: DataFrame, axes: np.ndarray, radius: float, tile_rows: int) -> DataFrame:
-    """`_TILES` of vectors that are near one another on the leading axes."""
+    """Each `tile` of a `block`: `members` that are near one another, between `low` and `high`."""
 
     def project(vectors: pa.Array) -> pa.Array:
         usual = pc.list_value_length(vectors).to_numpy() == len(axes)
@@ -161,7 +158,9 @@ def _tiles(groups: DataFrame, axes: np.ndarray, radius: float, tile_rows: int) -
     placed = groups.withColumn("leading", batch_column(project, F.col("vector"), "array<double>"))
     cells = [F.floor(leading[axis] / radius) for axis in range(BOX_AXES - 1)]
     order = ["block", *cells, leading[BOX_AXES - 1], "key"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, _TILES)
+    members = f"members array<{groups.select(*_MEMBER).schema.simpleString()}>"
+    schema = f"block string, tile string, low array<double>, high array<double>, {members}"
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, schema)
 
 
 def _first_tile_size(rows: pa.RecordBatch, tile_rows: int) -> int:
@@ -170,7 +169,7 @@ def _first_tile_size(rows: pa.RecordBatch, tile_rows: int) -> int:
 
 def _tile(rows: pa.RecordBatch) -> pa.RecordBatch:
     leading = flatten(rows["leading"])[0].reshape(-1, BOX_AXES)
-    members = rows.select(["key", "first_id", "copies", "vector"]).to_struct_array()
+    members = rows.select(_MEMBER).to_struct_array()
     box = {"low": [leading.min(axis=0)], "high": [leading.max(axis=0)]}
     names = {"block": rows["block"][:1], "tile": rows["key"][:1]}
     return pa.record_batch({**names, **box, "members": nest(members, [len(rows)])})
