@@ -33,8 +33,9 @@ def with_components(rows: DataFrame, name: str, groups: DataFrame, found: DataFr
     nothing. `groups` has each key's `first_id` and number of `copies`, and `found` the `FINDINGS`.
     """
     found = checkpointed(found)
-    totals = found.groupBy("key").agg(F.sum("links").alias("links"))
-    counted = lookup(groups.select("key", "first_id", "copies"), totals, "key")
+    among_copies = groups.select("key", "first_id", (F.col("copies") - 1).alias("links"))
+    counts = among_copies.unionByName(found.drop("root"))
+    counted = counts.groupBy("key", "first_id").agg(F.sum("links").alias("links"))
     spread = rows.withColumn("key", F.coalesce("key", F.col(name).cast("string")))
     members = checkpointed(lookup(spread, counted, "key"))
 
@@ -42,7 +43,7 @@ def with_components(rows: DataFrame, name: str, groups: DataFrame, found: DataFr
     placed = lookup(members, connected_components(links.toDF("a", "b")), {name: "node"})
     return placed.select(
         *rows.drop("key").columns,
-        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
+        F.zeroifnull("links").alias("n_links"),
         F.coalesce("component", name).alias("component_id"),
         F.col("component").isNull().alias("kept"),
     )
