@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtime.llm.columns import let, valid_text
+from airtime.operators.columns import stack
 from airtime.operators.joins import lookup, unreferenced
 from airtime.operators.ranking import top_k_per_group
 from airtime.session import checkpointed_with
@@ -72,8 +73,7 @@ def ranked_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         .agg(F.min("parent_id").alias("ancestor"), F.max(score).alias("total"))
         .withColumn("depth", F.lit(1).cast("long"))
     )
-    levels = _climb(links)
-    rooted = levels[-1].where(F.col("ancestor").isNull())
+    rooted, levels = _climb(links)
     leaves = unreferenced(rooted, levels[0], {"tree_id": "tree_id", "message_id": "ancestor"})
     scored = leaves.selectExpr(*_KEY, "total / depth AS score", "depth AS position")
     best = top_k_per_group(scored, ["tree_id"], ["-score", "-position", "message_id"], branches)
@@ -134,23 +134,23 @@ def loss_texts(formatted: Column, spans: Column) -> Column:
     return let(F.encode(formatted, "UTF-32"), lambda w: F.transform(spans, lambda s: under(w, s)))
 
 
-def _climb(links: DataFrame) -> list[DataFrame]:
-    """The messages with their `ancestor` 1, 2, 4, ... steps up, until all have passed their root.
+def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The messages that reach a root, and those that have an `ancestor` 1, 2, 4, ... steps up.
 
-    `depth` and `total` count and score the messages below that ancestor. A join that brings nobody
-    to a root shows that only cycles are left.
+    `depth` and `total` count and score a message's path so far. Only those that have not reached
+    their root take part in the next join, and one that brings nobody there leaves only cycles.
     """
-    is_open, levels, open_before = F.col("ancestor").isNotNull(), [], None
+    is_open, key = F.col("ancestor").isNotNull(), {"tree_id": "tree_id", "ancestor": "message_id"}
+    rooted, jumps, open_before = [], [], None
     while True:
         level, still_open = checkpointed_with(links, F.count_if(is_open))
-        levels.append(level)
+        rooted.append(level.where(~is_open))
+        jumps.append(level.where(is_open))
         if still_open in (0, open_before):
-            return levels
+            return stack(rooted), jumps
         open_before = still_open
-        key = {"tree_id": "tree_id", "ancestor": "message_id"}
-        doubled = lookup(level.where(is_open), level, key, suffix="_above").select(
+        links = lookup(jumps[-1], stack([*rooted[:-1], level]), key, suffix="_above").select(
             *_KEY,
             F.col("ancestor_above").alias("ancestor"),
             *((F.col(n) + F.zeroifnull(f"{n}_above")).alias(n) for n in ("total", "depth")),
         )
-        links = doubled.unionByName(level.where(~is_open)).hint("rebalance")
