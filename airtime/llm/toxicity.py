@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,9 +120,9 @@ def fit_toxicity(
     log-likelihood. Without a toxic example, the model gives every text a score of 0.
     """
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
-    rows = sample.select("doc_id", "label", valid_text("text").alias("text")).toArrow()
-    rows = rows.sort_by([("label", "descending"), ("doc_id", "ascending")])
-    texts, toxic = rows["text"].to_pylist(), rows["label"].to_numpy()
+    rows = sample.select("doc_id", "label", valid_text("text").alias("text"))
+    rows = rows.orderBy(F.desc("label"), "doc_id").toArrow()
+    texts, toxic = rows["text"], rows["label"].to_numpy()
     known = _telling_features(texts[: toxic.sum()], texts[toxic.sum() :], max_features)
 
     uses, bags, seen = [], [], 0
@@ -172,12 +173,12 @@ def _describe(
     return np.concatenate(words), np.concatenate(hashes)
 
 
-def _parsed(texts: Sequence[str]) -> Iterator[tuple[int, Sentences]]:
-    for part in slices([len(text) for text in texts], _SLICE_BYTES):
-        yield part.start, Sentences(texts[part])
+def _parsed(texts: pa.ChunkedArray) -> Iterator[tuple[int, Sentences]]:
+    for part in slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES // 2):
+        yield part.start, Sentences(texts[part].to_pylist())
 
 
-def _telling_features(toxic: Sequence[str], clean: Sequence[str], limit: int) -> pd.Index:
+def _telling_features(toxic: pa.ChunkedArray, clean: pa.ChunkedArray, limit: int) -> pd.Index:
     """The repeated features with four times the rate in toxic texts, by their likelihood ratio."""
     counts = pd.concat(sentences.feature_counts() for _, sentences in _parsed(toxic))
     toxic_total, clean_total = counts.sum() + 1, 1
