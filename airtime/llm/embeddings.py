@@ -74,7 +74,11 @@ def near_duplicate_vectors(
 def similar_rows(
     left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of all pairs from two matrices whose cosine reaches `threshold`."""
+    """The row numbers of all pairs from two matrices whose cosine reaches `threshold`.
+
+    The pairs that the bounds along `axes` leave are checked on the vectors as given. Without axes,
+    as for vectors of an unusual length, all pairs are.
+    """
     i, j = np.arange(len(left)), np.arange(len(right))
     left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
     left_rest, right_rest, products = np.ones(len(i)), np.ones(len(j)), 0.0
@@ -200,7 +204,7 @@ def _compare(
             for (m, ours, rows), (n, theirs, others) in product(_strips(left), _strips(right)):
                 if a == b and m > n:
                     continue
-                turn = axes if len(axes) == rows.shape[1] else np.eye(rows.shape[1])
+                turn = axes if len(axes) == rows.shape[1] else axes[:0]
                 i, j = similar_rows(rows, others, turn, threshold)
                 if a == b and m == n:
                     yield from findings(ours, i[i < j], j[i < j]).to_batches()

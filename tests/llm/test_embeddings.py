@@ -39,6 +39,7 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd + odd)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2)]
+    rows += [(23, [1.0] * 200_000, 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
     rows += [(30, [1e300, 0.0], 1), (31, [1e-300, 1e-302], 1), (31, [1e-300, 1e-302], 1)]
     rows += [(40, [1.0, 0.0, 0.0], 1), (41, [5.0, 0.0, 0.1], 1), (None, [1.0, 0.0], 1)]
