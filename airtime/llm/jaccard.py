@@ -3,9 +3,13 @@
 1. `shingles` counts every shingle over the corpus. A document with too many shingles that no other
    has can link with nothing, which settles most of them.
 2. The others get token-combination `signatures`, and copies among them are reduced to one.
-3. Sets that look alike are put in the same bounded tile. A set visits another tile only if it
-   shares a signature with it, and then once, however many signatures and partners it has there.
-4. Each meeting of tiles verifies its candidates by exact intersection sizes.
+3. Each set is verified against its hub, the most typical set that it shares a signature with. The
+   sets that link with a hub are its star, and those that do not are a second block beside it.
+4. Blocks are cut into bounded tiles. A set visits another block only if it shares a signature with
+   it, and each meeting of two tiles verifies its candidates by exact intersection sizes.
+
+A star is connected through its hub, so components need no comparison within it. A group of near
+copies of one text then costs in proportion to its size, even if it is much of the corpus.
 """
 
 from fractions import Fraction
@@ -15,11 +19,11 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from airtime.llm.batches import flatten, limit_batches, offsets, owners, scramble
+from airtime.llm.batches import flatten, limit_batches, offsets, owners
 from airtime.llm.columns import unused_name
 from airtime.llm.links import FINDINGS, findings, with_components
 from airtime.llm.shingles import ShingleSets, map_counted_sets
@@ -33,18 +37,14 @@ TILE_WEIGHT = 1 << 18
 _LEAST_WEIGHT = 512
 _COLUMNS_AT_ONCE = 4096
 
-_SETS = """
-    doc_id long, n_shingles long, key string, place long,
-    tokens array<long>, signatures array<long>
-"""
+_SETS = "doc_id long, n_shingles long, key string, tokens array<long>, signatures array<long>"
 _NUMBERS = pa.list_(pa.int64())
-_DESCRIPTION = pa.struct(
-    {"key": pa.string(), "place": pa.int64(), "tokens": _NUMBERS, "signatures": _NUMBERS}
-)
+_DESCRIPTION = pa.struct({"key": pa.string(), "tokens": _NUMBERS, "signatures": _NUMBERS})
+_Sizes = Column | np.ndarray
 
 
 class JaccardJoin:
-    """The links between the rows of `doc_id` and `text` whose shingle sets are similar.
+    """The links between rows of an integer `doc_id` and a `text` whose shingle sets are similar.
 
     A text's set holds its distinct shingles of `width` words, as `ShingleSets` defines them. Two
     rows link if their intersection is at least `threshold` of their union, which is tested in whole
@@ -70,22 +70,24 @@ class JaccardJoin:
         sign = partial(_sign, threshold=self._threshold)
         sets = map_counted_sets(documents, width, sign, _SETS, chunk_bytes)
         self._sets = checkpointed(sets, release_shuffles=True)
-        self._groups = checkpointed(_tiled_groups(self._sets, tile_weight), release_shuffles=True)
+        self._groups = checkpointed(_one_per_group(self._sets), release_shuffles=True)
+        self._blocks = checkpointed(_blocks(self._groups, self._threshold), release_shuffles=True)
+        self._tile_weight = tile_weight
 
-    def classes(self) -> DataFrame:
-        """For each row: `doc_id`, `n_shingles`, `n_links`, `component_id` and `kept`.
+    def components(self) -> DataFrame:
+        """For each row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
-        `n_links` counts the other rows linked to it, `component_id` is the smallest id that links
-        reach, and `kept` says that this is its own. No pairs are formed outside a task.
+        `component_id` is the smallest id that links reach, and `kept` says that this is its own.
         """
-        threshold = self._threshold
+        spokes = self._blocks.where("in_star").selectExpr("key", "first_id", "0L", "hub_id")
+        return self._classes(self._findings(within_stars=False).union(spokes)).drop("n_links")
 
-        def count_links(sets: pa.Table) -> pa.Table:
-            return findings(sets, *_verify(sets, threshold)[:2])
+    def classes(self) -> DataFrame:
+        """`components` with `n_links`, the number of other rows linked to each.
 
-        found = self._meetings().applyInArrow(count_links, FINDINGS)
-        rows = self._sets.select("doc_id", "n_shingles", "key")
-        return with_components(rows, "doc_id", self._groups, found)
+        Every candidate pair is verified for that, but no pair leaves a task.
+        """
+        return self._classes(self._findings(within_stars=True))
 
     def pairs(self) -> DataFrame:
         """The linked representatives, `left_id` up to `right_id`, with their `jaccard`."""
@@ -97,7 +99,7 @@ class JaccardJoin:
             return pa.table({"left_id": ids[0], "right_id": ids[1], "jaccard": jaccard})
 
         schema = "left_id long, right_id long, jaccard double"
-        return self._meetings().applyInArrow(list_links, schema)
+        return self._meetings(within_stars=True).applyInArrow(list_links, schema)
 
     def members(self) -> DataFrame:
         """The `representative_id` of each `doc_id` that may have links.
@@ -108,16 +110,38 @@ class JaccardJoin:
         firsts = self._groups.select("key", F.col("first_id").alias("representative_id"))
         return lookup(self._sets.select("doc_id", "key"), firsts, "key", "inner").drop("key")
 
-    def _meetings(self) -> GroupedData:
-        """The sets, grouped by the pairs of tiles in which they share a signature."""
-        postings = self._groups.select("key", "tile", F.explode("signatures").alias("signature"))
-        index = postings.groupBy("signature", F.col("tile").alias("other")).count()
-        has_partner = (F.col("other") != F.col("tile")) | (F.col("count") > 1)
+    def _classes(self, found: DataFrame) -> DataFrame:
+        rows = self._sets.select("doc_id", "n_shingles", "key")
+        return with_components(rows, "doc_id", self._groups, found)
+
+    def _findings(self, within_stars: bool) -> DataFrame:
+        threshold = self._threshold
+
+        def count_links(sets: pa.Table) -> pa.Table:
+            return findings(sets, *_verify(sets, threshold)[:2])
+
+        return self._meetings(within_stars).applyInArrow(count_links, FINDINGS)
+
+    def _meetings(self, within_stars: bool) -> GroupedData:
+        """The sets by the pairs of tiles in which they may have a partner, as `left` or `right`."""
+        sets = self._groups.join(self._blocks.select("key", "block", "in_star"), "key")
+        postings = sets.withColumn("signature", F.explode("signatures"))
+        index = postings.groupBy("signature", F.col("block").alias("other")).count()
+        at_home = (F.col("count") > 1) & (F.lit(within_stars) | ~F.col("in_star"))
+        has_partner = (F.col("other") != F.col("block")) | at_home
         shared = lookup(postings, index, "signature", "inner", where=has_partner)
-        visits = lookup(shared.select("key", "other").distinct(), self._groups, "key", "inner")
-        meeting = F.sort_array(F.array("tile", "other"))
-        sides = {"low": meeting[0], "high": meeting[1]}
-        return visits.withColumns(sides).drop("other").groupBy(*sides)
+
+        tiles = F.ceil(F.sum("weight") / self._tile_weight).alias("tiles")
+        sizes = self._blocks.groupBy("block").agg(tiles)
+        routes = lookup(shared.select("key", "block", "other").distinct(), sizes, "block")
+        routes = lookup(routes, sizes.toDF("other", "other_tiles"), "other")
+        each_tile = F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1))
+        visits = lookup(routes, self._groups, "key", "inner").withColumn("number", each_tile)
+        home = F.concat_ws(" ", "block", F.pmod(F.xxhash64("key"), F.col("tiles")))
+        away = F.concat_ws(" ", "other", "number")
+        meeting = F.concat_ws(" ", F.least(home, away), F.greatest(home, away))
+        sides = {"meeting": meeting, "left": home <= away, "right": home >= away}
+        return visits.withColumns(sides).select(*self._groups.columns, *sides).groupBy("meeting")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -126,7 +150,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     Of rows that repeat both that id and a text, one stays. Rows without an id all stay. All columns
     are kept.
     """
-    dropped = JaccardJoin(documents, width, threshold).classes().where("NOT kept").select("doc_id")
+    dropped = JaccardJoin(documents, width, threshold).components().where("NOT kept")
     has_id, place = F.col("doc_id").isNotNull(), unused_name(documents, "place")
     # The join and the window share one shuffle of the texts.
     repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
@@ -156,40 +180,55 @@ def _describe(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tu
     shared = tokens[order]
     twins_link = len(shared) >= threshold * (2 * size - len(shared))
     identity = (shared if twins_link else tokens).tobytes() + size.to_bytes(8)
-    # Similar sets mostly agree on the least hash of their tokens of middling frequency, whereas the
-    # rarest are their differences and the commonest are boilerplate.
-    place = scramble(shared[len(shared) // 4 : len(shared) * 3 // 4 + 1]).view(np.int64).min()
+    # Keys sort by how common a set's tokens are, which is greatest for the original of many edits.
+    key = f"{round(levels.mean() * 1000):05d}{blake2b(identity, digest_size=12).hexdigest()}"
     signed = signatures(shared, levels[order], size, threshold)
-    key = blake2b(identity, digest_size=12).hexdigest()
-    return key, place, shared.view(np.int64), signed.view(np.int64)
-
-
-def _tiled_groups(sets: DataFrame, tile_weight: int) -> DataFrame:
-    """One set for each group of copies, in a `tile` with others of its place."""
-    hopeful = sets.where(F.col("key").isNotNull())
-    weight = F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)).alias("weight")
-    groups = hopeful.groupBy("key", "place", weight).agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    return key, shared.view(np.int64), signed.view(np.int64)
+
+
+def _one_per_group(sets: DataFrame) -> DataFrame:
+    """One set for each group of copies, with its `first_id` and the number of `copies`."""
+    hopeful = sets.where(F.col("key").isNotNull()).withColumnRenamed("doc_id", "first_id")
+    copies = hopeful.groupBy("key").agg(F.count("*").alias("copies"))
+    return keep_one(hopeful, ["key"], ["first_id"]).join(copies, "key")
+
+
+def _blocks(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's `block` and `weight`, its `hub_id`, and whether it is `in_star` of that hub."""
+    postings = groups.select("key", F.explode("signatures").alias("signature"))
+    leaders = postings.groupBy("signature").agg(F.max("key").alias("hub"))
+    hubs = lookup(postings, leaders, "signature").groupBy("key").agg(F.max("hub").alias("hub"))
+    sets = groups.select("key", "first_id", "n_shingles", "tokens")
+    both = lookup(sets.join(hubs, "key"), sets, {"hub": "key"}, "inner", suffix="_hub")
+
+    common = F.size(F.array_intersect("tokens", "tokens_hub")).cast("long")
+    union = F.col("n_shingles") + F.col("n_shingles_hub") - common
+    in_star = (F.col("key") == F.col("hub")) | _reaches(common, union, threshold)
+    return both.withColumn("in_star", in_star).select(
+        "key",
+        "first_id",
+        F.col("first_id_hub").alias("hub_id"),
+        "in_star",
+        F.concat("hub", F.when(F.col("in_star"), "+").otherwise("-")).alias("block"),
+        F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)).alias("weight"),
     )
-    places = groups.groupBy("place").agg(F.ceil(F.sum("weight") / tile_weight).alias("tiles"))
-    tile = F.xxhash64("place", F.pmod(F.xxhash64("key"), F.col("tiles"))).alias("tile")
-    tiled = lookup(groups, places, "place").select("key", "first_id", "copies", tile)
-    one_each = keep_one(hopeful, ["key"], ["doc_id"]).drop("doc_id", "place")
-    return one_each.join(tiled, "key")
 
 
 def _verify(sets: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of the linked pairs in a meeting of two tiles or of one, and their similarity."""
-    a = np.flatnonzero(sets["tile"].to_numpy() == sets["low"][0].as_py())
-    b = np.flatnonzero(sets["tile"].to_numpy() == sets["high"][0].as_py())
+    a, b = (np.flatnonzero(sets[side].to_numpy()) for side in ("left", "right"))
     candidates = _overlaps(sets["signatures"], a, b) > 0
-    i, j = np.nonzero(np.triu(candidates, 1) if len(a) == len(sets) else candidates)
+    i, j = np.nonzero(np.triu(candidates, 1) if np.array_equal(a, b) else candidates)
     common, sizes = _overlaps(sets["tokens"], a, b)[i, j], sets["n_shingles"].to_numpy()
     union = sizes[a[i]] + sizes[b[j]] - common
-    linked = common * threshold.denominator >= union * threshold.numerator
+    linked = _reaches(common, union, threshold)
     return a[i[linked]], b[j[linked]], common[linked] / union[linked]
 
 
+def _reaches(common: _Sizes, union: _Sizes, threshold: Fraction) -> _Sizes:
+    return common * threshold.denominator >= union * threshold.numerator
+
+
 def _overlaps(sets: pa.ChunkedArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The intersection sizes of the sets `a` with the sets `b`, as a product of 0-1 matrices."""
     elements, lengths = flatten(sets)

@@ -136,9 +136,8 @@ def token_round_trip(spark: SparkSession, source: str, *, model: str | None = No
 
 
 def text_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's component and links, at a Jaccard similarity of 0.9 on word triples."""
-    classes = JaccardJoin(read_table(spark, source, "documents"), 3, 0.9).classes()
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's component of near duplicates, at a similarity of 0.9 on word triples."""
+    return JaccardJoin(read_table(spark, source, "documents"), 3, 0.9).components()
 
 
 def _fold(folds: int) -> Column:

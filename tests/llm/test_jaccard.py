@@ -57,6 +57,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, threshold):
     found = join.classes()
     assert values(found, "doc_id", "n_links", "component_id") == classes(list(sets), expected)
     assert values(found, "doc_id", "n_shingles") == [(n, len(own)) for n, own in sets.items()]
+    assert values(join.components()) == values(found.drop("n_links"))
 
     chosen = dict(values(join.members(), "doc_id", "representative_id"))
     between = {(*sorted((chosen[a], chosen[b])), value) for (a, b), value in expected.items()}
@@ -90,6 +91,19 @@ def test_frequent_tokens_match_only_in_combination_and_at_linear_cost():
         assert bool(set(a) & set(b)) == meets and len(a) < 20_000
 
 
+def test_near_copies_of_one_text_are_connected_without_comparing_them_all(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("tiles have met")
+
+    chance = random.Random(9)
+    base, texts = words(chance, 400), []
+    for _ in range(3000):
+        edits = dict(zip(chance.sample(range(400), 3), words(chance, 3)))
+        texts.append(" ".join(edits.get(place, word) for place, word in enumerate(base)))
+    monkeypatch.setattr("airtime.llm.jaccard._verify", refuse)
+    assert values(JaccardJoin(documents(texts), 3, 0.9).components(), "component_id") == [0] * 3000
+
+
 def test_the_threshold_itself_links(spark):
     texts = [" ".join("abcdefghijkl"[:size]) for size in (9, 10, 12)]
     found = JaccardJoin(documents(texts), 1, 0.9).classes()
@@ -114,5 +128,6 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_query_matches_all_pairs_on_the_sample(spark, sample):
     sets = {row["doc_id"]: shingles(row["text"], 3) for row in table(sample, "documents")}
-    found = values(text_duplicates(spark, sample), "doc_id", "n_links", "component_id")
-    assert found == classes(list(sets), linked(sets, "0.9"))
+    expected = classes(list(sets), linked(sets, "0.9"))
+    found = values(text_duplicates(spark, sample))
+    assert found == [(n, len(sets[n]), least, n == least) for n, _, least in expected]
