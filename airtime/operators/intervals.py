@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.operators.joins import lookup
+from airtime.operators.joins import STREAM_SALTS, lookup, salted_lookup
 
 # An interval takes the narrowest width at which it spans about MOST_BUCKETS buckets at most, so
 # an absurdly long one is not copied millions of times.
@@ -68,11 +68,13 @@ def join_arriving_intervals(
     start: str,
     end: str,
     where: Column | None = None,
+    salts: int = STREAM_SALTS,
 ) -> DataFrame:
     """`join_intervals` for streams, in which a point is stored before its intervals are known.
 
     Its bucket depends on nothing but its own time. Buckets lie on a ring, so an interval of any
-    length is copied at most once to each.
+    length is copied at most once to each. A bucket's points are dealt over `salts` tasks, a number
+    that is part of the stored state and so must stay the same across restarts.
     """
     first, last, own = (F.floor(F.col(name) / BUCKET_WIDTHS[0]) for name in (start, end, at))
     touched = F.explode(F.sequence(first, F.least(last, first + (RING_BUCKETS - 1))))
@@ -82,7 +84,8 @@ def join_arriving_intervals(
 
     inside = F.col(at).between(F.col(start), F.col(end))
     condition = inside if where is None else inside & where
-    return lookup(probes, copies, ["_bucket", *keys], "inner", where=condition).drop("_bucket")
+    on = ["_bucket", *keys]
+    return salted_lookup(probes, copies, on, points.columns, salts, where=condition).drop("_bucket")
 
 
 def _width_index(length: Column) -> Column:

@@ -16,6 +16,9 @@ JoinKeys = str | Sequence[str] | Mapping[str, str]
 # The most keys that are sent to every executor to spare a large table its shuffle.
 MOST_BROADCAST_KEYS = 500_000
 
+# The number of parts into which a stream's joins split each key.
+STREAM_SALTS = 8
+
 
 def lookup(
     facts: DataFrame,
@@ -50,6 +53,28 @@ def lookup(
     return joined.drop(*aliases.values())
 
 
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: JoinKeys,
+    spread_by: Sequence[str],
+    salts: int,
+    *,
+    where: Column | None = None,
+) -> DataFrame:
+    """An inner `lookup` for streams, whose hot keys adaptive execution does not split.
+
+    The facts of each key are dealt into `salts` parts by their columns `spread_by`, and every
+    dimension row is copied to each part.
+    """
+    if salts == 1:
+        return lookup(facts, dimension, on, "inner", where=where)
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    copied = dimension.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    keys = {**_key_pairs(on), "_salt": "_salt"}
+    return lookup(dealt, copied, keys, "inner", where=where).drop("_salt")
+
+
 def referenced(rows: DataFrame, others: DataFrame, on: JoinKeys) -> DataFrame:
     """The `rows` whose key occurs in `others`."""
     return lookup(rows, _distinct_keys(others, on), on, "left_semi")

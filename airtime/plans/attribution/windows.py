@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airtime.functions import ColumnOrName, as_column
 from airtime.functions.codes import length_in_seconds
 from airtime.functions.times import SECONDS_PER_DAY, within_days
-from airtime.operators.joins import lookup, unreferenced
+from airtime.operators.joins import lookup, salted_lookup, unreferenced
 from airtime.plans.airings.detections import (
     LAST_LOCAL_MARKET,
     SATELLITE_CARRIERS,
@@ -71,11 +71,13 @@ def select_airings(
     creatives: DataFrame,
     wanted: AiringFilter = AiringFilter(),
     tail: int = RESPONSE_SECONDS,
+    *,
+    salts: int = 1,
 ) -> DataFrame:
     """The `wanted` detections with advertiser, market and response window.
 
-    Each row is judged alone, so `detections` may be a stream. Satellite carriers are left out by
-    default because they repeat a network's signal.
+    Each row is judged alone, so `detections` may be a stream, which needs `salts` to split a much
+    aired creative. Satellite carriers are left out by default: they repeat a network's signal.
     """
     market = F.col("dma_name")
     markets = (
@@ -96,7 +98,7 @@ def select_airings(
         (F.col("origin") == wanted.origin) & within_days("date_time", wanted.start, wanted.end)
     )
     airings = lookup(heard, markets, "broadcaster_id", "inner")
-    airings = lookup(airings, creatives, "encoding_id", "inner")
+    airings = salted_lookup(airings, creatives, "encoding_id", ["occurrence_id"], salts)
     start = F.unix_seconds("date_time")
     end = start + F.col("ad_length") + tail
     return airings.select(

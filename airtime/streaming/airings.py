@@ -11,6 +11,7 @@ from airtime.plans.airings.detections import latest_detections, primary_channels
 from airtime.sources.keyed import MergedTable
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import Tables
+from airtime.streaming.copies import thin_copies
 from airtime.streaming.runs import Arrivals, StreamRun
 
 # Airings are stored by block of consecutive ids. Ids grow with time and a correction keeps its id,
@@ -27,6 +28,7 @@ def hourly_counts(detections: DataFrame, markets: DataFrame, lateness: str | Non
     Each row leaves two marks: its airing id, which is counted, and its time. Deduplicating the
     marks counts an airing once, yet a correction within the hour still moves `last_aired`.
     """
+    detections = thin_copies(detections.select("occurrence_id", "broadcaster_id", "date_time"))
     if lateness:
         detections = detections.withWatermark("date_time", lateness)
     marks = F.create_map(F.lit(True), "occurrence_id", F.lit(False), F.unix_micros("date_time"))

@@ -10,6 +10,7 @@ from airtime.plans.search.clicks import managed_clicks
 from airtime.plans.search.conversions import CLICK_LIFETIME_DAYS, SHORTEST_CALL_SECONDS
 from airtime.sources.lake import LakeTable
 from airtime.sources.tables import Tables
+from airtime.streaming.copies import thin_copies
 from airtime.streaming.runs import Arrivals, StreamRun
 
 OUTBOX_COLUMNS = ("call_id", "customer_id", "gclid", "conversion_date_time")
@@ -22,7 +23,7 @@ def long_calls(calls: DataFrame, lateness: str | None) -> DataFrame:
         "call_id", "gclid", floor_time("start_time_utc").alias("called_at")
     )
     if lateness:
-        kept = kept.withWatermark("called_at", lateness).dropDuplicates()
+        kept = thin_copies(kept).withWatermark("called_at", lateness).dropDuplicates()
     return kept.withColumn("call_date", utc_day("called_at"))
 
 

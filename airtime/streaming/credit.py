@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airtime.functions.times import floor_time
 from airtime.operators.intervals import join_arriving_intervals
+from airtime.operators.joins import MOST_BROADCAST_KEYS, STREAM_SALTS
 from airtime.plans.attribution.credit import DECAY_PER_SECOND, credit_weight
 from airtime.plans.attribution.windows import (
     ADVERTISER,
@@ -16,6 +17,7 @@ from airtime.plans.attribution.windows import (
 from airtime.plans.locations.geos import in_countries
 from airtime.sources.journal import Journal
 from airtime.sources.tables import Tables
+from airtime.streaming.copies import thin_copies
 from airtime.streaming.runs import Arrivals, StreamRun
 
 PAIR_KEY = ("occurrence_id", "start_time", "activity_session_id", "session_timestamp")
@@ -36,6 +38,7 @@ def credited_pairs(
         floor_time("created_time").alias("session_timestamp"),
         F.unix_seconds("created_time").alias("second"),
     )
+    sessions, airings = thin_copies(sessions), thin_copies(airings)
 
     # This bound follows from the windows. Stating it on the event times lets Spark drop state.
     in_reach = None
@@ -76,7 +79,10 @@ def stream_airing_credit(
     run, tables = StreamRun(spark, arrivals, target), Tables(spark, source)
     creatives = run.snapshot(advertised_creatives(tables), "creatives")
     longest = _longest_window(creatives, Journal(spark, f"{run.folder}/windows"))
-    airings = select_airings(run.read("detections"), tables["channels"], creatives, NATIONAL)
+    are_few = creatives.count() <= MOST_BROADCAST_KEYS
+    creatives, salts = (F.broadcast(creatives), 1) if are_few else (creatives, STREAM_SALTS)
+    detections = run.read("detections")
+    airings = select_airings(detections, tables["channels"], creatives, NATIONAL, salts=salts)
     pairs = credited_pairs(airings, run.read("web_sessions"), longest, lateness, decay)
     run.append(pairs).awaitTermination()
     return spark.read.schema(pairs.schema).parquet(run.table)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.jobs import all_jobs
-from airtime.operators.joins import lookup
+from airtime.operators.intervals import join_arriving_intervals
+from airtime.operators.joins import lookup, salted_lookup
 from airtime.operators.ranking import keep_one
 from airtime.operators.sequences import consecutive_pairs, number_rows
 from airtime.plans.airings.lake import creative_airings
@@ -18,6 +19,7 @@ from airtime.plans.catalogue.lake import build_encodings
 from airtime.plans.definitions import sql_definition
 from airtime.plans.web.lake import external_table_query
 from airtime.sources.tables import Tables
+from airtime.streaming.copies import thin_copies
 from tests.compare import assert_same_rows, query, records
 
 ROWS = 600_000
@@ -66,6 +68,29 @@ def test_a_lookup_into_a_deduplicated_dimension_splits_the_hot_key(skewed):
     assert largest_task_share(lookup(skewed, dimension, "k"), "id", "first") < 0.1
 
 
+def test_salting_splits_the_hot_key_without_adaptive_execution(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    dimension = spark.range(5000).selectExpr("id AS k", "-id AS negative")
+    joined = salted_lookup(skewed, dimension, "k", ["id"], 8)
+    assert largest_task_share(joined, "id", "negative") < 0.17
+    assert joined.where("k = -negative").count() == skewed.dropna().count()
+
+
+def test_a_burst_of_arriving_points_is_split_and_paired_once(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    points = skewed.withColumn("second", F.lit(7))
+    windows = spark.range(5000).selectExpr("id AS k", "0 AS start", "600 AS end")
+    pairs = join_arriving_intervals(points, windows, ["k"], at="second", start="start", end="end")
+    assert largest_task_share(pairs, "id", "end") < 0.17
+    assert pairs.count() == skewed.dropna().count()
+
+
+def test_thinning_keeps_every_distinct_row_and_few_copies(skewed):
+    thinned = thin_copies(skewed.select("k"))
+    assert set(thinned.distinct().collect()) == set(skewed.select("k").distinct().collect())
+    assert thinned.where("k = 0").count() < 100
+
+
 def test_numbering_spreads_the_hot_key(skewed):
     assert largest_task_share(number_rows(skewed, ["k"], ["id"], "place"), "place") < 0.15
 

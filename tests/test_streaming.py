@@ -109,6 +109,14 @@ def test_a_restart_with_a_longer_ad_still_meets_earlier_sessions(restart, source
     assert values(run(detections=[detection(1, at(NOON))]), "activity_session_id") == ["inside"]
 
 
+def test_creatives_too_many_to_broadcast_give_the_same_pairs(restart, source, monkeypatch):
+    monkeypatch.setattr("airtime.streaming.credit.MOST_BROADCAST_KEYS", 0)
+    run = restart(stream_airing_credit, source(**one_advertiser()))
+    airings = [detection(number, at(NOON)) for number in range(20)]
+    pairs = run(detections=airings * 2, web_sessions=[report("a", at(NOON, 10))] * 3)
+    assert values(pairs, "occurrence_id") == list(range(20))
+
+
 @pytest.mark.parametrize("lateness, at_noon", [(None, 2), ("1 day", 1)])
 def test_hourly_counts_are_distinct_and_close_only_with_a_lateness(
     restart, source, lateness, at_noon
