@@ -1,7 +1,8 @@
 """From trees of replies to formatted training conversations, in Spark functions alone.
 
 Self-joins that double their reach follow every message to its root, so a depth of a thousand takes
-ten of them. They carry only ids and scores. Texts are joined to the chosen branches at the end.
+ten of them. They carry only ids and scores. Texts meet the chosen branches at the end: in a single
+shuffle if their tree is small, and in two that split the tree over many tasks if it is large.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtime.llm.columns import let, valid_text
 from airtime.operators.columns import stack
-from airtime.operators.joins import lookup, unreferenced
+from airtime.operators.joins import broadcast_if, lookup, unreferenced
 from airtime.operators.ranking import top_k_per_group
 from airtime.session import checkpointed_with
 
@@ -17,11 +18,16 @@ from airtime.session import checkpointed_with
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 _KEY = ["tree_id", "message_id"]
+_PLACE = ["rank_no", "leaf_id", "score", "position"]
 _LAST = (1 << 63) - 1
 
 
 def format_reply_trees(
-    messages: DataFrame, *, branches: int = 1, trained_role: str = "assistant"
+    messages: DataFrame,
+    *,
+    branches: int = 1,
+    trained_role: str = "assistant",
+    split_above: int = 1000,
 ) -> DataFrame:
     """Format the best `branches` root-to-leaf paths of each tree as one conversation each.
 
@@ -31,29 +37,21 @@ def format_reply_trees(
 
     Branches rank as `ranked_branches` says. A null role or text is empty. Rows that repeat a
     message's id are consecutive turns, ordered by role and text. Only a single conversation has to
-    fit in a task; a tree of any width is spread over many.
+    fit in a task; a tree of more than `split_above` rows is spread over many, with the same result.
     """
     chosen = ranked_branches(messages, branches)
-    said = [valid_text(name).alias(name) for name in ("role", "text")]
-    turns = lookup(chosen, messages.select("tree_id", "message_id", *said), _KEY, "inner")
+    texts = (valid_text(name).alias(name) for name in ("role", "text"))
+    said = messages.dropna(subset=_KEY).select(*_KEY, *texts)
+    large = said.groupBy("tree_id").count().where(F.col("count") > split_above).drop("count")
+    large, count = checkpointed_with(large, F.count("*"))
+    if not count:
+        return _conversations(_turns_by_tree(chosen, said), trained_role)
 
-    head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    turn = F.concat(head, "body", F.lit(TURN_END))
-    turns = turns.withColumn("body", escape(F.col("text"))).drop("text")
-    in_order = Window.partitionBy("tree_id", "rank_no").orderBy("position", "role", "body")
-    reached = F.sum(F.length(turn)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    end = F.col("reached") - len(TURN_END)
-    span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
-    loss = F.when(F.col("role") == trained_role, span)
-    parts = F.sort_array(F.collect_list(F.struct("reached", turn.alias("turn"))))["turn"]
-    return (
-        turns.withColumn("reached", reached)
-        .groupBy("tree_id", "rank_no", "leaf_id", "score")
-        .agg(
-            F.array_join(parts, "").alias("formatted"),
-            F.sort_array(F.collect_list(loss)).alias("loss_spans"),
-        )
-    )
+    def narrowed(how: str) -> list[DataFrame]:
+        return [lookup(rows, broadcast_if(large, count), "tree_id", how) for rows in (chosen, said)]
+
+    parts = _turns_by_tree(*narrowed("left_anti")), lookup(*narrowed("left_semi"), _KEY, "inner")
+    return stack([_conversations(turns, trained_role) for turns in parts])
 
 
 def ranked_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -96,9 +94,12 @@ def turns_as_replies(conversations: DataFrame) -> DataFrame:
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("message_id")
     messages = conversations.select(F.col("conv_id").alias("tree_id"), turn, "role", "text")
-    before = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("message_id"))
-    links = messages.select(*_KEY).distinct().withColumn("parent_id", before)
-    return lookup(messages, links, _KEY).withColumn("score", F.lit(0.0))
+    # Unlike a join, these windows are pruned from any plan that reads texts and not parents.
+    in_order = Window.partitionBy("tree_id").orderBy("message_id")
+    before = F.nullif(F.col("before"), F.col("message_id"))
+    lagged = messages.withColumn("before", F.lag("message_id").over(in_order))
+    added = {"parent_id": F.max(before).over(in_order), "score": F.lit(0.0)}
+    return lagged.withColumns(added).drop("before")
 
 
 def escape(text: Column) -> Column:
@@ -134,6 +135,38 @@ def loss_texts(formatted: Column, spans: Column) -> Column:
     return let(F.encode(formatted, "UTF-32"), lambda w: F.transform(spans, lambda s: under(w, s)))
 
 
+def _turns_by_tree(chosen: DataFrame, said: DataFrame) -> DataFrame:
+    """What is `said` at each place on a `chosen` branch, partitioned by tree.
+
+    A join would partition by message, and gathering the branches would move the texts again.
+    """
+    places = chosen.select(*_KEY, F.struct(*_PLACE).alias("place"))
+    both = said.unionByName(places, allowMissingColumns=True).repartition("tree_id")
+    placed = both.withColumn("places", F.collect_list("place").over(Window.partitionBy(*_KEY)))
+    return placed.where("place IS NULL").select("tree_id", "role", "text", F.inline("places"))
+
+
+def _conversations(turns: DataFrame, trained_role: str) -> DataFrame:
+    """The turns of each branch as one `formatted` text with its `loss_spans`."""
+    head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
+    turn = F.concat(head, "body", F.lit(TURN_END))
+    turns = turns.withColumn("body", escape(F.col("text"))).drop("text")
+    in_order = Window.partitionBy("tree_id", "rank_no").orderBy("position", "role", "body")
+    reached = F.sum(F.length(turn)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    end = F.col("reached") - len(TURN_END)
+    span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
+    loss = F.when(F.col("role") == trained_role, span)
+    parts = F.sort_array(F.collect_list(F.struct("reached", turn.alias("turn"))))["turn"]
+    return (
+        turns.withColumn("reached", reached)
+        .groupBy("tree_id", "rank_no", "leaf_id", "score")
+        .agg(
+            F.array_join(parts, "").alias("formatted"),
+            F.sort_array(F.collect_list(loss)).alias("loss_spans"),
+        )
+    )
+
+
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The messages that reach a root, and those that have an `ancestor` 1, 2, 4, ... steps up.
 

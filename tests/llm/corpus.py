@@ -50,6 +50,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame, *columns: str) -> int:
+    """How many shuffles of the plan carry one of these columns."""
+
+    def count(node) -> int:
+        children = node.children()
+        below = sum(count(children.apply(n)) for n in range(children.size()))
+        carries = not set(columns).isdisjoint(node.schema().fieldNames())
+        return below + (node.nodeName() == "Exchange" and carries)
+
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_carries(operator: Callable[[DataFrame], DataFrame], rows: DataFrame, names: str) -> None:
     """Fail unless columns of these names, and one that needs quoting, pass through untouched."""
     extra = [*names.split(), "a.b c"]

@@ -5,6 +5,7 @@ import random
 import re
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from airtime.llm.chat import format_reply_trees, loss_texts, parse_turns, turns_as_replies
@@ -12,7 +13,7 @@ from airtime.llm.queries import conversation_digests
 from airtime.llm.tables import read_table
 from tests.build import frame
 from tests.compare import records, values
-from tests.llm.corpus import ODD_TEXTS, plan_of, table
+from tests.llm.corpus import ODD_TEXTS, plan_of, shuffles_of, table
 
 MESSAGES = "tree_id long, message_id long, parent_id long, score double, role string, text string"
 LOG = "conv_id long, turn long, role string, text string"
@@ -30,7 +31,8 @@ def test_the_best_branch_becomes_one_conversation(spark):
     assert values(format_reply_trees(given)) == [(1, 1, 3, 2.5, turns, [{"start": 54, "end": 66}])]
 
 
-def test_branches_rank_as_in_a_walk_from_every_leaf(spark):
+@pytest.mark.parametrize("split_above", [1000, 20], ids=["whole trees", "split trees"])
+def test_branches_rank_as_in_a_walk_from_every_leaf(spark, split_above):
     chance, rows, expected = random.Random(6), [], []
     for tree, (size, reach) in enumerate([(1, 1), (2, 1), (33, 1), (90, 3), (400, 400), (9, 9)]):
         parents = [None] + [max(0, node - chance.randint(1, reach)) for node in range(1, size)]
@@ -42,7 +44,7 @@ def test_branches_rank_as_in_a_walk_from_every_leaf(spark):
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda p: (-sum(scores[n] for n in p) / len(p), -len(p), p[-1]))
         expected += [(tree, rank, list(map(str, p))) for rank, p in enumerate(paths[:4], 1)]
-    formatted = format_reply_trees(frame(MESSAGES, *rows), branches=4)
+    formatted = format_reply_trees(frame(MESSAGES, *rows), branches=4, split_above=split_above)
     assert values(texts_of(formatted), "tree_id", "rank_no", "texts") == expected
 
 
@@ -71,6 +73,13 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert [t for row in read for t in row["l"]] == [t for role, t in turns if role == "assistant"]
 
 
+def test_tied_turns_answer_the_same_earlier_turn(spark):
+    turns = [(1, 0), (1, 5), (1, 5), (1, 9), (1, None), (2, -(1 << 63)), (2, 3)]
+    replies = turns_as_replies(frame(LOG, *((*turn, "user", "") for turn in turns)))
+    parents = [row["parent_id"] for row in records(replies.orderBy("tree_id", "message_id"))]
+    assert parents == [None, 0, 0, 5, 9, None, -(1 << 63)]
+
+
 def test_the_digests_match_the_sample_without_python(spark, sample):
     rows = sorted(table(sample, "conversations"), key=lambda row: (row["conv_id"], row["turn"]))
     expected = []
@@ -83,4 +92,5 @@ def test_the_digests_match_the_sample_without_python(spark, sample):
         expected.append((conv_id, len(turns), whole_sha, len(loss), loss_sha, size))
     result = conversation_digests(read_table(spark, sample, "conversations"))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(result))
+    assert shuffles_of(result, "text", "body") == 1
     assert values(result) == expected
