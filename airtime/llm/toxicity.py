@@ -63,14 +63,14 @@ class Sentences:
         return pd.Series(uses).groupby(self.features, sort=False).sum()
 
     def occurrences(self, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-        """Each use of a `known` feature, as its sentence and its place among the known."""
+        """Each occurrence of a `known` feature: the use of a word, and its place in `known`."""
         places = known.get_indexer(self.features)
         words, places = self.word_of_feature[places >= 0], places[places >= 0]
         places = places[np.argsort(words, kind="stable")]
         counts = np.bincount(words, minlength=self.word_count)
         per_use = counts[self.word_of_use]
         firsts = (np.cumsum(counts) - counts)[self.word_of_use]
-        return np.repeat(self.sentence_of_use, per_use), places[ranges(firsts, per_use)]
+        return owners(per_use), places[ranges(firsts, per_use)]
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,8 @@ class ToxicityModel:
     def judge(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         """The score and the offending sentences of each text."""
         sentences = Sentences(texts.to_pylist())
-        sentence, place = sentences.occurrences(pd.Index(self.features))
+        use, place = sentences.occurrences(pd.Index(self.features))
+        sentence = sentences.sentence_of_use[use]
         evidence = np.bincount(sentence, self.weights[place], len(sentences.text))
         logits = np.where(evidence > 0, self.bias + evidence, -np.inf)
         own, whole = _noisy_or(logits, sentences.text, len(texts))
@@ -109,32 +110,39 @@ def fit_toxicity(
     max_rows: int = 20_000,
     max_bytes: int = 24 << 20,
     max_features: int = 8192,
-    sparsity: float = 0.3,
+    doubt: float = 10.0,
+    dropout: float = 0.2,
     steps: int = 200,
 ) -> ToxicityModel:
     """Learn sentence scores from `labels` (`doc_id`, `label`) of whole documents.
 
     The fit sees a sample of at most `max_rows` labelled documents and `max_bytes` of text. It uses
     the `max_features` features that are most clearly commoner in toxic documents. Weights are
-    never negative, so harmless words cannot hide an insult, and each costs `sparsity` in
-    log-likelihood. Without a toxic example, the model gives every text a score of 0.
+    never negative, so harmless words cannot hide an insult. A unit of weight costs the square of
+    `doubt` over the feature's log-likelihood ratio, which makes chance words dear. Each step hides
+    the share `dropout` of the words, so that insults that mostly come together learn to offend
+    alone. Without a toxic example, the model gives every text a score of 0.
     """
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
     rows = sample.select("doc_id", "label", valid_text("text").alias("text"))
     rows = rows.orderBy(F.desc("label"), "doc_id").toArrow()
     texts, toxic = rows["text"], rows["label"].to_numpy()
-    known = _telling_features(texts[: toxic.sum()], texts[toxic.sum() :], max_features)
+    evidence = _telling_features(texts[: toxic.sum()], texts[toxic.sum() :], max_features)
+    known, costs = evidence.index, (doubt / evidence.to_numpy()) ** 2
 
-    uses, bags, seen = [], [], 0
+    uses, bags, sentences_seen, words_seen = [], [], 0, 0
     for first, sentences in _parsed(texts):
-        sentence, place = sentences.occurrences(known)
-        uses.append(np.stack([sentence + seen, place]))
+        use, place = sentences.occurrences(known)
+        word, words = pd.factorize(use)
+        sentence = sentences.sentence_of_use[use]
+        uses.append(np.stack([sentence + sentences_seen, word + words_seen, place]))
         bags.append(sentences.text + first)
-        seen += len(sentences.text)
+        sentences_seen += len(sentences.text)
+        words_seen += len(words)
     bag = np.concatenate(bags)
     if not toxic[bag].any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
-    fitted = _maximise_likelihood(*np.hstack(uses), bag, toxic, len(known), sparsity, steps)
+    fitted = _maximise_likelihood(*np.hstack(uses), bag, toxic, costs, dropout, steps)
     weights, bias = fitted[:-1], fitted[-1]
     return ToxicityModel(known.to_numpy()[weights > 0], weights[weights > 0], bias)
 
@@ -178,8 +186,8 @@ def _parsed(texts: pa.ChunkedArray) -> Iterator[tuple[int, Sentences]]:
         yield part.start, Sentences(texts[part].to_pylist())
 
 
-def _telling_features(toxic: pa.ChunkedArray, clean: pa.ChunkedArray, limit: int) -> pd.Index:
-    """The repeated features with four times the rate in toxic texts, by their likelihood ratio."""
+def _telling_features(toxic: pa.ChunkedArray, clean: pa.ChunkedArray, limit: int) -> pd.Series:
+    """The log-likelihood ratios of repeated features with four times the rate in toxic texts."""
     counts = pd.concat(sentences.feature_counts() for _, sentences in _parsed(toxic))
     toxic_total, clean_total = counts.sum() + 1, 1
     counts = counts.groupby(level=0).sum()
@@ -192,7 +200,7 @@ def _telling_features(toxic: pa.ChunkedArray, clean: pa.ChunkedArray, limit: int
     rate = (in_toxic + in_clean) / (toxic_total + clean_total)
     evidence = in_toxic * np.log(in_toxic / toxic_total / rate)
     evidence += in_clean * np.log(in_clean.clip(lower=1) / clean_total / rate)
-    return evidence[in_toxic / toxic_total >= 4 * in_clean / clean_total].nlargest(limit).index
+    return evidence[in_toxic / toxic_total >= 4 * in_clean / clean_total].nlargest(limit)
 
 
 def _noisy_or(logits: np.ndarray, bag: np.ndarray, bags: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,21 +211,25 @@ def _noisy_or(logits: np.ndarray, bag: np.ndarray, bags: int) -> tuple[np.ndarra
 
 def _maximise_likelihood(
     sentence: np.ndarray,
+    word: np.ndarray,
     place: np.ndarray,
     bag: np.ndarray,
     toxic: np.ndarray,
-    size: int,
-    sparsity: float,
+    costs: np.ndarray,
+    dropout: float,
     steps: int,
 ) -> np.ndarray:
-    """The `size` weights and then the bias, by projected Adam on the noisy-or log-likelihood."""
+    """The weights and then the bias, by projected Adam on the noisy-or log-likelihood."""
+    size, words, chance = len(costs), word.max(initial=0) + 1, np.random.default_rng(0)
     values = np.append(np.zeros(size), np.log(toxic.sum() / len(bag)))
     mean = square = np.zeros(size + 1)
     for step in range(1, steps + 1):
-        logits = values[-1] + np.bincount(sentence, values[place], len(bag))
+        shown = (chance.random(words) >= dropout)[word]
+        logits = values[-1] + np.bincount(sentence, values[place] * shown, len(bag))
         own, whole = _noisy_or(logits, bag, len(toxic))
         slopes = own * (1 - toxic / np.maximum(whole, 1e-12))[bag]
-        gradient = np.append(np.bincount(place, slopes[sentence], size) + sparsity, slopes.sum())
+        by_feature = np.bincount(place, slopes[sentence] * shown, size)
+        gradient = np.append(by_feature + costs, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         values -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         values[:-1] = np.maximum(values[:-1], 0)

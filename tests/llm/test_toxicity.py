@@ -47,6 +47,16 @@ def test_the_offending_sentence_is_located_in_unseen_documents(model):
     assert values(drop_toxic(documents(texts), model), "doc_id") == list(range(0, 100, 2))
 
 
+def test_insults_that_were_only_seen_in_pairs_offend_alone(spark):
+    chance, rude = random.Random(4), ["grob", "zulk", "fyxx", "qoch"]
+    marks = [int(n % 3 == 0) for n in range(900)]
+    planted = [" ".join(chance.sample(rude, 2)) * mark for mark in marks]
+    texts = [f"{prose(chance, 5)} {pair} {prose(chance, 5)}" for pair in planted]
+    fitted = fit_toxicity(documents(texts), labels(marks))
+    unseen = documents([f"Muna {word} peri." for word in [*rude, "soso"]])
+    assert values(drop_toxic(unseen, fitted), "text") == ["Muna soso peri."]
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(model):
     parts = ["Grobnik bade.", "Kilo muna.", "Zulkfy peri."]
     *own, whole = in_order(score_toxicity(documents([*parts, " ".join(parts)]), model), "score")
