@@ -28,9 +28,9 @@ from airtime.llm.columns import unused_name
 from airtime.llm.links import FINDINGS, findings, with_components
 from airtime.llm.shingles import ShingleSets, map_counted_sets
 from airtime.llm.signatures import least_overlap, signatures
-from airtime.operators.joins import lookup
+from airtime.operators.joins import MOST_BROADCAST_KEYS, broadcast_if, lookup
 from airtime.operators.ranking import keep_one
-from airtime.session import checkpointed
+from airtime.session import checkpointed, checkpointed_with
 
 # A tile holds sets of about this weight. A set weighs its tokens, and at least `_LEAST_WEIGHT`.
 TILE_WEIGHT = 1 << 18
@@ -144,18 +144,35 @@ class JaccardJoin:
         return visits.withColumns(sides).select(*self._groups.columns, *sides).groupBy("meeting")
 
 
-def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    *,
+    broadcast_limit: int = MOST_BROADCAST_KEYS,
+) -> DataFrame:
     """One row of each component of the `JaccardJoin`: that with the smallest id.
 
     Of rows that repeat both that id and a text, one stays. Rows without an id all stay. All columns
     are kept.
+
+    If at most `broadcast_limit` ids are dropped or repeated, only the rows of repeated ids are
+    shuffled. Those are thinned out in each task first, so no task gets all the copies of a row.
     """
-    dropped = JaccardJoin(documents, width, threshold).components().where("NOT kept")
-    has_id, place = F.col("doc_id").isNotNull(), unused_name(documents, "place")
-    # The join and the window share one shuffle of the texts.
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
-    kept = documents.where(has_id).join(dropped, "doc_id", "left_anti").withColumn(place, repeat)
-    return documents.where(~has_id).unionByName(kept.where(F.col(place) == 1).drop(place))
+    components = JaccardJoin(documents, width, threshold).components().dropna(subset=["doc_id"])
+    stays, place = unused_name(documents, "stays"), unused_name(documents, "place")
+    unusual = components.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    unusual, (count, repeated) = checkpointed_with(
+        unusual.select("doc_id", F.col("kept").alias(stays)),
+        F.array(F.count("*"), F.count_if(stays)),
+    )
+    marked = lookup(documents, broadcast_if(unusual, count, broadcast_limit), "doc_id")
+    kept = marked.where(F.col(stays).isNull())
+    if repeated:
+        repeat = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
+        firsts = marked.where(F.col(stays)).withColumn(place, repeat).where(F.col(place) == 1)
+        kept = kept.union(firsts.drop(place))
+    return kept.drop(stays)
 
 
 def _sign(

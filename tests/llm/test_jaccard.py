@@ -2,6 +2,7 @@
 
 import random
 import re
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,7 +17,15 @@ from airtime.llm.signatures import signatures
 from tests.build import frame
 from tests.compare import values
 from tests.llm.brute_force import classes
-from tests.llm.corpus import ODD_TEXTS, assert_carries, documents, table, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_carries,
+    documents,
+    plan_of,
+    shuffles_of,
+    table,
+    words,
+)
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -122,10 +131,25 @@ def test_one_row_of_each_group_stays(spark):
     given_rows = frame("doc_id long, text string", *rows)
     kept = [(None, "a"), (None, "a"), (1, "a"), (3, None), (4, None)]
     assert values(drop_near_duplicates(given_rows)) == kept
-    assert_carries(drop_near_duplicates, given_rows, "place kept chunk key n_shingles")
+    assert_carries(drop_near_duplicates, given_rows, "stays count place kept chunk key n_shingles")
     assert values(drop_near_duplicates(documents([]))) == []
 
 
+def test_texts_with_unique_ids_are_filtered_without_a_shuffle(spark):
+    kept = drop_near_duplicates(documents(["a", "A", "b"]))
+    assert shuffles_of(kept, "text") == 0
+    assert values(kept) == [(0, "a"), (2, "b")]
+
+
+def test_copies_of_a_row_are_thinned_before_they_meet_also_without_a_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = frame("doc_id long, text string", *[(1, "a")] * 500, (1, "c"), (2, "a"), (3, "b"))
+    kept = drop_near_duplicates(rows, broadcast_limit=0)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(kept))
+    assert "Broadcast" not in plan_of(kept)
+    assert values(kept) == [(1, "a"), (1, "c"), (3, "b")]
+
+
 def test_the_query_matches_all_pairs_on_the_sample(spark, sample):
     sets = {row["doc_id"]: shingles(row["text"], 3) for row in table(sample, "documents")}
     expected = classes(list(sets), linked(sets, "0.9"))
