@@ -9,7 +9,7 @@ format while it generalises over the random parts.
 import math
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +25,14 @@ _END = ""
 class Automaton:
     """For each state and ASCII code, the next state and the step's log2 probability in `bits`.
 
-    `end_bits` is that of ending in a state. State 0 is the start.
+    `end_bits` is that of ending in a state. State 0 is the start. `lengths` runs from the shortest
+    example to the longest.
     """
 
     successors: np.ndarray
     bits: np.ndarray
     end_bits: np.ndarray
+    lengths: range
 
     def likelihoods(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log2 probability of each stretch of ASCII `codes`. All take their steps together."""
@@ -79,7 +81,7 @@ class _State:
                 self.children[symbol].absorb(child)
 
 
-def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
+def infer_automaton(examples: Sequence[str], significance: float = 0.001) -> Automaton:
     """The automaton of ASCII `examples`. A lower `significance` merges more readily."""
     root = _State()
     for example in examples:
@@ -96,7 +98,8 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
     while level:
         states += level
         level = _merge_children(level, margin)
-    return _tabulate(states)
+    lengths = [len(example) for example in examples]
+    return _tabulate(states, range(min(lengths, default=0), max(lengths, default=-1) + 1))
 
 
 def _merge_children(parents: list[_State], margin: float) -> list[_State]:
@@ -113,7 +116,7 @@ def _merge_children(parents: list[_State], margin: float) -> list[_State]:
     return kept
 
 
-def _tabulate(states: list[_State]) -> Automaton:
+def _tabulate(states: list[_State], lengths: range) -> Automaton:
     """Turn counts into tables, leaving room for the unseen characters of a class that varies."""
     numbers = {state: number for number, state in enumerate(states)}
     successors = np.zeros((len(states), 128), np.int32)
@@ -130,4 +133,4 @@ def _tabulate(states: list[_State]) -> Automaton:
     totals = np.maximum(weights.sum(axis=1) + endings, 1)
     with np.errstate(divide="ignore"):
         bits = np.log2(weights / totals[:, None]).astype(np.float32)
-        return Automaton(successors, bits, np.log2(endings / totals))
+        return Automaton(successors, bits, np.log2(endings / totals), lengths)

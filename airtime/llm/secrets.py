@@ -5,6 +5,7 @@ characters is a candidate, and is a secret if some format explains it far better
 ordinary words, numbers and identifiers does.
 """
 
+import pickle
 import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
@@ -74,22 +75,28 @@ Formats = Mapping[str, Automaton]
 
 
 def learn_formats(
-    credentials: DataFrame, *, max_kinds: int = 64, max_examples: int = 400, min_examples: int = 20
+    credentials: DataFrame, *, max_examples: int = 400, min_examples: int = 20
 ) -> Formats:
     """Infer an automaton for each `kind` of a table of labelled credentials, from its `value`s.
 
-    The fit sees at most `max_examples` distinct values of each of the `max_kinds` commonest kinds,
-    drawn by hash. Nulls, values that could be no candidate, and kinds with fewer than
-    `min_examples` are ignored. An empty table gives no formats, which leaves the rules.
+    Every kind is fitted, on the executors, to at most `max_examples` of its distinct values, drawn
+    by hash. Nulls, values that could be no candidate, and kinds with fewer than `min_examples` are
+    ignored. An empty table gives no formats, which leaves the rules.
     """
+
+    def fit(examples: pa.Array) -> pa.Array:
+        automata = map(infer_automaton, examples.to_pylist())
+        # Only the fields travel, as an executor may be unable to import the class.
+        return pa.array([pickle.dumps(vars(automaton)) for automaton in automata], pa.binary())
+
     shape = f"\\A[{TOKEN_CHARACTERS}]{{{SHORTEST_TOKEN},{LONGEST_TOKEN}}}\\z"
     usable = credentials.select("kind", "value").dropna().where(F.col("value").rlike(shape))
     ordered = usable.distinct().withColumn("draw", F.xxhash64("value"))
     drawn = top_k_per_group(ordered, ["kind"], ["draw", "value"], max_examples)
     kinds = drawn.groupBy("kind").agg(F.sort_array(F.collect_list("value")).alias("values"))
     attested = kinds.where(F.size("values") >= min_examples)
-    commonest = attested.orderBy(F.size("values").desc(), "kind").limit(max_kinds)
-    return {kind: infer_automaton(values) for kind, values in commonest.collect()}
+    fitted = attested.select("kind", batch_column(fit, F.col("values"), "binary"))
+    return {kind: Automaton(**pickle.loads(fields)) for kind, fields in sorted(fitted.collect())}
 
 
 def corpus_formats(documents: DataFrame) -> Formats:
@@ -185,10 +192,25 @@ def _by_formats(codes: np.ndarray, formats: Formats, min_bits: float) -> Iterato
     starts, ends = (edge[ends - starts >= SHORTEST_TOKEN] for edge in (starts, ends))
     if not formats or not len(starts):
         return
-    kinds = list(formats)
-    bits = np.stack([formats[kind].likelihoods(codes, starts, ends) for kind in kinds])
-    for place in np.flatnonzero(bits.max(axis=0) - _as_ordinary(codes, starts, ends) >= min_bits):
-        yield Span(kinds[bits[:, place].argmax()], starts[place], ends[place])
+    kinds, bits = _likeliest(codes, starts, ends, formats)
+    for place in np.flatnonzero(bits - _as_ordinary(codes, starts, ends) >= min_bits):
+        yield Span(kinds[place], starts[place], ends[place])
+
+
+def _likeliest(
+    codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, formats: Formats
+) -> tuple[np.ndarray, np.ndarray]:
+    """The kind and log2 probability of each candidate in the best of the formats of its length."""
+    kinds, best = np.empty(len(starts), object), np.full(len(starts), -np.inf)
+    order = np.argsort(ends - starts)
+    bounds = [(automaton.lengths.start, automaton.lengths.stop) for automaton in formats.values()]
+    for kind, (first, last) in zip(formats, np.searchsorted((ends - starts)[order], bounds)):
+        if first < last:
+            places = order[first:last]
+            bits = formats[kind].likelihoods(codes, starts[places], ends[places])
+            kinds[places[bits > best[places]]] = kind
+            best[places] = np.maximum(best[places], bits)
+    return kinds, best
 
 
 def _as_ordinary(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
