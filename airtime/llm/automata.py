@@ -4,6 +4,9 @@ The examples form a prefix tree. Level by level, two of its states are merged if
 cannot tell their futures apart (Carrasco and Oncina, 1994). Only states of equal depth merge (Ron,
 Singer and Tishby, 1995), so an automaton keeps the fixed prefixes, separators and lengths of its
 format while it generalises over the random parts.
+
+The states at `LOOP_DEPTH` loop: they count and score all further characters. So examples may have
+any length, while the size of an automaton and the depth of its recursion stay bounded.
 """
 
 import math
@@ -17,6 +20,9 @@ import numpy as np
 # Characters that stand in for one another. Every other ASCII character is a class by itself.
 CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
+# So many leading characters have a state for each position.
+LOOP_DEPTH = 200
+
 _CLASS_OF = {chr(code): chr(code) for code in range(128)} | {c: s for s in CLASSES for c in s}
 _END = ""
 
@@ -39,13 +45,18 @@ class Automaton:
         result = np.full(len(starts), -np.inf)
         alive, at = np.arange(len(starts)), starts
         state, total = np.zeros(len(starts), np.int64), np.zeros(len(starts))
-        while len(alive):
+        for _ in range(LOOP_DEPTH):
+            if not len(alive):
+                break
             ended = at == ends[alive]
             result[alive[ended]] = total[ended] + self.end_bits[state[ended]]
             goes_on = ~ended & (total > -np.inf)
             alive, at, state, total = (values[goes_on] for values in (alive, at, state, total))
             total = total + self.bits[state, codes[at]]
             state, at = self.successors[state, codes[at]], at + 1
+        for place, first, loop, so_far in zip(alive, at, state, total):
+            rest = self.bits[loop, codes[first : ends[place]]].sum(dtype=float)
+            result[place] = so_far + rest + self.end_bits[loop]
         return result
 
 
@@ -86,11 +97,12 @@ def infer_automaton(examples: Sequence[str], significance: float = 0.001) -> Aut
     root = _State()
     for example in examples:
         state = root
-        for symbol in example:
+        for symbol in example[:LOOP_DEPTH]:
             state.counts[symbol] += 1
             if symbol not in state.children:
                 state.children[symbol] = _State()
             state = state.children[symbol]
+        state.counts.update(example[LOOP_DEPTH:])
         state.counts[_END] += 1
 
     margin = math.sqrt(math.log(2 / significance) / 2)
@@ -98,6 +110,9 @@ def infer_automaton(examples: Sequence[str], significance: float = 0.001) -> Aut
     while level:
         states += level
         level = _merge_children(level, margin)
+    for state in states:
+        if not state.children:
+            state.children = {symbol: state for symbol in state.counts if symbol != _END}
     lengths = [len(example) for example in examples]
     return _tabulate(states, range(min(lengths, default=0), max(lengths, default=-1) + 1))
 

@@ -54,9 +54,9 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}", 16, "[0-9a-f]{16}"),
 )
 
-# Candidates and examples are runs of these characters, within these lengths.
+# Candidates and examples are runs of these characters, of at least this length.
 TOKEN_CHARACTERS = string.digits + string.ascii_letters + "+/_-"
-SHORTEST_TOKEN, LONGEST_TOKEN = 16, 200
+SHORTEST_TOKEN = 16
 
 # How likely a digit, a small letter, a capital or a mark is after each of those four in ordinary
 # text: first in plain words and numbers, then in camel case.
@@ -89,7 +89,7 @@ def learn_formats(
         # Only the fields travel, as an executor may be unable to import the class.
         return pa.array([pickle.dumps(vars(automaton)) for automaton in automata], pa.binary())
 
-    shape = f"\\A[{TOKEN_CHARACTERS}]{{{SHORTEST_TOKEN},{LONGEST_TOKEN}}}\\z"
+    shape = f"\\A[{TOKEN_CHARACTERS}]{{{SHORTEST_TOKEN},}}\\z"
     usable = credentials.select("kind", "value").dropna().where(F.col("value").rlike(shape))
     ordered = usable.distinct().withColumn("draw", F.xxhash64("value"))
     drawn = top_k_per_group(ordered, ["kind"], ["draw", "value"], max_examples)
