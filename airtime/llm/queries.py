@@ -92,7 +92,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of what the rules find, and all the spans."""
+    """Each document's secrets: counts and a digest of what the rules match, and all the spans."""
 
     def listed(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -102,7 +102,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
     documents = read_table(spark, source, "documents")
     kinds = [rule.kind for rule in secrets.RULES]
-    return secrets.scan_secrets(documents, secrets.corpus_formats(documents)).select(
+    formats = secrets.corpus_formats(documents)
+    return secrets.scan_secrets(documents, formats, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         _digest(listed(of_kinds(*kinds)), ",").alias("base_sha256"),

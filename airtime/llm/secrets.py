@@ -125,17 +125,22 @@ def labelled_by_rules(documents: DataFrame) -> DataFrame:
     return found.select(F.inline("found"))
 
 
-def scan_secrets(documents: DataFrame, formats: Formats, min_bits: float = 20.0) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, formats: Formats, min_bits: float = 20.0, *, whole_matches: bool = False
+) -> DataFrame:
     """Every row with the `secrets` of its whole `text`, replacing such a column.
 
     Each is a `Span`. They are ordered by start and then as the `RULES` are, and those of different
     rules may overlap. A candidate is added under the kind of its likeliest format if that is at
     least 2 ** `min_bits` times likelier than ordinary text and no rule's span covers it. A null
     text has no secrets. Nothing is shuffled.
+
+    With `whole_matches`, a rule's span is all that its pattern matched, so that of an assignment
+    starts at the keyword and not at the value.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(_spans(texts, texts.to_pylist(), formats, min_bits), _SPANS)
+        return pa.array(_spans(texts, texts.to_pylist(), formats, min_bits, whole_matches), _SPANS)
 
     spans = "array<struct<kind: string, start: int, end: int>>"
     return documents.withColumn("secrets", batch_column(scan, valid_text("text"), spans))
@@ -160,12 +165,12 @@ def redact_secrets(
 
 
 def _spans(
-    texts: pa.Array, strings: Sequence[str], formats: Formats, min_bits: float
+    texts: pa.Array, strings: Sequence[str], formats: Formats, min_bits: float, whole: bool = False
 ) -> list[list[Span]]:
     batch = Characters(strings)
     found: list[list[Span]] = [[] for _ in strings]
     covered = np.zeros(len(batch.codes), bool)
-    for row, span in _by_rules(texts, strings, RULES):
+    for row, span in _by_rules(texts, strings, RULES, whole):
         found[row].append(span)
         covered[batch.starts[row] :][span.start : span.end] = True
     for kind, start, end in _by_formats(batch.codes, formats, min_bits):
@@ -176,7 +181,7 @@ def _spans(
 
 
 def _by_rules(
-    texts: pa.Array, strings: Sequence[str], rules: Sequence[Rule]
+    texts: pa.Array, strings: Sequence[str], rules: Sequence[Rule], whole: bool = False
 ) -> Iterator[tuple[int, Span]]:
     for rule in rules:
         pattern = re.compile(rule.pattern, re.ASCII)
@@ -184,7 +189,7 @@ def _by_rules(
             for match in pattern.finditer(strings[row]):
                 start, end = match.span(pattern.groups)
                 if end - start >= rule.shortest:
-                    yield row, Span(rule.kind, start, end)
+                    yield row, Span(rule.kind, match.start() if whole else start, end)
 
 
 def _by_formats(codes: np.ndarray, formats: Formats, min_bits: float) -> Iterator[Span]:
