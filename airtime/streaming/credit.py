@@ -1,9 +1,10 @@
 """Crediting sessions to national airings while both are still arriving."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.times import floor_time
+from airtime.operators.columns import stack
 from airtime.operators.intervals import join_arriving_intervals
 from airtime.operators.joins import MOST_BROADCAST_KEYS, STREAM_SALTS
 from airtime.plans.attribution.credit import DECAY_PER_SECOND, credit_weight
@@ -15,50 +16,39 @@ from airtime.plans.attribution.windows import (
     select_airings,
 )
 from airtime.plans.locations.geos import in_countries
+from airtime.session import checkpointed_with
 from airtime.sources.journal import Journal
 from airtime.sources.tables import Tables
 from airtime.streaming.copies import thin_copies
+from airtime.streaming.history import History
 from airtime.streaming.runs import Arrivals, StreamRun
 
 PAIR_KEY = ("occurrence_id", "start_time", "activity_session_id", "session_timestamp")
 
 
 def credited_pairs(
-    airings: DataFrame, reports: DataFrame, longest: int, lateness: str | None, decay: float
+    airings: DataFrame,
+    sessions: DataFrame,
+    decay: float,
+    *,
+    where: Column | None = None,
+    salts: int = 1,
 ) -> DataFrame:
-    """Join a stream of airings, none of whose windows exceeds `longest`, to one of reports.
+    """Each airing with the sessions in its window, and their credit.
 
-    Copies are dropped before the join so that they cannot multiply each other, and pairs again
-    after it because two writes of an airing may differ only in the length of their window.
+    A pair can repeat, because two writes of an airing may differ only in the length of the window.
     """
-    airings = airings.select("occurrence_id", ADVERTISER, "start_time", "start", "end")
-    sessions = reports.where(in_countries() & F.col(ADVERTISER).isNotNull()).select(
-        "activity_session_id",
-        ADVERTISER,
-        floor_time("created_time").alias("session_timestamp"),
-        F.unix_seconds("created_time").alias("second"),
-    )
-    sessions, airings = thin_copies(sessions), thin_copies(airings)
-
-    # This bound follows from the windows. Stating it on the event times lets Spark drop state.
-    in_reach = None
-    if lateness:
-        airings = airings.withWatermark("start_time", lateness)
-        sessions = sessions.withWatermark("session_timestamp", lateness)
-        latest = F.col("start_time") + F.expr(f"INTERVAL {longest} SECONDS")
-        in_reach = F.col("session_timestamp").between(F.col("start_time"), latest)
-
     bounds = {"at": "second", "start": "start", "end": "end"}
-    sessions, airings = sessions.dropDuplicates(), airings.dropDuplicates()
-    pairs = join_arriving_intervals(sessions, airings, [ADVERTISER], **bounds, where=in_reach)
-    credited = pairs.select(
+    pairs = join_arriving_intervals(
+        sessions, airings, [ADVERTISER], **bounds, where=where, salts=salts
+    )
+    return pairs.select(
         "occurrence_id",
         F.timestamp_seconds("start").alias("start_time"),
         "activity_session_id",
         "session_timestamp",
         credit_weight(F.col("second") - F.col("start"), decay).alias("credit_weight"),
     )
-    return credited.dropDuplicates(list(PAIR_KEY))
 
 
 def stream_airing_credit(
@@ -74,18 +64,82 @@ def stream_airing_credit(
 
     Nothing can be retracted, so every write of an airing and every report of a session counts.
     With a `lateness` such as `12 days`, rows leave the state once no partner that late can come.
-    With None no row is ever too late, and the state grows with both streams.
+    With None no row is ever too late, so both streams are remembered in files under `target`. A
+    stream cannot be restarted with the other of these two choices.
     """
     run, tables = StreamRun(spark, arrivals, target), Tables(spark, source)
     creatives = run.snapshot(advertised_creatives(tables), "creatives")
     longest = _longest_window(creatives, Journal(spark, f"{run.folder}/windows"))
     are_few = creatives.count() <= MOST_BROADCAST_KEYS
-    creatives, salts = (F.broadcast(creatives), 1) if are_few else (creatives, STREAM_SALTS)
+    creatives = F.broadcast(creatives) if are_few else creatives
+
+    # Adaptive execution splits a much aired creative, but only in a stream without Spark's state.
+    salts = STREAM_SALTS if lateness and not are_few else 1
     detections = run.read("detections")
     airings = select_airings(detections, tables["channels"], creatives, NATIONAL, salts=salts)
-    pairs = credited_pairs(airings, run.read("web_sessions"), longest, lateness, decay)
-    run.append(pairs).awaitTermination()
-    return spark.read.schema(pairs.schema).parquet(run.table)
+    airings = thin_copies(airings.select("occurrence_id", ADVERTISER, "start", "end"))
+    sessions = thin_copies(_sessions(run.read("web_sessions")))
+    if lateness:
+        return _credit_from_state(run, airings, sessions, longest, lateness, decay)
+    return _credit_from_history(run, airings, sessions, longest, decay)
+
+
+def _sessions(reports: DataFrame) -> DataFrame:
+    return reports.where(in_countries() & F.col(ADVERTISER).isNotNull()).select(
+        "activity_session_id",
+        ADVERTISER,
+        floor_time("created_time").alias("session_timestamp"),
+        F.unix_seconds("created_time").alias("second"),
+    )
+
+
+def _credit_from_state(
+    run: StreamRun,
+    airings: DataFrame,
+    sessions: DataFrame,
+    longest: int,
+    lateness: str,
+    decay: float,
+) -> DataFrame:
+    """Join the streams in Spark's state. Copies are dropped first, so that they cannot multiply."""
+    airings = airings.withColumn("start_time", F.timestamp_seconds("start"))
+    airings = airings.withWatermark("start_time", lateness).dropDuplicates()
+    sessions = sessions.withWatermark("session_timestamp", lateness).dropDuplicates()
+
+    # This bound follows from the windows. Stating it on the event times lets Spark drop state.
+    latest = F.col("start_time") + F.expr(f"INTERVAL {longest} SECONDS")
+    in_reach = F.col("session_timestamp").between(F.col("start_time"), latest)
+    pairs = credited_pairs(airings, sessions, decay, where=in_reach, salts=STREAM_SALTS)
+    run.append(pairs.dropDuplicates(list(PAIR_KEY))).awaitTermination()
+    return run.spark.read.schema(pairs.schema).parquet(run.table)
+
+
+def _credit_from_history(
+    run: StreamRun, airings: DataFrame, sessions: DataFrame, longest: int, decay: float
+) -> DataFrame:
+    """Join what is new in each batch to the stored rows within `longest` seconds of the batch."""
+    arriving = stack([airings, sessions])
+    seen = History(run.spark, f"{run.folder}/seen", arriving.columns)
+    credited = History(run.spark, run.table, PAIR_KEY)
+    start, second = F.col("start"), F.col("second")
+
+    def pair(aired: DataFrame, visited: DataFrame) -> DataFrame:
+        aired = aired.where(start.isNotNull()).select(*airings.columns)
+        visited = visited.where(second.isNotNull()).select(*sessions.columns)
+        return credited_pairs(aired, visited, decay)
+
+    def credit(batch: DataFrame, number: int) -> None:
+        time = F.coalesce(start, second)
+        batch, (first, last) = checkpointed_with(batch, F.array(F.min(time), F.max(time)))
+        if first is None:
+            return
+        reach = first - longest, last + longest
+        new, earlier = seen.add(batch, number, start.between(*reach) | second.between(*reach))
+        pairs = stack([pair(new, stack([new, earlier])), pair(earlier, new)])
+        credited.add(pairs, number, F.unix_seconds("start_time").between(*reach))
+
+    run.for_each_numbered_batch(arriving, credit).awaitTermination()
+    return credited.read_or(run.nothing_like(credited_pairs(airings, sessions, decay)))
 
 
 def _longest_window(creatives: DataFrame, journal: Journal) -> int:

@@ -48,8 +48,13 @@ class StreamRun:
         self, rows: DataFrame, write: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to `write`, which must be harmless to repeat after a restart."""
-        writer = rows.writeStream.outputMode(mode)
-        return self._start(writer.foreachBatch(lambda batch, _: write(batch)))
+        return self.for_each_numbered_batch(rows, lambda batch, _: write(batch), mode)
+
+    def for_each_numbered_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
+        """`for_each_batch` with each batch's rising number, which a repeated batch keeps."""
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(write))
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each row to the result exactly once."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from airtime.sources.keyed import MergedTable
+from airtime.sources.lake import LakeTable
 from airtime.streaming.airings import stream_detections_upsert, stream_hourly_airings
 from airtime.streaming.conversions import stream_call_conversions
 from airtime.streaming.credit import stream_airing_credit
@@ -117,6 +118,38 @@ def test_creatives_too_many_to_broadcast_give_the_same_pairs(restart, source, mo
     assert values(pairs, "occurrence_id") == list(range(20))
 
 
+def test_unlimited_lateness_stores_each_row_once_and_outside_the_state(
+    spark, restart, source, tmp_path
+):
+    airings, visit = [detection(1, at(NOON))] * 2, report("a", at(NOON, 10))
+    run = restart(stream_airing_credit, source(**one_advertiser()))
+    assert run().isEmpty()
+    run(detections=airings, web_sessions=[visit])
+    assert not (tmp_path / "stream/checkpoint/state").exists()
+
+    run = restart(stream_airing_credit, source(**one_advertiser("10:00:00")))
+    pairs = run(detections=airings, web_sessions=[visit, report("b", at(NOON, 900))])
+    assert values(pairs, "activity_session_id") == ["a", "b"]
+    assert LakeTable(spark, str(tmp_path / "stream/seen")).read().count() == 4
+
+
+def test_a_stop_after_storing_pairs_loses_and_doubles_none(restart, source, monkeypatch):
+    run = restart(stream_airing_credit, source(**one_advertiser()))
+    run(detections=[detection(1, at(NOON))], web_sessions=[report("a", at(NOON, 10))])
+    write = LakeTable.replace_periods
+
+    def write_and_fail(table: LakeTable, rows: DataFrame, **options: object) -> None:
+        write(table, rows, **options)
+        if "credit_weight" in rows.columns:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(LakeTable, "replace_periods", write_and_fail)
+        run(detections=[detection(2, at(NOON, 5))], web_sessions=[report("b", at(NOON, 20))])
+    pairs = values(run(), "occurrence_id", "activity_session_id")
+    assert pairs == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
+
+
 @pytest.mark.parametrize("lateness, at_noon", [(None, 2), ("1 day", 1)])
 def test_hourly_counts_are_distinct_and_close_only_with_a_lateness(
     restart, source, lateness, at_noon
