@@ -11,12 +11,18 @@ from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 import airtime
 from airtime.functions.traffic import Platform
 from airtime.jobs import all_jobs
+from airtime.plans.invoicing.lines import Invoices
 from airtime.session import build_session
 from airtime.sources.lake import LakeTable
 
+# Results that one job can hand to the next, which a command line cannot name.
+_HANDED_ON = (DataFrame | None, Invoices | None)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. A parameter that is a dataclass gives one option per field."""
@@ -63,7 +69,8 @@ class _StorePairs(argparse.Action):
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [p for p in inspect.signature(function).parameters.values() if p.name != "spark"]
+    parameters = inspect.signature(function).parameters.values()
+    return [p for p in parameters if p.name != "spark" and p.annotation not in _HANDED_ON]
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:

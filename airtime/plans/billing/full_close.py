@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from airtime import settings
 from airtime.functions.times import checked_months
 from airtime.operators.joins import lookup, referenced
 from airtime.plans.billing.close import CloseLog, Stage, shared_stages
+from airtime.plans.billing.encodings import rated_table
 from airtime.plans.catalogue.accounts import unmatched_account_encodings
 from airtime.plans.catalogue.advertisers import unmatched_advertiser_formats
 from airtime.plans.crm.full_sync import crm_full_sync
+from airtime.plans.invoicing.lines import Invoices, build_invoices
 from airtime.plans.invoicing.opportunities import (
     OpportunityDefaults,
     OpportunityStore,
@@ -34,7 +36,7 @@ from airtime.plans.invoicing.tasks import (
     send_task_statuses,
 )
 from airtime.plans.invoicing.usage import INVOICE_KEY, InvoicePolicy, of_months
-from airtime.session import output_folder
+from airtime.session import checkpointed, output_folder
 from airtime.sources.delivery import Sender, dry_run_sender
 from airtime.sources.keyed import KeyedTable
 from airtime.sources.lake import LakeTable
@@ -46,6 +48,12 @@ REPORT_SCHEMA = """
     invoice_iscis bigint, invoice_detections bigint, posted_lines bigint
 """
 
+# The stages that start from the same invoices, which an attempt therefore builds only once.
+_INVOICE_STAGES = (
+    "encoder_invoice_run weekly_invoice_run monthly_invoice_run opportunity_export "
+    "invoice_statement_export"
+).split()
+
 
 @dataclass(frozen=True)
 class FullStages:
@@ -94,9 +102,21 @@ def close_books(
     opportunities = OpportunityStore(spark, f"{folder}/opportunities")
     reviews = TaskStore(spark, f"{folder}/reviews")
 
+    @cache
+    def shared_invoices() -> Invoices:
+        headers, lines = build_invoices(priced, tables["broadcast_weeks"], policy)
+        return Invoices(headers, checkpointed(lines))
+
+    def with_invoices(stage: Callable[..., DataFrame]) -> Stage:
+        return lambda: stage(invoices=shared_invoices())
+
     def list_unmatched_formats() -> DataFrame:
+        matched = None
+        if "billing_encodings_rebuild" in log.will_have(stages):
+            rated = rated_table(spark, f"{folder}/billing_encodings_rebuild").read()
+            matched = rated.select("encoding_id", "format_id", "sfdc_advertiser_id").distinct()
         table = LakeTable(spark, f"{folder}/unmatched_advertiser_formats")
-        return table.replace(unmatched_advertiser_formats(spark, source))
+        return table.replace(unmatched_advertiser_formats(spark, source, matched=matched))
 
     def ask_for_review() -> DataFrame:
         fill_header_links(register.read(priced), opportunities)
@@ -125,6 +145,7 @@ def close_books(
         "approved_invoice_posting": job(approved_invoice_posting, sender=send, **exports),
         "task_statuses": move_tasks_on,
     }
+    jobs |= {stage: with_invoices(jobs[stage]) for stage in _INVOICE_STAGES}
     log.run(stages, jobs, stop_after)
     return _report(reviews, register, opportunities)
 

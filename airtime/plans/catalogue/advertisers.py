@@ -67,8 +67,11 @@ def claim_codes(codes: DataFrame, rules: DataFrame, account_scoped: bool = False
     """
     scope = ["sfdc_account_id"] if account_scoped else []
     keys = (F.expr(_rule_key(number, scope, columns)) for number, columns in enumerate(_PROBES))
-    probes = codes.withColumn("key", F.explode_outer(F.array_compact(F.array(*keys))))
-    claims = lookup(probes, _winners_by_key(rules, scope), "key")
+    each_key = F.posexplode_outer(F.array_compact(F.array(*keys))).alias("_probe", "key")
+    claims = lookup(codes.select("*", each_key), _winners_by_key(rules, scope), "key")
+
+    # One probe is enough to keep a row that no rule claims.
+    claims = claims.where(F.col("rule").isNotNull() | (F.zeroifnull("_probe") == 0))
     best = claims.groupBy(*codes.columns).agg(F.min("rule").alias("rule"))
     return best.select(*codes.columns, "rule.*").drop("_tier")
 
@@ -129,11 +132,16 @@ def advertiser_rule_census(spark: SparkSession, source: str) -> DataFrame:
     return rule_census(advertiser_rules(tables["crm_records"]), matched_encodings(tables))
 
 
-def unmatched_advertiser_formats(spark: SparkSession, source: str) -> DataFrame:
-    """The formats that need an advertiser rule before they can be billed."""
+def unmatched_advertiser_formats(
+    spark: SparkSession, source: str, *, matched: DataFrame | None = None
+) -> DataFrame:
+    """The formats that need an advertiser rule before they can be billed.
+
+    Encodings that are `matched` already are used instead of matching them again.
+    """
     tables = Tables(spark, source)
     linked = link_accounts(tables["formats"], tables["crm_records"])
-    return unmatched_advertisers(matched_encodings(tables), linked)
+    return unmatched_advertisers(matched_encodings(tables) if matched is None else matched, linked)
 
 
 def _rule_key(probe: int, scope: Sequence[str], columns: Iterable[str]) -> str:

@@ -144,17 +144,20 @@ def issue_invoices(
     folder: str,
     months: str | Sequence[str] | None,
     policy: InvoicePolicy,
+    invoices: Invoices | None = None,
 ) -> DataFrame:
     """Store and return the lines of one kind of invoice, and store what was left off them.
 
     Every invoice with priced rows is replaced, so one that no longer bills anything loses the
-    lines that an earlier run gave it.
+    lines that an earlier run gave it. `invoices` of the same months and policy, which may include
+    other kinds, are used instead of building them again.
     """
     spark = tables.spark
     priced = of_months(tables["priced_lines"].where(kind.applies()), months)
     reissued = priced.select("invoice_id")
 
-    lines = build_invoices(priced, tables["broadcast_weeks"], policy).lines.select(*LINE_COLUMNS)
+    invoices = invoices or build_invoices(priced, tables["broadcast_weeks"], policy)
+    lines = invoices.lines.where(kind.applies()).select(*LINE_COLUMNS)
     stored = KeyedTable(spark, f"{folder}/lines", ["invoice_id"], sort_by=["line_no"])
     stored.replace_by_key(lines, scope=reissued)
 
@@ -182,10 +185,11 @@ def encoder_invoice_run(
     target: str | None = None,
     months: str | Sequence[str] | None = None,
     policy: InvoicePolicy = InvoicePolicy(),
+    invoices: Invoices | None = None,
 ) -> DataFrame:
     """Issue encoder invoices for finished months: a line per device or item, within the limits."""
     folder = output_folder(spark, target, "encoder-invoices")
-    return issue_invoices(Tables(spark, source), ENCODER, folder, months, policy)
+    return issue_invoices(Tables(spark, source), ENCODER, folder, months, policy, invoices)
 
 
 def weekly_invoice_run(
@@ -195,10 +199,11 @@ def weekly_invoice_run(
     target: str | None = None,
     months: str | Sequence[str] | None = None,
     policy: InvoicePolicy = InvoicePolicy(),
+    invoices: Invoices | None = None,
 ) -> DataFrame:
     """Issue weekly invoices: a line per broadcast week and category, without excluded usage."""
     folder = output_folder(spark, target, "weekly-invoices")
-    return issue_invoices(Tables(spark, source), WEEKLY, folder, months, policy)
+    return issue_invoices(Tables(spark, source), WEEKLY, folder, months, policy, invoices)
 
 
 def monthly_invoice_run(
@@ -208,10 +213,11 @@ def monthly_invoice_run(
     target: str | None = None,
     months: str | Sequence[str] | None = None,
     policy: InvoicePolicy = InvoicePolicy(),
+    invoices: Invoices | None = None,
 ) -> DataFrame:
     """Issue monthly invoices without excluded usage, adjusted to the account's limits."""
     folder = output_folder(spark, target, "monthly-invoices")
-    return issue_invoices(Tables(spark, source), MONTHLY, folder, months, policy)
+    return issue_invoices(Tables(spark, source), MONTHLY, folder, months, policy, invoices)
 
 
 def invoice_totals(

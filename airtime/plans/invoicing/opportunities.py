@@ -194,11 +194,15 @@ def opportunity_export(
     months: str | Sequence[str] | None = None,
     policy: InvoicePolicy = InvoicePolicy(),
     defaults: OpportunityDefaults = OpportunityDefaults(),
+    invoices: Invoices | None = None,
 ) -> DataFrame:
-    """Store an opportunity header and line items for every invoice, and return the headers."""
+    """Store an opportunity header and line items for every invoice, and return the headers.
+
+    `invoices` of the same months and policy are used instead of building them again.
+    """
     tables = Tables(spark, source)
-    weeks = tables["broadcast_weeks"]
-    invoices = build_invoices(of_months(tables["priced_lines"], months), weeks, policy)
+    priced, weeks = of_months(tables["priced_lines"], months), tables["broadcast_weeks"]
+    invoices = invoices or build_invoices(priced, weeks, policy)
     store = OpportunityStore(spark, output_folder(spark, target, "opportunities"))
     store.replace(build_opportunities(invoices, weeks, policy, defaults))
     return store.headers.read().select(*EXPORT_COLUMNS)

@@ -166,19 +166,21 @@ def invoice_statement_export(
     policy: InvoicePolicy = InvoicePolicy(),
     rows_per_file: int = ROWS_PER_FILE,
     site: str = settings.STATEMENT_SITE,
+    invoices: Invoices | None = None,
 ) -> DataFrame:
     """Write each invoice's statement to both of its paths, and record them in the file register.
 
     A path is a folder of numbered CSV parts, and the register lists every stored file. Files of an
     earlier run that a shorter, renamed, reassigned or cancelled invoice no longer has are
-    withdrawn. A statement's link is `site` followed by its main path.
+    withdrawn. A statement's link is `site` followed by its main path. `invoices` of the same months
+    and policy are used instead of building them again.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "statements")
     priced, weeks = of_months(tables["priced_lines"], months), tables["broadcast_weeks"]
 
-    invoices = build_invoices(priced, weeks, policy)
-    details = checkpointed(detail_rows(priced, policy))
+    invoices = invoices or build_invoices(priced, weeks, policy)
+    details = checkpointed(_shown_details(detail_rows(priced, policy)))
     annotated = checkpointed(annotate_detail(details.where(MONTHLY.applies())))
     details = lookup(details, annotated, "line_id")
     rows = statement_rows(invoices, details, exclusion_rows(priced), weeks, policy)
@@ -199,6 +201,13 @@ def invoice_statement_export(
     return entries.select(*INVOICE_KEY, *paths, *COUNTED.values())
 
 
+def _shown_details(details: DataFrame) -> DataFrame:
+    """Only the columns that statements show, count or sort by: a checkpoint stores all it gets."""
+    needed = {*INVOICE_KEY, "line_id", "count_detections"}
+    needed = needed.union(*LAYOUTS["Details"].values(), *BACKUP_ORDER.values())
+    return details.select(*(name for name in details.columns if name in needed))
+
+
 def _write(rows: DataFrame, named: DataFrame, folder: str, rows_per_file: int) -> DataFrame:
     """Write the statements, and return each one's `COUNTED` rows and its `files`."""
     places = ["main_path", "manager_path"]

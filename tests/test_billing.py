@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,11 +15,13 @@ from airtime.plans.billing.full_close import FullStages, close_books
 from airtime.plans.billing.master import billing_master_build
 from airtime.plans.billing.pricing import rate_card_invoice_totals, rate_card_pricing
 from airtime.plans.billing.usage import billable_usage, invoice_usage_audit
+from airtime.plans.catalogue.advertisers import claim_codes
 from airtime.plans.catalogue.lake import encodings_lake_load
 from airtime.plans.definitions import sql_definition
-from airtime.plans.invoicing.lines import invoice_totals
+from airtime.plans.invoicing.lines import invoice_totals, line_items
 from airtime.plans.invoicing.opportunities import OpportunityStore, opportunity_export
 from airtime.plans.invoicing.usage import InvoicePolicy
+from airtime.sources.keyed import KeyedTable
 from airtime.sources.lake import LakeTable
 from tests.build import at, detection, encoding, frame, one_advertiser, priced, record
 from tests.compare import assert_same_rows, query, records, values
@@ -255,6 +258,22 @@ def test_the_full_close_sends_everything_once_across_attempts(spark, source, tar
     assert sorted(f["object_name"] for f in sent if link in f.values()) == ["opportunity", "task"]
 
 
+def test_a_full_close_matches_and_builds_invoices_once(spark, awkward, target, monkeypatch):
+    matching, building = Mock(wraps=claim_codes), Mock(wraps=line_items)
+    monkeypatch.setattr("airtime.plans.catalogue.advertisers.claim_codes", matching)
+    monkeypatch.setattr("airtime.plans.invoicing.lines.line_items", building)
+    stages = FullStages(crm_full_sync=False, billing_archive_load=False)
+    close_books(spark, awkward, target=target, stages=stages, stop_after="invoice_statement_export")
+    assert (matching.call_count, building.call_count) == (1, 1)
+
+    folder, formats = f"{target}/dry_run", "unmatched_advertiser_formats"
+    stored = {formats: LakeTable(spark, f"{folder}/{formats}")}
+    for run in ("encoder_invoice_run", "weekly_invoice_run", "monthly_invoice_run"):
+        stored[run] = KeyedTable(spark, f"{folder}/{run}/lines", ["invoice_id"])
+    for stage, table in stored.items():
+        assert_same_rows(records(table.read()), query(awkward, sql_definition(stage)))
+
+
 def test_the_close_resumes_and_counts_what_each_stage_returns(spark, awkward, target):
     expected = [
         (number, stage, 1 if number <= 3 else 2, len(query(awkward, sql_definition(stage))))
