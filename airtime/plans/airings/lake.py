@@ -22,13 +22,18 @@ from airtime.plans.airings.detections import (
 )
 from airtime.plans.catalogue.lake import build_encodings, catalogue_table
 from airtime.plans.locations.geos import market_geos
-from airtime.session import output_folder
+from airtime.session import output_folder, setting
 from airtime.sources.lake import Copy, LakeTable, Partition, publish
 from airtime.sources.schema_files import declared_schema, read_schema_file
 from airtime.sources.tables import Tables
 
 MEDIA = "TV"
 
+# The shuffled bytes that a writing task takes, unless the session chose a size itself. Rows grow
+# severalfold between the shuffle and the task's sort, which should stay in memory.
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+TASK_BYTES = "32m"
+
 WEEK_COLUMNS = ("bcw_id", "bcw_index", "bcm_index", "bcw_start_date", "bcw_end_date")
 
 RESULT_COLUMNS = (
@@ -119,7 +124,9 @@ def detections_lake_load(
         *(Copy(path, optional=True) for path in optional_targets),
     ]
     rows = select_schema(stamp_audit(rows, "billing"), schema)
-    publish(lake, rows, copies, periods=_stored_months(lake, start, end), depth=2, clustered=True)
+    months = _stored_months(lake, start, end)
+    with setting(spark, TASK_BYTES_SETTING, spark.conf.get(TASK_BYTES_SETTING, TASK_BYTES)):
+        publish(lake, rows, copies, periods=months, depth=2, clustered=True)
     if start or end:
         remaining, vacated = lake.without_moved(_stored_months(lake, start, end), "occurrence_id")
         if vacated:

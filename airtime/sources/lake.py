@@ -8,6 +8,7 @@ does not touch are neither read nor written. A table is assumed to have one writ
 import json
 import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from airtime.operators.changes import replace_by_key
 from airtime.operators.columns import stack
 from airtime.operators.joins import referenced, unreferenced
-from airtime.session import checkpointed_with
+from airtime.session import checkpointed_with, setting
 from airtime.sources import files
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,13 @@ MAX_ROWS_PER_FILE = 5_000_000
 SCHEMA_FILE = "_schema.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Under these settings no task reads more than one file, and none sorts its rows by folder to write.
+_FILE_BY_FILE = {
+    "spark.sql.files.openCostInBytes": str(1 << 36),
+    "spark.sql.files.maxPartitionNum": str(1 << 30),
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+
 # The values of the partition columns as they stand in folder names. A period is a leading part of
 # such a tuple, for example year and month in a table that is also divided by day.
 Partition = tuple[str, ...]
@@ -135,6 +143,22 @@ class LakeTable:
                     nothing.write.mode("overwrite").parquet(folder)
         return replaced
 
+    def copy_periods(
+        self, path: str, periods: set[Partition], depth: int | None, omit_prefix: str | None = None
+    ) -> None:
+        """Replace `periods` of the table at `path` by this table's, less the omitted columns.
+
+        Each file is streamed by itself, so its order is kept without a sort that would spill.
+        """
+        rows = self.read(periods)
+        if omit_prefix:
+            rows = rows.drop(*(name for name in rows.columns if name.startswith(omit_prefix)))
+        with ExitStack() as settings:
+            for name, value in _FILE_BY_FILE.items():
+                settings.enter_context(setting(self.spark, name, value))
+            destination = replace(self, path=path, sort_by=())
+            destination.replace_periods(rows, periods, depth=depth, clustered=True)
+
     def rewrite(
         self, partitions: Collection[Partition], change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -296,12 +320,8 @@ def publish(
     replaced = table.replace_periods(rows, periods, depth=depth, clustered=clustered)
     failures = {}
     for copy in copies:
-        written = table.read(replaced)
-        if copy.omit_prefix:
-            written = written.drop(*(c for c in written.columns if c.startswith(copy.omit_prefix)))
         try:
-            destination = replace(table, path=copy.path)
-            destination.replace_periods(written, replaced, depth=depth, clustered=True)
+            table.copy_periods(copy.path, replaced, depth, copy.omit_prefix)
         except (PySparkException, Py4JJavaError, ValueError) as error:
             if not copy.optional:
                 raise

@@ -94,6 +94,19 @@ def test_only_optional_copies_may_fail(spark, tmp_path):
         publish(table, rows, [Copy(blocked)])
 
 
+def test_a_copy_takes_each_file_as_it_is_without_sorting_again(spark, target, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    table = LakeTable(spark, target, ["p"], sort_by=["geo_n"], max_rows_per_file=10)
+    rows = spark.range(70).selectExpr("id AS n", "-id AS geo_n", "id % 2 AS p")
+    publish(table, rows, [Copy(f"{target}_copy", omit_prefix="geo_")])
+    original, copied = (
+        sorted((path.parent.name, pq.read_table(path)["n"].to_pylist()) for path in paths)
+        for paths in (data_files(target), data_files(f"{target}_copy"))
+    )
+    assert copied == original and len(copied) == 8
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_keyed_changes_can_be_repeated(spark, target):
     table, schema = KeyedTable(spark, target, ["k"]), "k int, v string"
     table.replace_by_key(frame(schema, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, None)))
